@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import participant
 from linkledger.operators.chains import MAX_DENSE_STATES, expected_returns
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on
 from linkledger.operators.ordered import OrderedGroups
 from linkledger.operators.visitors import CAMPAIGN, LINK, by_person, of_participants, with_link
 from linkledger.session import checkpoint
@@ -15,52 +15,62 @@ _JOURNEY = (*CAMPAIGN, "participant_id")
 # States are numbers. Links have those from 0 up.
 _START, _PAID, _LOST, _POOL = -1, -2, -3, -4
 
-# Below this, a probability is left over from floating-point arithmetic and stands for exactly 0.
-_NOISE = 1e-14
 
-
-def _link_states(touches: DataFrame) -> DataFrame:
-    """Each link's ``state``; those that only one journey uses share the pool."""
-    journeys = touches.groupBy(*LINK).agg(F.count_distinct("participant_id").alias("journeys"))
-    state = F.when(F.col("journeys") > 1, F.monotonically_increasing_id()).otherwise(_POOL)
+def _link_states(uses: DataFrame) -> DataFrame:
+    """Each link's ``state`` and ``journeys``. Those of one journey, ``only_journey``, share the pool."""
+    shared = F.col("journeys") > 1
+    links = uses.groupBy(*LINK).agg(F.count("*").alias("journeys"), F.min("participant_id").alias("first_journey"))
+    state = F.when(shared, F.monotonically_increasing_id()).otherwise(_POOL)
     # The checkpoint fixes the generated numbers.
-    return checkpoint(journeys.select(*LINK, state.alias("state")))
-
+    return checkpoint(links.withColumns({"state": state, "only_journey": F.when(~shared, F.col("first_journey"))}))
 
-def _step(source: Column | int, target: Column | int) -> Column:
-    return F.struct(F.lit(source).cast("long").alias("source"), F.lit(target).cast("long").alias("target"))
 
+def _observed_steps(journeys: OrderedGroups, uses: DataFrame, links: DataFrame) -> DataFrame:
+    """How often each step between two different states was taken, beginnings and ends included.
 
-def _observed_steps(visits: DataFrame) -> DataFrame:
-    """How often each step between two different states was taken, journeys' beginnings and ends included."""
-    state = F.col("state")
-    ordered = OrderedGroups.of(visits, _JOURNEY, ["created", "link"])
-    arrivals = ordered.with_previous("source", state).rows.select(
-        *CAMPAIGN, F.coalesce("source", F.lit(_START)).alias("source"), state.alias("target")
-    )
-    endings = visits.groupBy(*_JOURNEY, F.when(F.col("paid"), _PAID).otherwise(_LOST).alias("target")).agg(
-        F.max(F.struct("created", "link", state))["state"].alias("source")
+    Steps are counted between links, and only the counts are joined to the states. A link is wrapped in a
+    struct, which tells the null link from no link.
+    """
+    link = F.struct("link")
+    arrivals = journeys.with_previous("from_link", link).rows.select(*CAMPAIGN, "from_link", link.alias("to_link"))
+    endings = uses.groupBy(*_JOURNEY, "paid").agg(F.max(F.struct("last_view", link.alias("link")))["link"].alias("from_link"))
+    steps = arrivals.unionByName(endings, allowMissingColumns=True).groupBy(*CAMPAIGN, "from_link", "to_link", "paid").count()
+    for side, end in (("from_link", "source"), ("to_link", "target")):
+        states = links.select(*CAMPAIGN, link.alias(side), F.col("state").alias(end))
+        steps = join_on(steps, states, [*CAMPAIGN, side], "left")
+    return checkpoint(
+        steps.groupBy(
+            *CAMPAIGN,
+            F.coalesce("source", F.lit(_START)).alias("source"),
+            F.coalesce("target", F.when(F.col("paid"), _PAID).otherwise(_LOST)).alias("target"),
+        )
+        .agg(F.sum("count").alias("taken"))
+        .where("source != target")
     )
-    steps = arrivals.where("source != target").unionByName(endings.drop("participant_id"))
-    return checkpoint(steps.groupBy(*CAMPAIGN, "source", "target").agg(F.count("*").alias("taken")))
+
+
+def _step(source: Column | int, target: Column | int) -> Column:
+    return F.struct(F.lit(source).cast("long").alias("source"), F.lit(target).cast("long").alias("target"))
 
 
 def _removal_effects(observed: DataFrame, max_dense_states: int) -> DataFrame:
-    """Per link state, the chance that a walk from the start passes through it, given that it ends in payment.
+    """Per state, the chance that a walk from the start passes through it, given that it ends in payment.
 
     With N the expected visits, a walk hits s with probability N[start, s] / N[s, s] and then pays with
     probability N[s, paid]. One inverse per campaign thus gives the effects of all its links.
     """
     source, target, returns = F.col("source"), F.col("target"), F.col("returns")
-    observed = join_on(observed, observed.where(target == _PAID).select(*CAMPAIGN).distinct(), CAMPAIGN, "left_semi")
-    leaving = observed.groupBy(*CAMPAIGN, source).agg(F.sum("taken").alias("leaving"))
-    chain = join_on(observed, leaving, [*CAMPAIGN, "source"]).where(target != _LOST)
-    wanted = F.array(_step(source, source), _step(source, _START), _step(_PAID, source), _step(_PAID, _PAID))
-    steps = chain.select(*CAMPAIGN, source, target, (F.col("taken") / F.col("leaving")).alias("weight")).unionByName(
-        leaving.select(*CAMPAIGN, F.inline(wanted), F.lit(0.0).alias("weight"))
+    with_payers = found_in(observed, observed.where(target == _PAID), CAMPAIGN)
+    leaving = with_payers.groupBy(*CAMPAIGN, source).agg(F.sum("taken").alias("leaving"))
+    chain = (
+        join_on(observed, leaving, [*CAMPAIGN, "source"])
+        .where(target != _LOST)
+        .select(*CAMPAIGN, source, target, (F.col("taken") / F.col("leaving")).alias("weight"))
     )
+    wanted = F.array(_step(source, source), _step(source, _START), _step(_PAID, source), _step(_PAID, _PAID))
+    questions = leaving.select(*CAMPAIGN, F.inline(wanted), F.lit(0.0).alias("weight"))
     states = checkpoint(
-        expected_returns(steps, max_dense_states)
+        expected_returns(chain.unionByName(questions), max_dense_states)
         .groupBy(*CAMPAIGN, F.when(source == _PAID, target).otherwise(source).alias("state"))
         .agg(
             F.max(F.when((target == _START) & (source != _PAID), returns)).alias("from_start"),
@@ -70,11 +80,8 @@ def _removal_effects(observed: DataFrame, max_dense_states: int) -> DataFrame:
     )
     overall = states.where(F.col("state") == _START).select(*CAMPAIGN, F.col("pays").alias("overall"))
     effect = F.col("from_start") / F.col("from_itself") * F.col("pays") / F.col("overall")
-    return join_on(states, overall, CAMPAIGN).select(
-        *CAMPAIGN,
-        "state",
-        F.when(F.col("pays") > _NOISE, F.least(effect, F.lit(1.0))).otherwise(0.0).alias("removal_effect"),
-    )
+    within_bounds = F.when(effect > 0, F.least(effect, F.lit(1.0))).otherwise(0.0)
+    return join_on(states, overall, CAMPAIGN).select(*CAMPAIGN, "state", within_bounds.alias("removal_effect"))
 
 
 def markov_attribution(
@@ -86,11 +93,15 @@ def markov_attribution(
     only one journey uses are valued together, in a row with ``pooled`` set and no link.
     """
     dated = with_link(views).dropna(subset=["created", "campaign_id"]).select(*_JOURNEY, "created", "link").distinct()
-    touches = checkpoint(of_participants(dated, by_person(participants, participant.is_paid().alias("paid"))))
-    visits = join_on(touches, _link_states(touches), LINK)
+    touches = of_participants(dated, by_person(participants, participant.is_paid().alias("paid")))
+    journeys = OrderedGroups.of(touches, _JOURNEY, ["created", "link"])
+    uses = journeys.rows.groupBy(*_JOURNEY, "paid", "link").agg(F.max("created").alias("last_view"))
+    links = _link_states(uses)
+
     pooled = F.col("state") == _POOL
-    states = visits.groupBy(
-        *CAMPAIGN, "state", F.when(~pooled, F.col("link")).alias("link"), pooled.alias("pooled")
-    ).agg(F.count_distinct("participant_id").alias("journeys"))
-    effects = _removal_effects(_observed_steps(visits), max_dense_states)
+    states = links.groupBy(*CAMPAIGN, "state", F.when(~pooled, F.col("link")).alias("link")).agg(
+        pooled.alias("pooled"),
+        F.when(pooled, F.count_distinct("only_journey")).otherwise(F.max("journeys")).alias("journeys"),
+    )
+    effects = _removal_effects(_observed_steps(journeys, uses, links), max_dense_states)
     return states.join(effects, [*CAMPAIGN, "state"]).drop("state")

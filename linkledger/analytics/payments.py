@@ -9,7 +9,7 @@ from linkledger.functions import participant
 from linkledger.functions.aggregates import total, total_money, views_where
 from linkledger.functions.times import seconds_between, timestamp
 from linkledger.operators.changes import PARTICIPANT_KEY, apply_changes, changed_versions, in_change_order
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on, not_found_in
 from linkledger.operators.metrics import LINK_DAY, link_metrics
 from linkledger.operators.ordered import OrderedGroups
 from linkledger.operators.visitors import (
@@ -130,19 +130,19 @@ def views_by_state_at_the_time(views: DataFrame, participants: DataFrame, change
     """
     state = participant.payment_state().alias("state")
     dated = views.dropna(subset="created")
-    changed = by_person(changes).distinct()
+    changed = by_person(changes)
 
     versions = by_person(
         changed_versions(participants, changes, state), F.col("changed_at").alias("created"), "change_id", "state"
     )
-    moments = views_per_visitor(dated.join(changed, list(PERSON), "left_semi"), *LINK, "created")
+    moments = views_per_visitor(found_in(dated.dropna(subset="participant_id"), changed, PERSON), *LINK, "created")
     events = moments.select(*LINK, "participant_id", "created", "views").unionByName(versions, allowMissingColumns=True)
     # A version has no ``views``, so at equal times it sorts before them.
     timeline = OrderedGroups.of(events, PERSON, ["created", "views", "change_id", "campaign_id", "link"])
     moving = timeline.with_previous("seen", F.col("state")).rows.dropna(subset="views")
 
     constant = by_person(participants.withColumn("op", F.lit("insert")), state.alias("seen"))
-    others = views_per_visitor(dated, *LINK).join(changed, list(PERSON), "left_anti")
+    others = not_found_in(views_per_visitor(dated, *LINK), changed, PERSON)
     steady = with_participants(others, constant)
 
     seen = F.coalesce("seen", F.lit("deleted"))

@@ -118,7 +118,8 @@ def identity_clusters(participants: DataFrame) -> DataFrame:
 def recurring_churn(participants: DataFrame, changes: DataFrame) -> DataFrame:
     """Recurring supporters won and lost by each tenant per week, and how many remain at its end."""
     recurring = F.col("recurring")
-    versions = changed_versions(participants, changes, participant.is_recurring().alias("recurring"))
+    is_recurring = participant.is_recurring() & ~participant.is_delete()
+    versions = changed_versions(participants, changes, is_recurring.alias("recurring"))
     weeks = (
         in_change_order(versions)
         .with_previous("was_recurring", recurring)

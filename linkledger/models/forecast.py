@@ -13,6 +13,9 @@ from linkledger.session import checkpoint
 _RHYTHM_DAYS = 28
 _LEVEL_DAYS = (3, 7)
 
+# Campaigns fade after their launch: this share of the level is left after each further day.
+_DAILY_RETENTION = 0.97
+
 
 def _days_from(start: date, first: int, last: int) -> Column:
     return F.explode(F.sequence(F.date_add(F.lit(start), first), F.date_add(F.lit(start), last)))
@@ -21,8 +24,8 @@ def _days_from(start: date, first: int, last: int) -> Column:
 def forecast_views(views: DataFrame, start: date, days: int = 7) -> DataFrame:
     """``forecast_views`` and ``actual_views`` for ``days`` from ``start``, per campaign seen before it.
 
-    A forecast is the campaign's recent level times the weekly rhythm of all campaigns together. Both are
-    medians, so that one broadcast day distorts neither, and a campaign that is mostly quiet gets 0.
+    A forecast is the campaign's recent level, slowly fading, times the weekly rhythm of all campaigns together.
+    Both are medians, so that one broadcast day distorts neither, and a campaign that is mostly quiet gets 0.
     """
     daily = checkpoint(daily_views(views))
     history = daily.where(F.col("day") < start)
@@ -50,6 +53,6 @@ def forecast_views(views: DataFrame, start: date, days: int = 7) -> DataFrame:
     return with_counts(levels.withColumn("day", _days_from(start, 0, days - 1)), daily).select(
         *CAMPAIGN,
         "day",
-        (F.col("level") * F.col("rhythm")).alias("forecast_views"),
+        (F.col("level") * F.pow(_DAILY_RETENTION, 1 - age) * F.col("rhythm")).alias("forecast_views"),
         F.col("views").alias("actual_views"),
     )

@@ -36,8 +36,10 @@ def segment_links(behaviour: DataFrame, segments: int = 5, restarts: int = 3) ->
     points = checkpoint(behaviour).withColumn("features", array_to_vector(F.array(*SHARES)))
     if points.isEmpty():
         return behaviour.withColumn("segment", F.lit(0))
-    learners = (KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment") for seed in range(restarts))
-    best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    learner = KMeans(k=segments, maxIter=30, tol=1e-3, solver="row", predictionCol="segment")
+    models = [learner.setSeed(seed).fit(points) for seed in range(restarts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

@@ -10,11 +10,11 @@ Takahashi, Fagan and Chen (1973).
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on, not_found_in
 from linkledger.operators.visitors import CAMPAIGN
 from linkledger.schemas import DOUBLE, schema_of
 from linkledger.session import materialize
@@ -32,8 +32,8 @@ def expected_returns(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES)
     large = steps.where(_is_loop()).groupBy(*CAMPAIGN).count().where(F.col("count") > max_dense_states)
     if large.isEmpty():
         return _by_inversion(steps)
-    small_chains = _by_inversion(join_on(steps, large, CAMPAIGN, "left_anti"))
-    return small_chains.unionByName(_by_elimination(join_on(steps, large, CAMPAIGN, "left_semi"), max_dense_states))
+    small_chains = _by_inversion(not_found_in(steps, large, CAMPAIGN))
+    return small_chains.unionByName(_by_elimination(found_in(steps, large, CAMPAIGN), max_dense_states))
 
 
 def _is_loop() -> Column:
@@ -41,14 +41,15 @@ def _is_loop() -> Column:
 
 
 def _by_inversion(steps: DataFrame) -> DataFrame:
-    def invert(chain: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(chain["source"].unique())
-        source, target = states.get_indexer(chain["source"]), states.get_indexer(chain["target"])
-        matrix = np.identity(len(states))
-        matrix[source, target] -= chain["weight"].to_numpy()
-        return chain.assign(returns=np.linalg.inv(matrix)[target, source])
+    def invert(chain: pa.Table) -> pa.Table:
+        states, source = np.unique(chain["source"].to_numpy(), return_inverse=True)
+        target = np.searchsorted(states, chain["target"].to_numpy())
+        # The transpose needs no pivoting, so the entry of a state that can't be reached stays exactly 0.
+        transposed = np.identity(len(states))
+        transposed[target, source] -= chain["weight"].to_numpy()
+        return chain.append_column("returns", pa.array(np.linalg.inv(transposed)[source, target]))
 
-    return steps.groupBy(*CAMPAIGN).applyInPandas(invert, schema_of(*steps.schema, returns=DOUBLE))
+    return steps.groupBy(*CAMPAIGN).applyInArrow(invert, schema_of(*steps.schema, returns=DOUBLE))
 
 
 def _states_to_eliminate(steps: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _states_to_eliminate(steps: DataFrame) -> DataFrame:
     stays = steps.where(_is_loop()).select(
         *CAMPAIGN, F.col("source").alias("state"), (1 / (1 - F.col("weight"))).alias("stay")
     )
-    return materialize(stays.join(chosen, list(_STATE), "left_semi"))
+    return materialize(found_in(stays, chosen, _STATE))
 
 
 def _by_elimination(steps: DataFrame, max_dense_states: int) -> DataFrame:
@@ -81,7 +82,7 @@ def _by_elimination(steps: DataFrame, max_dense_states: int) -> DataFrame:
 
     kept = steps
     for end in ("source", "target"):
-        kept = join_on(kept, gone.withColumnRenamed("state", end), [*CAMPAIGN, end], "left_anti")
+        kept = not_found_in(kept, gone.withColumnRenamed("state", end), [*CAMPAIGN, end])
     smaller = kept.unionByName(detours.select(*_STEP, (enter * stay * leave).alias("weight")))
     solved = materialize(expected_returns(smaller, max_dense_states).drop("weight"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.participant import is_delete
+from linkledger.operators.joins import found_in, not_found_in
 from linkledger.operators.ordered import OrderedGroups
 from linkledger.schemas import PARTICIPANTS
 
@@ -31,21 +32,15 @@ def current_participants(versions: DataFrame) -> DataFrame:
     return versions.where(~is_delete()).select(*PARTICIPANTS.names, F.col("change_id").alias("last_change_id"))
 
 
-def unchanged_participants(participants: DataFrame, changes: DataFrame) -> DataFrame:
-    """The participants that no change mentions."""
-    return participants.join(changes.select(*PARTICIPANT_KEY).distinct(), list(PARTICIPANT_KEY), "left_anti")
-
-
 def apply_changes(participants: DataFrame, changes: DataFrame) -> DataFrame:
     """``participants`` after ``changes``: the latest change sets the whole row, or deletes it."""
-    unchanged = unchanged_participants(participants, changes)
+    unchanged = not_found_in(participants, changes, PARTICIPANT_KEY)
     return current_participants(latest_changes(changes).unionByName(unchanged, allowMissingColumns=True))
 
 
 def changed_versions(participants: DataFrame, changes: DataFrame, *columns: Column | str) -> DataFrame:
     """Every version, once, of the participants that have changes: key, change order and ``columns``."""
-    changed = changes.select(*PARTICIPANT_KEY).distinct()
-    originals = participants.join(changed, list(PARTICIPANT_KEY), "left_semi")
+    originals = found_in(participants, changes, PARTICIPANT_KEY)
     versions = changes.unionByName(originals, allowMissingColumns=True)
     return versions.select(*PARTICIPANT_KEY, *CHANGE_ORDER, *columns).distinct()
 
@@ -68,7 +63,7 @@ def participant_history(participants: DataFrame, changes: DataFrame) -> DataFram
         .with_sum_before("earlier_versions", F.lit(1))
         .with_next("valid_to", F.col("changed_at"))
     )
-    unchanged = unchanged_participants(participants, changes).select(
+    unchanged = not_found_in(participants, changes, PARTICIPANT_KEY).select(
         *PARTICIPANT_KEY, *_TRACKED, F.lit(False).alias("deleted"), F.lit(0).alias("earlier_versions")
     )
     return changed.rows.unionByName(unchanged, allowMissingColumns=True).select(

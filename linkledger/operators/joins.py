@@ -1,4 +1,11 @@
-"""A join on named keys in which nulls match and hot keys can be split."""
+"""Joins on named keys in which nulls match and hot keys can be split.
+
+Campaigns and links may be null and still form groups, so a plain join would lose them.
+
+These are also the joins to use when the right side is an aggregate on the same keys. A plain join would reuse
+the aggregate's partitioning, and adaptive execution splits a hot key over many tasks only when both sides are
+shuffled for the join itself.
+"""
 
 from collections.abc import Sequence
 
@@ -7,16 +14,17 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, where null equals null, keeping one copy of each key column.
-
-    Campaigns and links may be null and still form groups, so a plain join would lose them.
-
-    Use this also to join rows to an aggregate of themselves. A plain join would reuse the aggregate's
-    partitioning, and adaptive execution splits a hot key only when both sides are shuffled for the join.
-    """
+    """An inner or left join on ``keys``, keeping the left side's copy of each key column."""
     twins = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same_keys, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
+
+
+def found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``."""
+    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` don't occur in ``others``."""
+    return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -90,14 +90,15 @@ def _link_visitors(views: DataFrame, participants: DataFrame) -> DataFrame:
         F.col("created").alias("signed_up"),
         F.when(counts_by_telephone, F.col("telephone")).alias("telephone"),
         participant.total_sms_parts().alias("total_parts"),
-        F.col("time_spent").cast("decimal(10,0)").alias("seconds"),
+        F.col("time_spent").alias("seconds"),
     )
     return with_participants(views_per_visitor(views, *LINK_DAY), facts)
 
 
 def _mean_seconds(seconds: Column, views: Column) -> Column:
     """The mean, rounded half up to four places. Cutting it off at five first avoids rounding twice."""
-    return (F.call_function("div", seconds * 100_000, views) * F.expr("0.00001")).cast(SECONDS)
+    truncated = F.call_function("div", seconds.cast("decimal(20,0)") * 100_000, views)
+    return (truncated * F.expr("0.00001")).cast(SECONDS)
 
 
 def measure_links(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import display
 from linkledger.functions.links import is_total_label
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on
 from linkledger.operators.metrics import CAMPAIGN_DAY, LINK_DAY, link_metrics
 from linkledger.operators.report import storable_rows, without_blank_links
 from linkledger.operators.windows import daily_windows
@@ -34,31 +34,25 @@ def without_copies(stored: DataFrame) -> DataFrame:
     return latest_runs(stored).distinct()
 
 
-def _bad_fields() -> Column:
-    """How many display texts are present but unreadable."""
-    count = F.lit(0)
-    for source, (_, read) in DISPLAY_COLUMNS.items():
-        text = F.col(source)
-        present = text != display.NO_LINK_DURATION if source == "engagement_time" else text.isNotNull()
-        count += F.when(present & read(text).isNull(), 1).otherwise(0)
-    return count
-
-
 def typed_reports(stored: DataFrame) -> DataFrame:
-    """Every stored row with its display texts as numbers; ``bad_fields`` counts the unreadable ones."""
-    return stored.select(
+    """Every stored row with its display texts as numbers.
+
+    ``bad_fields`` counts the texts that are present but unreadable. A row with any keeps all its texts in the
+    struct ``original``.
+    """
+    numbers = stored.select(
         *LINK_DAY,
         "created",
         is_total_label(F.col("link")).alias("is_total"),
         *(read(F.col(source)).alias(name) for source, (name, read) in DISPLAY_COLUMNS.items()),
-        _bad_fields().alias("bad_fields"),
+        F.struct(*DISPLAY_COLUMNS).alias("original"),
     )
-
-
-def unreadable_reports(stored: DataFrame) -> DataFrame:
-    """The original texts of the stored rows that have an unreadable one."""
-    texts = stored.select(*LINK_DAY, "created", *DISPLAY_COLUMNS, _bad_fields().alias("bad_fields"))
-    return texts.where(F.col("bad_fields") > 0)
+    bad_fields = F.lit(0)
+    for source, (name, _) in DISPLAY_COLUMNS.items():
+        text = F.col("original")[source]
+        present = text != display.NO_LINK_DURATION if source == "engagement_time" else text.isNotNull()
+        bad_fields += F.when(present & F.col(name).isNull(), 1).otherwise(0)
+    return numbers.withColumns({"bad_fields": bad_fields, "original": F.when(bad_fields > 0, F.col("original"))})
 
 
 def reconcile(stored: DataFrame, views: DataFrame, participants: DataFrame) -> DataFrame:
@@ -74,10 +68,9 @@ def reconcile(stored: DataFrame, views: DataFrame, participants: DataFrame) -> D
         .groupBy(*LINK_DAY)
         .agg(F.struct(*(F.max(name).alias(name) for name in _RECONCILED)).alias("stored"))
     )
-    campaign_days = stored.select(*CAMPAIGN_DAY).distinct()
-    covered = daily_windows(views).join(campaign_days, list(CAMPAIGN_DAY), "left_semi")
-    links = link_metrics(covered, participants).withColumn("is_total", F.lit(False))
-    shown = storable_rows(without_blank_links(links)).where(is_link)
+    # Where the stored campaign days are few enough to broadcast, Spark moves this join down to the scan.
+    links = found_in(link_metrics(daily_windows(views), participants), stored, CAMPAIGN_DAY)
+    shown = storable_rows(without_blank_links(links.withColumn("is_total", F.lit(False)))).where(is_link)
     new = shown.select(*LINK_DAY, F.struct(*_RECONCILED).alias("fresh"))
     verdict = (
         F.when(F.col("stored").isNull(), "missing")

@@ -52,6 +52,11 @@ def select_tenants(lists: DataFrame, tenants: DataFrame, pattern: str = TENANT_P
     return selected.join(tenants, "tenant", "left").select("list_name", "tenant", "chosen_by", "online")
 
 
+def is_one_of(tenants: DataFrame) -> Column:
+    """A filter for the rows of ``tenants`` that reaches the scan. Their names are configuration, and few."""
+    return F.col("tenant").isin([row.tenant for row in tenants.select("tenant").collect()])
+
+
 def tenant_capabilities(catalogue: DataFrame) -> DataFrame:
     """Per tenant in the column ``catalogue``: ``readable``, ``writable`` and ``missing_columns``.
 

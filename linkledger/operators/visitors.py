@@ -14,6 +14,8 @@ CAMPAIGN = ("tenant", "campaign_id")
 LINK = (*CAMPAIGN, "link")
 PERSON = ("tenant", "participant_id")
 
+_VISITOR_MEASURES = {"views": "count(*)", "first_view": "min(created)", "last_view": "max(created)"}
+
 
 def with_link(views: DataFrame) -> DataFrame:
     """``views`` with the source column ``view_r`` under its reporting name, ``link``."""
@@ -25,15 +27,8 @@ def views_per_visitor(views: DataFrame, *group: Column | str) -> DataFrame:
 
     The group must include the tenant. Its anonymous views form one row with a null participant id.
     """
-    return (
-        with_link(views)
-        .groupBy(*group, "participant_id")
-        .agg(
-            F.count("*").alias("views"),
-            F.min("created").alias("first_view"),
-            F.max("created").alias("last_view"),
-        )
-    )
+    measures = [F.expr(measure).alias(name) for name, measure in _VISITOR_MEASURES.items()]
+    return with_link(views).groupBy(*group, "participant_id").agg(*measures)
 
 
 def campaign_visitors(views: DataFrame) -> DataFrame:
@@ -68,10 +63,11 @@ def with_participants(rows: DataFrame, people: DataFrame) -> DataFrame:
     """Add the columns of ``people`` to ``rows``; they are null for anonymous and dangling views.
 
     All of a tenant's anonymous rows have the same null key and would meet in one task. They are joined on
-    a hash of their content instead, which spreads them evenly, and the condition keeps them unmatched.
+    a hash of their group instead, which spreads them evenly, and the condition keeps them unmatched.
     """
     lookup = people.withColumnsRenamed({"tenant": "_tenant", "participant_id": "_id"})
-    spread_id = F.coalesce("participant_id", F.xxhash64(*rows.columns))
+    group = [name for name in rows.columns if name not in _VISITOR_MEASURES]
+    spread_id = F.coalesce("participant_id", F.xxhash64(*group))
     same_person = [
         F.col("tenant") == F.col("_tenant"),
         spread_id == F.col("_id"),

@@ -4,34 +4,43 @@ Views that already have a ``report_day`` column, as those of a stored view table
 that Spark reads only the partitions of the days asked for.
 """
 
-from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.times import REPORT_DAY_END, midnight, report_day, timestamp
+from linkledger.operators.joins import join_on
 
 TRAILING_PERIOD = timedelta(days=1)
 
 TENANT_DAY = ("tenant", "report_day")
 
+# Up to this many tenant days are broadcast to the scan of the views; more are joined through a shuffle.
+MAX_BROADCAST_TENANT_DAYS = 500_000
+
+
+def _between(views: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    by_day = "report_day" in views.columns
+    created, day = F.col("created"), F.col("report_day")
+    if first is not None:
+        views = views.where(day >= first if by_day else created >= midnight(first))
+    if last is not None:
+        views = views.where(day <= last if by_day else created < timestamp(datetime.combine(last, REPORT_DAY_END)))
+    return views
+
 
 def daily_windows(views: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The views of every report day from ``first`` through ``last``; either bound may be left open."""
+    views = _between(views, first, last)
     if "report_day" not in views.columns:
         views = views.withColumn("report_day", report_day(F.col("created")))
-    created, day = F.col("created"), F.col("report_day")
-    if first is not None:
-        views = views.where((created >= midnight(first)) & (day >= first))
-    if last is not None:
-        views = views.where((created < timestamp(datetime.combine(last, REPORT_DAY_END))) & (day <= last))
-    return views.where(day.isNotNull())
+    return views.where(F.col("report_day").isNotNull())
 
 
 def day_window(views: DataFrame, day: date) -> DataFrame:
     """The views of one day, from 00:00:00 up to but excluding 23:59:59."""
-    return daily_windows(views, day, day).withColumn("report_day", F.lit(day))
+    return _between(views, day, day).withColumn("report_day", F.lit(day))
 
 
 def trailing_window(views: DataFrame, run_time: datetime) -> DataFrame:
@@ -48,10 +57,14 @@ def tenant_days(views: DataFrame) -> DataFrame:
     return daily_windows(views).select(*TENANT_DAY).distinct()
 
 
-def tenant_day_windows(views: DataFrame, wanted: DataFrame, days: Collection[date]) -> DataFrame:
-    """The views of the ``wanted`` tenant days. ``days`` lists their distinct days, to narrow the scan."""
+def tenant_day_windows(views: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The views of the ``wanted`` tenant days. These are read at once, to narrow the scan to their days."""
+    tenants_per_day = dict(wanted.groupBy("report_day").count().collect())
+    days = list(tenants_per_day)
+    if sum(tenants_per_day.values()) <= MAX_BROADCAST_TENANT_DAYS:
+        wanted = F.broadcast(wanted)
     in_range = daily_windows(views, min(days, default=None), max(days, default=None))
-    return in_range.where(F.col("report_day").isin(list(days))).join(wanted, list(TENANT_DAY), "left_semi")
+    return join_on(in_range.where(F.col("report_day").isin(days)), wanted, TENANT_DAY, "left_semi")
 
 
 def distinct_days(rows: DataFrame, column: str = "report_day") -> list[date]:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.times import timestamp
 from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
+from linkledger.operators.metrics import LINK_DAY
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.stored import typed_reports, unreadable_reports, without_copies
+from linkledger.operators.stored import typed_reports, without_copies
 from linkledger.operators.windows import daily_windows, distinct_days, tenant_days
-from linkledger.plans.publishing import restate_days
+from linkledger.plans.publishing import replace_whole_days, restate_days
 from linkledger.schemas import DATE, PAGE_VIEWS, TIME, schema_of
 from linkledger.session import checkpoint, small_frame
 from linkledger.sources.warehouse import Warehouse
@@ -41,8 +42,7 @@ def backfill(
     for offset in range(0, len(pending), days_per_step):
         days = pending[offset : offset + days_per_step]
         step_views = daily_windows(views, days[0], days[-1]).where(F.col("report_day").isin(days))
-        report = dashboard_report(step_views, participants, run_time)
-        warehouse.reports.replace(warehouse.reports.read(partitions=days), report)
+        replace_whole_days(warehouse.reports, days, dashboard_report(step_views, participants, run_time))
         finished.append(small_frame(warehouse.spark, [(day, run_time) for day in days], _FINISHED_DAYS))
         logger.info("Backfilled %s to %s", days[0], days[-1])
     return pending
@@ -79,5 +79,7 @@ def migrate_to_typed(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
 
     Rows with an unreadable text also keep their original texts in ``unreadable_reports``.
     """
-    warehouse.publish("unreadable_reports", unreadable_reports(stored))
-    return warehouse.publish("typed_reports", typed_reports(stored))
+    typed = checkpoint(typed_reports(stored))
+    unreadable = typed.where(F.col("bad_fields") > 0).select(*LINK_DAY, "created", "bad_fields", "original.*")
+    warehouse.publish("unreadable_reports", unreadable)
+    return warehouse.publish("typed_reports", typed.drop("original"))

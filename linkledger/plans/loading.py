@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from linkledger.operators.changes import PARTICIPANT_KEY, current_participants, latest_changes
+from linkledger.operators.joins import found_in
 from linkledger.operators.report import in_reading_order
 from linkledger.operators.tenants import PARTICIPANT_TABLE, VIEW_TABLE
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
@@ -39,7 +40,7 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, mark: Mark | None =
     """
     table = warehouse.participants
     version = table.latest()
-    stored = table.read(version).join(changes.select(*PARTICIPANT_KEY).distinct(), list(PARTICIPANT_KEY), "left_semi")
+    stored = found_in(table.read(version), changes, PARTICIPANT_KEY)
     table.upsert(latest_changes(changes.unionByName(stored)), mark, based_on=version)
 
 
@@ -58,7 +59,7 @@ def load_tenant_dumps(warehouse: Warehouse, folder: str, line_end: str = "\n") -
         rows, unreadable = read_tenant_dumps(warehouse.spark, f"{folder}/{name}", schema, line_end)
         version = table.latest()
         dumped = tenants_with_files(warehouse.spark, f"{folder}/{name}")
-        table.replace(table.read(version).join(dumped, "tenant", "left_semi"), as_stored(rows), based_on=version)
+        table.replace(found_in(table.read(version), dumped, ["tenant"]), as_stored(rows), based_on=version)
         set_aside.append(unreadable)
     warehouse.publish("unreadable_records", DataFrame.unionByName(*set_aside))
 

@@ -1,11 +1,13 @@
 """The ways in which a report enters the report table. Each is one write, which readers see whole or not at all."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.links import is_total_label
+from linkledger.operators.joins import found_in
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.windows import TENANT_DAY, distinct_days, tenant_day_windows, trailing_window
 from linkledger.session import checkpoint
@@ -29,6 +31,11 @@ def replace_day(
     return table.replace(tenants.select("tenant", F.lit(day).alias("report_day")), report, mark)
 
 
+def replace_whole_days(table: VersionedTable, days: Sequence[date], report: DataFrame) -> None:
+    """Let ``report`` be all that is stored for ``days``, whatever the tenant."""
+    table.replace(table.read(partitions=days), report)
+
+
 def first_seen_on(day: date) -> Column:
     """Whether a stored row's ``date``, its first-seen time, falls on ``day``."""
     return F.to_date("date").eqNullSafe(F.lit(day))
@@ -42,10 +49,9 @@ def delete_and_append(table: VersionedTable, tenants: DataFrame, today: date, re
     """
     while True:
         version = table.latest()
-        stored = table.read(version)
-        doomed = stored.where(first_seen_on(today)).join(tenants, "tenant", "left_semi")
+        doomed = found_in(table.read(version).where(first_seen_on(today)), tenants, ["tenant"])
         affected = checkpoint(doomed.select(*TENANT_DAY).distinct())
-        neighbours = table.read(version, distinct_days(affected)).join(affected, list(TENANT_DAY), "left_semi")
+        neighbours = found_in(table.read(version, distinct_days(affected)), affected, TENANT_DAY)
         try:
             table.replace(affected, neighbours.where(~first_seen_on(today)).unionByName(report), based_on=version)
             return
@@ -58,9 +64,8 @@ def restate_days(
 ) -> None:
     """Recompute the ``touched`` tenant days from all their views and replace them; no other day is read."""
     touched = checkpoint(touched)
-    days = distinct_days(touched)
-    if days:
-        table.replace(touched, dashboard_report(tenant_day_windows(views, touched, days), participants, run_time))
+    if not touched.isEmpty():
+        table.replace(touched, dashboard_report(tenant_day_windows(views, touched), participants, run_time))
 
 
 def publish_trailing_report(

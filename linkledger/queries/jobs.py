@@ -7,32 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.operators import changes, stored
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import select_tenants
+from linkledger.operators.tenants import is_one_of, select_tenants
 from linkledger.operators.windows import day_window
 from linkledger.plans import history, loading, publishing
 from linkledger.plans.daily import DailyReportJob, WriteMode
 from linkledger.queries.defaults import ACTIVE_LIST, DISCOVERY_LIST, REPORT_DAY, RUN_TIME
+from linkledger.queries.inputs import stored_reports, with_stored_reports
 from linkledger.session import checkpoint, scratch_folder
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse
 
 
-def with_stored_reports(data: Dataset) -> Warehouse:
-    """A scratch warehouse whose report table is a copy of the dataset's stored reports."""
-    warehouse = Warehouse.scratch(data.spark)
-    publishing.import_reports(warehouse.reports, data.stored_reports)
-    return warehouse
-
-
-def stored_reports(warehouse: Warehouse) -> DataFrame:
-    """The whole report table, in the columns of the dataset's stored reports."""
-    return warehouse.reports.read().drop("is_total")
-
-
 def _report_for(data: Dataset, tenants: DataFrame, day: date, run_time: datetime) -> DataFrame:
-    views = day_window(data.views, day).join(tenants, "tenant", "left_semi")
-    return dashboard_report(views, data.participants, run_time)
+    served = is_one_of(tenants)
+    return dashboard_report(day_window(data.views.where(served), day), data.participants.where(served), run_time)
 
 
 def daily_report_job(
@@ -146,10 +135,9 @@ def stored_report_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant table after the change log was merged into it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    loading.seed_participants(warehouse, data.participants)
-    loading.merge_changes(warehouse, data.changes)
-    return loading.stored_participants(warehouse)
+    data = Dataset(spark, data_dir)
+    merged = changes.apply_changes(data.participants, data.changes)
+    return Warehouse.scratch(spark).publish("merged_participants", merged)
 
 
 def participant_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,12 @@ from linkledger.functions import display
 from linkledger.operators import enrichment, metrics, report, tenants, totals
 from linkledger.operators import metric_results as results
 from linkledger.operators.visitors import LINK
-from linkledger.operators.windows import day_window
 from linkledger.queries.defaults import REPORT_DAY, RUN_TIME
+from linkledger.queries.inputs import day_links, day_sources
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.warehouse import Warehouse
 
 
-def day_sources(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
-    """The views of one report day, and all participants."""
-    data = Dataset(spark, data_dir)
-    return day_window(data.views, day), data.participants
-
-
-def day_links(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    """The link metrics of one report day, with the ``report_day`` column that operators expect."""
-    return metrics.link_metrics(*day_sources(spark, data_dir, day))
-
-
 def link_metrics(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """All eleven metrics and the first-seen time of each campaign link, typed and unformatted."""
     return day_links(spark, data_dir, day).drop("report_day")

@@ -16,8 +16,8 @@ from linkledger.operators.ordered import with_position
 from linkledger.operators.visitors import CAMPAIGN, LINK, by_person, of_participants, with_link, with_participants
 from linkledger.plans.publishing import delete_and_append
 from linkledger.queries.defaults import ACTIVE_LIST, REPORT_DAY, RUN_TIME
-from linkledger.queries.jobs import stored_reports, with_stored_reports
-from linkledger.queries.report import campaign_totals, day_links, day_sources, link_metrics
+from linkledger.queries.inputs import day_links, day_sources, stored_reports, with_stored_reports
+from linkledger.queries.report import campaign_totals, link_metrics
 from linkledger.schemas import REPORT
 from linkledger.session import small_frame
 from linkledger.sources.dataset import Dataset

@@ -1,6 +1,7 @@
 """A folder of source tables, each stored as ``NAME.parquet`` and read with its declared schema."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """The source tables of all tenants. A table is opened only when a job asks for it."""
+    """The source tables of all tenants. A table's files are listed once, when a job first asks for it."""
 
     spark: SparkSession
     folder: str
@@ -34,42 +35,42 @@ class Dataset:
         """A table by its name."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    @property
+    @cached_property
     def views(self) -> DataFrame:
         """One row per page view."""
         return self.table("page_views")
 
-    @property
+    @cached_property
     def participants(self) -> DataFrame:
         """One row per sign-up, payment attempt or game entry."""
         return self.table("participants")
 
-    @property
+    @cached_property
     def changes(self) -> DataFrame:
         """Changes that are not yet applied to the participants."""
         return self.table("participant_changes")
 
-    @property
+    @cached_property
     def messages(self) -> DataFrame:
         """The raw feed of views that are not yet among the page views."""
         return self.table("view_messages")
 
-    @property
+    @cached_property
     def stored_reports(self) -> DataFrame:
         """Report rows as earlier runs left them."""
         return self.table("stored_reports")
 
-    @property
+    @cached_property
     def tenants(self) -> DataFrame:
         """The tenants' databases, and whether each is online."""
         return self.table("tenants")
 
-    @property
+    @cached_property
     def catalogue(self) -> DataFrame:
         """One row per column of each tenant's tables."""
         return self.table("tenant_columns")
 
-    @property
+    @cached_property
     def tenant_lists(self) -> DataFrame:
         """The configured tenant lists, as JSON text."""
         return self.table("tenant_lists")

@@ -3,7 +3,7 @@
 Overwriting Parquet in place shows readers half a report, loses the old one if the job stops, and can't empty
 a partition. So each write goes to a new folder, and then a numbered version lists the folders in force::
 
-    TABLE/data/batch=<id>/...      written by Spark, never changed
+    TABLE/data/<batch id>/...      written by Spark, never changed
     TABLE/versions/<number>/...    the batches of that version, oldest first
 
 A batch may replace keys, which hides the rows that earlier batches hold for them. Nothing is ever deleted.
@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkledger.operators.joins import join_on
-from linkledger.schemas import FLAG, TEXT, schema_of
+from linkledger.schemas import FLAG, schema_of
+from linkledger.session import small_frame
 from linkledger.sources.files import RecordFolder
 
 # This many batches of the same generation are folded into one, so that a table written every minute keeps
 # few folders and each row is rewritten only a few times.
-FOLD_AFTER = 16
+FOLD_AFTER = 8
 
 
 class WriteConflictError(RuntimeError):
@@ -47,7 +49,7 @@ class Mark(NamedTuple):
 class Batch:
     """One written folder.
 
-    It replaces the keys of its tombstone rows and, if ``upsert`` is set, those of all its rows.
+    It replaces the keys of its tombstone rows or, if ``upsert`` is set, those of all its rows.
     ``generation`` tells how often it has been folded; a whole snapshot has none and is never folded.
     """
 
@@ -86,12 +88,16 @@ class VersionedTable:
         key: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> None:
+        if key and partition_by is not None and partition_by not in key:
+            raise ValueError("The partition column of a table with a key must be part of that key.")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = tuple(key)
         self.partition_by = partition_by
         self._versions = RecordFolder(spark, f"{path}/versions")
+        # A batch never changes, so a job that reads the table every minute lists its files only once.
+        self._content = lru_cache(maxsize=8 * FOLD_AFTER)(self._read_batch)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
@@ -119,9 +125,9 @@ class VersionedTable:
         record = json.loads(self._versions.read(str(number)))
         return Version(number, tuple(Batch(**batch) for batch in record["batches"]), record["marks"])
 
-    def folders(self, batches: Sequence[Batch]) -> list[str]:
-        """Where ``batches`` lie. Data folders that no wanted version lists may be expired."""
-        return [f"{self.path}/data/batch={batch.id}" for batch in batches]
+    def folder(self, batch: Batch) -> str:
+        """Where a batch lies. Data folders that no wanted version lists may be expired."""
+        return f"{self.path}/data/{batch.id}"
 
     def read(self, version: Version | None = None, partitions: Sequence | None = None) -> DataFrame:
         """The rows of a version, by default the latest; later writes don't affect the result.
@@ -129,13 +135,7 @@ class VersionedTable:
         ``partitions`` narrows the read to these values of the partition column.
         """
         batches = (version or self.latest()).batches
-        stored = self._scan(batches)
-        if partitions is not None:
-            wanted = F.col(self.partition_by).isin(list(partitions))
-            if self.key and self.partition_by not in self.key:
-                return self._live_rows(stored, batches).where(wanted)
-            stored = stored.where(wanted)
-        return self._live_rows(stored, batches)
+        return self._live_rows(batches, partitions) if batches else small_frame(self.spark, [], self.schema)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
         """Add ``rows``."""
@@ -155,28 +155,38 @@ class VersionedTable:
         """Let ``rows`` be the whole table."""
         return self._write(Batch(generation=None), rows, keep=0, mark=mark, based_on=based_on)
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        """Everything in ``batches``, hidden rows and tombstones included."""
-        stored = schema_of(*self.schema, tombstone=FLAG, batch=TEXT)
-        if not batches:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stored))
-        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
-        return reader.parquet(*self.folders(batches))
-
-    def _replacing_rows(self, stored: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of ``batches`` that replace their key."""
-        upserted = F.col("batch").isin([batch.id for batch in batches if batch.upsert])
-        removed = F.col("batch").isin([batch.id for batch in batches if batch.tombstones]) & F.col("tombstone")
-        return stored.where(upserted | removed)
-
-    def _live_rows(self, stored: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        """The rows whose key no later batch replaces."""
-        rows = stored.where(~F.col("tombstone"))
-        if any(batch.upsert or batch.tombstones for batch in batches[1:]):
-            place = F.array_position(F.lit([batch.id for batch in batches]), F.col("batch"))
-            replacing = self._replacing_rows(stored, batches[1:])
-            replaced = replacing.groupBy(*self.key).agg(F.max(place).alias("_replaced_at"))
-            rows = join_on(rows, replaced, self.key, "left").where(place >= F.coalesce("_replaced_at", F.lit(0)))
+    def compact(self) -> None:
+        """Rewrite the current rows as one snapshot, so that reading skips all that is hidden."""
+        version = self.latest()
+        self.overwrite(self.read(version), based_on=version)
+
+    def _read_batch(self, batch: Batch) -> DataFrame:
+        return self.spark.read.schema(schema_of(*self.schema, tombstone=FLAG)).parquet(self.folder(batch))
+
+    def _scan(self, places: dict[Batch, int], partitions: Sequence | None) -> DataFrame:
+        """All that these batches hold, each row with its batch's ``_place`` and whether it ``_replaces``."""
+        parts = [
+            self._content(batch).selectExpr("*", f"{place} AS _place", f"tombstone OR {batch.upsert} AS _replaces")
+            for batch, place in places.items()
+        ]
+        stored = reduce(DataFrame.unionByName, parts)
+        return stored if partitions is None else stored.where(F.col(self.partition_by).isin(list(partitions)))
+
+    def _replaced_keys(self, batches: Sequence[Batch], partitions: Sequence | None = None) -> DataFrame | None:
+        """Each replaced key, with the place among ``batches`` of the last that replaces it; None if none can."""
+        places = {batch: place for place, batch in enumerate(batches) if batch.upsert or batch.tombstones}
+        if not places:
+            return None
+        replacing = self._scan(places, partitions).where("_replaces")
+        return replacing.groupBy(*self.key).agg(F.max("_place").alias("_replaced_at"))
+
+    def _live_rows(self, batches: Sequence[Batch], partitions: Sequence | None = None) -> DataFrame:
+        """The rows whose key no later batch replaces. The first batch hides nothing, and has place -1."""
+        places = {batch: place for place, batch in enumerate(batches, start=-1)}
+        rows = self._scan(places, partitions).where("NOT tombstone")
+        replaced = self._replaced_keys(batches[1:], partitions)
+        if replaced is not None:
+            rows = join_on(rows, replaced, self.key, "left").where("_replaced_at IS NULL OR _replaced_at <= _place")
         return rows.select(*self.schema.names)
 
     def _write(
@@ -210,20 +220,19 @@ class VersionedTable:
         if removed_keys is not None:
             tombstones = removed_keys.select(*self.key).distinct().withColumn("tombstone", F.lit(True))
             content = content.unionByName(tombstones, allowMissingColumns=True)
-        # Rebalancing merges small partitions into few files and splits a peak day over many tasks.
-        layout = [] if self.partition_by is None else [self.partition_by]
-        (folder,) = self.folders([batch])
-        content.hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
+        partitions = [] if self.partition_by is None else [self.partition_by]
+        if partitions or batch.generation is not None:
+            # This merges a small write into few files, and splits a peak day over many tasks.
+            content = content.hint("rebalance", *partitions)
+        content.write.partitionBy(*partitions).parquet(self.folder(batch))
 
     def _fold_newest(self, version: Version) -> None:
         """Merge the newest batches into one if there are enough of one generation."""
         newest = version.batches[-FOLD_AFTER:]
         if len(newest) < FOLD_AFTER or len({batch.generation for batch in newest}) > 1:
             return
-        stored = self._scan(newest)
-        replaces = any(batch.upsert or batch.tombstones for batch in newest)
-        folded = Batch(tombstones=replaces, generation=newest[0].generation + 1)
-        keys = self._replacing_rows(stored, newest) if replaces else None
+        keys = self._replaced_keys(newest)
+        folded = Batch(tombstones=keys is not None, generation=newest[0].generation + 1)
         # Whoever wrote in the meantime will fold instead.
         with suppress(WriteConflictError):
-            self._write(folded, self._live_rows(stored, newest), keys, keep=-FOLD_AFTER, based_on=version)
+            self._write(folded, self._live_rows(newest), keys, keep=-FOLD_AFTER, based_on=version)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +55,22 @@ class Warehouse:
         """Add ``rows`` to a table that logs what runs have done."""
         self.table(name, rows.schema.toNullable()).append(rows)
 
-    @property
+    @cached_property
     def reports(self) -> VersionedTable:
         """The daily reports, replaced in units of one tenant's day."""
         return self.table("reports", schemas.REPORT, TENANT_DAY, "report_day")
 
-    @property
+    @cached_property
     def views(self) -> VersionedTable:
         """All page views, by report day. ``message_id`` is set for those that came from the feed."""
         return self.table("views", _VIEWS, TENANT_DAY, "report_day")
 
-    @property
+    @cached_property
     def participants(self) -> VersionedTable:
         """Each participant's latest version. Deletes are kept, so that an older update can't undo them."""
         return self.table("participants", schemas.PARTICIPANT_CHANGES, PARTICIPANT_KEY)
 
-    @property
+    @cached_property
     def quarantine(self) -> VersionedTable:
         """The feed's messages that hold no valid view, each once, with payload and verdict."""
         return self.table("quarantine", _QUARANTINE, ["message_id"])

@@ -50,7 +50,7 @@ class StreamingJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, batch_id: self.update(batch, Mark(self.name, batch_id)))
             .start()
         )
 
@@ -59,14 +59,6 @@ class StreamingJob(ABC):
         self.start(stream, drain=True).awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                self.update(batch, Mark(self.name, batch_id))
-        finally:
-            batch.unpersist()
-
 
 def add_to_counters(table: VersionedTable, increments: DataFrame, mark: Mark) -> None:
     """Add ``increments``, one row per key, to a table of sums that is partitioned by day."""

@@ -9,7 +9,7 @@ from linkledger.functions import participant
 from linkledger.functions.aggregates import total_money
 from linkledger.functions.times import hour_start, seconds_between, timestamp, utc_now
 from linkledger.operators.changes import CHANGE_ORDER, PARTICIPANT_KEY, in_change_order, latest_changes
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on
 from linkledger.operators.visitors import with_link
 from linkledger.operators.windows import distinct_days
 from linkledger.schemas import AMOUNT, DATE, DOUBLE, FLAG, LONG, MONEY, TEXT, TIME, schema_of
@@ -33,10 +33,6 @@ _HOURS = schema_of(
 )
 
 
-def _of_participants_in(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return rows.join(touched.select(*PARTICIPANT_KEY).distinct(), list(PARTICIPANT_KEY), "left_semi")
-
-
 class PaymentAttribution(StreamingJob):
     """Follows ``together(changes=..., views=...)`` and matches each payment to the view that led to it.
 
@@ -64,7 +60,7 @@ class PaymentAttribution(StreamingJob):
 
         paid = part_of(batch, "changes").where(participant.is_paid() & ~participant.is_delete())
         touched = paid.select(*PARTICIPANT_KEY).union(views.select(*PARTICIPANT_KEY))
-        stored = _of_participants_in(self.matches.read(), touched)
+        stored = found_in(self.matches.read(), touched, PARTICIPANT_KEY)
         payments = checkpoint(
             stored.select(*_CHANGE.names)
             .union(paid.select(*_CHANGE.names))
@@ -83,8 +79,7 @@ class PaymentAttribution(StreamingJob):
         days = distinct_days(payments.select(F.explode(F.array(F.date_sub(paid_on, 1), paid_on)).alias("day")), "day")
         age = seconds_between(F.col("viewed_at"), F.col("changed_at"))
         return (
-            self.views.read(partitions=days)
-            .join(payments, list(PARTICIPANT_KEY))
+            join_on(self.views.read(partitions=days), payments, PARTICIPANT_KEY)
             .where(age.between(0, self.lookback_seconds))
             .groupBy(*PARTICIPANT_KEY)
             .agg(F.min(F.struct(age.alias("age"), "campaign_id", "link", "viewed_at")).alias("view"))
@@ -119,9 +114,9 @@ class PaymentFailureAlerts(StreamingJob):
         )
         self.outcomes.append(outcomes, mark)
 
-        hour = list(self.hours.key)
+        hour = self.hours.key
         logged = self.outcomes.read(partitions=distinct_days(outcomes, "day"))
-        touched = logged.join(outcomes.select(*hour).distinct(), hour, "left_semi")
+        touched = found_in(logged, outcomes, hour)
         rate = F.col("failures") / F.col("attempts")
         alert = (F.col("failures") >= self.min_failures) & (rate >= self.min_failure_rate)
         figures = (
@@ -162,8 +157,8 @@ class StalledPayments(StreamingJob):
         self.changes.append(batch.withColumn("pending", pending), mark)
 
         log = self.changes.read()
-        ever_pending = _of_participants_in(log.where("pending"), batch)
-        history = in_change_order(_of_participants_in(log, ever_pending).distinct())
+        ever_pending = found_in(log.where("pending"), batch, PARTICIPANT_KEY)
+        history = in_change_order(found_in(log, ever_pending, PARTICIPANT_KEY).distinct())
         spells = history.run_starts("pending").with_next("resolved_at", F.col("changed_at")).rows.where("pending")
         length = seconds_between(F.col("changed_at"), F.col("resolved_at"))
         self.spells.replace(history.rows, spells.where(length.isNull() | (length > self.limit_seconds)), mark)

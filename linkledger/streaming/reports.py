@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.times import utc_now
+from linkledger.operators.joins import found_in
 from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
 from linkledger.operators.report import dashboard_report
+from linkledger.operators.tenants import is_one_of
 from linkledger.operators.visitors import PERSON, by_person
 from linkledger.operators.windows import daily_windows, distinct_days, tenant_days
 from linkledger.plans.loading import merge_changes, seed_participants, seed_views, stored_participants
@@ -24,7 +26,7 @@ from linkledger.streaming.job import StreamingJob
 def _days_of_changed(views: DataFrame, changes: DataFrame) -> DataFrame:
     """The tenant days on which a participant named in ``changes`` has a view."""
     named = views.where(F.col("participant_id").isNotNull())
-    return tenant_days(named.join(by_person(changes).distinct(), list(PERSON), "left_semi"))
+    return tenant_days(found_in(named, by_person(changes), PERSON))
 
 
 class _ReportRefresh(StreamingJob):
@@ -88,7 +90,7 @@ class LiveReportService(_ReportRefresh):
 
     def __init__(self, warehouse: Warehouse, tenants: DataFrame, views: DataFrame, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.served = F.col("tenant").isin([row.tenant for row in tenants.select("tenant").collect()])
+        self.served = is_one_of(tenants)
         self.first_views = views
         self.first_participants = participants
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkledger.functions import participant
 from linkledger.functions.aggregates import total, total_money, views_where
 from linkledger.functions.times import at_time, hour_start, minute_start
+from linkledger.operators.joins import found_in
 from linkledger.operators.runs import number_runs, slot_of
 from linkledger.operators.visitors import (
     CAMPAIGN,
@@ -190,7 +191,9 @@ class NewLeads(StreamingJob):
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Upsert the batch's visitors that are leads."""
-        self.leads.upsert(of_participants(batch, self.contacts), mark)
+        # Spark commits the aggregate's state only when the batch is read in full, even a replayed one.
+        visitors = checkpoint(batch)
+        self.leads.upsert(of_participants(visitors, self.contacts), mark)
 
     def read(self) -> DataFrame:
         """One row per campaign and lead."""
@@ -219,7 +222,7 @@ class ViewBursts(StreamingJob):
         )
         slot = slot_of("started", self.gap_seconds)
         self.slots.append(self._merged(views, slot), mark)
-        history = self.slots.read().join(views.select(*PERSON).distinct(), list(PERSON), "left_semi")
+        history = found_in(self.slots.read(), views, PERSON)
         runs = self._merged(number_runs(self._merged(history, slot), self.gap_seconds), F.col("run"))
         self.bursts.upsert(runs.where(F.col("views") >= self.min_views), mark)
 
