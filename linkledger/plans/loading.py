@@ -1,5 +1,7 @@
 """Jobs that keep the warehouse's view and participant tables, and that hand reports to tenants."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from linkledger.operators.changes import PARTICIPANT_KEY, current_participants, latest_changes
@@ -7,7 +9,8 @@ from linkledger.operators.joins import found_in
 from linkledger.operators.report import in_reading_order
 from linkledger.operators.tenants import PARTICIPANT_TABLE, VIEW_TABLE
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
-from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, tenants_with_files, write_tenant_files
+from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, write_tenant_files
+from linkledger.sources.files import path_exists
 from linkledger.sources.versioned import Mark, VersionedTable
 from linkledger.sources.warehouse import Warehouse, as_stored_participants, as_stored_views
 
@@ -50,18 +53,21 @@ def load_tenant_dumps(warehouse: Warehouse, folder: str, line_end: str = "\n") -
     A dump is a tenant's whole table and replaces what was stored for it, so loading it again adds nothing.
     Records that can't be read are set aside in ``unreadable_records``, with their files.
     """
-    targets = [
-        (VIEW_TABLE, PAGE_VIEWS, warehouse.views, as_stored_views),
-        (PARTICIPANT_TABLE, PARTICIPANTS, warehouse.participants, as_stored_participants),
-    ]
+    targets = {
+        f"{folder}/{VIEW_TABLE}": (PAGE_VIEWS, warehouse.views, as_stored_views),
+        f"{folder}/{PARTICIPANT_TABLE}": (PARTICIPANTS, warehouse.participants, as_stored_participants),
+    }
     set_aside = []
-    for name, schema, table, as_stored in targets:
-        rows, unreadable = read_tenant_dumps(warehouse.spark, f"{folder}/{name}", schema, line_end)
-        version = table.latest()
-        dumped = tenants_with_files(warehouse.spark, f"{folder}/{name}")
-        table.replace(found_in(table.read(version), dumped, ["tenant"]), as_stored(rows), based_on=version)
-        set_aside.append(unreadable)
-    warehouse.publish("unreadable_records", DataFrame.unionByName(*set_aside))
+    for path, (schema, table, as_stored) in targets.items():
+        if path_exists(warehouse.spark, path):
+            dumps = read_tenant_dumps(warehouse.spark, path, schema, line_end)
+            version = table.latest()
+            outdated = found_in(table.read(version), dumps.tenants, ["tenant"])
+            table.replace(outdated, as_stored(dumps.rows), based_on=version)
+            set_aside.append(dumps.unreadable)
+    if not set_aside:
+        raise FileNotFoundError(f"Found neither {' nor '.join(targets)}")
+    warehouse.publish("unreadable_records", reduce(DataFrame.unionByName, set_aside))
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:

@@ -5,15 +5,22 @@ and times have microseconds.
 """
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkledger.schemas import TEXT, schema_of
-from linkledger.session import checkpoint
-
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from linkledger.session import checkpoint, materialize
+
+_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from texts that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "multiLine": "true"}
 
@@ -40,16 +47,16 @@ def read_tenant_files(spark: SparkSession, folder: str, schema: StructType) -> D
     return _with_folder_tenant(rows).select(*schema.names)
 
 
-def tenants_with_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The tenants that have a file, even one without records. Only the listing is read."""
-    files = spark.read.format("binaryFile").schema("path string, tenant string").load(folder)
-    return _with_folder_tenant(files.select("tenant").distinct())
+class Dumps(NamedTuple):
+    """The typed ``rows`` of some dumps, their ``unreadable`` records, and the ``tenants`` with a usable file."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+    tenants: DataFrame
 
 
-def read_tenant_dumps(
-    spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n"
-) -> tuple[DataFrame, DataFrame]:
-    """Read files made elsewhere. Returns the typed rows, and the unreadable records with their files.
+def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> Dumps:
+    """Read files that were made elsewhere, setting aside what doesn't fit ``schema``.
 
     Fields are taken by position, so a file whose header doesn't name the expected columns in order is set
     aside whole, without stopping the others.
@@ -61,12 +68,13 @@ def read_tenant_dumps(
     records = checkpoint(_with_folder_tenant(parsed.withColumn("file", F.col("_metadata.file_path"))))
 
     # A header never fits the column types, so it is among the raw records.
-    is_header = F.regexp_replace("raw", r'["\s﻿]', "").eqNullSafe(",".join(columns))
-    headed = records.where(is_header).select("file", F.lit(True).alias("headed")).distinct()
-    problem = F.when(F.col("headed").isNull(), "bad_header").when(F.col("raw").isNotNull(), "bad_record")
-    judged = records.where(~is_header).join(headed, "file", "left").withColumn("problem", problem)
+    is_header = F.regexp_replace("raw", r'["\s\ufeff]', "").eqNullSafe(",".join(columns))
+    usable = materialize(records.where(is_header).select("tenant", "file", F.lit(True).alias("usable")).distinct())
+    problem = F.when(F.col("usable").isNull(), "bad_header").when(F.col("raw").isNotNull(), "bad_record")
+    judged = records.where(~is_header).join(usable, ["tenant", "file"], "left").withColumn("problem", problem)
     record = F.coalesce("raw", F.to_csv(F.struct(*columns), _WRITING))
-    return (
+    return Dumps(
         judged.where(F.col("problem").isNull()).select(*schema.names),
         judged.where(F.col("problem").isNotNull()).select("tenant", "file", "problem", record.alias("record")),
+        usable.select("tenant").distinct(),
     )

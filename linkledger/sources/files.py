@@ -7,16 +7,25 @@ from pyspark.sql import SparkSession
 _RECORD_FILE = "record.json"
 
 
+def _file_system(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return _file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
+
+
 class RecordFolder:
     """A folder of named text records that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _file_system(spark, path)
 
     def _at(self, *names: str):
-        return self._hadoop_path("/".join([self._path, *names]))
+        return self._hadoop_path("/".join([self.path, *names]))
 
     def exists(self, name: str) -> bool:
         """Whether the record has been created."""

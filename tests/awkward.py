@@ -14,8 +14,8 @@ TENANTS = ["db_practice_a"] * 4 + ["db_practice_old", "dbXpracticeY1", "DB_PRACT
 CAMPAIGNS = [1, 1, 1, 2, 10, 0, -1, None, 2**62]
 LINKS = [
     *["sms"] * 4,
-    *("SMS", "sms ", "vår", "vår", "var", None, "", " ", "TOTAL", "total", "SUBTOTAL", "TOTAL (2 links)"),
-    *('tip,"a friend"', "two\r\nlines", "back\\slash\\", '""', "#1", "�", "\U0001f600", "x" * 1500),
+    *("SMS", "sms ", "vår", "va\u030ar", "var", None, "", " ", "TOTAL", "total", "SUBTOTAL", "TOTAL (2 links)"),
+    *('tip,"a friend"', "two\r\nlines", "back\\slash\\", '""', "#1", "\ufffd", "\U0001f600", "x" * 1500),
 ]
 IDS = [*range(1, 60), 0, -3, 2**63 - 1]
 
@@ -38,7 +38,7 @@ PARTICIPANT_VALUES = {
     "coupon_send": [None, 0, 1, 1, 2],
     "amount": [None, "0.00", "0.01", "2.01", "100.00", "100.00", "350.50", "-20.25", "9999999999999999.99"],
     "time_spent": [None, 0, 1, 31, 60, 60, 90_000, -7, -200_000, 2**31 - 1],
-    "points_scored": [None, "", " ", "0", "7", "007", " 7 ", "-3", "12", "7\n", "1e3", "9" * 18, "9" * 19, "٣"],
+    "points_scored": [None, "", " ", "0", "7", "007", " 7 ", "-3", "12", "7\n", "1e3", "9" * 18, "9" * 19, "\u0663"],
 }
 PAYLOADS = [
     *(None, "", "[]", "7", "{}", '{"campaign_id":1', '{"created":"2025-02-01 10:00:00"} x', "{'created':1}"),

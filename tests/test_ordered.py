@@ -1,0 +1,65 @@
+"""Sliced window calculations give what a plain loop over each group gives."""
+
+import random
+from itertools import groupby
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkledger.operators import ordered
+from linkledger.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups, with_position
+from linkledger.schemas import LONG, TEXT, schema_of
+from linkledger.session import small_frame
+from tests.compare import assert_same_rows
+
+SCHEMA = schema_of(owner=TEXT, time=LONG, value=LONG)
+
+
+@pytest.fixture(scope="module")
+def groups() -> list[list[tuple]]:
+    """Ordered groups. One is null, one is mostly without values, and each starts at a null time."""
+    chance = random.Random(5)
+    shapes = {"hot": (400, [1, 1, 2, None]), None: (150, [1, 2]), "sparse": (300, [None] * 120 + [7]), "one": (1, [3])}
+    return [
+        [(owner, time or None, chance.choice(values)) for time in range(size)] for owner, (size, values) in shapes.items()
+    ]
+
+
+@pytest.fixture(params=["whole", "sliced", "more large groups than are sliced"])
+def rows(request, spark, groups, configure, monkeypatch):
+    if request.param != "whole":
+        configure({LARGE_GROUP_SETTING: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if request.param.startswith("more"):
+        monkeypatch.setattr(ordered, "MAX_SLICED_GROUPS", 1)
+    return small_frame(spark, [row for group in groups for row in group], SCHEMA).orderBy(F.rand(1))
+
+
+def test_previous_next_and_sum(rows, groups):
+    value = F.col("value")
+    result = OrderedGroups.of(rows, ["owner"], ["time"])
+    result = result.with_previous("previous", value).with_next("next", value).with_sum_before("sum", value)
+    expected = []
+    for group in groups:
+        for at, row in enumerate(group):
+            before, after = ([v for _, _, v in part if v is not None] for part in (group[:at], group[at + 1 :]))
+            expected.append((*row, before[-1] if before else None, after[0] if after else None, sum(before)))
+    assert_same_rows(result.rows, expected)
+
+
+def test_run_starts(rows, groups):
+    expected = [next(run) for group in groups for _, run in groupby(group, key=lambda row: row[2])]
+    assert_same_rows(OrderedGroups.of(rows, ["owner"], ["time"]).run_starts("value").rows, expected)
+
+
+def test_positions(rows, groups):
+    expected = [(*row, position) for group in groups for position, row in enumerate(group, start=1)]
+    assert_same_rows(with_position(rows, ["owner"], ["time"]), expected)
+
+
+def test_a_hot_group_is_spread_over_many_slices(spark, configure):
+    configure({LARGE_GROUP_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(30_000).withColumn("owner", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    result = OrderedGroups.of(rows, ["owner"], ["id"])
+    slices = [row["count"] for row in result.sliced.groupBy("_slice").count().collect()]
+    assert sum(slices) == 10_000 and max(slices) < 2_500
+    assert result.whole.count() == 20_000
