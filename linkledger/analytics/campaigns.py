@@ -24,10 +24,11 @@ from linkledger.session import checkpoint
 def metrics_rollup(views: DataFrame, participants: DataFrame) -> DataFrame:
     """Views, visitors, leads, payers and money at the ``level`` of 'link', 'campaign', 'tenant' and 'all'."""
     person = ("tenant", "participant_id", "matched", "is_lead", "is_paid", "paid_amount")
+    on_link = (*person, "campaign_id", "link")
     level = F.when(F.grouping("campaign_id") == 1, "tenant").when(F.grouping("link") == 1, "campaign").otherwise("link")
     once_per_level = (
         with_participants(views_per_visitor(views, *LINK), participant_facts(participants))
-        .groupingSets([(*person, "campaign_id", "link"), (*person, "campaign_id"), person], *person, "campaign_id", "link")
+        .groupingSets([on_link, (*person, "campaign_id"), person], *on_link)
         .agg(level.alias("level"), F.sum("views").alias("views"))
     )
     # No person belongs to two tenants, so the rows of the tenant level also serve the level above it.

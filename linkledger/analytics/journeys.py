@@ -33,8 +33,10 @@ def _observed_steps(journeys: OrderedGroups, uses: DataFrame, links: DataFrame)
     """
     link = F.struct("link")
     arrivals = journeys.with_previous("from_link", link).rows.select(*CAMPAIGN, "from_link", link.alias("to_link"))
-    endings = uses.groupBy(*_JOURNEY, "paid").agg(F.max(F.struct("last_view", link.alias("link")))["link"].alias("from_link"))
-    steps = arrivals.unionByName(endings, allowMissingColumns=True).groupBy(*CAMPAIGN, "from_link", "to_link", "paid").count()
+    last_link = F.max(F.struct("last_view", link.alias("link")))["link"]
+    endings = uses.groupBy(*_JOURNEY, "paid").agg(last_link.alias("from_link"))
+    moves = arrivals.unionByName(endings, allowMissingColumns=True)
+    steps = moves.groupBy(*CAMPAIGN, "from_link", "to_link", "paid").count()
     for side, end in (("from_link", "source"), ("to_link", "target")):
         states = links.select(*CAMPAIGN, link.alias(side), F.col("state").alias(end))
         steps = join_on(steps, states, [*CAMPAIGN, side], "left")

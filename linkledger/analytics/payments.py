@@ -23,7 +23,12 @@ from linkledger.operators.visitors import (
 from linkledger.session import checkpoint
 
 # The figures whose change restates a link, each with the short name that the result gives it.
-_RESTATED = {"leads": "leads", "paid_leads": "paid_leads", "abandoned_transactions": "abandoned", "money_received": "money"}
+_RESTATED = {
+    "leads": "leads",
+    "paid_leads": "paid_leads",
+    "abandoned_transactions": "abandoned",
+    "money_received": "money",
+}
 
 
 def revenue_attribution(views: DataFrame, participants: DataFrame) -> DataFrame:

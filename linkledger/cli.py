@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from linkledger import commands
 from linkledger.functions.times import utc_now
 from linkledger.plans.daily import WriteMode
+from linkledger.plans.loading import LoadedDataset
 from linkledger.queries.catalogue import QUERIES
 from linkledger.session import build_session
 from linkledger.sources.dataset import Dataset
@@ -35,6 +36,9 @@ COMMANDS = (
     commands.show,
 )
 
+# These can take their views and participants from the warehouse instead of the dataset.
+_FROM_LOADED_TABLES = (commands.daily, commands.report, commands.trailing, commands.backfill, commands.train)
+
 
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -70,6 +74,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             default = utc_now() if name == "run_time" else parameter.default
             need = {"required": True} if default is parameter.empty else {"default": default}
             parser.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTIONS[name])
+    if command in _FROM_LOADED_TABLES:
+        parser.add_argument("--loaded", action="store_true", help="use the warehouse's views and participants")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -98,6 +104,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, folder_type in (("data", Dataset), ("warehouse", Warehouse)):
         if name in arguments:
             arguments[name] = folder_type(spark, arguments[name])
+    if arguments.pop("loaded", False):
+        arguments["data"] = LoadedDataset(spark, arguments["data"].folder, arguments["warehouse"])
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = spark
     try:

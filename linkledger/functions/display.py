@@ -20,14 +20,15 @@ _CLOCK_FORM = r"^[0-9]{2,}:[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,4})?\z"
 def two_decimals(value: Column) -> Column:
     """A double with two decimals, rounding its exact binary value, ties away from zero.
 
-    Spark's own functions round the shortest decimal that prints as the double, which turns 1.005 (really
-    1.00499...) into 1.01, or they round ties to even. Here the fraction is multiplied by 100 in two halves
-    of 30 bits, so that no product loses a bit.
+    Spark's own functions start from the shortest decimal that prints as the double, which turns 1.005 (really
+    1.00499...) into 1.01, or they send ties to the even digit. Here the whole part and the fraction are each
+    taken in two halves, so that no step overflows or loses a bit.
     """
     magnitude = F.abs(value)
+    whole = F.floor(magnitude / 2**32).cast("decimal(19,0)") * 2**32 + F.floor(magnitude % 2**32)
     fraction = magnitude % 1 * 2**30
     hundredths = F.shiftright(F.floor(fraction) * 100 + F.floor(fraction % 1 * 100) + 2**29, 30)
-    rounded = F.floor(magnitude) + hundredths * F.expr("0.01")
+    rounded = whole + hundredths * F.expr("0.01")
     return F.concat(F.when(value < 0, "-").otherwise(""), rounded.cast("string"))
 
 

@@ -1,4 +1,4 @@
-"""Decode the raw view feed and judge each message against the view schema."""
+"""Decode the raw view feed and check each message against the view schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from linkledger.schemas import PAGE_VIEWS, TIME, VIEW_MESSAGES
 LATE_AFTER_SECONDS = 3600
 
 # Variants keep each value's JSON type, which tells 7 from "7". ``unreadable`` is set when one can't be built.
-_PAYLOAD = "campaign_id variant, view_r variant, participant_id variant, created variant, unreadable string"
+_PAYLOAD = "campaign_id variant, view_r variant, participant_id variant, created string, unreadable string"
 _FIELD_TYPES = {"campaign_id": "BIGINT", "view_r": "STRING", "participant_id": "BIGINT"}
 _TIME_FORM = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
@@ -27,7 +27,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "fields",
         F.when(is_json_object(payload), parse_json(payload, _PAYLOAD, columnNameOfCorruptRecord="unreadable")),
     )
-    time_text = fields["created"].try_cast("string")
+    time_text = fields["created"]
     timed = parsed.withColumn("view_time", F.when(time_text.rlike(_TIME_FORM), time_text.try_cast(TIME)))
 
     well_typed = fields["unreadable"].isNull()

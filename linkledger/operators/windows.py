@@ -48,7 +48,10 @@ def trailing_window(views: DataFrame, run_time: datetime) -> DataFrame:
 
     There is no upper bound: a view stamped after the run time counts, and so does a day's last second.
     """
-    recent = views.where(F.col("created") >= timestamp(run_time - TRAILING_PERIOD))
+    start = run_time - TRAILING_PERIOD
+    recent = views.where(F.col("created") >= timestamp(start))
+    if "report_day" in views.columns:
+        recent = recent.where((F.col("report_day") >= start.date()) | F.col("report_day").isNull())
     return recent.withColumn("report_day", F.lit(run_time.date()))
 
 

@@ -13,8 +13,6 @@ from datetime import date, datetime
 from enum import StrEnum
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +23,13 @@ from linkledger.operators.tenants import select_tenants, skipped_metrics, tenant
 from linkledger.operators.windows import day_window
 from linkledger.plans.publishing import delete_and_append, first_seen_on, replace_day
 from linkledger.schemas import REPORT, TEXT, schema_of
-from linkledger.session import checkpoint, small_frame
+from linkledger.session import SPARK_ERRORS, checkpoint, small_frame
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# What a failed Spark job raises, depending on where it failed.
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
-
 _OUTCOMES = schema_of(tenant=TEXT, outcome=TEXT)
 
 

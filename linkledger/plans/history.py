@@ -13,7 +13,7 @@ from linkledger.operators.report import dashboard_report
 from linkledger.operators.stored import typed_reports, without_copies
 from linkledger.operators.windows import daily_windows, distinct_days, tenant_days
 from linkledger.plans.publishing import replace_whole_days, restate_days
-from linkledger.schemas import DATE, PAGE_VIEWS, TIME, schema_of
+from linkledger.schemas import DATE, TIME, schema_of
 from linkledger.session import checkpoint, small_frame
 from linkledger.sources.warehouse import Warehouse
 
@@ -34,7 +34,8 @@ def backfill(
     """Store the report of every day with views from ``first`` through ``last``; return the days built.
 
     Each step builds several days in one pass, replaces them in the report table and then notes them in
-    ``backfilled_days``. A later run skips the noted days, so a stop costs at most the step under way.
+    ``backfilled_days``. A later run skips the noted days, so a stop costs at most the step under way. A day
+    that is not over at ``run_time`` is built but not noted.
     """
     finished = warehouse.table("backfilled_days", _FINISHED_DAYS)
     with_views = distinct_days(daily_windows(views, first, last))
@@ -43,7 +44,8 @@ def backfill(
         days = pending[offset : offset + days_per_step]
         step_views = daily_windows(views, days[0], days[-1]).where(F.col("report_day").isin(days))
         replace_whole_days(warehouse.reports, days, dashboard_report(step_views, participants, run_time))
-        finished.append(small_frame(warehouse.spark, [(day, run_time) for day in days], _FINISHED_DAYS))
+        closed = [(day, run_time) for day in days if day < run_time.date()]
+        finished.append(small_frame(warehouse.spark, closed, _FINISHED_DAYS))
         logger.info("Backfilled %s to %s", days[0], days[-1])
     return pending
 
@@ -59,7 +61,7 @@ def refresh_touched_days(
     decoded = checkpoint(decode_messages(messages))
     warehouse.quarantine.upsert(rejected_messages(decoded))
     new_views = accepted_views(decoded)
-    all_views = views.select(*PAGE_VIEWS.names).unionByName(new_views)
+    all_views = daily_windows(views).unionByName(daily_windows(new_views), allowMissingColumns=True)
     restate_days(warehouse.reports, tenant_days(new_views), all_views, participants, run_time)
     warehouse.record("restated_days", tenant_days(new_views).withColumn("run_time", timestamp(run_time)))
 

@@ -1,5 +1,6 @@
 """Jobs that keep the warehouse's view and participant tables, and that hand reports to tenants."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from linkledger.operators.report import in_reading_order
 from linkledger.operators.tenants import PARTICIPANT_TABLE, VIEW_TABLE
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
 from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, write_tenant_files
+from linkledger.sources.dataset import Dataset
 from linkledger.sources.files import path_exists
 from linkledger.sources.versioned import Mark, VersionedTable
 from linkledger.sources.warehouse import Warehouse, as_stored_participants, as_stored_views
@@ -36,6 +38,21 @@ def stored_participants(warehouse: Warehouse) -> DataFrame:
     return current_participants(warehouse.participants.read())
 
 
+@dataclass(frozen=True)
+class LoadedDataset(Dataset):
+    """A dataset whose views and participants are those that were loaded into ``warehouse``."""
+
+    warehouse: Warehouse
+
+    def table(self, name: str) -> DataFrame:
+        """A table by its name; all but those two come from the dataset's folder."""
+        if name == "page_views":
+            return self.warehouse.views.read().drop("message_id")
+        if name == "participants":
+            return stored_participants(self.warehouse).drop("last_change_id")
+        return super().table(name)
+
+
 def merge_changes(warehouse: Warehouse, changes: DataFrame, mark: Mark | None = None) -> None:
     """Merge part of the change log into the participant table, writing only the participants it names.
 

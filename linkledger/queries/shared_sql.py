@@ -128,7 +128,7 @@ def totals(links: str) -> str:
 
 
 def _two_decimals(value: str) -> str:
-    """printf rounds the exact binary value, but ties to even. All ties are odd multiples of an eighth."""
+    """printf goes by the exact binary value, but sends ties to the even digit. Ties are odd multiples of an eighth."""
     return f"printf('%.2f', {value} + CASE WHEN abs({value}) * 8 % 2 = 1 THEN sign({value}) * 0.004 ELSE 0 END)"
 
 

@@ -268,7 +268,7 @@ def links_with_totals(spark: SparkSession, data_dir: str, day: date = REPORT_DAY
 
 
 def supersede_blank_link(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The same without the link rows whose place a total takes."""
+    """The typed link rows and totals, without the blank links whose place a total takes."""
     return report.without_blank_links(links_with_totals(spark, data_dir, day))
 
 

@@ -5,10 +5,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What a failed Spark job raises, depending on where it failed.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,7 +25,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # A batch of an always-on job has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from linkledger.schemas import DATE, FLAG, LONG, PAGE_VIEWS, TIME, schema_of
 from linkledger.session import checkpoint
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse
-from linkledger.streaming.job import StreamingJob
+from linkledger.streaming.job import StreamingJob, not_stored_yet
 
 _RECEIVED_VIEWS = schema_of(*PAGE_VIEWS, message_id=LONG, received_at=TIME, late=FLAG, day=DATE)
 
@@ -30,7 +30,7 @@ class MessageIngest(StreamingJob):
         self.warehouse.quarantine.upsert(rejected_messages(decoded), mark)
         views = accepted_views(decoded, "message_id", "received_at", "late", "day")
         known = self.views.read(partitions=distinct_days(views, "day"))
-        self.views.append(views.join(known, "message_id", "left_anti"), mark)
+        self.views.append(not_stored_yet(views, known, "message_id"), mark)
 
     def read(self) -> DataFrame:
         """One row per message, with its verdict and, if valid, its view."""

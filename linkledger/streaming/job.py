@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-Input counts however late it is, so no job uses a watermark. State that would never expire is kept in
-warehouse tables instead of executor memory, and a batch rewrites only the keys that it touches. Each write
-carries the batch's mark, so a batch that Spark replays after a stop changes every table exactly once.
+Input counts however late it is, so no job uses a watermark. Jobs that need past events keep them in
+warehouse tables, not on the executors, and a batch rewrites only the keys that it touches. Each write that
+can't be repeated carries the batch's mark, so a batch that Spark replays after a stop counts once.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import found_in, join_on, not_found_in
 from linkledger.operators.windows import distinct_days
 from linkledger.session import checkpoint
 from linkledger.sources.versioned import Mark, VersionedTable
@@ -60,6 +60,14 @@ class StreamingJob(ABC):
         return self.read()
 
 
+def not_stored_yet(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` of a batch whose ``key`` is not among the ``stored`` rows.
+
+    An anti join can't broadcast its left side, so the batch's keys first pick out the few stored ones.
+    """
+    return not_found_in(rows, found_in(stored.dropna(subset=key), rows, [key]), [key])
+
+
 def add_to_counters(table: VersionedTable, increments: DataFrame, mark: Mark) -> None:
     """Add ``increments``, one row per key, to a table of sums that is partitioned by day."""
     increments = checkpoint(increments)

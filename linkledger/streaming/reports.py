@@ -20,7 +20,7 @@ from linkledger.session import checkpoint
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse, as_stored_views
 from linkledger.streaming.feeds import part_of
-from linkledger.streaming.job import StreamingJob
+from linkledger.streaming.job import StreamingJob, not_stored_yet
 
 
 def _days_of_changed(views: DataFrame, changes: DataFrame) -> DataFrame:
@@ -120,5 +120,5 @@ class LiveReportService(_ReportRefresh):
         views = as_stored_views(accepted_views(decoded, "message_id"))
         same_days = F.col("report_day").isin(distinct_days(views)) | F.col("report_day").isNull()
         known = self.warehouse.views.read().where(same_days)
-        self.warehouse.views.append(views.join(known, "message_id", "left_anti"), mark)
+        self.warehouse.views.append(not_stored_yet(views, known, "message_id"), mark)
         return views

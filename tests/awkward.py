@@ -42,6 +42,7 @@ PARTICIPANT_VALUES = {
 }
 PAYLOADS = [
     *(None, "", "[]", "7", "{}", '{"campaign_id":1', '{"created":"2025-02-01 10:00:00"} x', "{'created':1}"),
+    '{"created":{"a":1,"a":2}}',
     *(
         f'{{{members},"created":"2025-02-01 10:00:00"}}'
         for members in (
@@ -92,8 +93,8 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
 
     def some_change(number: int) -> dict:
         op = pick(["update", "update", "update", "insert", "delete", "DELETE"])
-        target = pick([1, 1, 999, *IDS[:12]])
-        return change(number, target, moment(), op, pick(TENANTS), created=moment_or_null(), **drawn(PARTICIPANT_VALUES))
+        event = change(number, pick([1, 1, 999, *IDS[:12]]), moment(), op, pick(TENANTS), created=moment_or_null())
+        return event | drawn(PARTICIPANT_VALUES)
 
     def some_stored_row() -> dict:
         figures = {name: pick([None, 0, 1, 1]) for name in ("views", "leads", "paid_leads")}

@@ -66,12 +66,15 @@ def test_maintenance_commands(spark, run, awkward, warehouse, tmp_path):
     assert_matches_sql(copy, jobs_sql.COMPACTED_REPORTS, awkward.folder)
 
 
-def test_loading_commands(run, awkward, warehouse, tmp_path):
+def test_from_dumps_and_changes_to_reports(run, awkward, warehouse, tmp_path):
+    write_tenant_files(awkward.views, str(tmp_path / "dumps" / "view"))
     write_tenant_files(awkward.participants, str(tmp_path / "dumps" / "participant"))
     cli.main(["load-dumps", f"--dumps={tmp_path / 'dumps'}", f"--warehouse={warehouse.folder}"])
     run("merge-changes")
     cli.main(["compact", f"--warehouse={warehouse.folder}", "--table=participants"])
     assert_matches_sql(stored_participants(warehouse), jobs_sql.MERGED_PARTICIPANTS, awkward.folder)
+    run("backfill", "--loaded")
+    assert_matches_sql(warehouse.read("reports").drop("created"), live_sql.REPORTS_AFTER_ALL_CHANGES, awkward.folder)
 
 
 def test_serve(run, feed, awkward, warehouse):

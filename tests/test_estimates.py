@@ -21,8 +21,8 @@ def crowded(tmp_path_factory) -> str:
     for number in range(60_000):
         link, created = links[number % 1000], datetime(2025, 1, 20) + timedelta(days=chance.randrange(20))
         views.append(view(number % 2, f"once{number}" if link == "once" else link, number, created))
-        seconds = int(chance.lognormvariate(6, 2))
-        people.append(person(number, telephone=str(number // 3), status="PAID", custom_text4="ACTIVE", time_spent=seconds))
+        phone, seconds = str(number // 3), int(chance.lognormvariate(6, 2))
+        people.append(person(number, telephone=phone, status="PAID", custom_text4="ACTIVE", time_spent=seconds))
     return write_dataset(tmp_path_factory.mktemp("crowded"), page_views=views, participants=people)
 
 

@@ -39,7 +39,8 @@ def exactly_rounded(value: float) -> str:
 
 
 def test_two_decimals_on_known_traps(spark):
-    traps = {23 / 160 * 100: "14.37", 350.5 / 4: "87.63", 2.01 / 2: "1.00", 0.005: "0.01", -0.125: "-0.13", 0.999: "1.00"}
+    traps = {23 / 160 * 100: "14.37", 350.5 / 4: "87.63", 2.01 / 2: "1.00", 0.005: "0.01"}
+    traps |= {-0.125: "-0.13", 0.999: "1.00", 2.0**70: "1180591620717411303424.00"}
     assert apply(spark, display.two_decimals, traps, schemas.DOUBLE) == list(traps.values())
 
 
@@ -74,7 +75,8 @@ def test_durations(spark, seconds, for_link, for_total):
 @few_examples
 @given(st.lists(st.decimals(0, "9999999999.9999", places=4), min_size=20, max_size=20))
 def test_a_shown_duration_reads_back_unchanged(spark, values):
-    assert apply(spark, lambda value: display.read_duration(display.link_duration(value)), values, schemas.SECONDS) == values
+    shown = apply(spark, display.link_duration, values, schemas.SECONDS)
+    assert apply(spark, display.read_duration, shown, schemas.TEXT) == values
 
 
 def test_status_words_ignore_case_and_accents_but_not_spaces(spark):
@@ -125,7 +127,7 @@ def test_very_long_and_very_deep_receipts_are_read_whole_and_never_fail(spark):
 
 def test_calendar_functions_ignore_the_sessions_daylight_saving(spark):
     # The session's zone skips the first of these times and repeats the second.
-    moments = [datetime(2024, 10, 6, 2, 30, 15, 500), datetime(2025, 4, 6, 2, 59, 59), datetime(1969, 12, 31, 23, 59, 1)]
+    moments = [datetime(2024, 10, 6, 2, 30, 15, 500), datetime(2025, 4, 6, 2, 59, 59), datetime(1969, 1, 1, 3, 5, 1)]
     start = datetime(2024, 10, 5)
     expected = {
         times.hour_start: [moment.replace(minute=0, second=0, microsecond=0) for moment in moments],

@@ -174,7 +174,7 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_days(awkward, wa
         backfill()
     resumed = backfill()
     assert set(steps[1]) < set(resumed) and not set(steps[0]) & set(resumed)
-    assert backfill() == []
+    assert backfill() == [RUN_TIME.date()], "only the day that is still open is built again"
     unbroken = dashboard_report(daily_windows(awkward.views), awkward.participants, RUN_TIME)
     assert_same_rows(warehouse.reports.read(), unbroken)
 

@@ -73,7 +73,7 @@ def test_the_answers_of_scored_rows_change_no_prediction(awkward, warehouse, run
 @pytest.mark.parametrize("run", [training.run_payment_propensity, training.run_payment_amounts])
 @pytest.mark.parametrize("cutoff", [date(2000, 1, 1), date(2025, 2, 1)], ids=["no training rows", "one training row"])
 def test_models_still_score_when_there_is_next_to_nothing_to_learn(spark, warehouse, run, cutoff):
-    people = [person(n, created=day, status="PAID", amount="5.00") for n, day in enumerate(["2025-01-01", "2025-03-01"])]
+    people = [person(month, created=f"2025-0{month}-01", status="PAID", amount="5.00") for month in (1, 3)]
     scores = rows_of(run(warehouse, frame(spark, PAGE_VIEWS, []), frame(spark, PARTICIPANTS, people), cutoff))
     assert scores and all(0 < row[-1] < np.inf for row in scores)
 
@@ -90,7 +90,7 @@ def test_segments_are_tight_and_their_centres_are_stored(sample, warehouse):
 
 def test_segments_of_fewer_links_than_segments_keep_exact_shares(spark, awkward):
     shares = ", ".join(f"count(*) FILTER ({flag}) / count(*)" for flag in SHARES.values())
-    exact = f"SELECT tenant, campaign_id, link, count(*), {shares} FROM ({ALL_JOINED}) GROUP BY ALL HAVING count(*) >= 20"
+    exact = f"SELECT tenant, campaign_id, link, count(*) AS n, {shares} FROM ({ALL_JOINED}) GROUP BY ALL HAVING n >= 20"
     assert_same_rows(models.link_segments(spark, awkward.folder).drop("segment"), sql_rows(awkward.folder, exact))
 
 
@@ -105,7 +105,8 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, sample):
 def test_the_forecast_covers_every_campaign_and_ignores_later_views(awkward):
     forecast = forecast_views(awkward.views, FORECAST_START)
     actual = f"""
-        SELECT c.tenant, c.campaign_id, DATE '{FORECAST_START}' + ahead::INTEGER AS day, count(*) FILTER (created::DATE = day)
+        SELECT c.tenant, c.campaign_id, DATE '{FORECAST_START}' + ahead::INTEGER AS day,
+            count(*) FILTER (created::DATE = day)
         FROM (SELECT DISTINCT tenant, campaign_id FROM page_views WHERE created < '{FORECAST_START}') c
         JOIN page_views USING (tenant, campaign_id), range(7) days(ahead) GROUP BY 1, 2, 3
     """
@@ -148,7 +149,8 @@ def test_suggestions_are_taken_at_least_as_often_as_the_most_popular_campaigns(s
     later = defaultdict(set, campaigns_viewed(sample.folder, ">="))
     rows = rows_of(models.campaign_recommendations(spark, sample.folder))
     hits = {row[:2] for row in rows if row[3] in later[row[:2]]}
-    popular_hits = [key for key, ranked in candidates_by_popularity(sample.folder).items() if later[key] & {*ranked[:3]}]
+    popular = candidates_by_popularity(sample.folder)
+    popular_hits = [key for key, ranked in popular.items() if later[key] & {*ranked[:3]}]
     assert len(hits) >= len(popular_hits) > 0
 
 

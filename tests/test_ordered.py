@@ -21,7 +21,8 @@ def groups() -> list[list[tuple]]:
     chance = random.Random(5)
     shapes = {"hot": (400, [1, 1, 2, None]), None: (150, [1, 2]), "sparse": (300, [None] * 120 + [7]), "one": (1, [3])}
     return [
-        [(owner, time or None, chance.choice(values)) for time in range(size)] for owner, (size, values) in shapes.items()
+        [(owner, time or None, chance.choice(values)) for time in range(size)]
+        for owner, (size, values) in shapes.items()
     ]
 
 

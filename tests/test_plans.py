@@ -62,7 +62,7 @@ def test_a_dataset_partitioned_by_day_is_pruned_and_gives_the_same_report(spark,
 
 def test_anonymous_views_are_spread_over_all_tasks(spark, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    views = spark.range(8000).selectExpr("'t' AS tenant", "string(id) AS link", "if(id = 0, id, NULL) AS participant_id")
+    views = spark.range(8000).selectExpr("'t' AS tenant", "id AS campaign_id", "if(id = 0, id, NULL) AS participant_id")
     people = spark.range(10).selectExpr("'t' AS tenant", "id AS participant_id", "true AS matched")
     joined = with_participants(views, people)
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("matched")).collect()

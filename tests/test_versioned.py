@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from linkledger.plans.daily import SPARK_ERRORS
 from linkledger.schemas import LONG, TEXT, schema_of
-from linkledger.session import small_frame
+from linkledger.session import SPARK_ERRORS, small_frame
 from linkledger.sources import versioned
 from linkledger.sources.files import RecordFolder
 from linkledger.sources.versioned import Mark, VersionedTable, WriteConflictError
