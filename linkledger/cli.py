@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from linkledger import commands
 from linkledger.functions.times import utc_now
+from linkledger.operators.tenants import InvalidTenantListError
 from linkledger.plans.daily import WriteMode
 from linkledger.plans.loading import LoadedDataset
 from linkledger.queries.catalogue import QUERIES
@@ -110,5 +111,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["spark"] = spark
     try:
         return command(**arguments) or 0
-    except commands.UsageError as error:
+    except (commands.UsageError, InvalidTenantListError, FileNotFoundError) as error:
         parser.error(str(error))

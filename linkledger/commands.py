@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkledger import schemas
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import select_tenants
+from linkledger.operators.tenants import require_valid, select_tenants
 from linkledger.operators.windows import day_window
 from linkledger.plans import databases, history, loading, publishing, training
 from linkledger.plans.daily import DailyReportJob, WriteMode
@@ -44,7 +44,7 @@ _FEED_SCHEMAS = {"views": schemas.PAGE_VIEWS, "messages": schemas.VIEW_MESSAGES,
 
 
 class UsageError(ValueError):
-    """The options given don't fit together, or name something unusable."""
+    """The options given don't fit together."""
 
 
 def _tenant_list(data: Dataset, path: str | None) -> DataFrame:
@@ -139,9 +139,7 @@ def serve(
     drain: bool = False,
 ) -> None:
     """Keep the listed tenants' reports current from the view feed and the change log."""
-    selection = select_tenants(_tenant_list(data, tenant_list), data.tenants)
-    if not selection.where("chosen_by = 'invalid'").isEmpty():
-        raise UsageError("the tenant list is not a JSON array of names")
+    selection = require_valid(select_tenants(_tenant_list(data, tenant_list), data.tenants))
     service = LiveReportService(warehouse, selection.where("online"), data.views, data.participants)
     service.start(_follow(data.spark, {"messages": messages, "changes": changes}), drain).awaitTermination()
 

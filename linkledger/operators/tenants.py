@@ -22,6 +22,10 @@ PARTICIPANT_COLUMNS = tuple(name for name in PARTICIPANTS.names if name != "tena
 _ESSENTIAL_PARTICIPANT_COLUMNS = ("id", "created")
 
 
+class InvalidTenantListError(ValueError):
+    """A tenant list is not a JSON array of names."""
+
+
 def parse_tenant_lists(lists: DataFrame) -> DataFrame:
     """Each list's distinct ``names``; null unless its body is a strict JSON array of strings."""
     entries = parse_json(F.col("body"), "array<variant>")
@@ -52,6 +56,14 @@ def select_tenants(lists: DataFrame, tenants: DataFrame, pattern: str = TENANT_P
     return selected.join(tenants, "tenant", "left").select("list_name", "tenant", "chosen_by", "online")
 
 
+def require_valid(selection: DataFrame) -> DataFrame:
+    """``selection`` as it is, unless it comes from a malformed list."""
+    invalid = selection.where(F.col("chosen_by") == "invalid").first()
+    if invalid is not None:
+        raise InvalidTenantListError(f"the tenant list {invalid.list_name} is not a JSON array of names")
+    return selection
+
+
 def is_one_of(tenants: DataFrame) -> Column:
     """A filter for the rows of ``tenants`` that reaches the scan. Their names are configuration, and few."""
     return F.col("tenant").isin([row.tenant for row in tenants.select("tenant").collect()])

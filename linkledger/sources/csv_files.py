@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkledger.schemas import TEXT, schema_of
-from linkledger.session import checkpoint, materialize
+from linkledger.session import materialize
 
 _DIALECT = {
     "escape": '"',
@@ -65,7 +65,7 @@ def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line
     with_raw = schema_of(*schema, raw=TEXT)
     parsed = _read(spark, folder, with_raw, columnNameOfCorruptRecord="raw", lineSep=line_end)
     # Parse once and in full: Spark notices a bad field only in columns that the query reads.
-    records = checkpoint(_with_folder_tenant(parsed.withColumn("file", F.col("_metadata.file_path"))))
+    records = materialize(_with_folder_tenant(parsed.withColumn("file", F.col("_metadata.file_path"))))
 
     # A header never fits the column types, so it is among the raw records.
     is_header = F.regexp_replace("raw", r'["\s\ufeff]', "").eqNullSafe(",".join(columns))

@@ -72,6 +72,14 @@ class Version:
         return mark is not None and mark.writer in self.marks and self.marks[mark.writer] >= mark.position
 
 
+def _latest_number(versions: RecordFolder) -> int:
+    """Versions are numbered without gaps, so bisection finds the last without listing a long history."""
+    beyond = 1
+    while versions.exists(str(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not versions.exists(str(n))) - 1
+
+
 class VersionedTable:
     """A table at ``path`` whose rows are replaced in units of ``key``; a key may have many rows.
 
@@ -101,22 +109,17 @@ class VersionedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the schema, key and partitioning that it was created with."""
+        """An existing table, with the schema, key and partitioning that it was last written with."""
         versions = RecordFolder(spark, f"{path}/versions")
-        if not versions.exists("1"):
+        number = _latest_number(versions)
+        if number == 0:
             raise FileNotFoundError(f"There is no table at {path}")
-        layout = json.loads(versions.read("1"))["layout"]
+        layout = json.loads(versions.read(str(number)))["layout"]
         return cls(spark, path, StructType.fromJson(layout["schema"]), layout["key"], layout["partition_by"])
 
     def latest(self) -> Version:
-        """The newest version, found by bisection so that a long history needs no listing."""
-        beyond = 1
-        while self._versions.exists(str(beyond)):
-            beyond *= 2
-        first_free = bisect_left(
-            range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self._versions.exists(str(number))
-        )
-        return self.version(first_free - 1)
+        """The newest version."""
+        return self.version(_latest_number(self._versions))
 
     def version(self, number: int) -> Version:
         """A version by its number."""
@@ -224,6 +227,9 @@ class VersionedTable:
         if partitions or batch.generation is not None:
             # This merges a small write into few files, and splits a peak day over many tasks.
             content = content.hint("rebalance", *partitions)
+        if partitions:
+            # The writer must sort by partition anyway; adding the key lets readers skip other tenants' rows.
+            content = content.sortWithinPartitions(*dict.fromkeys([*partitions, *self.key]))
         content.write.partitionBy(*partitions).parquet(self.folder(batch))
 
     def _fold_newest(self, version: Version) -> None:
