@@ -1,4 +1,4 @@
-"""Estimates from sketches, which shuffle a summary of bounded size per group instead of the group's rows."""
+"""Estimates from sketches: summaries of bounded size that can be stored and merged."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from linkledger.operators.visitors import (
     campaign_visitors,
     of_participants,
     participant_facts,
-    with_link,
+    views_per_visitor,
     with_participants,
 )
 
@@ -39,10 +39,10 @@ def link_reach(views: DataFrame, participants: DataFrame) -> DataFrame:
         "recuring_leads": _sketch("is_recurring", "telephone"),
     }
     return (
-        with_participants(with_link(views), participant_facts(participants, "telephone"))
+        with_participants(views_per_visitor(views, *LINK), participant_facts(participants, "telephone"))
         .groupBy(*LINK)
         .agg(
-            F.count("*").alias("views"),
+            F.sum("views").alias("views"),
             *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in distinct_counts.items()),
         )
     )
@@ -50,10 +50,11 @@ def link_reach(views: DataFrame, participants: DataFrame) -> DataFrame:
 
 def daily_reach_summaries(views: DataFrame, participants: DataFrame) -> DataFrame:
     """Per campaign and day, the exact ``views`` and a mergeable ``lead_sketch``."""
+    visitors = views_per_visitor(views.dropna(subset="created"), *CAMPAIGN, F.to_date("created").alias("day"))
     return (
-        with_participants(views.dropna(subset="created").drop("view_r"), participant_facts(participants))
-        .groupBy(*CAMPAIGN, F.to_date("created").alias("day"))
-        .agg(F.count("*").alias("views"), _sketch("is_lead", "participant_id").alias("lead_sketch"))
+        with_participants(visitors, participant_facts(participants))
+        .groupBy(*CAMPAIGN, "day")
+        .agg(F.sum("views").alias("views"), _sketch("is_lead", "participant_id").alias("lead_sketch"))
     )
 
 

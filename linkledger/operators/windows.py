@@ -4,9 +4,10 @@ Views that already have a ``report_day`` column, as those of a stored view table
 that Spark reads only the partitions of the days asked for.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.times import REPORT_DAY_END, midnight, report_day, timestamp
@@ -24,9 +25,10 @@ def _between(views: DataFrame, first: date | None, last: date | None) -> DataFra
     by_day = "report_day" in views.columns
     created, day = F.col("created"), F.col("report_day")
     if first is not None:
-        views = views.where(day >= first if by_day else created >= midnight(first))
+        views = views.where(day >= str(first) if by_day else created >= midnight(first))
     if last is not None:
-        views = views.where(day <= last if by_day else created < timestamp(datetime.combine(last, REPORT_DAY_END)))
+        end = timestamp(datetime.combine(last, REPORT_DAY_END))
+        views = views.where(day <= str(last) if by_day else created < end)
     return views
 
 
@@ -55,6 +57,11 @@ def trailing_window(views: DataFrame, run_time: datetime) -> DataFrame:
     return recent.withColumn("report_day", F.lit(run_time.date()))
 
 
+def on_report_days(days: Iterable[date]) -> Column:
+    """A filter for the rows of ``days``. They are passed as text, as ``lit`` fails on years before 1000."""
+    return F.col("report_day").isin([str(day) for day in days])
+
+
 def tenant_days(views: DataFrame) -> DataFrame:
     """The distinct tenants and report days that ``views`` count on."""
     return daily_windows(views).select(*TENANT_DAY).distinct()
@@ -67,7 +74,7 @@ def tenant_day_windows(views: DataFrame, wanted: DataFrame) -> DataFrame:
     if sum(tenants_per_day.values()) <= MAX_BROADCAST_TENANT_DAYS:
         wanted = F.broadcast(wanted)
     in_range = daily_windows(views, min(days, default=None), max(days, default=None))
-    return join_on(in_range.where(F.col("report_day").isin(days)), wanted, TENANT_DAY, "left_semi")
+    return join_on(in_range.where(on_report_days(days)), wanted, TENANT_DAY, "left_semi")
 
 
 def distinct_days(rows: DataFrame, column: str = "report_day") -> list[date]:

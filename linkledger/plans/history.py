@@ -11,7 +11,7 @@ from linkledger.operators.messages import accepted_views, decode_messages, rejec
 from linkledger.operators.metrics import LINK_DAY
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.stored import typed_reports, without_copies
-from linkledger.operators.windows import daily_windows, distinct_days, tenant_days
+from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
 from linkledger.plans.publishing import replace_whole_days, restate_days
 from linkledger.schemas import DATE, TIME, schema_of
 from linkledger.session import checkpoint, small_frame
@@ -42,7 +42,7 @@ def backfill(
     pending = sorted(set(with_views) - set(distinct_days(finished.read())))
     for offset in range(0, len(pending), days_per_step):
         days = pending[offset : offset + days_per_step]
-        step_views = daily_windows(views, days[0], days[-1]).where(F.col("report_day").isin(days))
+        step_views = daily_windows(views, days[0], days[-1]).where(on_report_days(days))
         replace_whole_days(warehouse.reports, days, dashboard_report(step_views, participants, run_time))
         closed = [(day, run_time) for day in days if day < run_time.date()]
         finished.append(small_frame(warehouse.spark, closed, _FINISHED_DAYS))

@@ -94,5 +94,5 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
     tenant's single file is left to one task.
     """
     numbered = in_reading_order(report).drop("report_day")
-    write_tenant_files(numbered.repartition("tenant").sortWithinPartitions("tenant", "position"), folder)
+    write_tenant_files(numbered.repartition("tenant"), folder, order=["position"])
     return read_tenant_files(report.sparkSession, folder, numbered.schema)

@@ -1,10 +1,11 @@
 """CSV files in one folder per tenant, ``FOLDER/tenant=<name>/``, in a dialect that loses nothing.
 
 A null is an empty field and an empty text is ``""``. Quotes are doubled, spaces and line breaks are kept,
-and times have microseconds.
+and times have microseconds. A name that is not safe for a folder is URL-encoded, after a ``~``.
 """
 
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from linkledger.schemas import TEXT, schema_of
 from linkledger.session import materialize
 
+_SAFE_NAME = r"^[A-Za-z0-9][A-Za-z0-9_-]*\z"
+
 _DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from texts that hold a quote.
@@ -25,9 +28,12 @@ _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "multiLine": "true"}
 
 
-def write_tenant_files(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` with headers to a new ``folder``: one file per tenant and partition of ``rows``."""
-    rows.write.partitionBy("tenant").options(**_WRITING, header="true").csv(folder)
+def write_tenant_files(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Write ``rows`` with headers to a new ``folder``: one file, in ``order``, per tenant and partition."""
+    name = F.col("tenant")
+    folder_name = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit("~"), F.url_encode(name)))
+    named = rows.withColumn("tenant", folder_name).sortWithinPartitions("tenant", *order)
+    named.write.partitionBy("tenant").options(**_WRITING, header="true").csv(folder)
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -37,8 +43,9 @@ def _read(spark: SparkSession, folder: str, schema: StructType, **options: str)
 
 
 def _with_folder_tenant(rows: DataFrame) -> DataFrame:
-    """Spark reads the folder of a tenant with an empty name as null."""
-    return rows.fillna({"tenant": ""})
+    name = F.col("tenant")
+    decoded = F.when(name.startswith("~"), F.try_url_decode(F.substr(name, F.lit(2))))
+    return rows.withColumn("tenant", F.coalesce(decoded, name))
 
 
 def read_tenant_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -173,7 +173,7 @@ class VersionedTable:
             for batch, place in places.items()
         ]
         stored = reduce(DataFrame.unionByName, parts)
-        return stored if partitions is None else stored.where(F.col(self.partition_by).isin(list(partitions)))
+        return stored if partitions is None else stored.where(F.col(self.partition_by).isin(*map(str, partitions)))
 
     def _replaced_keys(self, batches: Sequence[Batch], partitions: Sequence | None = None) -> DataFrame | None:
         """Each replaced key, with the place among ``batches`` of the last that replaces it; None if none can."""

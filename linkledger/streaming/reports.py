@@ -13,7 +13,7 @@ from linkledger.operators.messages import accepted_views, decode_messages, rejec
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.tenants import is_one_of
 from linkledger.operators.visitors import PERSON, by_person
-from linkledger.operators.windows import daily_windows, distinct_days, tenant_days
+from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
 from linkledger.plans.loading import merge_changes, seed_participants, seed_views, stored_participants
 from linkledger.plans.publishing import restate_days
 from linkledger.session import checkpoint
@@ -118,7 +118,7 @@ class LiveReportService(_ReportRefresh):
         decoded = checkpoint(decode_messages(messages))
         self.warehouse.quarantine.upsert(rejected_messages(decoded), mark)
         views = as_stored_views(accepted_views(decoded, "message_id"))
-        same_days = F.col("report_day").isin(distinct_days(views)) | F.col("report_day").isNull()
+        same_days = on_report_days(distinct_days(views)) | F.col("report_day").isNull()
         known = self.warehouse.views.read().where(same_days)
         self.warehouse.views.append(not_stored_yet(views, known, "message_id"), mark)
         return views

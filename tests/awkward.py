@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.builders import catalogue, change, message, person, stored_row, view, write_dataset
 
-TENANTS = ["db_practice_a"] * 4 + ["db_practice_old", "dbXpracticeY1", "DB_PRACTICE_A", "007", "a/b=c %", ""]
+TENANTS = ["db_practice_a"] * 4 + ["db_practice_old", "dbXpracticeY1", "DB_PRACTICE_A", "007", "å/b=c %", ""]
 CAMPAIGNS = [1, 1, 1, 2, 10, 0, -1, None, 2**62]
 LINKS = [
     *["sms"] * 4,
@@ -58,6 +58,7 @@ PAYLOADS = [
             *(None, 20250201, "2025-02-30 10:00:00", "2025-02-01 24:00:00", "2025-02-01 10:00:60", "2025-02-01"),
             *("2025-02-01T10:00:00", "2025-02-01 10:00:00.1234567", "2025-02-01 10:00:00\n", "0000-01-01 00:00:00"),
             *("2025-02-01 23:59:59.5", "2024-02-29 00:00:00.000001", "2025-02-01 11:30:00", "2025-02-01 11:29:59.9"),
+            "0202-02-01 10:00:00",
         )
     ),
 ]
