@@ -32,6 +32,7 @@ COMMANDS = (
     commands.compact_reports,
     commands.migrate_reports,
     commands.compact,
+    commands.unused,
     commands.train,
     commands.query,
     commands.show,
@@ -65,6 +66,9 @@ _OPTIONS = {
     "drain": {"action": "store_true", "help": "stop when the input is used up, instead of running every minute"},
     "job": {"choices": list(commands.STREAM_JOBS), "help": "the streaming job"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": f"one of {', '.join(QUERIES)}"},
+    "connections": {"type": int, "help": "parallel connections for each table that is read or written"},
+    "tenants_at_once": {"type": int, "help": "how many tenants' databases are worked on at the same time"},
+    "keep_versions": {"type": int, "help": "how many of the latest versions must stay readable"},
     "table": {"help": "name of a table in the warehouse"},
 }
 

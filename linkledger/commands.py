@@ -1,6 +1,7 @@
 """What each command of the command line does. A command returns its exit status, or nothing for success."""
 
 import inspect
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,18 +117,25 @@ def export(data: Dataset, output: str, day: date, run_time: datetime) -> None:
     loading.export_report(dashboard_report(day_window(data.views, day), data.participants, run_time), output)
 
 
-def database(spark: SparkSession, run_time: datetime, day: date | None = None, tenant_list: str | None = None) -> int:
+def database(
+    spark: SparkSession,
+    run_time: datetime,
+    day: date | None = None,
+    tenant_list: str | None = None,
+    connections: int = 8,
+    tenants_at_once: int = 4,
+) -> int:
     """Report on the database server that LINKLEDGER_JDBC_URL names, and write the report back to it.
 
     With a tenant list, each tenant has a database of its own; without one, all share the tables. Without a
     day, the report covers the 24 hours before the run.
     """
-    server = Database.from_environment(spark)
+    server = replace(Database.from_environment(spark), connections=connections)
     if tenant_list is None:
         print(f"{databases.report_shared_database(server, day, run_time)} rows inserted")
         return 0
     tenants = databases.tenant_databases(server, read_tenant_list(spark, tenant_list))
-    return _summarise(databases.report_tenant_databases(server, tenants, day, run_time))
+    return _summarise(databases.report_tenant_databases(server, tenants, day, run_time, tenants_at_once))
 
 
 def serve(
@@ -191,6 +199,12 @@ def compact(warehouse: Warehouse, table: str) -> None:
     VersionedTable.open(warehouse.spark, warehouse.path(table)).compact()
 
 
+def unused(warehouse: Warehouse, table: str, keep_versions: int = 100) -> None:
+    """Print a table's data folders that are over a day old and that no recent version needs."""
+    for folder in VersionedTable.open(warehouse.spark, warehouse.path(table)).unused_folders(keep_versions):
+        print(folder)
+
+
 def train(data: Dataset, warehouse: Warehouse, cutoff: date) -> None:
     """Train and save the payment models and the link segments, and publish their scores."""
     training.run_payment_propensity(warehouse, data.views, data.participants, cutoff)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.json_text import is_json_array, json_type, parse_json
+from linkledger.operators.joins import join_on
 from linkledger.operators.metrics import METRICS, Metric
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
 
@@ -128,6 +129,6 @@ def with_metric_fallback(links: DataFrame, catalogue: DataFrame) -> DataFrame:
     optional = sorted((metric for metric in METRICS if metric.needs), key=lambda metric: metric.name)
     skipped = F.array_compact(F.array(*(F.when(F.size(_lacking(m)) > 0, m.name) for m in optional)))
     readable = tenant_capabilities(catalogue).where("readable").select("tenant", skipped.alias("skipped"))
-    return links.join(readable, "tenant").withColumns(
+    return join_on(links, readable, ["tenant"]).withColumns(
         {m.name: m.or_default(F.when(~F.array_contains("skipped", m.name), F.col(m.name))) for m in optional}
     )

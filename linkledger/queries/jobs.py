@@ -128,7 +128,7 @@ def stored_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_report_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stored link rows are stale, missing or orphaned, judged by a fresh computation."""
+    """Which stored link rows are stale, missing or orphaned, compared with a fresh computation."""
     data = Dataset(spark, data_dir)
     return stored.reconcile(data.stored_reports, data.views, data.participants)
 

@@ -176,7 +176,7 @@ WITH parsed AS (
     SELECT *, {json_member("body", "campaign_id")} AS campaign, {json_member("body", "view_r")} AS link,
         {json_member("body", "participant_id")} AS participant, {json_member("body", "created")} ->> '$' AS moment
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
         WHEN json_type(link) NOT IN ('VARCHAR', 'NULL') OR list_bool_or([
@@ -193,7 +193,7 @@ SELECT message_id, tenant, received_at, verdict,
     CASE WHEN verdict = 'ok' THEN try_cast(participant AS BIGINT) END AS participant_id,
     CASE WHEN verdict = 'ok' THEN try_cast(moment AS TIMESTAMP) END AS created,
     received_at > created + INTERVAL 1 HOUR AS late
-FROM judged
+FROM checked
 """
 
 NEW_VIEWS = f"""

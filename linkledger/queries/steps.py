@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import links, participant
 from linkledger.operators import metric_results, report, tenants, totals, windows
+from linkledger.operators.joins import join_on
 from linkledger.operators.metrics import METRIC_COLUMNS
 from linkledger.operators.ordered import with_position
 from linkledger.operators.visitors import CAMPAIGN, LINK, by_person, of_participants, with_link, with_participants
@@ -50,7 +51,7 @@ def tenant_allowlist(spark: SparkSession, data_dir: str, list_name: str = ACTIVE
     """The views of the tenants that a list names."""
     data = Dataset(spark, data_dir)
     listed = tenants.parse_tenant_lists(data.tenant_list(list_name)).select(F.explode("names").alias("tenant"))
-    return data.views.join(listed, "tenant", "left_semi")
+    return data.views.where(tenants.is_one_of(listed))
 
 
 def tenant_pattern(spark: SparkSession, data_dir: str, pattern: str = tenants.TENANT_PATTERN) -> DataFrame:
@@ -74,7 +75,7 @@ def tenant_fanout(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 def metric_fallback(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Each link and metric that shows a default because the tenant lacks a column, with the columns."""
     skipped = tenants.skipped_metrics(Dataset(spark, data_dir).catalogue)
-    affected = link_metrics(spark, data_dir, day).join(skipped, "tenant")
+    affected = join_on(link_metrics(spark, data_dir, day), skipped, ["tenant"])
     return affected.select(*LINK, "metric", F.array_join(F.sort_array("missing_columns"), ",").alias("missing"))
 
 

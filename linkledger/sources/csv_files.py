@@ -78,10 +78,10 @@ def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line
     is_header = F.regexp_replace("raw", r'["\s\ufeff]', "").eqNullSafe(",".join(columns))
     usable = materialize(records.where(is_header).select("tenant", "file", F.lit(True).alias("usable")).distinct())
     problem = F.when(F.col("usable").isNull(), "bad_header").when(F.col("raw").isNotNull(), "bad_record")
-    judged = records.where(~is_header).join(usable, ["tenant", "file"], "left").withColumn("problem", problem)
+    checked = records.where(~is_header).join(usable, ["tenant", "file"], "left").withColumn("problem", problem)
     record = F.coalesce("raw", F.to_csv(F.struct(*columns), _WRITING))
     return Dumps(
-        judged.where(F.col("problem").isNull()).select(*schema.names),
-        judged.where(F.col("problem").isNotNull()).select("tenant", "file", "problem", record.alias("record")),
+        checked.where(F.col("problem").isNull()).select(*schema.names),
+        checked.where(F.col("problem").isNotNull()).select("tenant", "file", "problem", record.alias("record")),
         usable.select("tenant").distinct(),
     )

@@ -1,6 +1,8 @@
 """Small control files on whatever file system Spark is configured for."""
 
+import time
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path))
 
 
+def names_older_than(spark: SparkSession, folder: str, age: timedelta) -> list[str]:
+    """The names of the entries of ``folder`` that have not been modified for ``age``."""
+    before_millis = (time.time() - age.total_seconds()) * 1000
+    entries = _file_system(spark, folder).listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= before_millis]
+
+
 class RecordFolder:
     """A folder of named text records that are written once and never changed."""
 

@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import lru_cache, reduce
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from linkledger.operators.joins import join_on
 from linkledger.schemas import FLAG, schema_of
 from linkledger.session import small_frame
-from linkledger.sources.files import RecordFolder
+from linkledger.sources.files import RecordFolder, names_older_than
 
 # This many batches of the same generation are folded into one, so that a table written every minute keeps
 # few folders and each row is rewritten only a few times.
@@ -129,9 +130,20 @@ class VersionedTable:
         return Version(number, tuple(Batch(**batch) for batch in record["batches"]), record["marks"])
 
     def folder(self, batch: Batch) -> str:
-        """Where a batch lies. Data folders that no wanted version lists may be expired."""
+        """Where a batch lies."""
         return f"{self.path}/data/{batch.id}"
 
+    def unused_folders(self, keep_versions: int = 100, min_age: timedelta = timedelta(days=1)) -> list[str]:
+        """The data folders that retention may remove.
+
+        The latest ``keep_versions`` stay readable, and a folder under ``min_age`` may be a write in progress.
+        """
+        latest = _latest_number(self._versions)
+        kept = range(max(1, latest - max(keep_versions, 1) + 1), latest + 1)
+        used = {batch.id for number in kept for batch in self.version(number).batches}
+        old = names_older_than(self.spark, f"{self.path}/data", min_age)
+        return [self.folder(Batch(id=name)) for name in sorted(old) if name not in used]
+
     def read(self, version: Version | None = None, partitions: Sequence | None = None) -> DataFrame:
         """The rows of a version, by default the latest; later writes don't affect the result.
 

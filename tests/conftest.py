@@ -23,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Keeping the history of thousands of queries would fill the default heap.
             "spark.sql.ui.retainedExecutions": "10",
+            # Lets the many short streams share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },

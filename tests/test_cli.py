@@ -10,6 +10,8 @@ from linkledger.queries import jobs_sql, live_sql, report_sql, shared_sql
 from linkledger.sources.csv_files import write_tenant_files
 from tests.compare import assert_matches_sql, rows_of
 
+pytestmark = pytest.mark.slow
+
 DAY = "--day=2025-02-01"
 RUN_TIME = "--run-time=2025-02-10T00:00:00+01:00"
 

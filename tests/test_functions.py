@@ -112,7 +112,7 @@ def parsed_by_python(text: str) -> tuple[bool, float]:
     return True, float(number[0]) if number else 0.0
 
 
-def test_receipts_are_judged_as_a_strict_parser_judges_them(spark):
+def test_receipts_are_read_as_a_strict_parser_reads_them(spark):
     texts = damaged_receipts()
     valid = apply(spark, is_json, texts, schemas.TEXT)
     parts = of_participants(spark, participant.receipt_parts(), "report_download_email", texts)

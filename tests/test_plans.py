@@ -12,7 +12,7 @@ from linkledger.operators.report import dashboard_report
 from linkledger.operators.visitors import with_participants
 from linkledger.operators.windows import day_window, tenant_day_windows, tenant_days
 from linkledger.plans.loading import seed_views
-from linkledger.queries import steps
+from linkledger.queries import analytics, steps
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.warehouse import as_stored_views
 from tests.builders import DAY, RUN_TIME
@@ -43,6 +43,11 @@ def test_one_metric_reads_only_the_columns_it_needs(spark, awkward):
     assert "email" in schemas and not re.search("report_download_email|amount|points_scored", schemas)
 
 
+@pytest.mark.parametrize("query", [analytics.top_links, analytics.game_leaderboard])
+def test_rankings_are_cut_before_the_shuffle(spark, awkward, query):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, awkward.folder)))
+
+
 def test_restating_a_day_reads_only_its_partition(awkward, warehouse):
     seed_views(warehouse, awkward.views)
     wanted = tenant_days(day_window(awkward.views, date(2025, 1, 26)))

@@ -162,12 +162,14 @@ def test_on_awkward_rows(spark, awkward, query):
     assert_matches_sql(query(spark, awkward.folder), STATEMENTS[query], awkward.folder)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query", ON_SAMPLE_DATA, ids=name_of)
 def test_on_sample_data(spark, samples, query):
     folder = str(samples / "sf0.01")
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query", WITH_ORDERED_GROUPS, ids=name_of)
 def test_when_groups_are_sliced(spark, awkward, configure, query):
     configure({LARGE_GROUP_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -25,6 +25,8 @@ from linkledger.streaming.traffic import MinuteTraffic, NewLeads, TrailingDay, V
 from tests.builders import arrow_table, change, frame, person, view
 from tests.compare import assert_matches_sql, rows_of
 
+pytestmark = pytest.mark.slow
+
 TABLES = {"views": "page_views", "changes": "participant_changes", "messages": "view_messages"}
 
 

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,14 @@ def test_a_reader_keeps_its_version_and_no_file_is_ever_removed(table, rows):
     assert files < set(Path(table.path).rglob("*"))
 
 
+def test_only_old_folders_that_no_kept_version_needs_are_listed_as_unused(table, rows):
+    table.overwrite(rows(("a", 1)))
+    table.overwrite(rows(("b", 2)))
+    table.append(rows(("c", 3)))
+    assert table.unused_folders(2, timedelta(0)) == [table.folder(table.version(1).batches[0])]
+    assert table.unused_folders(3, timedelta(0)) == table.unused_folders(1, timedelta(hours=1)) == []
+
+
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, rows):
     table.overwrite(rows(("a", 1)))
     value = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stopped"))
