@@ -7,7 +7,8 @@ from linkledger.functions import participant
 from linkledger.operators.chains import MAX_DENSE_STATES, expected_returns
 from linkledger.operators.joins import found_in, join_on
 from linkledger.operators.ordered import OrderedGroups
-from linkledger.operators.visitors import CAMPAIGN, LINK, by_person, of_participants, with_link
+from linkledger.operators.skew import salted_join
+from linkledger.operators.visitors import CAMPAIGN, LINK, PERSON, by_person, with_link
 from linkledger.session import checkpoint
 
 _JOURNEY = (*CAMPAIGN, "participant_id")
@@ -94,8 +95,8 @@ def markov_attribution(
     A journey is one participant's dated views of a campaign, from the start to payment or loss. Links that
     only one journey uses are valued together, in a row with ``pooled`` set and no link.
     """
-    dated = with_link(views).dropna(subset=["created", "campaign_id"]).select(*_JOURNEY, "created", "link").distinct()
-    touches = of_participants(dated, by_person(participants, participant.is_paid().alias("paid")))
+    dated = with_link(views).dropna(subset=[*_JOURNEY, "created"]).select(*_JOURNEY, "created", "link")
+    touches = salted_join(dated, by_person(participants, participant.is_paid().alias("paid")), PERSON).distinct()
     journeys = OrderedGroups.of(touches, _JOURNEY, ["created", "link"])
     uses = journeys.rows.groupBy(*_JOURNEY, "paid", "link").agg(F.max("created").alias("last_view"))
     links = _link_states(uses)

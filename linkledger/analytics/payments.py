@@ -9,9 +9,10 @@ from linkledger.functions import participant
 from linkledger.functions.aggregates import total, total_money, views_where
 from linkledger.functions.times import seconds_between, timestamp
 from linkledger.operators.changes import PARTICIPANT_KEY, apply_changes, changed_versions, in_change_order
-from linkledger.operators.joins import found_in, join_on, not_found_in
+from linkledger.operators.joins import join_on, not_found_in
 from linkledger.operators.metrics import LINK_DAY, link_metrics
 from linkledger.operators.ordered import OrderedGroups
+from linkledger.operators.skew import salted_join
 from linkledger.operators.visitors import (
     LINK,
     PERSON,
@@ -135,12 +136,13 @@ def views_by_state_at_the_time(views: DataFrame, participants: DataFrame, change
     """
     state = participant.payment_state().alias("state")
     dated = views.dropna(subset="created")
-    changed = by_person(changes)
+    changed = by_person(changes).distinct()
 
     versions = by_person(
         changed_versions(participants, changes, state), F.col("changed_at").alias("created"), "change_id", "state"
     )
-    moments = views_per_visitor(found_in(dated.dropna(subset="participant_id"), changed, PERSON), *LINK, "created")
+    of_changed = salted_join(dated.dropna(subset="participant_id"), changed, PERSON, "left_semi")
+    moments = views_per_visitor(of_changed, *LINK, "created")
     events = moments.select(*LINK, "participant_id", "created", "views").unionByName(versions, allowMissingColumns=True)
     # A version has no ``views``, so at equal times it sorts before them.
     timeline = OrderedGroups.of(events, PERSON, ["created", "views", "change_id", "campaign_id", "link"])

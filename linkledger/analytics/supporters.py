@@ -12,6 +12,7 @@ from linkledger.operators.enrichment import with_sms_parts
 from linkledger.operators.joins import join_on
 from linkledger.operators.ordered import OrderedGroups
 from linkledger.operators.runs import number_runs, slot_of
+from linkledger.operators.skew import salted_join
 from linkledger.operators.visitors import PERSON, by_person, of_participants, with_link
 from linkledger.session import checkpoint
 
@@ -79,7 +80,7 @@ def supporter_profiles(participants: DataFrame, bands: int = 5) -> DataFrame:
     everyone = ranked.groupBy("tenant").agg(F.sum("supporters").alias("everyone"))
     band = F.call_function("div", bands * F.col("gave_less"), F.col("everyone")) + 1
     banded = join_on(ranked, everyone, ["tenant"]).select("tenant", "money", band.cast("int").alias("value_band"))
-    return join_on(profiles, banded, ["tenant", "money"])
+    return salted_join(profiles, banded, ["tenant", "money"])
 
 
 def identity_clusters(participants: DataFrame) -> DataFrame:
@@ -96,13 +97,13 @@ def identity_clusters(participants: DataFrame) -> DataFrame:
     listed = contacts.select("tenant", "id", F.explode(F.array("phone", "email")).alias("contact")).dropna()
     stand_ins = listed.groupBy("tenant", "contact").agg(F.min("id").alias("node"))
     linked = checkpoint(
-        join_on(listed, stand_ins, ["tenant", "contact"])
+        salted_join(listed, stand_ins, ["tenant", "contact"])
         .groupBy("tenant", "id")
         .agg(F.min("node").alias("a"), F.max("node").alias("b"))
     )
     components = connected_components(linked.where("a != b")).withColumnRenamed("node", "a")
     members = checkpoint(
-        join_on(linked, components, ["tenant", "a"], "left").select(
+        salted_join(linked, components, ["tenant", "a"], "left").select(
             "tenant", "id", F.coalesce("component", "a").alias("component")
         )
     )
@@ -112,7 +113,7 @@ def identity_clusters(participants: DataFrame) -> DataFrame:
     alone = contacts.where(F.col("phone").isNull() & F.col("email").isNull()).select(
         "tenant", "id", F.col("id").alias("cluster_id"), F.lit(1).alias("cluster_size")
     )
-    return join_on(members, clusters, ["tenant", "component"]).drop("component").unionByName(alone)
+    return salted_join(members, clusters, ["tenant", "component"]).drop("component").unionByName(alone)
 
 
 def recurring_churn(participants: DataFrame, changes: DataFrame) -> DataFrame:

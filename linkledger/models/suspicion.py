@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions import participant
 from linkledger.functions.times import time_slot
-from linkledger.operators.joins import join_on
+from linkledger.operators.skew import salted_join
 from linkledger.operators.visitors import PERSON, by_person, campaign_visitors
 from linkledger.session import materialize
 
@@ -45,7 +45,7 @@ def behaviour_signals(views: DataFrame, participants: DataFrame) -> DataFrame:
         F.count_if(F.col("has_coupon") & ~F.col("is_paid")).alias("phone_unpaid_cards"),
     )
     return (
-        join_on(people, phones, ["tenant", "holder"])
+        salted_join(people, phones, ["tenant", "holder"])
         .join(viewing, list(PERSON), "left")
         .join(spread, list(PERSON), "left")
         .select(*PERSON, *SIGNALS)
@@ -56,7 +56,7 @@ def behaviour_signals(views: DataFrame, participants: DataFrame) -> DataFrame:
 def suspicion_scores(signals: DataFrame) -> DataFrame:
     """Add ``score`` and ``main_signal``, which is null for a participant who stands out in nothing."""
     signals = materialize(signals)
-    # Counts that sum to n take fewer than sqrt(2n) distinct values, which bounds these windows.
+    # Counts that sum to n take fewer than sqrt(2n) distinct values, which bounds the windows and broadcasts.
     of_signal = Window.partitionBy("signal")
     at_least = F.sum("count").over(of_signal.orderBy(F.desc("value")))
     surprises = materialize(
@@ -70,7 +70,7 @@ def suspicion_scores(signals: DataFrame) -> DataFrame:
         lookup = surprises.where(F.col("signal") == name).select(
             F.col("value").alias(name), F.struct("surprise", "signal").alias(f"of_{name}")
         )
-        scored = join_on(scored, lookup, [name])
+        scored = scored.join(F.broadcast(lookup), name)
     parts = [F.col(f"of_{name}") for name in SIGNALS]
     strongest = F.greatest(*parts)
     return scored.select(

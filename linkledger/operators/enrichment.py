@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from linkledger.functions import participant
 from linkledger.functions.json_text import is_json
 from linkledger.functions.times import report_day
-from linkledger.operators.visitors import LINK, participant_facts, with_link, with_participants
+from linkledger.operators.skew import salted_join
+from linkledger.operators.visitors import LINK, PERSON, participant_facts, with_link
 
 _FLAGS = ("matched", "is_lead", "is_paid", "is_recurring", "has_sms", "has_coupon", "is_abandoned", "is_finished")
 
 
 def enrich_views(views: DataFrame, participants: DataFrame) -> DataFrame:
     """Every view with its report day and its participant's flags, which are false without a participant."""
-    return with_participants(with_link(views), participant_facts(participants)).select(
+    return salted_join(with_link(views), participant_facts(participants), PERSON, "left").select(
         *LINK,
         "participant_id",
         "created",

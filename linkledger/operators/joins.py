@@ -12,6 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow, checkpointed ``rows``, whose size Spark can only guess, and broadcast them if they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on ``keys``, keeping the left side's copy of each key column."""

@@ -15,26 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkledger.operators.joins import join_on
+from linkledger.operators.skew import large_groups
 from linkledger.session import checkpoint
 
-# Session setting: a group with more rows than this is sliced.
-LARGE_GROUP_SETTING = "spark.linkledger.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 100_000
-
-# Only the largest groups are sliced, which bounds what is broadcast. Any other holds at most one in this
-# many of the rows, and goes whole through the plain window.
-MAX_SLICED_GROUPS = 20_000
-
-
-def _large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups to slice, or None if all are small."""
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > threshold)
-    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_SLICED_GROUPS).select(*group)
-    keys = largest.toArrow()
-    return spark.createDataFrame(keys, largest.schema) if keys.num_rows else None
-
 
 def _rows_before(partition: Sequence[str], order: Sequence[str], backwards: bool = False) -> WindowSpec:
     direction = F.desc if backwards else F.asc
@@ -55,11 +38,11 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Compute ``rows``, measure their groups and slice the large ones."""
         rows = checkpoint(rows)
-        large = _large_groups(rows, group)
+        large = large_groups(rows, group)
         if large is None:
             return cls(tuple(group), tuple(order), rows, None)
-        whole = join_on(rows, F.broadcast(large), group, "left_anti")
-        ranged = join_on(rows, F.broadcast(large), group, "left_semi").repartitionByRange(*group, *order)
+        whole = join_on(rows, large, group, "left_anti")
+        ranged = join_on(rows, large, group, "left_semi").repartitionByRange(*group, *order)
         # The cuts come from a sample. The checkpoint fixes them for every later reader and task retry.
         sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
         return cls(tuple(group), tuple(order), whole, sliced)
@@ -126,7 +109,7 @@ class OrderedGroups:
         slice_key = (*self.group, "_slice")
         summaries = self.sliced.groupBy(*slice_key).agg(per_slice.alias("_summary"))
         earlier_slices = running(F.col("_summary"), _rows_before(self.group, ["_slice"], backwards))
-        # One row per sliced group and one more per cut, so at most MAX_SLICED_GROUPS plus the partitions.
+        # One row per sliced group and one more per cut, so at most MAX_LARGE_GROUPS plus the partitions.
         carried = F.broadcast(summaries.select(*slice_key, earlier_slices.alias("_carried")))
         within = running(value, _rows_before(slice_key, self.order, backwards))
         sliced = join_on(self.sliced, carried, slice_key).withColumn(name, combine(within, F.col("_carried")))

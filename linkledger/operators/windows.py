@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.times import REPORT_DAY_END, midnight, report_day, timestamp
-from linkledger.operators.joins import join_on
+from linkledger.operators.joins import MAX_BROADCAST_ROWS, join_on
 
 TRAILING_PERIOD = timedelta(days=1)
 
 TENANT_DAY = ("tenant", "report_day")
 
-# Up to this many tenant days are broadcast to the scan of the views; more are joined through a shuffle.
-MAX_BROADCAST_TENANT_DAYS = 500_000
-
 
 def _between(views: DataFrame, first: date | None, last: date | None) -> DataFrame:
     by_day = "report_day" in views.columns
@@ -71,7 +68,7 @@ def tenant_day_windows(views: DataFrame, wanted: DataFrame) -> DataFrame:
     """The views of the ``wanted`` tenant days. These are read at once, to narrow the scan to their days."""
     tenants_per_day = dict(wanted.groupBy("report_day").count().collect())
     days = list(tenants_per_day)
-    if sum(tenants_per_day.values()) <= MAX_BROADCAST_TENANT_DAYS:
+    if sum(tenants_per_day.values()) <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     in_range = daily_windows(views, min(days, default=None), max(days, default=None))
     return join_on(in_range.where(on_report_days(days)), wanted, TENANT_DAY, "left_semi")

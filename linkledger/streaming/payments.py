@@ -9,7 +9,7 @@ from linkledger.functions import participant
 from linkledger.functions.aggregates import total_money
 from linkledger.functions.times import hour_start, seconds_between, timestamp, utc_now
 from linkledger.operators.changes import CHANGE_ORDER, PARTICIPANT_KEY, in_change_order, latest_changes
-from linkledger.operators.joins import found_in, join_on
+from linkledger.operators.joins import broadcast_if_small, found_in, join_on
 from linkledger.operators.visitors import with_link
 from linkledger.operators.windows import distinct_days
 from linkledger.schemas import AMOUNT, DATE, DOUBLE, FLAG, LONG, MONEY, TEXT, TIME, schema_of
@@ -79,7 +79,7 @@ class PaymentAttribution(StreamingJob):
         days = distinct_days(payments.select(F.explode(F.array(F.date_sub(paid_on, 1), paid_on)).alias("day")), "day")
         age = seconds_between(F.col("viewed_at"), F.col("changed_at"))
         return (
-            join_on(self.views.read(partitions=days), payments, PARTICIPANT_KEY)
+            join_on(self.views.read(partitions=days), broadcast_if_small(payments), PARTICIPANT_KEY)
             .where(age.between(0, self.lookback_seconds))
             .groupBy(*PARTICIPANT_KEY)
             .agg(F.min(F.struct(age.alias("age"), "campaign_id", "link", "viewed_at")).alias("view"))

@@ -12,7 +12,7 @@ import pytest
 
 from linkledger.analytics.journeys import markov_attribution
 from linkledger.analytics.supporters import identity_clusters
-from linkledger.operators.ordered import LARGE_GROUP_SETTING
+from linkledger.operators.skew import LARGE_GROUP_SETTING
 from linkledger.queries import analytics
 from linkledger.queries.shared_sql import ALL_JOINED
 from linkledger.schemas import PARTICIPANTS

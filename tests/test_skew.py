@@ -1,4 +1,4 @@
-"""Sliced window calculations give what a plain loop over each group gives."""
+"""Large groups are spread over many tasks, and give the same results as if they were not."""
 
 import random
 from itertools import groupby
@@ -6,8 +6,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from linkledger.operators import ordered
-from linkledger.operators.ordered import LARGE_GROUP_SETTING, OrderedGroups, with_position
+from linkledger.operators import skew
+from linkledger.operators.joins import join_on
+from linkledger.operators.ordered import OrderedGroups, with_position
+from linkledger.operators.skew import LARGE_GROUP_SETTING, salted_join
 from linkledger.schemas import LONG, TEXT, schema_of
 from linkledger.session import small_frame
 from tests.compare import assert_same_rows
@@ -31,7 +33,7 @@ def rows(request, spark, groups, configure, monkeypatch):
     if request.param != "whole":
         configure({LARGE_GROUP_SETTING: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     if request.param.startswith("more"):
-        monkeypatch.setattr(ordered, "MAX_SLICED_GROUPS", 1)
+        monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", 1)
     return small_frame(spark, [row for group in groups for row in group], SCHEMA).orderBy(F.rand(1))
 
 
@@ -64,3 +66,25 @@ def test_a_hot_group_is_spread_over_many_slices(spark, configure):
     slices = [row["count"] for row in result.sliced.groupBy("_slice").count().collect()]
     assert sum(slices) == 10_000 and max(slices) < 2_500
     assert result.whole.count() == 20_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+    labels = [("hot", "a"), ("hot", "b"), (None, "c"), ("one", "d"), ("absent", "e")]
+    right = small_frame(spark, labels, schema_of(owner=TEXT, label=TEXT))
+    assert_same_rows(salted_join(rows, right, ["owner"], how), join_on(rows, right, ["owner"], how))
+
+
+def test_a_salted_join_spreads_even_exact_copies_without_adaptive_execution(spark, configure):
+    configure(
+        {
+            LARGE_GROUP_SETTING: "200",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    left = spark.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    tasks = salted_join(left, spark.range(30_000), ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 30_000 and max(sizes) < 3_000

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkledger.operators.ordered import LARGE_GROUP_SETTING
+from linkledger.operators.skew import LARGE_GROUP_SETTING
 from linkledger.queries import (
     analytics,
     analytics_sql,
@@ -137,8 +137,9 @@ STATEMENTS = {
     steps.report_delete_day: steps_sql.REPORTS_AFTER_DELETE,
 }
 
-WITH_ORDERED_GROUPS = [
+WITH_LARGE_GROUP_HANDLING = [
     report.metric_results,
+    report.enriched_views,
     jobs.participant_history,
     jobs.report_sorted_export,
     analytics.supporter_profiles,
@@ -170,8 +171,8 @@ def test_on_sample_data(spark, samples, query):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("query", WITH_ORDERED_GROUPS, ids=name_of)
-def test_when_groups_are_sliced(spark, awkward, configure, query):
+@pytest.mark.parametrize("query", WITH_LARGE_GROUP_HANDLING, ids=name_of)
+def test_when_groups_are_sliced_or_salted(spark, awkward, configure, query):
     configure({LARGE_GROUP_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_matches_sql(query(spark, awkward.folder), STATEMENTS[query], awkward.folder)
 
