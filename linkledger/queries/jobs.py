@@ -1,6 +1,5 @@
 """Trial runs of the batch jobs. Those that change stored reports work on a copy of them."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from linkledger.plans import history, loading, publishing
 from linkledger.plans.daily import DailyReportJob, WriteMode
 from linkledger.queries.defaults import ACTIVE_LIST, DISCOVERY_LIST, REPORT_DAY, RUN_TIME
 from linkledger.queries.inputs import stored_reports, with_stored_reports
-from linkledger.session import checkpoint, scratch_folder
+from linkledger.session import checkpoint, run_concurrently, scratch_folder
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse
@@ -86,8 +85,7 @@ def report_overlapping_runs(
         report = dashboard_report(views, data.participants, run_time - timedelta(minutes=minutes_ago))
         return publishing.replace_day(warehouse.reports, tenants, day, report, Mark(str(day), -minutes_ago))
 
-    with ThreadPoolExecutor(runs) as pool:
-        list(pool.map(run, reversed(range(runs))))
+    run_concurrently(spark, run, reversed(range(runs)), at_once=runs)
     return stored_reports(warehouse)
 
 

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,3 +80,10 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     """A few local rows as a DataFrame. Going through Arrow starts no Python workers and keeps the size known."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def run_concurrently(spark: SparkSession, job: Callable, arguments: Iterable, at_once: int) -> list:
+    """Call ``job`` with each argument, several ``at_once``. All stay in the caller's job group and pool."""
+    with ThreadPoolExecutor(at_once) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+    return [call.result() for call in calls]

@@ -16,6 +16,7 @@ from linkledger.operators.visitors import PERSON, by_person
 from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
 from linkledger.plans.loading import merge_changes, seed_participants, seed_views, stored_participants
 from linkledger.plans.publishing import restate_days
+from linkledger.schemas import TEXT, schema_of
 from linkledger.session import checkpoint
 from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse, as_stored_views
@@ -29,16 +30,15 @@ def _days_of_changed(views: DataFrame, changes: DataFrame) -> DataFrame:
     return tenant_days(found_in(named, by_person(changes), PERSON))
 
 
+def _all_reports(views: DataFrame, participants: DataFrame) -> DataFrame:
+    return dashboard_report(daily_windows(views), participants, utc_now())
+
+
 class _ReportRefresh(StreamingJob):
     def read(self) -> DataFrame:
         """The report table."""
         return self.warehouse.reports.read()
 
-    def _build_all_days(self, views: DataFrame, participants: DataFrame) -> None:
-        """Store the reports that the job starts from; a restart leaves them alone."""
-        report = dashboard_report(daily_windows(views), participants, utc_now())
-        self.warehouse.reports.upsert(report, Mark(f"{self.name}/start", 0))
-
 
 class RefreshOnViews(_ReportRefresh):
     """Follows page views, with fixed participants. A view counts on its own day however late it comes."""
@@ -69,7 +69,8 @@ class RefreshOnParticipants(_ReportRefresh):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """On the first start, store the participants and the reports of all days."""
         seed_participants(self.warehouse, self.first_participants)
-        self._build_all_days(self.views, stored_participants(self.warehouse))
+        reports = _all_reports(self.views, stored_participants(self.warehouse))
+        self.warehouse.reports.upsert(reports, Mark(f"{self.name}/start", 0))
         return stream
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
@@ -90,15 +91,24 @@ class LiveReportService(_ReportRefresh):
 
     def __init__(self, warehouse: Warehouse, tenants: DataFrame, views: DataFrame, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.served = is_one_of(tenants)
+        self.tenants = checkpoint(tenants.select("tenant"))
+        self.served = is_one_of(self.tenants)
         self.first_views = views
         self.first_participants = participants
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """On the first start, store the views, the participants and the reports of all days."""
+        """Store the views and participants on the first start, and build all days of newly served tenants.
+
+        A tenant that returns after a run without it counts as new, since that run left its reports behind.
+        """
         seed_views(self.warehouse, self.first_views)
         seed_participants(self.warehouse, self.first_participants)
-        self._build_all_days(self._served_views(), stored_participants(self.warehouse))
+        roster = self.warehouse.table(f"{self.name}_tenants", schema_of(tenant=TEXT))
+        newcomers, leavers = self.tenants.subtract(roster.read()), roster.read().subtract(self.tenants)
+        if not newcomers.union(leavers).isEmpty():
+            views = self.warehouse.views.read().where(is_one_of(newcomers))
+            self.warehouse.reports.upsert(_all_reports(views, stored_participants(self.warehouse)))
+            roster.overwrite(self.tenants)
         return stream
 
     def update(self, batch: DataFrame, mark: Mark) -> None:

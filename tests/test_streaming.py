@@ -1,5 +1,6 @@
 """Streaming jobs end in the same state however their input is ordered, cut up, repeated or interrupted."""
 
+import json
 import time
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from linkledger.operators.tenants import select_tenants
 from linkledger.queries import live_sql
 from linkledger.queries.defaults import END_OF_HISTORY
-from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
+from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS, TENANTS
 from linkledger.sources.dataset import TABLE_SCHEMAS, Dataset
 from linkledger.sources.files import RecordFolder
 from linkledger.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ from linkledger.streaming.ingest import MessageIngest
 from linkledger.streaming.payments import PaymentAttribution, PaymentFailureAlerts, StalledPayments
 from linkledger.streaming.reports import LiveReportService, RefreshOnParticipants, RefreshOnViews
 from linkledger.streaming.traffic import MinuteTraffic, NewLeads, TrailingDay, ViewBursts
-from tests.builders import arrow_table, change, frame, person, view
+from tests.builders import arrow_table, change, frame, message, person, view
 from tests.compare import assert_matches_sql, rows_of
 
 pytestmark = pytest.mark.slow
@@ -134,6 +135,23 @@ def test_figures_fall_with_a_delete_and_an_older_change_does_not_undo_it(spark,
         assert rows_of(job.drain(feed.deliver([delivery])), "views", "money_received") == [(1, money)] * 2
 
 
+def test_a_tenant_that_is_served_again_catches_up_and_the_others_are_not_rebuilt(spark, warehouse, tmp_path):
+    views = frame(spark, PAGE_VIEWS, [view(tenant="steady"), view(tenant="absent")])
+    messages, changes = Feed(spark, tmp_path, "messages"), Feed(spark, tmp_path, "changes")
+
+    def serve(*names: str) -> list[tuple]:
+        tenants = frame(spark, TENANTS, [dict(tenant=name) for name in names])
+        service = LiveReportService(warehouse, tenants, views, frame(spark, PARTICIPANTS, []))
+        reports = service.drain(together(messages=messages.stream, changes=changes.stream))
+        return rows_of(reports.where("is_total"), "tenant", "views", "created")
+
+    at_first = serve("steady", "absent")
+    messages.deliver([message(1, json.dumps(view()), tenant="absent")])
+    assert serve("steady") == at_first
+    absent, steady = serve("steady", "absent")
+    assert absent[:2] == ("absent", 2) and steady == at_first[1]
+
+
 def test_a_late_view_joins_two_bursts_into_one(spark, warehouse, tmp_path):
     job, feed = ViewBursts(warehouse), Feed(spark, tmp_path, "views")
     reloads = [view(participant_id=1, created=datetime(2025, 2, 1) + timedelta(seconds=30 * n)) for n in range(21)]
