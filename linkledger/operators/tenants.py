@@ -22,6 +22,8 @@ PARTICIPANT_COLUMNS = tuple(name for name in PARTICIPANTS.names if name != "tena
 # Without these, no metric at all can be computed.
 _ESSENTIAL_PARTICIPANT_COLUMNS = ("id", "created")
 
+_MAX_TENANTS_IN_FILTER = 1000
+
 
 class InvalidTenantListError(ValueError):
     """A tenant list is not a JSON array of names."""
@@ -70,6 +72,12 @@ def is_one_of(tenants: DataFrame) -> Column:
     return F.col("tenant").isin([row.tenant for row in tenants.select("tenant").collect()])
 
 
+def may_be_one_of(rows: DataFrame) -> Column:
+    """A filter that lets a scan skip the tenants absent from ``rows``; with too many to name, it skips none."""
+    names = [row.tenant for row in rows.select("tenant").distinct().take(_MAX_TENANTS_IN_FILTER + 1)]
+    return F.col("tenant").isin(names) if len(names) <= _MAX_TENANTS_IN_FILTER else F.lit(True)
+
+
 def tenant_capabilities(catalogue: DataFrame) -> DataFrame:
     """Per tenant in the column ``catalogue``: ``readable``, ``writable`` and ``missing_columns``.
 

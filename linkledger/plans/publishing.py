@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from linkledger.functions.links import is_total_label
 from linkledger.operators.joins import found_in
 from linkledger.operators.report import dashboard_report
+from linkledger.operators.tenants import may_be_one_of
 from linkledger.operators.windows import TENANT_DAY, distinct_days, tenant_day_windows, trailing_window
 from linkledger.session import checkpoint
 from linkledger.sources.versioned import Mark, VersionedTable, WriteConflictError
 from linkledger.sources.warehouse import Warehouse
 
-# Up to this many touched tenants are named in a filter, so that the scans can skip all others' rows.
-_MAX_TENANTS_IN_FILTER = 1000
-
 
 def import_reports(table: VersionedTable, stored: DataFrame) -> None:
     """Let report rows that were kept elsewhere be the content of ``table``. The original stays as it is."""
@@ -67,13 +65,11 @@ def restate_days(
 ) -> None:
     """Recompute the ``touched`` tenant days from all their views and replace them; no other day is read."""
     touched = checkpoint(touched)
-    names = [row.tenant for row in touched.select("tenant").distinct().take(_MAX_TENANTS_IN_FILTER + 1)]
-    if not names:
+    if touched.isEmpty():
         return
-    if len(names) <= _MAX_TENANTS_IN_FILTER:
-        is_touched = F.col("tenant").isin(names)
-        views, participants = views.where(is_touched), participants.where(is_touched)
-    table.replace(touched, dashboard_report(tenant_day_windows(views, touched), participants, run_time))
+    relevant = may_be_one_of(touched)
+    day_views = tenant_day_windows(views.where(relevant), touched)
+    table.replace(touched, dashboard_report(day_views, participants.where(relevant), run_time))
 
 
 def publish_trailing_report(

@@ -11,7 +11,7 @@ from linkledger.functions.times import utc_now
 from linkledger.operators.joins import found_in
 from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import is_one_of
+from linkledger.operators.tenants import is_one_of, may_be_one_of
 from linkledger.operators.visitors import PERSON, by_person
 from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
 from linkledger.plans.loading import merge_changes, seed_participants, seed_views, stored_participants
@@ -26,7 +26,7 @@ from linkledger.streaming.job import StreamingJob, not_stored_yet
 
 def _days_of_changed(views: DataFrame, changes: DataFrame) -> DataFrame:
     """The tenant days on which a participant named in ``changes`` has a view."""
-    named = views.where(F.col("participant_id").isNotNull())
+    named = views.where(may_be_one_of(changes) & F.col("participant_id").isNotNull())
     return tenant_days(found_in(named, by_person(changes), PERSON))
 
 

@@ -179,7 +179,9 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_days(awkward, wa
     assert_same_rows(warehouse.reports.read(), unbroken)
 
 
-def test_refreshing_twice_equals_refreshing_once(awkward, warehouse):
+@pytest.mark.parametrize("tenants_in_filter", [1000, 1])
+def test_refreshing_twice_equals_refreshing_once(awkward, warehouse, monkeypatch, tenants_in_filter):
+    monkeypatch.setattr("linkledger.operators.tenants._MAX_TENANTS_IN_FILTER", tenants_in_filter)
     publishing.import_reports(warehouse.reports, awkward.stored_reports)
     for _ in range(2):
         history.refresh_touched_days(warehouse, awkward.messages, awkward.views, awkward.participants, RUN_TIME)
