@@ -1,8 +1,8 @@
 """Judge documents by simple counts and by how far they diverge from the usual text of their language.
 
-A language's *reference* is two histograms, counted over all its documents that pass the base rules: one of
-character classes, and one of its most common words. The words are binned by rank (1, 2, 3-4, 5-8 and so on, and
-all other words), which by Zipf's law gives bins of like weight that even a short text fills.
+A language's *reference* is two histograms, counted over all its documents of plain prose: one of character
+classes, and one of its most common words. The words are binned by rank (1, 2, 3-4, 5-8 and so on, and all other
+words), which by Zipf's law gives bins of like weight that even a short text fills.
 
 A document is rejected if either of its histograms is too far from the reference by Jensen-Shannon distance.
 Chance alone moves a short text further, so the limit is wider for it, and a very short one is not measured.
@@ -39,8 +39,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.28
-    max_word_distance: float = 0.40
+    max_class_distance: float = 0.25
+    max_word_distance: float = 0.33
     # Added to the square of each limit: this many times the divergence expected by chance at the text's length.
     chance_allowance: float = 2.0
     # A language with fewer words than this has no reference, and only the base rules apply to it.
@@ -51,6 +51,10 @@ class QualityRules:
         too_repetitive = 100 * statistics.n_repeat_words > self.max_repeat_percent * statistics.n_words
         return (statistics.n_words < self.min_words) | too_repetitive
 
+    def is_prose(self, statistics: TextStatistics) -> np.ndarray:
+        """Which texts may shape a reference: those that pass the base rules with at most a symbol in ten words."""
+        return ~self.base_failed(statistics) & (10 * statistics.class_counts[:, _MARKUP] <= statistics.n_words)
+
 
 DEFAULT_RULES = QualityRules()
 
@@ -74,9 +78,9 @@ def _count(texts: pa.Array, languages: pa.Array, rules: QualityRules) -> dict:
     statistics, languages = TextStatistics(texts), languages.dictionary_encode("encode")
     terms, term_of_word = statistics.terms
     of_letters = pc.match_substring_regex(terms, r"^[\pL\pM]+$").to_numpy(zero_copy_only=False)
-    passed, tables = ~rules.base_failed(statistics), []
+    is_prose, tables = rules.is_prose(statistics), []
     for number, language in enumerate(languages.dictionary):
-        counted = passed & (languages.indices.to_numpy() == number)
+        counted = is_prose & (languages.indices.to_numpy() == number)
         counts = np.bincount(term_of_word[counted[statistics.text_of_word]], minlength=len(terms))
         seen = np.flatnonzero(counts * of_letters)
         for kind, items, totals in (
@@ -145,7 +149,8 @@ def _score(texts: pa.Array, languages: pa.Array, references: pa.Array, rules: Qu
             (word_distance, rules.max_word_distance, _word_histograms(statistics, rows, reference)),
         ):
             distance[rows] = jensen_shannon_distance(counts, usual)
-            by_chance = (len(usual) - 1) / (8 * np.log(2) * counts.sum(axis=1))
+            # Characters come a word at a time, so the words are the sample size of both histograms.
+            by_chance = (len(usual) - 1) / (8 * np.log(2) * statistics.n_words[rows])
             kept[rows] &= distance[rows] ** 2 <= limit**2 + rules.chance_allowance * by_chance
     return {
         "n_words": statistics.n_words,
