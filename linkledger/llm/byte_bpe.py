@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.llm.frames import whole_text
-from linkledger.llm.pieces import PieceCache, id_type
+from linkledger.llm.pieces import ASCII_SPACE, PieceCache, byte_set, cut, id_type
 from linkledger.llm.storage import read_bytes
 from linkledger.llm.tasks import pack, unpack, with_computed
 from linkledger.llm.transducer import Transducer, decode_stream
@@ -23,23 +23,16 @@ from linkledger.llm.transducer import Transducer, decode_stream
 # The pieces that are encoded separately: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = _ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = ASCII_SPACE | byte_set(b"\xc2\xe1\xe2\xe3")
 _IDS_AT_ONCE = 4096
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut ``texts`` before the last white space of each gap, where the split pattern is sure to start a piece.
-
-    Returns the parts, and the offsets of each text among them.
-    """
-    data, offsets = unpack(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _ASCII_SPACE.take(data[:-1]) & ~_MAY_BEGIN_SPACE.take(data[1:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return pack(data, cuts), np.searchsorted(cuts, offsets)
+def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The last white space before a word of the same text, where the split pattern is sure to start a piece."""
+    begins_word = np.append(~_MAY_BEGIN_SPACE.take(data), False)
+    begins_word[offsets] = False
+    return ASCII_SPACE.take(data) & begins_word[1:]
 
 
 class Codec:
@@ -71,7 +64,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` end to end, and the offsets of each text in them."""
-        words, first_words = _words(texts)
+        words, first_words = cut(texts, _starts_word)
         ids, offsets = self._words.encode(words)
         return ids, offsets[first_words]
 

@@ -6,9 +6,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from linkledger.llm.tasks import pack, unpack
+
 _NEW_PIECES_AT_ONCE = 8192
 
 
+def byte_set(members: bytes) -> np.ndarray:
+    """A table that tells of each byte whether it is one of ``members``."""
+    return np.isin(np.arange(256), list(members))
+
+
+ASCII_SPACE = byte_set(b" \t\n\v\f\r")
+
+
+def cut(texts: pa.Array, starts_piece: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """Cut ``texts`` before the bytes that ``starts_piece`` marks; return the pieces and each text's offset in them.
+
+    The function gets the bytes of all texts end to end, and the offsets of each text in them.
+    """
+    data, offsets = unpack(texts)
+    is_cut = np.append(starts_piece(data, offsets), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, cuts), np.searchsorted(cuts, offsets)
+
+
 class PieceCache:
     """Encodes each distinct piece once. It starts afresh when it has grown to ``max_bytes``.
 

@@ -46,6 +46,10 @@ def test_any_mix_of_spaces_and_signs(codec, library, texts):
     assert_encodes_like_library(codec, library, texts)
 
 
+def test_white_space_at_the_end_of_a_text_is_not_split_for_the_next_text(codec, library):
+    assert_encodes_like_library(codec, library, ["one\n\n", "two\n\n", "", "three"])
+
+
 def test_every_kind_of_character(codec, library):
     characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
     chosen = [*characters[:1000], *characters[::40], *filter(str.isspace, characters)]
