@@ -1,48 +1,94 @@
-"""Strict JSON checks on free text.
+"""Strict JSON checks on free text, with no limit on depth or on the length of any part.
 
-Spark's JSON functions are lenient: they take single quotes and stop reading after the first value. The
-variant parser, in turn, rejects repeated keys, which JSON allows. These helpers accept standard JSON only.
+Spark's JSON functions are lenient, in that they take single quotes and stop reading after the first value, and
+yet give up on very deep values and very long numbers. These helpers accept exactly standard JSON.
 
-Most texts are flat objects without escapes. A regular expression settles those, ten times faster than the
-parser, which is left with the rest.
+A regular expression settles all texts but those nested more deeply than it reaches. For these, a pushdown
+automaton walks the tokens without recursion. Both run in the JVM.
 """
 
-import re
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
-_FLAT_OBJECT = rf"^{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
-_NESTED_OR_ESCAPED_OBJECT = rf"^{_SPACE}\{{[^\\\[{{]*+[\\\[{{]"
-_OTHER_VALUE = rf'^{_SPACE}(?:[\["]|(?:{_NUMBER}|true|false|null){_SPACE}\z)'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_PATTERN_DEPTH = 3
 
+# What the automaton expects, by the kind of token that it meets, and what it expects from then on. It expects
+# a value (V), a first element (A), more elements (a), a first member (O), more members (o), a key (K) or a colon.
+# Strings are of the kind ", and other scalars of the kind 0.
+_EXPECTATIONS = {
+    "V": {'"': "", "0": "", "[": "A", "{": "O"},
+    "A": {'"': "a", "0": "a", "[": "Aa", "{": "Oa", "]": ""},
+    "a": {",": "Va", "]": ""},
+    "O": {'"': ":Vo", "}": ""},
+    "o": {",": "K", "}": ""},
+    "K": {'"': ":Vo"},
+    ":": {":": ""},
+}
+_MOVES = json.dumps({due + kind: then for due, moves in _EXPECTATIONS.items() for kind, then in moves.items()})
 
-def parse_json(text: Column, schema: str, **options: str) -> Column:
-    """Read the first JSON value of ``text`` as ``schema``. Of repeated keys, the last counts."""
-    return F.from_json(text, schema, {**_STRICT, **options})
 
+def parse_json(text: Column, schema: str) -> Column:
+    """Read the first JSON value of ``text`` as ``schema``."""
+    return F.from_json(text, schema, _STRICT)
 
-def _parses_whole(text: Column) -> Column:
-    """Whether the parser finds exactly one value in ``text``.
 
-    The text is parsed as the first element of an array whose second element is the text's own hash. That
-    hash ends up in second place only if exactly one whole value precedes it.
-    """
-    seal = F.xxhash64(text).cast("string")
-    elements = parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return F.get(elements, 1).eqNullSafe(seal)
+def _listing(opening: str, item: str, closing: str) -> str:
+    return rf"\{opening}{_SPACE}(?:(?>{item}){_SPACE}(?:,{_SPACE}(?!\{closing})|(?=\{closing})))*+\{closing}"
+
+
+def _member(key: str, value: str) -> str:
+    return f"{key}{_SPACE}:{_SPACE}{value}"
+
+
+def _value(depth: int) -> str:
+    """A pattern for any value with at most ``depth`` levels of brackets."""
+    if depth == 0:
+        return f"(?:{_SCALAR})"
+    inner = _value(depth - 1)
+    return f"(?:{_SCALAR}|{_listing('[', inner, ']')}|{_listing('{', _member(_STRING, inner), '}')})"
+
+
+def _spellings(key: str) -> str:
+    """A pattern for the JSON strings that mean ``key``, a word of letters, digits and underscores."""
+    return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) + '"'
+
+
+def _is_shallow_json(text: Column) -> Column:
+    return text.rlike(rf"^{_SPACE}{_value(_PATTERN_DEPTH)}{_SPACE}\z")
+
+
+def _may_be_deep(text: Column) -> Column:
+    return text.rlike(rf"^(?:[^\[{{]*+[\[{{]){{{_PATTERN_DEPTH + 1}}}")
+
+
+def _walk(text: Column, key: str) -> Column:
+    """The first token of the last top-level value of ``key``: empty if there is none, null if it is not JSON."""
+    moves = F.from_json(F.lit(_MOVES), "map<string,string>")
+
+    def read(state: Column, token: Column) -> Column:
+        stack = state["stack"]
+        kind = F.when(token.rlike("^[0-9]|^[^\"]."), "0").when(token != '"', F.substring(token, 1, 1))
+        return F.struct(
+            F.concat(moves[F.concat(F.substring(stack, 1, 1), kind)], F.substr(stack, F.lit(2))).alias("stack"),
+            F.when(stack.isin("O", "K"), token.rlike(f"^{_spellings(key)}")).otherwise(state["at_key"]).alias("at_key"),
+            F.when(state["at_key"] & (stack == "Vo"), token).otherwise(state["value"]).alias("value"),
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_SCALAR}|[^ \t\n\r]"), 0)
+    start = F.expr("named_struct('stack', 'V', 'at_key', false, 'value', '')")
+    return F.aggregate(tokens, start, read, lambda end: F.when(end["stack"] == "", end["value"]))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, with nothing but white space around it. Never null."""
-    may_be_json = text.rlike(f"{_NESTED_OR_ESCAPED_OBJECT}|{_OTHER_VALUE}")
-    return text.isNotNull() & (text.rlike(_FLAT_OBJECT) | (may_be_json & _parses_whole(text)))
+    return text.isNotNull() & (_is_shallow_json(text) | (_may_be_deep(text) & _walk(text, "").isNotNull()))
 
 
 def is_json_object(text: Column) -> Column:
@@ -55,16 +101,26 @@ def is_json_array(text: Column) -> Column:
     return text.rlike(r"^\s*\[") & is_json(text)
 
 
-def json_member(text: Column, key: str) -> Column:
-    """The last top-level value of ``key`` as text, a string without its quotes.
+def json_token(text: Column, key: str) -> Column:
+    """The last top-level value of ``key`` as it is written; of an array or object, at least its opening bracket.
 
     Null or empty if there is none, or if ``text`` is not exactly one JSON object.
     """
-    last_value = rf'(?s)^.*"{re.escape(key)}"{_SPACE}:{_SPACE}"?+((?<=")[^"]*|(?!null)[^,}}\s]*|)'
-    parsed = parse_json(text, f"`{key}` string")[key]
-    return F.when(text.rlike(_FLAT_OBJECT), F.regexp_extract(text, last_value, 1)).when(
-        text.isNotNull() & text.rlike(_NESTED_OR_ESCAPED_OBJECT) & _parses_whole(text), parsed
-    )
+    value = _value(_PATTERN_DEPTH - 1)
+    members = f"{_member(_spellings(key), f'({value})')}|{_member(_STRING, value)}"
+    shallow = F.regexp_extract(text, rf"^{_SPACE}{_listing('{', members, '}')}{_SPACE}\z", 1)
+    return F.when(_may_be_deep(text) & ~_is_shallow_json(text), _walk(text, key)).otherwise(shallow)
+
+
+def unquoted(token: Column) -> Column:
+    """The text that a string token stands for. Other scalars stay as they are written."""
+
+    def decode(once: Column) -> Column:
+        unescaped = parse_json(F.concat(F.lit("["), once, F.lit("]")), "array<string>")[0]
+        return F.when(once.rlike(r'^"[^\\]*+\\'), unescaped).otherwise(F.btrim(once, F.lit('"')))
+
+    # The array of one binds the token to a variable, so that it is not extracted again for each use.
+    return F.transform(F.array(token), decode)[0]
 
 
 def json_type(value: Column) -> Column:

@@ -6,7 +6,7 @@ The predicates are never null, so they can be negated and counted without furthe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkledger.functions.json_text import json_member
+from linkledger.functions.json_text import json_token, unquoted
 
 # The tenants' databases compare text without regard to case and accents; spaces still matter.
 DATABASE_COLLATION = "UNICODE_CI_AI"
@@ -86,7 +86,7 @@ def payment_state() -> Column:
 
 def receipt_parts() -> Column:
     """The SMS parts in the receipt: the leading number of its top-level "parts" key, else 0."""
-    number = F.regexp_extract(json_member(F.col("report_download_email"), "parts"), _LEADING_NUMBER, 1)
+    number = F.regexp_extract(unquoted(json_token(F.col("report_download_email"), "parts")), _LEADING_NUMBER, 1)
     return F.coalesce(F.nullif(number, F.lit("")).cast("double"), F.lit(0.0))
 
 

@@ -1,17 +1,15 @@
 """Decode the raw view feed and check each message against the view schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.functions.json_text import is_json_object, json_type, parse_json
+from linkledger.functions.json_text import is_json_object, json_token, unquoted
 from linkledger.functions.times import seconds_between
-from linkledger.schemas import PAGE_VIEWS, TIME, VIEW_MESSAGES
+from linkledger.schemas import LONG, PAGE_VIEWS, TIME, VIEW_MESSAGES
 
 LATE_AFTER_SECONDS = 3600
 
-# Variants keep each value's JSON type, which tells 7 from "7". ``unreadable`` is set when one can't be built.
-_PAYLOAD = "campaign_id variant, view_r variant, participant_id variant, created string, unreadable string"
-_FIELD_TYPES = {"campaign_id": "BIGINT", "view_r": "STRING", "participant_id": "BIGINT"}
+_INTEGER = r"^-?[0-9]+\z"
 _TIME_FORM = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
@@ -22,28 +20,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     64-bit integer, or a link that is no string), 'bad_time' and 'ok'. The view's columns and ``late`` are
     null unless it is 'ok'.
     """
-    payload, fields = F.col("payload"), F.col("fields")
-    parsed = messages.distinct().withColumn(
-        "fields",
-        F.when(is_json_object(payload), parse_json(payload, _PAYLOAD, columnNameOfCorruptRecord="unreadable")),
-    )
-    time_text = fields["created"]
-    timed = parsed.withColumn("view_time", F.when(time_text.rlike(_TIME_FORM), time_text.try_cast(TIME)))
+    payload, keys = F.col("payload"), PAGE_VIEWS.names[1:]
+    tokens = messages.distinct().withColumns({f"_{key}": json_token(payload, key) for key in keys})
+
+    def integer(token: Column) -> Column:
+        return F.when(token.rlike(_INTEGER), token.try_cast(LONG))
+
+    def string(token: Column) -> Column:
+        return F.when(token.startswith('"'), unquoted(token))
+
+    readers = {"campaign_id": integer, "view_r": string, "participant_id": integer, "created": string}
+    parsed = tokens.withColumns({key: readers[key](F.col(f"_{key}")) for key in keys})
+    created = F.col("created")
+    timed = parsed.withColumn("created", F.when(created.rlike(_TIME_FORM), created.try_cast(TIME)))
 
-    well_typed = fields["unreadable"].isNull()
-    for name, expected in _FIELD_TYPES.items():
-        well_typed &= json_type(fields[name]).isin(expected, "VOID")
+    well_typed = F.lit(True)
+    for key in ("campaign_id", "view_r", "participant_id"):
+        well_typed &= F.col(key).isNotNull() | F.col(f"_{key}").isin("", "null")
+    # Only an object can have given a time, which spares nearly all payloads another check.
     verdict = (
-        F.when(fields.isNull(), "malformed")
+        F.when(created.isNull() & ~is_json_object(payload), "malformed")
         .when(~well_typed, "bad_type")
-        .when(F.col("view_time").isNull(), "bad_time")
+        .when(created.isNull(), "bad_time")
         .otherwise("ok")
     )
-    view = {
-        **{name: fields[name].try_cast(expected) for name, expected in _FIELD_TYPES.items()},
-        "created": F.col("view_time"),
-        "late": seconds_between(F.col("view_time"), F.col("received_at")) > LATE_AFTER_SECONDS,
-    }
+    view = {key: F.col(key) for key in keys}
+    view["late"] = seconds_between(created, F.col("received_at")) > LATE_AFTER_SECONDS
     return timed.withColumn("verdict", verdict).select(
         *VIEW_MESSAGES.names,
         "verdict",
@@ -56,6 +58,6 @@ def accepted_views(decoded: DataFrame, *extra: str) -> DataFrame:
     return decoded.where(F.col("verdict") == "ok").select(*PAGE_VIEWS.names, *extra)
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """The other messages as they came, with their verdicts."""
-    return decoded.where(F.col("verdict") != "ok").select(*VIEW_MESSAGES.names, "verdict")
+def rejected_messages(decoded: DataFrame, *extra: str) -> DataFrame:
+    """The other messages as they came, with their verdicts and any ``extra`` columns."""
+    return decoded.where(F.col("verdict") != "ok").select(*VIEW_MESSAGES.names, "verdict", *extra)

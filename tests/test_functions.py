@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from linkledger import schemas
 from linkledger.functions import display, participant, times
 from linkledger.functions.json_text import is_json
+from linkledger.operators.messages import decode_messages
 from linkledger.session import small_frame
 from tests.awkward import RECEIPTS
-from tests.builders import frame, person
+from tests.builders import frame, message, person
+from tests.compare import rows_of
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -112,8 +114,9 @@ def parsed_by_python(text: str) -> tuple[bool, float]:
     return True, float(number[0]) if number else 0.0
 
 
-def test_receipts_are_read_as_a_strict_parser_reads_them(spark):
-    texts = damaged_receipts()
+@pytest.mark.parametrize("opening", ["{", '{"deep":[[{"parts":[7]}],{}],'], ids=["shallow", "deep"])
+def test_receipts_are_read_as_a_strict_parser_reads_them(spark, opening):
+    texts = [text.replace("{", opening, 1) for text in damaged_receipts()]
     valid = apply(spark, is_json, texts, schemas.TEXT)
     parts = of_participants(spark, participant.receipt_parts(), "report_download_email", texts)
     assert [row for row in zip(texts, valid, parts, strict=True) if row[1:] != parsed_by_python(row[0])] == []
@@ -125,6 +128,18 @@ def test_very_long_and_very_deep_receipts_are_read_whole_and_never_fail(spark):
     assert of_participants(spark, participant.receipt_parts(), "report_download_email", texts) == [3, 4, 0, 0]
 
 
+def test_depth_and_length_of_other_values_never_matter(spark):
+    fillers = ["[" * 5000 + "]" * 5000, '{"parts":' * 1500 + "9" + "}" * 1500, f"[{'1' * 1100}]", f'{{"{"k" * 60_000}":1}}']
+    texts = [f'{{"p\\u0061rts":"\\u0032","x":{filler}}}' for filler in fillers]
+    assert apply(spark, is_json, texts, schemas.TEXT) == [True] * 4
+    assert of_participants(spark, participant.receipt_parts(), "report_download_email", texts) == [2] * 4
+
+    view = '"campaign_id":5,"created":"2025-02-01 12:00:00"'
+    payloads = [f'{{"{key}":{value},{view}}}' for key in ("x", "campaign_id") for value in [*fillers, '{"a":1,"a":2}']]
+    messages = frame(spark, schemas.VIEW_MESSAGES, [message(*numbered) for numbered in enumerate(payloads)])
+    assert rows_of(decode_messages(messages), "verdict", "campaign_id") == [("ok", 5)] * 10
+
+
 def test_calendar_functions_ignore_the_sessions_daylight_saving(spark):
     # The session's zone skips the first of these times and repeats the second.
     moments = [datetime(2024, 10, 6, 2, 30, 15, 500), datetime(2025, 4, 6, 2, 59, 59), datetime(1969, 1, 1, 3, 5, 1)]
