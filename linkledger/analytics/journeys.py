@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions import participant
-from linkledger.operators.chains import MAX_DENSE_STATES, expected_returns
+from linkledger.operators.chains import BLOCK_STATES, expected_returns
 from linkledger.operators.joins import found_in, join_on
 from linkledger.operators.ordered import OrderedGroups
 from linkledger.operators.skew import salted_join
@@ -56,7 +56,7 @@ def _step(source: Column | int, target: Column | int) -> Column:
     return F.struct(F.lit(source).cast("long").alias("source"), F.lit(target).cast("long").alias("target"))
 
 
-def _removal_effects(observed: DataFrame, max_dense_states: int) -> DataFrame:
+def _removal_effects(observed: DataFrame, block_states: int) -> DataFrame:
     """Per state, the chance that a walk from the start passes through it, given that it ends in payment.
 
     With N the expected visits, a walk hits s with probability N[start, s] / N[s, s] and then pays with
@@ -73,7 +73,7 @@ def _removal_effects(observed: DataFrame, max_dense_states: int) -> DataFrame:
     wanted = F.array(_step(source, source), _step(source, _START), _step(_PAID, source), _step(_PAID, _PAID))
     questions = leaving.select(*CAMPAIGN, F.inline(wanted), F.lit(0.0).alias("weight"))
     states = checkpoint(
-        expected_returns(chain.unionByName(questions), max_dense_states)
+        expected_returns(chain.unionByName(questions), block_states)
         .groupBy(*CAMPAIGN, F.when(source == _PAID, target).otherwise(source).alias("state"))
         .agg(
             F.max(F.when((target == _START) & (source != _PAID), returns)).alias("from_start"),
@@ -87,9 +87,7 @@ def _removal_effects(observed: DataFrame, max_dense_states: int) -> DataFrame:
     return join_on(states, overall, CAMPAIGN).select(*CAMPAIGN, "state", within_bounds.alias("removal_effect"))
 
 
-def markov_attribution(
-    views: DataFrame, participants: DataFrame, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def markov_attribution(views: DataFrame, participants: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """For each link of a campaign with payers, the share of its payments that would be lost without the link.
 
     A journey is one participant's dated views of a campaign, from the start to payment or loss. Links that
@@ -106,5 +104,5 @@ def markov_attribution(
         pooled.alias("pooled"),
         F.when(pooled, F.count_distinct("only_journey")).otherwise(F.max("journeys")).alias("journeys"),
     )
-    effects = _removal_effects(_observed_steps(journeys, uses, links), max_dense_states)
+    effects = _removal_effects(_observed_steps(journeys, uses, links), block_states)
     return states.join(effects, [*CAMPAIGN, "state"]).drop("state")

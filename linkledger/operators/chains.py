@@ -4,56 +4,69 @@ A chain is given as steps ``(source, target, weight)``, the weights forming a ma
 most 1. For each step, :func:`expected_returns` gives the entry (target, source) of the inverse of I - Q: how
 often a walk from the target is expected to visit the source. A step of weight 0 just asks for that entry.
 
-A chain of few states is inverted in one task. From a larger one, loosely connected states are eliminated
-with joins until the rest is small enough, and their entries are then recovered exactly by the recurrences of
-Takahashi, Fagan and Chen (1973).
+Chains are inverted block by block. That work grows with the cube of the states, so a large chain first sheds its
+long tail: states with few steps are eliminated with joins, and their entries are afterwards recovered exactly by
+the recurrences of Takahashi, Fagan and Chen (1973).
 """
 
-import numpy as np
-import pyarrow as pa
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.operators.inversion import invert_in_blocks, invert_whole
 from linkledger.operators.joins import found_in, join_on, not_found_in
 from linkledger.operators.visitors import CAMPAIGN
-from linkledger.schemas import DOUBLE, schema_of
 from linkledger.session import materialize
 
-# The most states that one task inverts: a matrix of 72 MB.
-MAX_DENSE_STATES = 3000
+# The states of one block, whose matrix has 8 MB.
+BLOCK_STATES = 1000
+
+# A state belongs to the tail if it has at most this many steps, which bounds the detours that replace it.
+_TAIL_STEPS = 16
+# The tail is shed for as long as a pass removes at least this share of the states, so passes are few.
+_MIN_SHARE_SHED = 0.1
 
 _STEP = (*CAMPAIGN, "source", "target")
 _STATE = (*CAMPAIGN, "state")
 
 
-def expected_returns(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """Add ``returns`` to each step. Every state needs a step to itself, be it of weight 0."""
-    steps = materialize(steps.groupBy(*_STEP).agg(F.sum("weight").alias("weight")))
-    large = steps.where(_is_loop()).groupBy(*CAMPAIGN).count().where(F.col("count") > max_dense_states)
-    if large.isEmpty():
-        return _by_inversion(steps)
-    small_chains = _by_inversion(not_found_in(steps, large, CAMPAIGN))
-    return small_chains.unionByName(_by_elimination(found_in(steps, large, CAMPAIGN), max_dense_states))
+class _Shedding(NamedTuple):
+    """One pass: the ``steps`` before it, the states that are ``gone`` after it, and the ``detours`` through them."""
 
+    steps: DataFrame
+    gone: DataFrame
+    detours: DataFrame
 
-def _is_loop() -> Column:
-    return F.col("source") == F.col("target")
 
+def expected_returns(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+    """Add ``returns`` to each step. Every state needs a step to itself, be it of weight 0."""
+    passes = []
+    while True:
+        steps = materialize(steps.groupBy(*_STEP).agg(F.sum("weight").alias("weight")))
+        large = steps.where(_is_loop()).groupBy(*CAMPAIGN).count().where(F.col("count") > block_states)
+        large_states = large.agg(F.sum("count")).first()[0]
+        if not large_states:
+            solved = invert_whole(steps)
+            break
+        gone = _tail_states(found_in(steps, large, CAMPAIGN))
+        if gone.count() < _MIN_SHARE_SHED * large_states:
+            cores = invert_in_blocks(found_in(steps, large, CAMPAIGN), block_states)
+            solved = cores.unionByName(invert_whole(not_found_in(steps, large, CAMPAIGN)))
+            break
+        passes.append(_Shedding(steps, gone, _detours(steps, gone)))
+        steps = _without_tail(passes[-1])
+    for shedding in reversed(passes):
+        solved = _with_tail(shedding, materialize(solved.drop("weight")))
+    return solved
 
-def _by_inversion(steps: DataFrame) -> DataFrame:
-    def invert(chain: pa.Table) -> pa.Table:
-        states, source = np.unique(chain["source"].to_numpy(), return_inverse=True)
-        target = np.searchsorted(states, chain["target"].to_numpy())
-        # The transpose needs no pivoting, so the entry of a state that can't be reached stays exactly 0.
-        transposed = np.identity(len(states))
-        transposed[target, source] -= chain["weight"].to_numpy()
-        return chain.append_column("returns", pa.array(np.linalg.inv(transposed)[source, target]))
 
-    return steps.groupBy(*CAMPAIGN).applyInArrow(invert, schema_of(*steps.schema, returns=DOUBLE))
+def _is_loop() -> Column:
+    return F.col("source") == F.col("target")
 
 
-def _states_to_eliminate(steps: DataFrame) -> DataFrame:
-    """States with fewer steps than all their neighbours, so no two are adjacent, and each one's ``stay``.
+def _tail_states(steps: DataFrame) -> DataFrame:
+    """States with few steps, and fewer than all their neighbours so that no two are adjacent, and their ``stay``.
 
     ``stay`` is the number of visits that one arrival makes, counting the state's step to itself.
     """
@@ -62,7 +75,8 @@ def _states_to_eliminate(steps: DataFrame) -> DataFrame:
         F.struct(F.col("target").alias("state"), F.col("source").alias("neighbour")),
     )
     adjacent = steps.select(*CAMPAIGN, F.inline(ends))
-    ranks = adjacent.groupBy(*_STATE).agg(F.struct(F.count("*"), F.xxhash64("state"), "state").alias("rank"))
+    rank = F.struct(F.count("*").alias("steps"), F.xxhash64("state"), "state")
+    ranks = adjacent.groupBy(*_STATE).agg(rank.alias("rank")).where(F.col("rank.steps") <= _TAIL_STEPS)
     least_around = join_on(adjacent, ranks, _STATE).groupBy(*CAMPAIGN, "neighbour").agg(F.min("rank").alias("least"))
     chosen = least_around.where(F.col("least.state") == F.col("neighbour")).select(*CAMPAIGN, "least.state")
     stays = steps.where(_is_loop()).select(
@@ -71,20 +85,24 @@ def _states_to_eliminate(steps: DataFrame) -> DataFrame:
     return materialize(found_in(stays, chosen, _STATE))
 
 
-def _by_elimination(steps: DataFrame, max_dense_states: int) -> DataFrame:
-    gone = _states_to_eliminate(steps)
+def _detours(steps: DataFrame, gone: DataFrame) -> DataFrame:
+    """Each way from a source through one of the ``gone`` states to a target."""
     moves = steps.where(~_is_loop())
     entering = join_on(moves.withColumnsRenamed({"target": "state", "weight": "enter"}), gone, _STATE)
-    leaving = moves.withColumnsRenamed({"source": "state", "weight": "leave"})
-    # Each way through an eliminated state becomes a direct step of the smaller chain.
-    detours = materialize(join_on(entering, leaving, _STATE))
-    enter, stay, leave, returns = F.col("enter"), F.col("stay"), F.col("leave"), F.col("returns")
+    return materialize(join_on(entering, moves.withColumnsRenamed({"source": "state", "weight": "leave"}), _STATE))
+
 
-    kept = steps
+def _without_tail(shedding: _Shedding) -> DataFrame:
+    """The steps of the smaller chain, in which each detour is a direct step."""
+    kept = shedding.steps
     for end in ("source", "target"):
-        kept = not_found_in(kept, gone.withColumnRenamed("state", end), [*CAMPAIGN, end])
-    smaller = kept.unionByName(detours.select(*_STEP, (enter * stay * leave).alias("weight")))
-    solved = materialize(expected_returns(smaller, max_dense_states).drop("weight"))
+        kept = not_found_in(kept, shedding.gone.withColumnRenamed("state", end), [*CAMPAIGN, end])
+    return kept.unionByName(shedding.detours.select(*_STEP, F.expr("enter * stay * leave AS weight")))
+
+
+def _with_tail(shedding: _Shedding, solved: DataFrame) -> DataFrame:
+    """The steps before a pass with their ``returns``, given those of the smaller chain."""
+    enter, stay, leave, returns = F.col("enter"), F.col("stay"), F.col("leave"), F.col("returns")
 
     def term(source: str, target: str, value: Column) -> Column:
         return F.struct(F.col(source).alias("source"), F.col(target).alias("target"), value.alias("returns"))
@@ -95,10 +113,10 @@ def _by_elimination(steps: DataFrame, max_dense_states: int) -> DataFrame:
         term("state", "state", stay * leave * returns * enter * stay),
     )
     recovered = (
-        join_on(detours, solved, _STEP)
+        join_on(shedding.detours, solved, _STEP)
         .select(*CAMPAIGN, F.inline(terms))
-        .unionByName(gone.select(*CAMPAIGN, F.inline(F.array(term("state", "state", stay)))))
+        .unionByName(shedding.gone.select(*CAMPAIGN, F.inline(F.array(term("state", "state", stay)))))
         .groupBy(*_STEP)
         .agg(F.sum("returns").alias("returns"))
     )
-    return steps.join(solved.unionByName(recovered), list(_STEP), "left").fillna({"returns": 0.0})
+    return shedding.steps.join(solved.unionByName(recovered), list(_STEP), "left").fillna({"returns": 0.0})

@@ -12,10 +12,13 @@ import pytest
 
 from linkledger.analytics.journeys import markov_attribution
 from linkledger.analytics.supporters import identity_clusters
+from linkledger.operators import inversion
+from linkledger.operators.chains import expected_returns
 from linkledger.operators.skew import LARGE_GROUP_SETTING
 from linkledger.queries import analytics
 from linkledger.queries.shared_sql import ALL_JOINED
-from linkledger.schemas import PARTICIPANTS
+from linkledger.schemas import DOUBLE, LONG, PARTICIPANTS, TEXT, schema_of
+from linkledger.session import checkpoint, small_frame
 from linkledger.sources.dataset import Dataset
 from tests.builders import frame, person, view, write_dataset
 from tests.compare import assert_same_rows, rows_of, sql_rows
@@ -115,9 +118,25 @@ def many_links(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, write_dataset(folder, page_views=[*views, view(2, "only", 0)], participants=people))
 
 
-@pytest.mark.parametrize("max_dense_states", [math.inf, 10])
-def test_a_chain_too_large_for_one_task_gives_the_same_effects(many_links, configure, max_dense_states):
+@pytest.mark.parametrize("block_states", [math.inf, 10])
+def test_a_chain_too_large_for_one_task_gives_the_same_effects(many_links, configure, block_states):
     configure({LARGE_GROUP_SETTING: "2"})
-    effects = rows_of(markov_attribution(many_links.views, many_links.participants, max_dense_states))
+    effects = rows_of(markov_attribution(many_links.views, many_links.participants, block_states))
     assert_same_rows(effects, effects_by_removal(many_links.folder))
     assert [row[-1] for row in effects if row[2] in ("dead", "end")] == [0.0, 0.0]
+
+
+def test_dense_chains_of_several_blocks_take_one_pass_per_block(spark, monkeypatch):
+    chance, steps, expected, passes = np.random.default_rng(0), [], [], []
+    for campaign, states in enumerate([60, 45, 21, 7]):
+        weights = chance.random((states, states)) / states
+        # Nothing leads from the second block back to the first.
+        weights[20:40, :20] = 0
+        visits = np.linalg.inv(np.identity(states) - weights)
+        for source, target in np.argwhere(weights).tolist():
+            steps.append(("t", campaign, source, target, weights[source, target]))
+            expected.append((*steps[-1], visits[target, source]))
+    monkeypatch.setattr(inversion, "checkpoint", lambda tiles: passes.append(1) or checkpoint(tiles))
+    schema = schema_of(tenant=TEXT, campaign_id=LONG, source=LONG, target=LONG, weight=DOUBLE)
+    assert_same_rows(expected_returns(small_frame(spark, steps, schema), block_states=20), expected)
+    assert len(passes) == 3
