@@ -7,10 +7,10 @@ from the payment itself: contact fields, time on the page, the game, and how the
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -74,14 +74,13 @@ def _examples(views: DataFrame, participants: DataFrame, label: Column, cutoff:
     return Examples(rows.where("is_training"), rows.where("NOT is_training"))
 
 
-def _fit(learner: Estimator, training: DataFrame) -> PipelineModel:
-    """Fit a linear ``learner``. Without training rows it learns from the labels 0 and 1 alone."""
+def _fit(learner: Estimator, training: DataFrame, prior: list[Transformer]) -> PipelineModel:
+    """Fit a linear ``learner``. Without training rows nothing is fitted, and the model is the constant ``prior``."""
     count = training.count()
     if count == 0:
-        blank = {**dict.fromkeys(_NUMERIC, F.lit(0.0)), **dict.fromkeys(_CATEGORICAL, F.lit(""))}
-        training = training.sparkSession.range(2).withColumns({**blank, "label": F.col("id").cast("double")})
+        return PipelineModel(prior)
     hasher = FeatureHasher(inputCols=[*_NUMERIC, *_CATEGORICAL], outputCol="features", numFeatures=_FEATURE_SLOTS)
-    learner.setParams(regParam=_PRIOR_STRENGTH / max(count, 1), standardization=False, maxIter=30, tol=1e-4)
+    learner.setParams(regParam=_PRIOR_STRENGTH / count, standardization=False, maxIter=30, tol=1e-4)
     return Pipeline(stages=[hasher, learner]).fit(training)
 
 
@@ -91,8 +90,12 @@ def propensity_examples(views: DataFrame, participants: DataFrame, cutoff: date)
 
 
 def train_propensity(training: DataFrame) -> PipelineModel:
-    """A logistic regression of being paid."""
-    return _fit(LogisticRegression(family="binomial"), training)
+    """A logistic regression of being paid; without training rows, even odds for everyone."""
+    even_odds = [
+        SQLTransformer(statement="SELECT *, 0.5D AS prior_unpaid, 0.5D AS prior_paid FROM __THIS__"),
+        VectorAssembler(inputCols=["prior_unpaid", "prior_paid"], outputCol="probability"),
+    ]
+    return _fit(LogisticRegression(family="binomial"), training, even_odds)
 
 
 def score_propensity(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -127,8 +130,12 @@ def amount_examples(views: DataFrame, participants: DataFrame, cutoff: date) ->
 
 
 def train_amount(training: DataFrame) -> PipelineModel:
-    """A ridge regression of the log amount, on which scale a few very large gifts do little harm."""
-    return _fit(LinearRegression(solver="l-bfgs"), training)
+    """A ridge regression of the log amount, on which scale a few very large gifts do little harm.
+
+    Without training rows, every amount is predicted as 1.
+    """
+    amount_of_one = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
+    return _fit(LinearRegression(solver="l-bfgs"), training, amount_of_one)
 
 
 def score_amount(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -22,11 +22,15 @@ def _train_and_score(
     score: Callable[[PipelineModel, DataFrame], DataFrame],
     measure: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Publish the scores in the table ``name``, and log the model's path and quality in ``name_quality``."""
+    """Publish the scores in the table ``name``, and log the model's path and quality in ``name_quality``.
+
+    There, ``training_rows`` is 0 for a model that is only a constant prior.
+    """
     path = warehouse.path(f"models/{name}/{uuid.uuid4().hex}")
     train(examples.training).save(path)
     scores = warehouse.publish(name, score(PipelineModel.load(path), examples.scoring))
-    origin = {"model_path": F.lit(path), "trained_at": timestamp(utc_now())}
+    training_rows = F.lit(examples.training.count()).cast("long")
+    origin = {"training_rows": training_rows, "model_path": F.lit(path), "trained_at": timestamp(utc_now())}
     warehouse.record(f"{name}_quality", measure(scores, examples.training).withColumns(origin))
     return scores
 

@@ -76,6 +76,10 @@ def test_models_still_score_when_there_is_next_to_nothing_to_learn(spark, wareho
     people = [person(month, created=f"2025-0{month}-01", status="PAID", amount="5.00") for month in (1, 3)]
     scores = rows_of(run(warehouse, frame(spark, PAGE_VIEWS, []), frame(spark, PARTICIPANTS, people), cutoff))
     assert scores and all(0 < row[-1] < np.inf for row in scores)
+    name, prior = ("payment_propensity", 0.5) if run is training.run_payment_propensity else ("payment_amounts", 1)
+    ((training_rows,),) = rows_of(warehouse.read(f"{name}_quality"), "training_rows")
+    assert training_rows == 2 - len(scores)
+    assert training_rows or [row[-1] for row in scores] == [prior, prior]
 
 
 def test_segments_are_tight_and_their_centres_are_stored(sample, warehouse):
