@@ -7,6 +7,7 @@ from linkledger.functions import participant
 from linkledger.functions.aggregates import total_money, views_where
 from linkledger.functions.links import is_named
 from linkledger.operators.joins import join_on
+from linkledger.operators.ordered import with_position
 from linkledger.operators.visitors import (
     CAMPAIGN,
     LINK,
@@ -122,27 +123,27 @@ def conversion_lift(views: DataFrame, participants: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(views: DataFrame, participants: DataFrame) -> DataFrame:
+def audience_overlap(views: DataFrame, participants: DataFrame, block_campaigns: int = 128) -> DataFrame:
     """For each pair of a tenant's campaigns that share a phone: both audiences, the overlap and its Jaccard index.
 
-    Phones are never paired. They are folded into distinct sets of campaigns with a count each, and only
-    these sets are expanded, into pairs that are all rows of the result. A large set is spread over many tasks.
+    Phones are never paired. Each phone's campaigns are cut into blocks, equal pairs of blocks are folded with a
+    count, and only these are expanded, into pairs that are all rows of the result. So even a phone that is in
+    every campaign is spread over many tasks.
     """
     phones = by_person(participants, participant.usable_phone().alias("phone")).dropna(subset="phone")
-    campaign_sets = checkpoint(
-        of_participants(campaign_visitors(views), phones)
-        .groupBy("tenant", "phone")
-        .agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
-        .groupBy("tenant", "campaigns")
-        .agg(F.count("*").alias("phones"))
-    )
-    members = campaign_sets.select("*", F.posexplode("campaigns").alias("place", "campaign_id"))
-    audiences = members.groupBy(*CAMPAIGN).agg(F.sum("phones").alias("audience"))
-    later = F.slice("campaigns", F.col("place") + 2, F.size("campaigns"))
+    members = of_participants(campaign_visitors(views), phones).select(*CAMPAIGN, "phone").distinct()
+    members = with_position(members, ["tenant", "phone"], ["campaign_id"])
+    audiences = members.groupBy(*CAMPAIGN).agg(F.count("*").alias("audience"))
+    per_block = members.groupBy("tenant", "phone", F.ceil(F.col("position") / block_campaigns).alias("block"))
+    blocks = per_block.agg(F.sort_array(F.collect_list("campaign_id")).alias("ours")).drop("block")
     pairs = (
-        members.select("tenant", F.col("campaign_id").alias("campaign_a"), later.alias("later"), "phones")
-        .hint("rebalance")
-        .withColumn("campaign_b", F.explode("later"))
+        join_on(blocks, blocks.withColumnRenamed("ours", "theirs"), ["tenant", "phone"])
+        .where(F.array_min("ours") < F.array_max("theirs"))
+        .groupBy("tenant", "ours", "theirs")
+        .agg(F.count("*").alias("phones"))
+        .withColumn("campaign_a", F.explode("ours"))
+        .withColumn("campaign_b", F.explode("theirs"))
+        .where("campaign_a < campaign_b")
         .groupBy("tenant", "campaign_a", "campaign_b")
         .agg(F.sum("phones").alias("shared"))
     )
