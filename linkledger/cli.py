@@ -27,7 +27,9 @@ COMMANDS = (
     commands.serve,
     commands.stream,
     commands.load_dumps,
+    commands.capture_changes,
     commands.merge_changes,
+    commands.erase,
     commands.import_reports,
     commands.compact_reports,
     commands.migrate_reports,
@@ -51,6 +53,9 @@ _OPTIONS = {
     "data": {"help": "folder of the source tables"},
     "warehouse": {"help": "folder of the tables that jobs write"},
     "day": {"type": date.fromisoformat, "help": "report day, as YYYY-MM-DD"},
+    "trailing": {"action": "store_true", "help": "report on the 24 hours before the run instead of a day"},
+    "unchecked": {"action": "store_true", "help": "serve all online tenants, whatever tables and columns they have"},
+    "previous": {"help": "dataset folder with the earlier copy of the participants"},
     "run_time": {"type": _utc_time, "help": "time of the run in UTC; by default the present"},
     "tenant_list": {"help": "JSON file with an array of tenant names; an empty one finds them by name"},
     "mode": {"type": WriteMode, "choices": list(WriteMode), "help": "what becomes of stored rows"},

@@ -10,13 +10,13 @@ from linkledger import schemas
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.tenants import require_valid, select_tenants
 from linkledger.operators.windows import day_window
-from linkledger.plans import databases, history, loading, publishing, training
+from linkledger.plans import databases, erasure, history, loading, maintenance, publishing, training
 from linkledger.plans.daily import DailyReportJob, WriteMode
+from linkledger.plans.roster import Roster
 from linkledger.queries.catalogue import QUERIES
 from linkledger.queries.defaults import ACTIVE_LIST
 from linkledger.sources.database import Database
 from linkledger.sources.dataset import Dataset, read_tenant_list
-from linkledger.sources.versioned import VersionedTable
 from linkledger.sources.warehouse import Warehouse
 from linkledger.streaming.feeds import read_feed, together
 from linkledger.streaming.ingest import MessageIngest
@@ -76,15 +76,18 @@ def _summarise(outcomes: dict[str | None, str]) -> int:
 def daily(
     data: Dataset,
     warehouse: Warehouse,
-    day: date,
     run_time: datetime,
+    day: date | None = None,
+    trailing: bool = False,
     tenant_list: str | None = None,
     mode: WriteMode = WriteMode.REPLACE_DAY,
 ) -> int:
-    """Publish one day's report for the listed tenants, and print each one's outcome.
+    """Publish the report of a day, or of the last 24 hours, for the listed tenants, and print each one's outcome.
 
     Without a file, the dataset's list 'active' is used.
     """
+    if trailing == (day is not None):
+        raise UsageError("give either --day or --trailing")
     status = DailyReportJob(data, warehouse, day, run_time, mode).run(_tenant_list(data, tenant_list))
     return _summarise(dict(status.select("tenant", "outcome").orderBy("tenant").collect()))
 
@@ -134,7 +137,7 @@ def database(
     if tenant_list is None:
         print(f"{databases.report_shared_database(server, day, run_time)} rows inserted")
         return 0
-    tenants = databases.tenant_databases(server, read_tenant_list(spark, tenant_list))
+    tenants = read_tenant_list(spark, tenant_list)
     return _summarise(databases.report_tenant_databases(server, tenants, day, run_time, tenants_at_once))
 
 
@@ -144,12 +147,21 @@ def serve(
     messages: str,
     changes: str,
     tenant_list: str | None = None,
+    unchecked: bool = False,
     drain: bool = False,
 ) -> None:
-    """Keep the listed tenants' reports current from the view feed and the change log."""
-    selection = require_valid(select_tenants(_tenant_list(data, tenant_list), data.tenants))
-    service = LiveReportService(warehouse, selection.where("online"), data.views, data.participants)
-    service.start(_follow(data.spark, {"messages": messages, "changes": changes}), drain).awaitTermination()
+    """Keep the listed tenants' reports current from the view feed and the change log.
+
+    The list, the tenants and their columns are read anew for every refresh.
+    """
+
+    def roster() -> Roster:
+        now = Dataset(data.spark, data.folder)
+        return Roster.of(_tenant_list(now, tenant_list), now.tenants, None if unchecked else now.catalogue)
+
+    require_valid(select_tenants(_tenant_list(data, tenant_list), data.tenants))
+    service = LiveReportService(warehouse, roster, data.views, data.participants)
+    service.wait(service.start(_follow(data.spark, {"messages": messages, "changes": changes}), drain))
 
 
 def stream(
@@ -168,9 +180,19 @@ def stream(
     job_type(warehouse, *map(data.table, tables)).start(source, drain).awaitTermination()
 
 
-def load_dumps(dumps: str, warehouse: Warehouse, crlf: bool = False) -> None:
-    """Load the tenants' CSV dumps into the view and participant tables."""
-    loading.load_tenant_dumps(warehouse, dumps, "\r\n" if crlf else "\n")
+def load_dumps(dumps: str, warehouse: Warehouse, crlf: bool = False) -> int:
+    """Load the tenants' CSV dumps into the view and participant tables, and print those that were refused."""
+    return _summarise(dict.fromkeys(loading.load_tenant_dumps(warehouse, dumps, "\r\n" if crlf else "\n"), "refused"))
+
+
+def capture_changes(data: Dataset, previous: str, warehouse: Warehouse) -> None:
+    """Publish the inserts, updates and deletes that lead from a previous copy of the participants to the dataset's."""
+    loading.capture_changes(warehouse, Dataset(data.spark, previous).participants, data.participants)
+
+
+def erase(data: Dataset, output: str) -> None:
+    """Write the participants, changes and views anew, without the personal data of deleted participants."""
+    erasure.erase_participants(data, output).where("erased > 0").show()
 
 
 def merge_changes(data: Dataset, warehouse: Warehouse) -> None:
@@ -195,13 +217,13 @@ def migrate_reports(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite any table as one snapshot of its current rows, to speed up reading it."""
-    VersionedTable.open(warehouse.spark, warehouse.path(table)).compact()
+    """Merge the small files that repeated writes have left in any table, to speed up reading it."""
+    maintenance.merge_small_files(warehouse.open(table))
 
 
 def unused(warehouse: Warehouse, table: str, keep_versions: int = 100) -> None:
     """Print a table's data folders that are over a day old and that no recent version needs."""
-    for folder in VersionedTable.open(warehouse.spark, warehouse.path(table)).unused_folders(keep_versions):
+    for folder in maintenance.unused_folders(warehouse.open(table), keep_versions):
         print(folder)
 
 

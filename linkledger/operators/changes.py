@@ -16,6 +16,7 @@ from linkledger.schemas import PARTICIPANTS
 
 PARTICIPANT_KEY = ("tenant", "id")
 CHANGE_ORDER = ("changed_at", "change_id")
+ATTRIBUTES = tuple(name for name in PARTICIPANTS.names if name not in PARTICIPANT_KEY)
 
 _TRACKED = ("status", "custom_text4", "amount")
 
@@ -38,6 +39,19 @@ def apply_changes(participants: DataFrame, changes: DataFrame) -> DataFrame:
     return current_participants(latest_changes(changes).unionByName(unchanged, allowMissingColumns=True))
 
 
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one copy of the participants into another, with their ``op``.
+
+    Values compare exactly, and null equals null. A delete has no attributes.
+    """
+    before, after = F.col("before"), F.col("after")
+    olds = old.select(*PARTICIPANT_KEY, F.struct(*ATTRIBUTES).alias("before"))
+    news = new.select(*PARTICIPANT_KEY, F.struct(*ATTRIBUTES).alias("after"))
+    op = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    differing = olds.join(news, list(PARTICIPANT_KEY), "full").where(~before.eqNullSafe(after))
+    return differing.select(*PARTICIPANT_KEY, op.alias("op"), "after.*")
+
+
 def changed_versions(participants: DataFrame, changes: DataFrame, *columns: Column | str) -> DataFrame:
     """Every version, once, of the participants that have changes: key, change order and ``columns``."""
     originals = found_in(participants, changes, PARTICIPANT_KEY)

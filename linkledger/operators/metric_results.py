@@ -7,7 +7,7 @@ so a report can still be made when some of them could not be computed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.operators.metrics import LINK_DAY, METRIC_COLUMNS, METRICS, measure_links
+from linkledger.operators.metrics import LINK_DAY, METRIC_COLUMNS, METRICS, measure_links, visitors_and_facts
 from linkledger.operators.ordered import with_position
 
 
@@ -22,7 +22,7 @@ def metric_results(views: DataFrame, participants: DataFrame) -> DataFrame:
         for metric in METRICS
         if metric.name != "views"
     }
-    wide = measure_links(views, participants, dates).withColumnRenamed("first_seen", "views_date")
+    wide = measure_links(*visitors_and_facts(views, participants), dates).withColumnRenamed("first_seen", "views_date")
     results = [
         F.struct(
             F.lit(name).alias("metric"),

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from linkledger.functions import participant
+from linkledger.operators.changes import PARTICIPANT_KEY
 from linkledger.operators.joins import join_on
-from linkledger.operators.visitors import participant_facts, views_per_visitor, with_link, with_participants
+from linkledger.operators.lookups import narrowed_to
+from linkledger.operators.visitors import (
+    named_participants,
+    participant_facts,
+    views_per_visitor,
+    with_link,
+    with_participants,
+)
 from linkledger.schemas import DOUBLE, LONG, MONEY, SECONDS
 
 CAMPAIGN_DAY = ("tenant", "report_day", "campaign_id")
@@ -83,16 +91,26 @@ METRIC_COLUMNS = (
 )
 
 
-def _link_visitors(views: DataFrame, participants: DataFrame) -> DataFrame:
+def link_visitors(views: DataFrame) -> DataFrame:
+    """The windowed ``views`` counted per link and participant: all that the metrics need of them."""
+    return views_per_visitor(views, *LINK_DAY).drop("last_view")
+
+
+def metric_facts(participants: DataFrame) -> DataFrame:
+    """All that the metrics need of each participant."""
     counts_by_telephone = participant.is_paid() | participant.is_subscribed()
-    facts = participant_facts(
+    return participant_facts(
         participants,
         F.col("created").alias("signed_up"),
         F.when(counts_by_telephone, F.col("telephone")).alias("telephone"),
         participant.total_sms_parts().alias("total_parts"),
         F.col("time_spent").alias("seconds"),
     )
-    return with_participants(views_per_visitor(views, *LINK_DAY), facts)
+
+
+def visitors_and_facts(views: DataFrame, participants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both inputs of the metrics. A window names few of all participants, and no others are parsed or shuffled."""
+    return link_visitors(views), metric_facts(narrowed_to(participants, named_participants(views), PARTICIPANT_KEY))
 
 
 def _mean_seconds(seconds: Column, views: Column) -> Column:
@@ -101,9 +119,7 @@ def _mean_seconds(seconds: Column, views: Column) -> Column:
     return (truncated * F.expr("0.00001")).cast(SECONDS)
 
 
-def measure_links(
-    views: DataFrame, participants: DataFrame, earliest: Mapping[str, Column] | None = None
-) -> DataFrame:
+def measure_links(visitors: DataFrame, facts: DataFrame, earliest: Mapping[str, Column] | None = None) -> DataFrame:
     """Each link's ``first_seen`` and metrics; a metric is null where no view qualifies for it.
 
     ``earliest`` names further times of which each link's minimum is wanted.
@@ -113,7 +129,7 @@ def measure_links(
     """
     times = {"first_seen": F.coalesce("signed_up", "first_view"), **(earliest or {})}
     per_telephone = (
-        _link_visitors(views, participants)
+        with_participants(visitors, facts)
         .groupBy(*LINK_DAY, "telephone")
         .agg(
             *((F.max if m.per is Per.TELEPHONE else F.sum)(m.contribution()).alias(m.name) for m in METRICS),
@@ -129,13 +145,18 @@ def measure_links(
     return per_link.withColumn("engagement_seconds", mean).drop("timed_views")
 
 
+def visitor_metrics(visitors: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`link_metrics` for jobs that already have the :func:`link_visitors` and :func:`metric_facts`."""
+    return measure_links(visitors, facts).withColumns({m.name: m.or_default(F.col(m.name)) for m in METRICS})
+
+
 def link_metrics(views: DataFrame, participants: DataFrame) -> DataFrame:
     """One row of typed metrics per tenant, report day, campaign and link of the windowed ``views``.
 
     Null campaigns and links form groups of their own. ``first_seen`` is the earliest sign-up among the
     link's visitors, or the time of the view where there is none, so it may lie long before the report day.
     """
-    return measure_links(views, participants).withColumns({m.name: m.or_default(F.col(m.name)) for m in METRICS})
+    return visitor_metrics(*visitors_and_facts(views, participants))
 
 
 def collated_link_metrics(

@@ -13,11 +13,12 @@ def slot_of(moment: str, gap_seconds: int) -> Column:
 
 
 def number_runs(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add ``run``, counted from 1 per participant, to one row per slot with its ``started`` and ``ended``.
+    """Add ``run``, counted from 1 per participant, to slots or longer spans with their ``started`` and ``ended``.
 
     Working on slots lets the calendar, not the traffic, bound what the window sorts for one participant.
     """
     in_time = Window.partitionBy(*PERSON).orderBy("started")
-    pause = seconds_between(F.lag("ended").over(in_time), F.col("started"))
+    reached = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = seconds_between(reached, F.col("started"))
     marked = slots.withColumn("run", F.when(pause <= gap_seconds, 0).otherwise(1))
     return marked.withColumn("run", F.sum("run").over(in_time))

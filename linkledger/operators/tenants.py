@@ -22,8 +22,6 @@ PARTICIPANT_COLUMNS = tuple(name for name in PARTICIPANTS.names if name != "tena
 # Without these, no metric at all can be computed.
 _ESSENTIAL_PARTICIPANT_COLUMNS = ("id", "created")
 
-_MAX_TENANTS_IN_FILTER = 1000
-
 
 class InvalidTenantListError(ValueError):
     """A tenant list is not a JSON array of names."""
@@ -67,15 +65,14 @@ def require_valid(selection: DataFrame) -> DataFrame:
     return selection
 
 
-def is_one_of(tenants: DataFrame) -> Column:
-    """A filter for the rows of ``tenants`` that reaches the scan. Their names are configuration, and few."""
-    return F.col("tenant").isin([row.tenant for row in tenants.select("tenant").collect()])
+def tenant_names(tenants: DataFrame) -> list[str]:
+    """The names of ``tenants``, one per row. They are configuration, and few."""
+    return [row.tenant for row in tenants.select("tenant").collect()]
 
 
-def may_be_one_of(rows: DataFrame) -> Column:
-    """A filter that lets a scan skip the tenants absent from ``rows``; with too many to name, it skips none."""
-    names = [row.tenant for row in rows.select("tenant").distinct().take(_MAX_TENANTS_IN_FILTER + 1)]
-    return F.col("tenant").isin(names) if len(names) <= _MAX_TENANTS_IN_FILTER else F.lit(True)
+def is_one_of(tenants: DataFrame) -> Column:
+    """A filter for the rows of ``tenants`` that reaches the scan."""
+    return F.col("tenant").isin(tenant_names(tenants))
 
 
 def tenant_capabilities(catalogue: DataFrame) -> DataFrame:
@@ -98,19 +95,17 @@ def tenant_capabilities(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def tenant_obstacles(selection: DataFrame, catalogue: DataFrame) -> DataFrame:
+def tenant_obstacles(selection: DataFrame, catalogue: DataFrame | None) -> DataFrame:
     """Add the first ``obstacle`` that keeps each selected tenant from being served, or null.
 
     It is 'unknown', 'offline', 'unreadable' (a source table lacks an essential column) or 'unwritable'
-    (there is no report table).
+    (there is no report table). Without a ``catalogue``, only the first two are looked for.
     """
-    obstacle = (
-        F.when(F.col("online").isNull(), "unknown")
-        .when(~F.col("online"), "offline")
-        .when(~F.col("readable").eqNullSafe(True), "unreadable")
-        .when(~F.col("writable"), "unwritable")
-    )
-    checked = selection.join(tenant_capabilities(catalogue), "tenant", "left")
+    checked, obstacle = selection, F.when(F.col("online").isNull(), "unknown").when(~F.col("online"), "offline")
+    if catalogue is not None:
+        checked = selection.join(tenant_capabilities(catalogue), "tenant", "left")
+        obstacle = obstacle.when(~F.col("readable").eqNullSafe(True), "unreadable")
+        obstacle = obstacle.when(~F.col("writable"), "unwritable")
     return checked.select(*selection.columns, obstacle.alias("obstacle"))
 
 

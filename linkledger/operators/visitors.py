@@ -41,6 +41,11 @@ def by_person(participants: DataFrame, *columns: Column | str) -> DataFrame:
     return participants.select("tenant", F.col("id").alias("participant_id"), *columns)
 
 
+def named_participants(views: DataFrame) -> DataFrame:
+    """The participant that each view or visitor names, keyed by ``tenant`` and ``id`` as participants are."""
+    return views.select("tenant", F.col("participant_id").alias("id"))
+
+
 def participant_facts(participants: DataFrame, *extra: Column | str) -> DataFrame:
     """Each participant reduced to flags and numbers, so that no long text is shuffled."""
     return by_person(

@@ -54,6 +54,11 @@ def trailing_window(views: DataFrame, run_time: datetime) -> DataFrame:
     return recent.withColumn("report_day", F.lit(run_time.date()))
 
 
+def report_window(views: DataFrame, day: date | None, run_time: datetime) -> DataFrame:
+    """The views of ``day``, or of the trailing window if it is None."""
+    return trailing_window(views, run_time) if day is None else day_window(views, day)
+
+
 def on_report_days(days: Iterable[date]) -> Column:
     """A filter for the rows of ``days``. They are passed as text, as ``lit`` fails on years before 1000."""
     return F.col("report_day").isin([str(day) for day in days])
@@ -77,3 +82,9 @@ def tenant_day_windows(views: DataFrame, wanted: DataFrame) -> DataFrame:
 def distinct_days(rows: DataFrame, column: str = "report_day") -> list[date]:
     """The days in a date column, ascending. The calendar bounds this list, not the number of rows."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
+
+
+def days_around(rows: DataFrame, moment: str, before: int, after: int) -> list[str]:
+    """The days of a time column and those just ``before`` and ``after``, as text: Python's dates end with 9999."""
+    around = F.array(*(F.date_add(F.to_date(moment), offset).cast("string") for offset in range(-before, after + 1)))
+    return distinct_days(rows.select(F.explode(around).alias("day")), "day")

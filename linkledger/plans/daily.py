@@ -1,14 +1,12 @@
-"""The scheduled job: one day's report for the tenants of a list.
+"""The scheduled job: the report of one day, or of the last 24 hours, for the tenants of a list.
 
 All tenants are computed together, in one plan. A tenant that can't be served is left out with a reason, and
 keeps its stored rows.
 """
 
-import hashlib
-import logging
-import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from enum import StrEnum
 from functools import reduce
@@ -18,19 +16,16 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.times import timestamp
 from linkledger.operators.metrics import link_metrics
-from linkledger.operators.report import render, report_rows
-from linkledger.operators.tenants import select_tenants, skipped_metrics, tenant_obstacles, with_metric_fallback
-from linkledger.operators.windows import day_window
-from linkledger.plans.publishing import delete_and_append, first_seen_on, replace_day
-from linkledger.schemas import REPORT, TEXT, schema_of
-from linkledger.session import SPARK_ERRORS, checkpoint, small_frame
+from linkledger.operators.windows import report_window
+from linkledger.plans.publishing import delete_and_append, replace_day
+from linkledger.plans.roster import Roster, compute_in_isolation
+from linkledger.schemas import LONG, REPORT, TEXT, schema_of
+from linkledger.session import small_frame
 from linkledger.sources.dataset import Dataset
-from linkledger.sources.versioned import Mark
+from linkledger.sources.versioned import Version
 from linkledger.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-_OUTCOMES = schema_of(tenant=TEXT, outcome=TEXT)
+_STATUS = schema_of(tenant=TEXT, outcome=TEXT, rows_removed=LONG, rows_written=LONG, rows_stored=LONG)
 
 
 class WriteMode(StrEnum):
@@ -40,99 +35,73 @@ class WriteMode(StrEnum):
     DELETE_AND_APPEND = "delete-and-append"
 
 
-def compute_in_isolation(
-    tenants: Sequence[str], compute: Callable[[Sequence[str]], DataFrame]
-) -> tuple[list[DataFrame], list[str]]:
-    """Compute all ``tenants`` at once; after a failure, halve the set until the culprits stand alone.
-
-    Returns the finished parts and the tenants that failed. One bad tenant costs about two extra runs.
-    """
-    if not tenants:
-        return [], []
-    try:
-        return [checkpoint(compute(tenants))], []
-    except SPARK_ERRORS:
-        if len(tenants) == 1:
-            logger.exception("The report of tenant %s could not be computed", tenants[0])
-            return [], list(tenants)
-    middle = len(tenants) // 2
-    first_parts, first_failed = compute_in_isolation(tenants[:middle], compute)
-    last_parts, last_failed = compute_in_isolation(tenants[middle:], compute)
-    return first_parts + last_parts, first_failed + last_failed
+def _rows_per_tenant(version: Version) -> Counter:
+    rows = Counter()
+    for part in version.parts:
+        rows[part.tenant] += part.rows
+    return rows
 
 
 @dataclass(frozen=True)
 class DailyReportJob:
-    """Builds the report of ``day`` from ``data`` and publishes it in the warehouse's report table."""
+    """Builds a report from ``data`` and publishes it in the warehouse's report table.
+
+    It covers ``day`` or, if that is None, the 24 hours before ``run_time``, and is then filed under the day of
+    the run. With ``metric_fallback``, a metric takes its default for tenants that lack one of its columns.
+    """
 
     data: Dataset
     warehouse: Warehouse
-    day: date
+    day: date | None
     run_time: datetime
     mode: WriteMode = WriteMode.REPLACE_DAY
+    metric_fallback: bool = True
+
+    @property
+    def report_day(self) -> date:
+        """The day under which the report is stored."""
+        return self.day or self.run_time.date()
 
     def run(self, tenant_list: DataFrame) -> DataFrame:
-        """Serve the tenants that the list selects, and return the status that is logged in ``runs``.
+        """Check the tenants that the list selects, and :meth:`serve` them."""
+        roster = Roster.of(tenant_list, self.data.tenants, self.data.catalogue)
+        return self.serve(roster if self.metric_fallback else replace(roster, catalogue=None))
+
+    def serve(self, roster: Roster) -> DataFrame:
+        """Publish the report of the ready tenants, and return the status that is logged in ``runs``.
 
         A tenant's ``outcome`` is 'done'; an obstacle found beforehand ('unknown', 'offline', 'unreadable',
-        'unwritable'); 'failed' if its rows broke the computation; or 'overtaken' if a later run published
-        first. A malformed list gives one row with no tenant and the outcome 'invalid_list'.
+        'unwritable'); 'failed' if its rows broke the computation; or 'overtaken' if a run with a later run time
+        published its day first. A malformed list gives one row with no tenant and the outcome 'invalid_list'.
         """
-        started = time.time_ns()
-        outcomes = self._screen(tenant_list)
-        ready = sorted(tenant for tenant, obstacle in outcomes.items() if obstacle is None)
-        parts, failed = compute_in_isolation(ready, self._report)
-        served = sorted(set(ready) - set(failed))
+        parts, failed = compute_in_isolation(roster.ready, lambda tenants: self._report(roster, tenants))
         report = reduce(DataFrame.unionByName, parts, small_frame(self.data.spark, [], REPORT))
+        version, overtaken = self._publish(sorted(set(roster.ready) - set(failed)), report)
+        status = self._status(roster.outcomes(failed) | dict.fromkeys(overtaken, "overtaken"), report, version)
 
-        before = self.warehouse.reports.read()
-        published = self._publish(served, report, started)
-        outcomes |= dict.fromkeys(failed, "failed") | dict.fromkeys(served, "done" if published else "overtaken")
-
-        status = checkpoint(self._status(outcomes, before, report))
-        skipped = skipped_metrics(self.data.catalogue).where(F.col("tenant").isin(served))
-        stamp = {"report_day": F.lit(self.day), "run_time": timestamp(self.run_time)}
+        stamp = {"report_day": F.lit(self.report_day), "run_time": timestamp(self.run_time)}
         self.warehouse.record("runs", status.withColumns(stamp))
-        self.warehouse.record("skipped_metrics", skipped.withColumns(stamp))
+        if roster.catalogue is not None:
+            self.warehouse.record("skipped_metrics", roster.skipped_metrics().withColumns(stamp))
         return status
 
-    def _screen(self, tenant_list: DataFrame) -> dict[str | None, str | None]:
-        """Each selected tenant's obstacle, or None. This is configuration: one entry per database."""
-        selection = select_tenants(tenant_list, self.data.tenants)
-        obstacles = {}
-        for row in tenant_obstacles(selection, self.data.catalogue).collect():
-            obstacles[row.tenant] = "invalid_list" if row.chosen_by == "invalid" else row.obstacle
-            if row.chosen_by == "invalid":
-                logger.error("Tenant list %s is not a JSON array of names; nobody is served", row.list_name)
-            elif row.obstacle is not None:
-                logger.warning("Tenant %s is %s and is skipped", row.tenant, row.obstacle)
-        return obstacles
-
-    def _report(self, tenants: Sequence[str]) -> DataFrame:
+    def _report(self, roster: Roster, tenants: Sequence[str]) -> DataFrame:
         wanted = F.col("tenant").isin(list(tenants))
-        views = day_window(self.data.views.where(wanted), self.day)
-        links = link_metrics(views, self.data.participants.where(wanted))
-        return render(report_rows(with_metric_fallback(links, self.data.catalogue)), self.run_time)
+        views = report_window(self.data.views.where(wanted), self.day, self.run_time)
+        return roster.report(link_metrics(views, self.data.participants.where(wanted)), self.run_time)
 
-    def _publish(self, served: Sequence[str], report: DataFrame, started: int) -> bool:
-        tenants = small_frame(self.data.spark, [(tenant,) for tenant in served], schema_of(tenant=TEXT))
+    def _publish(self, served: Sequence[str], report: DataFrame) -> tuple[Version, list[str]]:
         if self.mode is WriteMode.DELETE_AND_APPEND:
-            delete_and_append(self.warehouse.reports, tenants, self.run_time.date(), report)
-            return True
-        # Only a run for the same day and the same tenants can make this one obsolete.
-        scope = hashlib.sha256(repr(served).encode()).hexdigest()[:16]
-        return replace_day(self.warehouse.reports, tenants, self.day, report, Mark(f"{self.day}/{scope}", started))
-
-    def _status(self, outcomes: dict, before: DataFrame, report: DataFrame) -> DataFrame:
-        replaces_day = self.mode is WriteMode.REPLACE_DAY
-        removed = F.col("report_day") == self.day if replaces_day else first_seen_on(self.run_time.date())
-        done = F.col("tenant").isin([tenant for tenant, outcome in outcomes.items() if outcome == "done"])
-        counted = {
-            "rows_removed": before.where(done & removed),
-            "rows_written": report.where(done),
-            "rows_stored": self.warehouse.reports.read(),
-        }
-        tagged = [rows.select("tenant", F.lit(name).alias("kind")) for name, rows in counted.items()]
-        counts = reduce(DataFrame.union, tagged).groupBy("tenant").pivot("kind", list(counted)).count()
-        status = small_frame(self.data.spark, list(outcomes.items()), _OUTCOMES)
-        return status.join(counts, "tenant", "left").fillna(0)
+            return delete_and_append(self.warehouse.reports, served, self.run_time.date(), report), []
+        return replace_day(self.warehouse.reports, served, self.report_day, report, self.run_time)
+
+    def _status(self, outcomes: dict, report: DataFrame, version: Version) -> DataFrame:
+        """The stored rows are counted from the manifests before and after the write, so none is read."""
+        before, after = map(_rows_per_tenant, (self.warehouse.reports.version(version.number - 1), version))
+        computed = dict(report.groupBy("tenant").count().collect())
+        written = Counter({tenant: rows for tenant, rows in computed.items() if outcomes[tenant] == "done"})
+        rows = [
+            (tenant, outcome, before[tenant] + written[tenant] - after[tenant], written[tenant], after[tenant])
+            for tenant, outcome in outcomes.items()
+        ]
+        return small_frame(self.data.spark, rows, _STATUS)

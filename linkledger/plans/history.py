@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.times import timestamp
-from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
-from linkledger.operators.metrics import LINK_DAY
-from linkledger.operators.report import dashboard_report
+from linkledger.operators.changes import PARTICIPANT_KEY
+from linkledger.operators.lookups import narrowed_to
+from linkledger.operators.metrics import LINK_DAY, link_visitors, metric_facts, visitor_metrics
+from linkledger.operators.report import render, report_rows
 from linkledger.operators.stored import typed_reports, without_copies
+from linkledger.operators.visitors import named_participants
 from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
+from linkledger.plans.loading import store_messages
 from linkledger.plans.publishing import replace_whole_days, restate_days
 from linkledger.schemas import DATE, TIME, schema_of
-from linkledger.session import checkpoint, small_frame
+from linkledger.session import checkpoint, materialize, small_frame
+from linkledger.sources.versioned import Layout
 from linkledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,17 +37,20 @@ def backfill(
 ) -> list[date]:
     """Store the report of every day with views from ``first`` through ``last``; return the days built.
 
-    Each step builds several days in one pass, replaces them in the report table and then notes them in
-    ``backfilled_days``. A later run skips the noted days, so a stop costs at most the step under way. A day
-    that is not over at ``run_time`` is built but not noted.
+    Both sources are read once, into visitor counts and participant facts. From these, each step builds several
+    days in one pass, replaces them in the report table and then notes them in ``backfilled_days``. A later run
+    skips the noted days. A day that is not over at ``run_time`` is built but not noted.
     """
-    finished = warehouse.table("backfilled_days", _FINISHED_DAYS)
-    with_views = distinct_days(daily_windows(views, first, last))
-    pending = sorted(set(with_views) - set(distinct_days(finished.read())))
+    finished = warehouse.table("backfilled_days", Layout(_FINISHED_DAYS))
+    open_views = daily_windows(views, first, last).where(~on_report_days(distinct_days(finished.read())))
+    # In this order, each step can skip the other steps' rows.
+    visitors = materialize(link_visitors(open_views).sortWithinPartitions("report_day"))
+    facts = materialize(metric_facts(narrowed_to(participants, named_participants(visitors), PARTICIPANT_KEY)))
+    pending = distinct_days(visitors)
     for offset in range(0, len(pending), days_per_step):
         days = pending[offset : offset + days_per_step]
-        step_views = daily_windows(views, days[0], days[-1]).where(on_report_days(days))
-        replace_whole_days(warehouse.reports, days, dashboard_report(step_views, participants, run_time))
+        links = visitor_metrics(daily_windows(visitors, days[0], days[-1]), facts)
+        replace_whole_days(warehouse.reports, days, render(report_rows(links), run_time))
         closed = [(day, run_time) for day in days if day < run_time.date()]
         finished.append(small_frame(warehouse.spark, closed, _FINISHED_DAYS))
         logger.info("Backfilled %s to %s", days[0], days[-1])
@@ -55,13 +62,11 @@ def refresh_touched_days(
 ) -> None:
     """Restate the tenant days on which ``messages`` bring views, however late they come.
 
-    ``messages`` must hold every view that is not yet among ``views``. Invalid ones go to the quarantine,
-    and the restated days are logged in ``restated_days``.
+    Their views are kept in ``feed_views``, once per message, and count in every later refresh together with
+    ``views``. Invalid messages go to the quarantine, and the restated days are logged in ``restated_days``.
     """
-    decoded = checkpoint(decode_messages(messages))
-    warehouse.quarantine.upsert(rejected_messages(decoded))
-    new_views = accepted_views(decoded)
-    all_views = daily_windows(views).unionByName(daily_windows(new_views), allowMissingColumns=True)
+    new_views = store_messages(warehouse, warehouse.feed_views, messages)
+    all_views = daily_windows(views).unionByName(daily_windows(warehouse.feed_views.read()), allowMissingColumns=True)
     restate_days(warehouse.reports, tenant_days(new_views), all_views, participants, run_time)
     warehouse.record("restated_days", tenant_days(new_views).withColumn("run_time", timestamp(run_time)))
 

@@ -1,23 +1,40 @@
 """Jobs that keep the warehouse's view and participant tables, and that hand reports to tenants."""
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-
-from linkledger.operators.changes import PARTICIPANT_KEY, current_participants, latest_changes
-from linkledger.operators.joins import found_in
+from pyspark.sql import functions as F
+
+from linkledger.functions.times import report_day
+from linkledger.operators.changes import (
+    PARTICIPANT_KEY,
+    apply_changes,
+    changes_between,
+    current_participants,
+    latest_changes,
+)
+from linkledger.operators.joins import not_found_in
+from linkledger.operators.lookups import look_up, narrowed_to
+from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
 from linkledger.operators.report import in_reading_order
 from linkledger.operators.tenants import PARTICIPANT_TABLE, VIEW_TABLE
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
+from linkledger.session import checkpoint
 from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, write_tenant_files
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.files import path_exists
 from linkledger.sources.versioned import Mark, VersionedTable
 from linkledger.sources.warehouse import Warehouse, as_stored_participants, as_stored_views
 
+logger = logging.getLogger(__name__)
+
+_MESSAGE = ("tenant", "message_id")
+
 
-def _seed(table: VersionedTable, rows: DataFrame) -> None:
+def seed(table: VersionedTable, rows: DataFrame) -> None:
+    """Start ``table`` from ``rows``, unless it exists already."""
     version = table.latest()
     if version.number == 0:
         table.overwrite(rows, based_on=version)
@@ -25,17 +42,23 @@ def _seed(table: VersionedTable, rows: DataFrame) -> None:
 
 def seed_views(warehouse: Warehouse, views: DataFrame) -> None:
     """Start the view table from ``views``, unless it exists already."""
-    _seed(warehouse.views, as_stored_views(views))
+    seed(warehouse.views, as_stored_views(views))
 
 
 def seed_participants(warehouse: Warehouse, participants: DataFrame) -> None:
     """Start the participant table from ``participants``, unless it exists already."""
-    _seed(warehouse.participants, as_stored_participants(participants))
+    seed(warehouse.participants, as_stored_participants(participants))
 
 
 def stored_participants(warehouse: Warehouse) -> DataFrame:
     """The participants that exist now, with the ``last_change_id`` of each."""
-    return current_participants(warehouse.participants.read())
+    log = warehouse.participants.read()
+    return apply_changes(log.where("change_id IS NULL"), log.where("change_id IS NOT NULL"))
+
+
+def look_up_participants(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """Those of the :func:`stored_participants` whose keys are ``wanted``, and a few others."""
+    return current_participants(latest_changes(look_up(warehouse.participants.read(), wanted, PARTICIPANT_KEY)))
 
 
 @dataclass(frozen=True)
@@ -54,37 +77,63 @@ class LoadedDataset(Dataset):
 
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame, mark: Mark | None = None) -> None:
-    """Merge part of the change log into the participant table, writing only the participants it names.
+    """Add part of the change log to the participant table, without reading that table.
 
-    Each competes with its stored version, so parts may come in any order and any number of times.
+    Readers take each participant's latest version, so parts may come in any order and any number of times.
     """
-    table = warehouse.participants
-    version = table.latest()
-    stored = found_in(table.read(version), changes, PARTICIPANT_KEY)
-    table.upsert(latest_changes(changes.unionByName(stored)), mark, based_on=version)
+    warehouse.participants.append(latest_changes(changes), mark)
+
+
+def _append_unseen(table: VersionedTable, messages: DataFrame, mark: Mark | None) -> None:
+    """A redelivery repeats the whole message, so only the units that it falls in are searched for it."""
+    if units := table.units_of(messages):
+        stored = narrowed_to(table.read(table.latest().parts_of(units)), messages, _MESSAGE)
+        table.append(not_found_in(messages, stored, _MESSAGE), mark)
+
+
+def store_messages(
+    warehouse: Warehouse, table: VersionedTable, messages: DataFrame, mark: Mark | None = None
+) -> DataFrame:
+    """Store each message once, as a view in ``table`` or else in the quarantine; return all valid ones' views."""
+    days = {"day": F.to_date("received_at"), "report_day": report_day(F.col("created"))}
+    decoded = checkpoint(decode_messages(messages).withColumns(days))
+    views = accepted_views(decoded, "message_id", "received_at", "late", *days)
+    _append_unseen(warehouse.quarantine, rejected_messages(decoded, "day"), mark)
+    _append_unseen(table, views, mark)
+    return views
+
+
+def capture_changes(warehouse: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Publish what differs between two copies of the participants as ``captured_changes``, and return it."""
+    return warehouse.publish("captured_changes", changes_between(old, new))
 
 
-def load_tenant_dumps(warehouse: Warehouse, folder: str, line_end: str = "\n") -> None:
+def load_tenant_dumps(warehouse: Warehouse, folder: str, line_end: str = "\n") -> list[str]:
     """Load the CSV dumps in ``FOLDER/view/tenant=<name>/`` and ``FOLDER/participant/tenant=<name>/``.
 
     A dump is a tenant's whole table and replaces what was stored for it, so loading it again adds nothing.
-    Records that can't be read are set aside in ``unreadable_records``, with their files.
+    Records that can't be read are set aside in ``unreadable_records``, with their files. If any file of a dump
+    has a wrong header, the stored table stays as it is; the tenants of such dumps are returned.
     """
     targets = {
         f"{folder}/{VIEW_TABLE}": (PAGE_VIEWS, warehouse.views, as_stored_views),
         f"{folder}/{PARTICIPANT_TABLE}": (PARTICIPANTS, warehouse.participants, as_stored_participants),
     }
-    set_aside = []
+    set_aside, refused = [], set()
     for path, (schema, table, as_stored) in targets.items():
         if path_exists(warehouse.spark, path):
             dumps = read_tenant_dumps(warehouse.spark, path, schema, line_end)
-            version = table.latest()
-            outdated = found_in(table.read(version), dumps.tenants, ["tenant"])
-            table.replace(outdated, as_stored(dumps.rows), based_on=version)
+            is_whole = dict(dumps.tenants.collect())
+            outdated = [part.unit for part in table.latest().parts if is_whole.get(part.tenant)]
+            table.replace(outdated, as_stored(dumps.rows))
+            for tenant in sorted(tenant for tenant, whole in is_whole.items() if not whole):
+                logger.error("A file of tenant %s in %s has a wrong header; the dump is not loaded", tenant, path)
+                refused.add(tenant)
             set_aside.append(dumps.unreadable)
     if not set_aside:
         raise FileNotFoundError(f"Found neither {' nor '.join(targets)}")
     warehouse.publish("unreadable_records", reduce(DataFrame.unionByName, set_aside))
+    return sorted(refused)
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:

@@ -1,20 +1,22 @@
-"""The ways in which a report enters the report table. Each is one write, which readers see whole or not at all."""
+"""The ways in which results enter their tables. Each is one write, which readers see whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.links import is_total_label
-from linkledger.operators.joins import found_in
+from linkledger.operators.joins import not_found_in
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import may_be_one_of
-from linkledger.operators.windows import TENANT_DAY, distinct_days, tenant_day_windows, trailing_window
+from linkledger.operators.windows import tenant_day_windows, trailing_window
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark, VersionedTable, WriteConflictError
+from linkledger.sources.versioned import Mark, Version, VersionedTable, WriteConflictError
 from linkledger.sources.warehouse import Warehouse
 
+_WRITE_ATTEMPTS = 5
+
 
 def import_reports(table: VersionedTable, stored: DataFrame) -> None:
     """Let report rows that were kept elsewhere be the content of ``table``. The original stays as it is."""
@@ -22,42 +24,52 @@ def import_reports(table: VersionedTable, stored: DataFrame) -> None:
 
 
 def replace_day(
-    table: VersionedTable, tenants: DataFrame, day: date, report: DataFrame, mark: Mark | None = None
-) -> bool:
+    table: VersionedTable, tenants: Collection[str], day: date, report: DataFrame, run_time: datetime
+) -> tuple[Version, list[str]]:
     """Let ``report`` be all that ``tenants`` have for ``day``. One without rows in it is left with none.
 
-    Running this twice equals running it once. Overlapping runs pass their start time in ``mark``: a run
-    that finishes after one that started later changes nothing, and returns False.
+    Running this twice equals running it once. Runs may overlap: a tenant for which a later run has already
+    published that day keeps those rows. Returns the new version and these tenants.
     """
-    return table.replace(tenants.select("tenant", F.lit(day).alias("report_day")), report, mark)
+    stamp = run_time.isoformat(timespec="microseconds")
+    version = table.replace([(tenant, str(day)) for tenant in tenants], report, run_time=stamp)
+    return version, [tenant for tenant in tenants if version.run_times[tenant, str(day)] != stamp]
 
 
 def replace_whole_days(table: VersionedTable, days: Sequence[date], report: DataFrame) -> None:
     """Let ``report`` be all that is stored for ``days``, whatever the tenant."""
-    table.replace(table.read(partitions=days), report)
+    table.replace([part.unit for part in table.latest().parts_on(days)], report)
+
 
+def replace_keys(
+    table: VersionedTable, outdated: DataFrame, key: Sequence[str], rows: DataFrame, mark: Mark | None = None
+) -> None:
+    """Remove the stored rows that have a ``key`` of ``outdated``, and add ``rows``.
 
-def first_seen_on(day: date) -> Column:
-    """Whether a stored row's ``date``, its first-seen time, falls on ``day``."""
-    return F.to_date("date").eqNullSafe(F.lit(day))
+    ``outdated`` also names the tenant days in which those rows lie. Only these are read and written again.
+    """
+    version = table.latest()
+    parts = version.parts_of(table.units_of(outdated))
+    others = not_found_in(table.read(parts), outdated, key)
+    table.rewrite(version, parts, others.unionByName(rows.select(*others.columns)), mark)
 
 
-def delete_and_append(table: VersionedTable, tenants: DataFrame, today: date, report: DataFrame) -> None:
+def delete_and_append(table: VersionedTable, tenants: Collection[str], today: date, report: DataFrame) -> Version:
     """Delete the rows of ``tenants`` that were first seen ``today``, and append ``report``.
 
     The delete goes by ``date`` and not by report day, so a second run appends most rows again. This is for
-    dashboards that rely on seeing every run; :func:`replace_day` is the safe choice otherwise.
+    dashboards that rely on seeing every run; :func:`replace_day` is the safe choice otherwise. Only the tenant
+    days whose range of dates includes today are read.
     """
-    while True:
+    tenants = set(tenants)
+    for _ in range(_WRITE_ATTEMPTS):
         version = table.latest()
-        doomed = found_in(table.read(version).where(first_seen_on(today)), tenants, ["tenant"])
-        affected = checkpoint(doomed.select(*TENANT_DAY).distinct())
-        neighbours = found_in(table.read(version, distinct_days(affected)), affected, TENANT_DAY)
-        try:
-            table.replace(affected, neighbours.where(~first_seen_on(today)).unionByName(report), based_on=version)
-            return
-        except WriteConflictError:
-            continue
+        dated = [part for part in version.parts if part.tenant in tenants and part.earliest is not None]
+        parts = [part for part in dated if part.earliest <= str(today) <= part.latest]
+        kept = table.read(parts).where(~F.to_date("date").eqNullSafe(F.lit(today)))
+        with suppress(WriteConflictError):
+            return table.rewrite(version, parts, kept.unionByName(report))
+    raise WriteConflictError(f"{table.path} changed during each of {_WRITE_ATTEMPTS} attempts to write it")
 
 
 def restate_days(
@@ -65,11 +77,10 @@ def restate_days(
 ) -> None:
     """Recompute the ``touched`` tenant days from all their views and replace them; no other day is read."""
     touched = checkpoint(touched)
-    if touched.isEmpty():
-        return
-    relevant = may_be_one_of(touched)
-    day_views = tenant_day_windows(views.where(relevant), touched)
-    table.replace(touched, dashboard_report(day_views, participants.where(relevant), run_time))
+    if units := table.units_of(touched):
+        relevant = F.col("tenant").isin(sorted({tenant for tenant, _ in units}))
+        day_views = tenant_day_windows(views.where(relevant), touched)
+        table.replace(units, dashboard_report(day_views, participants.where(relevant), run_time))
 
 
 def publish_trailing_report(

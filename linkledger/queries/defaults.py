@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 REPORT_DAY = date(2025, 2, 1)
 RUN_TIME = datetime(2025, 2, 9, 23, 0, 0)
+EARLIER_RUN_TIME = datetime(2025, 2, 9, 20, 0, 0)
 
 # The last day of traffic, and the instant at which it ends.
 LAST_DAY = date(2025, 2, 9)

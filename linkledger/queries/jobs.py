@@ -1,20 +1,21 @@
 """Trial runs of the batch jobs. Those that change stored reports work on a copy of them."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkledger.operators import changes, stored
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import is_one_of, select_tenants
+from linkledger.operators.tenants import is_one_of, select_tenants, tenant_names
 from linkledger.operators.windows import day_window
-from linkledger.plans import history, loading, publishing
+from linkledger.plans import erasure, history, loading, publishing
 from linkledger.plans.daily import DailyReportJob, WriteMode
-from linkledger.queries.defaults import ACTIVE_LIST, DISCOVERY_LIST, REPORT_DAY, RUN_TIME
+from linkledger.plans.roster import Roster
+from linkledger.queries.defaults import ACTIVE_LIST, DISCOVERY_LIST, EARLIER_RUN_TIME, REPORT_DAY, RUN_TIME
 from linkledger.queries.inputs import stored_reports, with_stored_reports
-from linkledger.session import checkpoint, run_concurrently, scratch_folder
+from linkledger.session import run_concurrently, scratch_folder
 from linkledger.sources.dataset import Dataset
-from linkledger.sources.versioned import Mark
 from linkledger.sources.warehouse import Warehouse
 
 
@@ -33,13 +34,24 @@ def daily_report_job(
     return stored_reports(warehouse)
 
 
+def scheduled_trailing_job(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (EARLIER_RUN_TIME, RUN_TIME)
+) -> DataFrame:
+    """The report table after the scheduled job ran at each of ``run_times``, over the 24 hours before it."""
+    data = Dataset(spark, data_dir)
+    warehouse = with_stored_reports(data)
+    for run_time in run_times:
+        DailyReportJob(data, warehouse, None, run_time, WriteMode.DELETE_AND_APPEND).run(data.tenant_list(ACTIVE_LIST))
+    return stored_reports(warehouse)
+
+
 def report_tenant_isolation(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Each active tenant's outcome in a run that replaces a day. One that can't be served stops no other."""
     data = Dataset(spark, data_dir)
-    status = DailyReportJob(data, with_stored_reports(data), day, run_time).run(data.tenant_list(ACTIVE_LIST))
-    return status.dropna(subset="tenant")
+    job = DailyReportJob(data, with_stored_reports(data), day, run_time, metric_fallback=False)
+    return job.run(data.tenant_list(ACTIVE_LIST)).dropna(subset="tenant")
 
 
 def discovered_tenants_report(
@@ -65,27 +77,26 @@ def report_replace_day(
     """The report table after one day of all online tenants was replaced, which is safe to repeat."""
     data = Dataset(spark, data_dir)
     warehouse, online = with_stored_reports(data), data.tenants.where("online")
-    publishing.replace_day(warehouse.reports, online, day, _report_for(data, online, day, run_time))
+    report = _report_for(data, online, day, run_time)
+    publishing.replace_day(warehouse.reports, tenant_names(online), day, report, run_time)
     return stored_reports(warehouse)
 
 
 def report_overlapping_runs(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, run_time: datetime = RUN_TIME, runs: int = 3
 ) -> DataFrame:
-    """The report table after the ``runs`` of the last minutes replaced the same day, all at once.
+    """The report table after the scheduled job's ``runs`` of the last minutes replaced the same day, all at once.
 
-    Every version of the table holds one run's rows for the day, and the latest run's stay, whichever ends last.
+    They serve every tenant with views or stored rows on that day. Every version of the table holds one run's
+    rows for a tenant's day, and the latest run's stay, whichever ends last.
     """
     data = Dataset(spark, data_dir)
-    warehouse, views = with_stored_reports(data), day_window(data.views, day)
-    reported_before = warehouse.reports.read(partitions=[day])
-    tenants = checkpoint(views.select("tenant").union(reported_before.select("tenant")).distinct())
-
-    def run(minutes_ago: int) -> bool:
-        report = dashboard_report(views, data.participants, run_time - timedelta(minutes=minutes_ago))
-        return publishing.replace_day(warehouse.reports, tenants, day, report, Mark(str(day), -minutes_ago))
-
-    run_concurrently(spark, run, reversed(range(runs)), at_once=runs)
+    warehouse = with_stored_reports(data)
+    with_views = tenant_names(day_window(data.views, day).select("tenant").distinct())
+    with_rows = [part.tenant for part in warehouse.reports.latest().parts_on([day])]
+    roster = Roster(dict.fromkeys([*with_views, *with_rows]))
+    jobs = [DailyReportJob(data, warehouse, day, run_time - timedelta(minutes=ago)) for ago in reversed(range(runs))]
+    run_concurrently(spark, lambda job: job.serve(roster), jobs, at_once=runs)
     return stored_reports(warehouse)
 
 
@@ -143,3 +154,8 @@ def participant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     versions = changes.participant_history(data.participants, data.changes)
     return Warehouse.scratch(spark).publish("participant_history", versions)
+
+
+def participant_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenant's tables hold after deleted participants' personal data was erased from copies of them."""
+    return erasure.erase_participants(Dataset(spark, data_dir), scratch_folder(spark, "erased"))

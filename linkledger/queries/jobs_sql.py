@@ -1,6 +1,12 @@
 """The results of ``queries.jobs`` in DuckDB SQL."""
 
-from linkledger.queries.report_sql import DASHBOARD_REPORT, FALLBACK_LINKS, READABLE_TENANTS, TENANT_SELECTION
+from linkledger.queries.report_sql import (
+    DASHBOARD_REPORT,
+    FALLBACK_LINKS,
+    READABLE_TENANTS,
+    TENANT_SELECTION,
+    with_fallback,
+)
 from linkledger.queries.shared_sql import (
     ALL_DAYS_VIEWS,
     ALL_DAYS_WITH_NEW_VIEWS,
@@ -17,6 +23,8 @@ from linkledger.queries.shared_sql import (
 
 ONLINE_TENANTS = "SELECT tenant FROM tenants WHERE online"
 
+HEALTHY_TENANTS = f"{READABLE_TENANTS} INTERSECT SELECT tenant FROM tenant_columns WHERE table_name = 'dashboard_report'"
+
 _OUTCOMES = f"""
 SELECT tenant, CASE
     WHEN NOT known THEN 'unknown'
@@ -51,12 +59,27 @@ SELECT * FROM ({DASHBOARD_REPORT})
 WHERE tenant IN (SELECT tenant FROM ({TENANT_SELECTION}) WHERE list_name = 'empty') AND tenant IN ({ONLINE_TENANTS})
 """
 
-TRAILING_VIEWS = f"""
-SELECT *, {RUN_TIME}::DATE AS report_day FROM page_views WHERE created >= {RUN_TIME} - INTERVAL 24 HOUR
-"""
+
+def _trailing_views(run_time: str) -> str:
+    return f"SELECT *, {run_time}::DATE AS report_day FROM page_views WHERE created >= {run_time} - INTERVAL 24 HOUR"
+
+
+def _trailing_run(run_time: str) -> str:
+    rows = report(with_fallback(link_metrics(_trailing_views(run_time))), run_time)
+    return f"SELECT * EXCLUDE (is_total) FROM ({rows}) WHERE tenant IN (FROM served)"
+
+
+TRAILING_VIEWS = _trailing_views(RUN_TIME)
 
 TRAILING_REPORT = report(link_metrics(TRAILING_VIEWS))
 
+REPORTS_AFTER_TWO_TRAILING_RUNS = f"""
+WITH served AS (SELECT tenant FROM ({_OUTCOMES}) WHERE outcome = 'done')
+SELECT * FROM (SELECT * FROM stored_reports UNION ALL {_trailing_run("(TIMESTAMP '2025-02-09 20:00:00')")})
+WHERE NOT (tenant IN (FROM served) AND date::DATE = {RUN_TIME}::DATE)
+UNION ALL {_trailing_run(RUN_TIME)}
+"""
+
 REPORTS_AFTER_REPLACING_DAY = f"""
 SELECT * FROM stored_reports WHERE NOT (report_day = {REPORT_DAY} AND tenant IN ({ONLINE_TENANTS}))
 UNION ALL
@@ -154,3 +177,22 @@ SELECT tenant, id, (row_number() OVER in_time)::INTEGER AS version, status, cust
     lead(place) OVER in_time IS NULL AS is_current
 FROM kept WINDOW in_time AS (PARTITION BY tenant, id ORDER BY place)
 """
+
+ERASURE_SUMMARY = """
+WITH gone AS (
+    SELECT tenant, id, true AS erased FROM participant_changes
+    GROUP BY ALL HAVING last(op ORDER BY changed_at, change_id) = 'delete'
+), left_over AS (
+    SELECT tenant, 'participant' AS kind FROM participants ANTI JOIN gone USING (tenant, id)
+    UNION ALL SELECT tenant, 'change' FROM participant_changes ANTI JOIN gone USING (tenant, id)
+    UNION ALL SELECT tenant, 'delete' FROM gone
+    UNION ALL SELECT v.tenant, CASE WHEN erased THEN 'detached' WHEN participant_id IS NULL THEN 'anonymous' ELSE 'view' END
+    FROM page_views v LEFT JOIN gone g ON g.tenant = v.tenant AND g.id = v.participant_id
+)
+SELECT tenant, count(*) FILTER (kind = 'delete') AS erased, count(*) FILTER (kind = 'detached') AS detached_views,
+    count(*) FILTER (kind = 'participant') AS participant_rows,
+    count(*) FILTER (kind IN ('change', 'delete')) AS change_rows,
+    count(*) FILTER (kind IN ('view', 'anonymous', 'detached')) AS view_rows,
+    count(*) FILTER (kind IN ('anonymous', 'detached')) AS anonymous_views
+FROM left_over GROUP BY tenant
+"""

@@ -1,10 +1,11 @@
 """Trial runs of the streaming jobs: each replays whole tables in several batches and returns the end result."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkledger.operators.tenants import select_tenants
+from linkledger.plans.roster import Roster
 from linkledger.queries.defaults import ACTIVE_LIST, END_OF_HISTORY
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.warehouse import Warehouse
@@ -38,8 +39,8 @@ def refresh_on_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_report_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active tenants' daily reports, kept current from the view feed and the change log together."""
     data = Dataset(spark, data_dir)
-    served = select_tenants(data.tenant_list(ACTIVE_LIST), data.tenants).where("online")
-    service = LiveReportService(Warehouse.scratch(spark), served, data.views, data.participants)
+    roster = partial(Roster.of, data.tenant_list(ACTIVE_LIST), data.tenants)
+    service = LiveReportService(Warehouse.scratch(spark), roster, data.views, data.participants)
     feeds = together(messages=replay(data, "view_messages"), changes=replay(data, "participant_changes"))
     return service.drain(feeds).drop("created")
 

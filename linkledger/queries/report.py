@@ -30,7 +30,7 @@ def dashboard_report(
 ) -> DataFrame:
     """The finished report of one day for all tenants, written to a report table and read back."""
     table = Warehouse.scratch(spark).reports
-    table.upsert(report.dashboard_report(*day_sources(spark, data_dir, day), run_time))
+    table.overwrite(report.dashboard_report(*day_sources(spark, data_dir, day), run_time))
     return table.read().drop("report_day")
 
 

@@ -129,15 +129,21 @@ _ZERO_IF_SKIPPED = ", ".join(
     if metric != "engagement_seconds"
 )
 
-FALLBACK_LINKS = f"""
-SELECT * EXCLUDE (names) REPLACE ({_ZERO_IF_SKIPPED},
-        CASE WHEN 'engagement_seconds' IN names THEN NULL ELSE engagement_seconds END AS engagement_seconds),
-    coalesce(array_to_string(names, ','), '') AS skipped
-FROM ({DAY_LINKS})
-SEMI JOIN ({READABLE_TENANTS}) USING (tenant)
-LEFT JOIN (SELECT tenant, list_sort(list(DISTINCT metric)) AS names FROM ({MISSING_COLUMNS}) GROUP BY tenant)
-    USING (tenant)
-"""
+
+def with_fallback(links: str) -> str:
+    """The link metrics of readable tenants, with defaults for those that lack a column."""
+    return f"""
+    SELECT * EXCLUDE (names) REPLACE ({_ZERO_IF_SKIPPED},
+            CASE WHEN 'engagement_seconds' IN names THEN NULL ELSE engagement_seconds END AS engagement_seconds),
+        coalesce(array_to_string(names, ','), '') AS skipped
+    FROM ({links})
+    SEMI JOIN ({READABLE_TENANTS}) USING (tenant)
+    LEFT JOIN (SELECT tenant, list_sort(list(DISTINCT metric)) AS names FROM ({MISSING_COLUMNS}) GROUP BY tenant)
+        USING (tenant)
+    """
+
+
+FALLBACK_LINKS = with_fallback(DAY_LINKS)
 
 LINK_METRICS_WITH_FALLBACK = f"SELECT * EXCLUDE (report_day) FROM ({FALLBACK_LINKS})"
 

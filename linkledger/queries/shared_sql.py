@@ -136,7 +136,7 @@ def _clock(seconds: str) -> str:
     return f"printf('%02d:%02d:%02d', {seconds} // 3600, {seconds} // 60 % 60, {seconds} % 60)"
 
 
-def report(links: str) -> str:
+def report(links: str, run_time: str = RUN_TIME) -> str:
     """The finished report for the link metrics ``links``."""
     return f"""
     WITH links AS MATERIALIZED ({links}),
@@ -160,7 +160,7 @@ def report(links: str) -> str:
                   || rtrim(rtrim(right(engagement_seconds::VARCHAR, 5), '0'), '.') END AS engagement_time,
         {_two_decimals("(abandoned_transactions / views * 100)")} || '%' AS answers_percentage,
         CASE WHEN is_total OR games_finished = 0 THEN '' ELSE '0' END || games_finished AS games_finished,
-        {RUN_TIME} AS created,
+        {run_time} AS created,
         is_total
     FROM shown
     """

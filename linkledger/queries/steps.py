@@ -14,7 +14,8 @@ from linkledger.operators import metric_results, report, tenants, totals, window
 from linkledger.operators.joins import join_on
 from linkledger.operators.metrics import METRIC_COLUMNS
 from linkledger.operators.ordered import with_position
-from linkledger.operators.visitors import CAMPAIGN, LINK, by_person, of_participants, with_link, with_participants
+from linkledger.operators.skew import salted_join
+from linkledger.operators.visitors import CAMPAIGN, LINK, PERSON, by_person, with_link
 from linkledger.plans.publishing import delete_and_append
 from linkledger.queries.defaults import ACTIVE_LIST, REPORT_DAY, RUN_TIME
 from linkledger.queries.inputs import day_links, day_sources, stored_reports, with_stored_reports
@@ -30,7 +31,7 @@ _SHOWN_OF_PARTICIPANT = ("telephone", "status", "amount", "time_spent")
 def _qualifying_views(spark: SparkSession, data_dir: str, day: date, condition: Column) -> DataFrame:
     day_views, participants = day_sources(spark, data_dir, day)
     people = by_person(participants.where(condition), *_SHOWN_OF_PARTICIPANT)
-    return of_participants(with_link(day_views), people).select(*_VIEW, *_SHOWN_OF_PARTICIPANT)
+    return salted_join(with_link(day_views).select(*_VIEW).dropna(subset="participant_id"), people, PERSON)
 
 
 def _report(spark: SparkSession, data_dir: str, day: date, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -48,10 +49,10 @@ def scan_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_allowlist(spark: SparkSession, data_dir: str, list_name: str = ACTIVE_LIST) -> DataFrame:
-    """The views of the tenants that a list names."""
+    """The views of the tenants that a list names. A malformed list raises ``InvalidTenantListError``."""
     data = Dataset(spark, data_dir)
-    listed = tenants.parse_tenant_lists(data.tenant_list(list_name)).select(F.explode("names").alias("tenant"))
-    return data.views.where(tenants.is_one_of(listed))
+    selection = tenants.require_valid(tenants.select_tenants(data.tenant_list(list_name), data.tenants))
+    return data.views.where(tenants.is_one_of(selection.where(F.col("chosen_by") == "list")))
 
 
 def tenant_pattern(spark: SparkSession, data_dir: str, pattern: str = tenants.TENANT_PATTERN) -> DataFrame:
@@ -93,7 +94,7 @@ def views_left_join(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
     """All the day's views, each with its participant if it has one."""
     day_views, participants = day_sources(spark, data_dir, day)
     people = by_person(participants, *_SHOWN_OF_PARTICIPANT)
-    return with_participants(with_link(day_views).select(*_VIEW), people)
+    return salted_join(with_link(day_views).select(*_VIEW), people, PERSON, "left")
 
 
 def views_inner_join(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -230,9 +231,9 @@ def merge_metrics(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
     return metric_results.merge_metric_results(results).drop("report_day", "date_from")
 
 
-def merge_first_date(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The date that each merged link row takes, and the metric that gives it."""
-    results = metric_results.metric_results(*day_sources(spark, data_dir, day))
+def merge_first_date(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, lost: str = "views") -> DataFrame:
+    """The date that each merged link row takes when the result set ``lost`` has failed, and the metric that gives it."""
+    results = metric_results.metric_results(*day_sources(spark, data_dir, day)).where(F.col("metric") != lost)
     return metric_results.merge_metric_results(results).select(*LINK, "first_seen", "date_from")
 
 
@@ -341,6 +342,6 @@ def report_delete_day(spark: SparkSession, data_dir: str, run_time: datetime = R
     """A copy of the stored reports without the rows first seen on the day of the run."""
     data = Dataset(spark, data_dir)
     warehouse = with_stored_reports(data)
-    everyone = data.stored_reports.select("tenant").distinct()
+    everyone = {part.tenant for part in warehouse.reports.latest().parts}
     delete_and_append(warehouse.reports, everyone, run_time.date(), small_frame(spark, [], REPORT))
     return stored_reports(warehouse)

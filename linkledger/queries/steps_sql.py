@@ -63,7 +63,7 @@ FROM ({LINK_METRICS})
 """
 MERGED_DATES = f"""
 SELECT {_LINK}, first(created_date ORDER BY place) AS first_seen, first(metric ORDER BY place) AS date_from
-FROM ({SEPARATE_RESULTS}) GROUP BY ALL
+FROM ({SEPARATE_RESULTS}) WHERE metric <> 'views' GROUP BY ALL
 """
 
 CAMPAIGN_LINK_COUNT = f"SELECT {_CAMPAIGN}, link_count FROM ({CAMPAIGN_TOTALS})"

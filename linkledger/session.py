@@ -24,9 +24,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Always-on jobs checkpoint in every batch; let Spark release the files that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Batches are many small tasks, each of which would otherwise allocate and zero pages of 16 MB or more.
+    "spark.buffer.pageSize": "2m",
+    # Lets streams use the code that was generated before they started.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Listing a few months of day folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A batch of an always-on job has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the building of plans.

@@ -55,7 +55,7 @@ def read_tenant_files(spark: SparkSession, folder: str, schema: StructType) -> D
 
 
 class Dumps(NamedTuple):
-    """The typed ``rows`` of some dumps, their ``unreadable`` records, and the ``tenants`` with a usable file."""
+    """The typed ``rows`` of some dumps, their ``unreadable`` records, and which ``tenants`` have a ``whole`` dump."""
 
     rows: DataFrame
     unreadable: DataFrame
@@ -66,7 +66,8 @@ def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line
     """Read files that were made elsewhere, setting aside what doesn't fit ``schema``.
 
     Fields are taken by position, so a file whose header doesn't name the expected columns in order is set
-    aside whole, without stopping the others.
+    aside whole ('bad_header'). So are that tenant's other files, which are only part of its table
+    ('incomplete_dump'). Other tenants are not affected.
     """
     columns = [name for name in schema.names if name != "tenant"]
     with_raw = schema_of(*schema, raw=TEXT)
@@ -76,12 +77,15 @@ def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line
 
     # A header never fits the column types, so it is among the raw records.
     is_header = F.regexp_replace("raw", r'["\s\ufeff]', "").eqNullSafe(",".join(columns))
-    usable = materialize(records.where(is_header).select("tenant", "file", F.lit(True).alias("usable")).distinct())
-    problem = F.when(F.col("usable").isNull(), "bad_header").when(F.col("raw").isNotNull(), "bad_record")
-    checked = records.where(~is_header).join(usable, ["tenant", "file"], "left").withColumn("problem", problem)
+    files = materialize(records.groupBy("tenant", "file").agg(F.bool_or(is_header).alias("usable")))
+    tenants = files.groupBy("tenant").agg(F.bool_and("usable").alias("whole"))
+    problem = F.when(~F.col("usable"), "bad_header").when(~F.col("whole"), "incomplete_dump")
+    problem = problem.when(F.col("raw").isNotNull(), "bad_record")
+    checked = records.where(~is_header).join(materialize(files.join(tenants, "tenant")), ["tenant", "file"])
+    checked = checked.withColumn("problem", problem)
     record = F.coalesce("raw", F.to_csv(F.struct(*columns), _WRITING))
     return Dumps(
         checked.where(F.col("problem").isNull()).select(*schema.names),
         checked.where(F.col("problem").isNotNull()).select("tenant", "file", "problem", record.alias("record")),
-        usable.select("tenant").distinct(),
+        tenants,
     )

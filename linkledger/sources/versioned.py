@@ -1,12 +1,11 @@
 """Parquet tables whose writes become visible all at once.
 
 Overwriting Parquet in place shows readers half a report, loses the old one if the job stops, and can't empty
-a partition. So each write goes to a new folder, and then a numbered version lists the folders in force::
+a partition. So each write goes to a new folder, and then a small, numbered manifest says in which folders each
+tenant's and day's rows now lie::
 
-    TABLE/data/<batch id>/...      written by Spark, never changed
-    TABLE/versions/<number>/...    the batches of that version, oldest first
-
-A batch may replace keys, which hides the rows that earlier batches hold for them. Nothing is ever deleted.
+    TABLE/data/folder=<id>/...     written by Spark, never changed
+    TABLE/versions/<number>/...    the manifest
 """
 
 from __future__ import annotations
@@ -14,25 +13,29 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
-from datetime import timedelta
-from functools import lru_cache, reduce
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field
+from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkledger.operators.joins import join_on
-from linkledger.schemas import FLAG, schema_of
+from linkledger.schemas import TEXT, schema_of
 from linkledger.session import small_frame
-from linkledger.sources.files import RecordFolder, names_older_than
+from linkledger.sources.files import RecordFolder
+
+# A tenant and a day as text. Either is None in a table that is not divided by it.
+Unit = tuple[str | None, str | None]
 
-# This many batches of the same generation are folded into one, so that a table written every minute keeps
-# few folders and each row is rewritten only a few times.
-FOLD_AFTER = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLACES = schema_of(tenant=TEXT, _day=TEXT, folder=TEXT)
+# Small pages let a lookup by the sort order skip nearly all of a file.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
 
 
 class WriteConflictError(RuntimeError):
@@ -47,17 +50,33 @@ class Mark(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Batch:
-    """One written folder.
+class Layout:
+    """A table's columns, whether it is divided by tenant and by a ``day`` column, and the ``order`` in its files.
 
-    It replaces the keys of its tombstone rows or, if ``upsert`` is set, those of all its rows.
-    ``generation`` tells how often it has been folded; a whole snapshot has none and is never folded.
+    The manifest notes the range of days in the time column ``dated_by``.
     """
 
-    upsert: bool = False
-    tombstones: bool = False
-    generation: int | None = 0
-    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    schema: StructType
+    by_tenant: bool = False
+    day: str | None = None
+    order: Collection[str] = ()
+    dated_by: str | None = None
+
+
+class Part(NamedTuple):
+    """The rows of one unit in one folder, whose files for that day hold ``tenants`` tenants in all."""
+
+    tenant: str | None
+    day: str | None
+    rows: int
+    earliest: str | None
+    latest: str | None
+    folder: str
+    tenants: int
+
+    @property
+    def unit(self) -> Unit:
+        return self.tenant, self.day
 
 
 @dataclass(frozen=True)
@@ -65,13 +84,24 @@ class Version:
     """A state of the table. Number 0 is the empty table before any write."""
 
     number: int = 0
-    batches: tuple[Batch, ...] = ()
+    parts: Collection[Part] = ()
     marks: dict[str, int] = field(default_factory=dict)
+    run_times: dict[Unit, str] = field(default_factory=dict)
 
     def has_seen(self, mark: Mark | None) -> bool:
-        """Whether a write with this mark is a repeat, or has been overtaken."""
+        """Whether a write with this mark is a repeat."""
         return mark is not None and mark.writer in self.marks and self.marks[mark.writer] >= mark.position
 
+    def parts_of(self, units: Iterable[Unit]) -> list[Part]:
+        """Where the rows of ``units`` lie."""
+        wanted = set(units)
+        return [part for part in self.parts if part.unit in wanted]
+
+    def parts_on(self, days: Iterable[date | str | None]) -> list[Part]:
+        """Where all tenants' rows of ``days`` lie."""
+        wanted = {day and str(day) for day in days}
+        return [part for part in self.parts if part.day in wanted]
+
 
 def _latest_number(versions: RecordFolder) -> int:
     """Versions are numbered without gaps, so bisection finds the last without listing a long history."""
@@ -82,175 +112,143 @@ def _latest_number(versions: RecordFolder) -> int:
 
 
 class VersionedTable:
-    """A table at ``path`` whose rows are replaced in units of ``key``; a key may have many rows.
+    """A table at ``path``. Every write returns the version it made, or None if the table had seen its ``mark``."""
 
-    Every write returns whether it took effect, which it doesn't if the table has seen its ``mark``. A write
-    computed from the table's own rows passes the version it read as ``based_on``, and raises
-    :class:`WriteConflictError` if another writer came between.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> None:
-        if key and partition_by is not None and partition_by not in key:
-            raise ValueError("The partition column of a table with a key must be part of that key.")
+    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.key = tuple(key)
-        self.partition_by = partition_by
+        self.layout = layout
+        self.schema = layout.schema
         self._versions = RecordFolder(spark, f"{path}/versions")
-        # A batch never changes, so a job that reads the table every minute lists its files only once.
-        self._content = lru_cache(maxsize=8 * FOLD_AFTER)(self._read_batch)
+        self.version = lru_cache(maxsize=2)(self._read_version)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the schema, key and partitioning that it was last written with."""
+        """An existing table, with the layout that it was last written with."""
         versions = RecordFolder(spark, f"{path}/versions")
         number = _latest_number(versions)
         if number == 0:
             raise FileNotFoundError(f"There is no table at {path}")
         layout = json.loads(versions.read(str(number)))["layout"]
-        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["key"], layout["partition_by"])
+        return cls(spark, path, Layout(**layout | {"schema": StructType.fromJson(layout["schema"])}))
 
     def latest(self) -> Version:
         """The newest version."""
         return self.version(_latest_number(self._versions))
 
-    def version(self, number: int) -> Version:
-        """A version by its number."""
-        if number == 0:
-            return Version()
-        record = json.loads(self._versions.read(str(number)))
-        return Version(number, tuple(Batch(**batch) for batch in record["batches"]), record["marks"])
+    def units_of(self, rows: DataFrame) -> set[Unit]:
+        """The units that ``rows`` fall in. The tenants and the calendar bound their number."""
+        return set(map(tuple, rows.select(self._unit_columns()).distinct().collect()))
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of some ``parts``, by default all of the latest version. Later writes don't affect them."""
+        parts = self.latest().parts if parts is None else parts
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        wanted_at = Counter(map(self._path_of, parts))
+        rows = self._scan(*wanted_at)
+        if any(wanted_at[self._path_of(part)] < part.tenants for part in parts):
+            places = F.broadcast(small_frame(self.spark, [(*part.unit, part.folder) for part in parts], _PLACES))
+            rows = rows.where(F.col("tenant").isin(*{part.tenant for part in parts}) | F.isnull("tenant"))
+            rows = join_on(rows.select("*", self._unit_columns()[1]), places, _PLACES.names, "left_semi")
+        return rows.select(*self.schema.names)
 
-    def folder(self, batch: Batch) -> str:
-        """Where a batch lies."""
-        return f"{self.path}/data/{batch.id}"
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> Version | None:
+        """Add ``rows``."""
+        return self._write(rows, lambda now, new: ([*now.parts, *new], now.run_times), mark)
+
+    def overwrite(self, rows: DataFrame, based_on: Version | None = None) -> Version:
+        """Let ``rows`` be the whole table."""
+        return self._write(rows, lambda now, new: (new, now.run_times), based_on=based_on)
 
-    def unused_folders(self, keep_versions: int = 100, min_age: timedelta = timedelta(days=1)) -> list[str]:
-        """The data folders that retention may remove.
+    def replace(
+        self, units: Iterable[Unit], rows: DataFrame, mark: Mark | None = None, run_time: str | None = None
+    ) -> Version | None:
+        """Let ``rows`` be all that is stored for their own units and for ``units``.
 
-        The latest ``keep_versions`` stay readable, and a folder under ``min_age`` may be a write in progress.
+        With an ISO ``run_time``, each unit that a later run has already replaced is left as it is.
         """
-        latest = _latest_number(self._versions)
-        kept = range(max(1, latest - max(keep_versions, 1) + 1), latest + 1)
-        used = {batch.id for number in kept for batch in self.version(number).batches}
-        old = names_older_than(self.spark, f"{self.path}/data", min_age)
-        return [self.folder(Batch(id=name)) for name in sorted(old) if name not in used]
+        units = set(units)
 
-    def read(self, version: Version | None = None, partitions: Sequence | None = None) -> DataFrame:
-        """The rows of a version, by default the latest; later writes don't affect the result.
+        def change(now: Version, new: list[Part]) -> tuple[list[Part], dict]:
+            won, stamps = units | {part.unit for part in new}, now.run_times
+            if run_time is not None:
+                won = {unit for unit in won if stamps.get(unit, run_time) <= run_time}
+                stamps = stamps | dict.fromkeys(won, run_time)
+            return [part for part in now.parts if part.unit not in won] + [p for p in new if p.unit in won], stamps
 
-        ``partitions`` narrows the read to these values of the partition column.
+        return self._write(rows, change, mark)
+
+    def rewrite(
+        self, version: Version, parts: Collection[Part], rows: DataFrame | None, mark: Mark | None = None
+    ) -> Version | None:
+        """Put ``rows``, if any, in the place of some ``parts`` of ``version``.
+
+        This is for rows computed from the table's own. It raises :class:`WriteConflictError` if another
+        writer came between.
         """
-        batches = (version or self.latest()).batches
-        return self._live_rows(batches, partitions) if batches else small_frame(self.spark, [], self.schema)
+        gone = set(parts)
+        kept = [part for part in version.parts if part not in gone]
+        return self._write(rows, lambda now, new: (kept + new, now.run_times), mark, based_on=version)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> bool:
-        """Add ``rows``."""
-        return self._write(Batch(), rows, mark=mark)
+    def _unit_columns(self) -> list[Column]:
+        tenant = F.col("tenant") if self.layout.by_tenant else F.lit(None)
+        day = F.col(self.layout.day) if self.layout.day else F.lit(None)
+        return [tenant.cast(TEXT).alias("_tenant"), day.cast(TEXT).alias("_day")]
 
-    def upsert(self, rows: DataFrame, mark: Mark | None = None, based_on: Version | None = None) -> bool:
-        """Let ``rows`` take the place of all stored rows that have one of their keys."""
-        return self._write(Batch(upsert=True), rows, mark=mark, based_on=based_on)
+    def _path_of(self, part: Part) -> str:
+        folder = f"{self.path}/data/folder={part.folder}"
+        return f"{folder}/{self.layout.day}={part.day or _NULL_PARTITION}" if self.layout.day else folder
 
-    def replace(
-        self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None, based_on: Version | None = None
-    ) -> bool:
-        """Remove the stored rows that have one of ``keys`` and add ``rows``, as one step."""
-        return self._write(Batch(tombstones=True), rows, keys, mark=mark, based_on=based_on)
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(*self.schema, folder=TEXT))
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths)
 
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None, based_on: Version | None = None) -> bool:
-        """Let ``rows`` be the whole table."""
-        return self._write(Batch(generation=None), rows, keep=0, mark=mark, based_on=based_on)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one snapshot, so that reading skips all that is hidden."""
-        version = self.latest()
-        self.overwrite(self.read(version), based_on=version)
-
-    def _read_batch(self, batch: Batch) -> DataFrame:
-        return self.spark.read.schema(schema_of(*self.schema, tombstone=FLAG)).parquet(self.folder(batch))
-
-    def _scan(self, places: dict[Batch, int], partitions: Sequence | None) -> DataFrame:
-        """All that these batches hold, each row with its batch's ``_place`` and whether it ``_replaces``."""
-        parts = [
-            self._content(batch).selectExpr("*", f"{place} AS _place", f"tombstone OR {batch.upsert} AS _replaces")
-            for batch, place in places.items()
-        ]
-        stored = reduce(DataFrame.unionByName, parts)
-        return stored if partitions is None else stored.where(F.col(self.partition_by).isin(*map(str, partitions)))
-
-    def _replaced_keys(self, batches: Sequence[Batch], partitions: Sequence | None = None) -> DataFrame | None:
-        """Each replaced key, with the place among ``batches`` of the last that replaces it; None if none can."""
-        places = {batch: place for place, batch in enumerate(batches) if batch.upsert or batch.tombstones}
-        if not places:
-            return None
-        replacing = self._scan(places, partitions).where("_replaces")
-        return replacing.groupBy(*self.key).agg(F.max("_place").alias("_replaced_at"))
-
-    def _live_rows(self, batches: Sequence[Batch], partitions: Sequence | None = None) -> DataFrame:
-        """The rows whose key no later batch replaces. The first batch hides nothing, and has place -1."""
-        places = {batch: place for place, batch in enumerate(batches, start=-1)}
-        rows = self._scan(places, partitions).where("NOT tombstone")
-        replaced = self._replaced_keys(batches[1:], partitions)
-        if replaced is not None:
-            rows = join_on(rows, replaced, self.key, "left").where("_replaced_at IS NULL OR _replaced_at <= _place")
-        return rows.select(*self.schema.names)
+    def _read_version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        record = json.loads(self._versions.read(str(number)))
+        run_times = {tuple(unit): run_time for unit, run_time in record["run_times"]}
+        return Version(number, [Part(*part) for part in record["parts"]], record["marks"], run_times)
+
+    def _store(self, rows: DataFrame) -> list[Part]:
+        """Write ``rows`` to a new folder, and describe what it holds."""
+        layout, folder = self.layout, uuid.uuid4().hex
+        rows = rows.select(*self.schema.names).to(self.schema)
+        days = [layout.day] if layout.day else []
+        # Either way merges a small write into few files, and splits a peak day or a large tenant over many tasks.
+        if days:
+            rows = rows.hint("rebalance", *days).sortWithinPartitions(*days, *layout.order)
+        elif layout.order:
+            rows = rows.orderBy(*layout.order)
+        path = f"{self.path}/data/folder={folder}"
+        rows.write.options(**_PAGE_ROWS).partitionBy(*days).parquet(path)
+
+        dated = F.to_date(layout.dated_by) if layout.dated_by else F.lit(None)
+        figures = F.count("*"), F.min(dated).cast(TEXT), F.max(dated).cast(TEXT)
+        written = self._scan(path).groupBy(self._unit_columns()).agg(*figures).collect()
+        tenants_on = Counter(row["_day"] for row in written)
+        return [Part(*row, folder, tenants_on[row["_day"]]) for row in written]
 
     def _write(
         self,
-        batch: Batch,
-        rows: DataFrame,
-        removed_keys: DataFrame | None = None,
-        keep: int | None = None,
+        rows: DataFrame | None,
+        change: Callable[[Version, list[Part]], tuple[list[Part], dict]],
         mark: Mark | None = None,
         based_on: Version | None = None,
-    ) -> bool:
-        """Store a batch, and publish it after the first ``keep`` batches, or after all of them."""
-        if mark is not None and self.latest().has_seen(mark):
-            return False
-        self._store(batch, rows, removed_keys)
-        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        while True:
-            current = self.latest()
-            if current.has_seen(mark):
-                return False
-            if based_on is not None and based_on.number != current.number:
+    ) -> Version | None:
+        """Store ``rows``, and publish the parts and run times that ``change`` makes of the current and new ones."""
+        if self.latest().has_seen(mark):
+            return None
+        new = [] if rows is None else self._store(rows)
+        about = {"layout": vars(self.layout) | {"schema": self.schema.jsonValue()}, "write": uuid.uuid4().hex}
+        # Each time this loop loses the race for a number, another writer has finished.
+        while not (now := self.latest()).has_seen(mark):
+            if based_on is not None and based_on.number != now.number:
                 raise WriteConflictError(f"{self.path} has changed since version {based_on.number}")
-            marks = current.marks if mark is None else {**current.marks, mark.writer: mark.position}
-            published = Version(current.number + 1, (*current.batches[:keep], batch), marks)
-            if self._versions.create(str(published.number), json.dumps({**asdict(published), "layout": layout})):
-                self._fold_newest(published)
-                return True
-
-    def _store(self, batch: Batch, rows: DataFrame, removed_keys: DataFrame | None) -> None:
-        content = rows.select(*self.schema.names).to(self.schema).withColumn("tombstone", F.lit(False))
-        if removed_keys is not None:
-            tombstones = removed_keys.select(*self.key).distinct().withColumn("tombstone", F.lit(True))
-            content = content.unionByName(tombstones, allowMissingColumns=True)
-        partitions = [] if self.partition_by is None else [self.partition_by]
-        if partitions or batch.generation is not None:
-            # This merges a small write into few files, and splits a peak day over many tasks.
-            content = content.hint("rebalance", *partitions)
-        if partitions:
-            # The writer must sort by partition anyway; adding the key lets readers skip other tenants' rows.
-            content = content.sortWithinPartitions(*dict.fromkeys([*partitions, *self.key]))
-        content.write.partitionBy(*partitions).parquet(self.folder(batch))
-
-    def _fold_newest(self, version: Version) -> None:
-        """Merge the newest batches into one if there are enough of one generation."""
-        newest = version.batches[-FOLD_AFTER:]
-        if len(newest) < FOLD_AFTER or len({batch.generation for batch in newest}) > 1:
-            return
-        keys = self._replaced_keys(newest)
-        folded = Batch(tombstones=keys is not None, generation=newest[0].generation + 1)
-        # Whoever wrote in the meantime will fold instead.
-        with suppress(WriteConflictError):
-            self._write(folded, self._live_rows(newest), keys, keep=-FOLD_AFTER, based_on=version)
+            parts, run_times = change(now, new)
+            marks = now.marks | dict([mark] if mark else [])
+            record = about | {"parts": parts, "marks": marks, "run_times": list(run_times.items())}
+            if self._versions.create(str(now.number + 1), json.dumps(record, separators=",:")):
+                return Version(now.number + 1, parts, marks, run_times)
+        return None

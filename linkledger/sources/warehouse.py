@@ -1,22 +1,26 @@
 """A folder of the tables that jobs write."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linkledger import schemas
 from linkledger.functions.times import report_day
 from linkledger.operators.changes import PARTICIPANT_KEY
-from linkledger.operators.windows import TENANT_DAY
+from linkledger.operators.visitors import CAMPAIGN
 from linkledger.session import scratch_folder
-from linkledger.sources.versioned import VersionedTable
+from linkledger.sources.versioned import Layout, VersionedTable
 
-_VIEWS = schemas.schema_of(*schemas.PAGE_VIEWS, message_id=schemas.LONG, report_day=schemas.DATE)
-_QUARANTINE = schemas.schema_of(*schemas.VIEW_MESSAGES, verdict=schemas.TEXT)
+_REPORTS = Layout(schemas.REPORT, by_tenant=True, day="report_day", order=["tenant"], dated_by="date")
+_VIEWS = Layout(
+    schemas.schema_of(*schemas.PAGE_VIEWS, message_id=schemas.LONG, report_day=schemas.DATE),
+    by_tenant=True,
+    day="report_day",
+    order=CAMPAIGN,
+)
+_PARTICIPANTS = Layout(schemas.PARTICIPANT_CHANGES, by_tenant=True, order=PARTICIPANT_KEY)
+_QUARANTINE = Layout(schemas.schema_of(*schemas.VIEW_MESSAGES, verdict=schemas.TEXT, day=schemas.DATE), day="day")
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,7 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
+    tables_in_use: dict[str, VersionedTable] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -35,50 +40,58 @@ class Warehouse:
         """Where a table, model or stream checkpoint of this warehouse lies."""
         return f"{self.folder}/{name}"
 
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: str | None = None
-    ) -> VersionedTable:
+    def table(self, name: str, layout: Layout) -> VersionedTable:
         """A table by its name and layout."""
-        return VersionedTable(self.spark, self.path(name), schema, key, partition_by)
+        if name not in self.tables_in_use or self.tables_in_use[name].layout != layout:
+            self.tables_in_use[name] = VersionedTable(self.spark, self.path(name), layout)
+        return self.tables_in_use[name]
+
+    def open(self, name: str) -> VersionedTable:
+        """Any table that has been written."""
+        return VersionedTable.open(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that has been written."""
-        return VersionedTable.open(self.spark, self.path(name)).read()
+        return self.open(name).read()
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Let ``rows`` be the whole content of a table, and return them as read back."""
-        table = self.table(name, rows.schema.toNullable(), partition_by=partition_by)
-        table.overwrite(rows)
-        return table.read()
+        table = self.table(name, Layout(rows.schema.toNullable(), day=partition_by))
+        return table.read(table.overwrite(rows).parts)
 
     def record(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that logs what runs have done."""
-        self.table(name, rows.schema.toNullable()).append(rows)
+        """Add a few ``rows`` to a table that logs what runs have done."""
+        self.table(name, Layout(rows.schema.toNullable())).append(rows.hint("rebalance"))
 
-    @cached_property
+    @property
     def reports(self) -> VersionedTable:
         """The daily reports, replaced in units of one tenant's day."""
-        return self.table("reports", schemas.REPORT, TENANT_DAY, "report_day")
+        return self.table("reports", _REPORTS)
 
-    @cached_property
+    @property
     def views(self) -> VersionedTable:
         """All page views, by report day. ``message_id`` is set for those that came from the feed."""
-        return self.table("views", _VIEWS, TENANT_DAY, "report_day")
+        return self.table("views", _VIEWS)
+
+    @property
+    def feed_views(self) -> VersionedTable:
+        """Only the views that came from the feed, for jobs that read the others from the dataset."""
+        return self.table("feed_views", _VIEWS)
 
-    @cached_property
+    @property
     def participants(self) -> VersionedTable:
-        """Each participant's latest version. Deletes are kept, so that an older update can't undo them."""
-        return self.table("participants", schemas.PARTICIPANT_CHANGES, PARTICIPANT_KEY)
+        """A log of participants' versions, of which each participant's latest counts."""
+        return self.table("participants", _PARTICIPANTS)
 
-    @cached_property
+    @property
     def quarantine(self) -> VersionedTable:
-        """The feed's messages that hold no valid view, each once, with payload and verdict."""
-        return self.table("quarantine", _QUARANTINE, ["message_id"])
+        """The feed's messages that hold no valid view, each once, with payload, verdict and day of receipt."""
+        return self.table("quarantine", _QUARANTINE)
 
 
 def as_stored_views(views: DataFrame) -> DataFrame:
     """Page views in the shape of :attr:`Warehouse.views`."""
-    return views.withColumn("report_day", report_day(F.col("created"))).to(_VIEWS)
+    return views.withColumn("report_day", report_day(F.col("created"))).to(_VIEWS.schema)
 
 
 def as_stored_participants(participants: DataFrame) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
 from linkledger.operators.tenants import VIEW_COLUMNS
-from linkledger.operators.windows import distinct_days
+from linkledger.plans.loading import store_messages
 from linkledger.schemas import DATE, FLAG, LONG, PAGE_VIEWS, TIME, schema_of
-from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark
+from linkledger.sources.versioned import Layout, Mark
 from linkledger.sources.warehouse import Warehouse
-from linkledger.streaming.job import StreamingJob, not_stored_yet
+from linkledger.streaming.job import StreamingJob
 
 _RECEIVED_VIEWS = schema_of(*PAGE_VIEWS, message_id=LONG, received_at=TIME, late=FLAG, day=DATE)
 
@@ -22,15 +20,11 @@ class MessageIngest(StreamingJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.views = warehouse.table("received_views", _RECEIVED_VIEWS, partition_by="day")
+        self.views = warehouse.table("received_views", Layout(_RECEIVED_VIEWS, day="day"))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """A redelivery repeats the time of first receipt, so only that day is searched for the message."""
-        decoded = checkpoint(decode_messages(batch).withColumn("day", F.to_date("received_at")))
-        self.warehouse.quarantine.upsert(rejected_messages(decoded), mark)
-        views = accepted_views(decoded, "message_id", "received_at", "late", "day")
-        known = self.views.read(partitions=distinct_days(views, "day"))
-        self.views.append(not_stored_yet(views, known, "message_id"), mark)
+        """Store the messages that were not delivered before."""
+        store_messages(self.warehouse, self.views, batch, mark)
 
     def read(self) -> DataFrame:
         """One row per message, with its verdict and, if valid, its view."""

@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
-Input counts however late it is, so no job uses a watermark. Jobs that need past events keep them in
-warehouse tables, not on the executors, and a batch rewrites only the keys that it touches. Each write that
+Input counts however late it is, so no job uses a watermark. Jobs that need past events log them in warehouse
+tables, by day or sorted by participant, and a batch reads only the days and keys that it touches. Each write that
 can't be repeated carries the batch's mark, so a batch that Spark replays after a stop counts once.
 """
 
@@ -11,28 +11,27 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from linkledger.operators.joins import found_in, join_on, not_found_in
-from linkledger.operators.windows import distinct_days
+from linkledger.plans.maintenance import merge_small_files
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark, VersionedTable
+from linkledger.sources.versioned import Layout, Mark, VersionedTable
 from linkledger.sources.warehouse import Warehouse
 
-REFRESH_INTERVAL = "1 minute"
+REFRESH_SECONDS = 60
+BATCHES_BETWEEN_MERGES = 30
 
 
 class StreamingJob(ABC):
     """Keeps tables of a warehouse current. Its stream checkpoint lies there too: the two belong together."""
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Do what must precede the first batch, and return the stream whose batches ``update`` gets."""
-        return stream
+    def prepare(self) -> None:
+        """Do what must precede the first batch."""
 
     @abstractmethod
     def update(self, batch: DataFrame, mark: Mark) -> None:
@@ -42,36 +41,38 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's current result."""
 
-    def start(self, stream: DataFrame, drain: bool = False) -> StreamingQuery:
-        """Follow ``stream`` from where the job last stopped: every minute, or until it is drained."""
-        trigger = {"availableNow": True} if drain else {"processingTime": REFRESH_INTERVAL}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: self.update(batch, Mark(self.name, batch_id)))
-            .start()
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle a batch, and now and then merge the small files that the batches leave."""
+        self.update(batch, Mark(self.name, batch_id))
+        if (batch_id + 1) % BATCHES_BETWEEN_MERGES == 0:
+            for table in list(self.warehouse.tables_in_use.values()):
+                merge_small_files(table, min_parts=BATCHES_BETWEEN_MERGES // 2 + 1)
+
+    def start(self, stream: DataFrame, drain: bool = False, seconds: float = REFRESH_SECONDS) -> StreamingQuery:
+        """Follow ``stream`` from where the job last stopped: every so many ``seconds``, or until it is drained."""
+        self.prepare()
+        trigger = {"availableNow": True} if drain else {"processingTime": f"{seconds} seconds"}
+        writer = stream.writeStream.option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
+        return writer.trigger(**trigger).foreachBatch(self.process).start()
+
+    def wait(self, query: StreamingQuery) -> None:
+        """Block until a query that :meth:`start` returned has ended."""
+        query.awaitTermination()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that ``stream`` holds now, and return the result."""
-        self.start(stream, drain=True).awaitTermination()
+        self.wait(self.start(stream, drain=True))
         return self.read()
 
 
-def not_stored_yet(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` of a batch whose ``key`` is not among the ``stored`` rows.
-
-    An anti join can't broadcast its left side, so the batch's keys first pick out the few stored ones.
-    """
-    return not_found_in(rows, found_in(stored.dropna(subset=key), rows, [key]), [key])
+def by_tenant_and_day(schema: StructType, dated_by: str | None = None) -> Layout:
+    """The layout of a job's result: a batch rewrites only the tenant days in which rows change."""
+    return Layout(schema, by_tenant=True, day="day", order=["tenant"], dated_by=dated_by)
 
 
-def add_to_counters(table: VersionedTable, increments: DataFrame, mark: Mark) -> None:
-    """Add ``increments``, one row per key, to a table of sums that is partitioned by day."""
-    increments = checkpoint(increments)
-    days = distinct_days(increments, table.partition_by)
-    stored = join_on(table.read(partitions=days), increments.select(*table.key), table.key, "left_semi")
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
-    table.upsert(stored.unionByName(increments).groupBy(*table.key).agg(*sums), mark)
+def add_to_counters(table: VersionedTable, increments: DataFrame, key: list[str], mark: Mark) -> None:
+    """Add ``increments`` to the sums that a table holds per ``key``."""
+    increments, version = checkpoint(increments), table.latest()
+    parts = version.parts_of(table.units_of(increments))
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in key]
+    table.rewrite(version, parts, table.read(parts).unionByName(increments).groupBy(*key).agg(*sums), mark)

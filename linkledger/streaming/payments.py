@@ -10,14 +10,16 @@ from linkledger.functions.aggregates import total_money
 from linkledger.functions.times import hour_start, seconds_between, timestamp, utc_now
 from linkledger.operators.changes import CHANGE_ORDER, PARTICIPANT_KEY, in_change_order, latest_changes
 from linkledger.operators.joins import broadcast_if_small, found_in, join_on
+from linkledger.operators.lookups import look_up, narrowed_to
 from linkledger.operators.visitors import with_link
-from linkledger.operators.windows import distinct_days
+from linkledger.operators.windows import days_around, distinct_days
+from linkledger.plans.publishing import replace_keys
 from linkledger.schemas import AMOUNT, DATE, DOUBLE, FLAG, LONG, MONEY, TEXT, TIME, schema_of
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark
+from linkledger.sources.versioned import Layout, Mark
 from linkledger.sources.warehouse import Warehouse
 from linkledger.streaming.feeds import part_of
-from linkledger.streaming.job import StreamingJob
+from linkledger.streaming.job import StreamingJob, by_tenant_and_day
 
 _CHANGE = schema_of(tenant=TEXT, id=LONG, changed_at=TIME, change_id=LONG, amount=AMOUNT)
 _VIEW = schema_of(viewed_at=TIME, campaign_id=LONG, link=TEXT)
@@ -31,6 +33,11 @@ _HOURS = schema_of(
     alert=FLAG,
     day=DATE,
 )
+_BY_PARTICIPANT = (*PARTICIPANT_KEY, "change_id")
+
+
+def _on_day_of_change(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("day", F.to_date("changed_at"))
 
 
 class PaymentAttribution(StreamingJob):
@@ -46,40 +53,39 @@ class PaymentAttribution(StreamingJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         logged_view = schema_of(*_VIEW, tenant=TEXT, id=LONG, day=DATE)
-        self.views = warehouse.table(f"{self.name}_views", logged_view, partition_by="day")
-        self.matches = warehouse.table(self.name, schema_of(*_CHANGE, *_VIEW), PARTICIPANT_KEY)
+        self.views = warehouse.table(f"{self.name}_views", Layout(logged_view, day="day", order=PARTICIPANT_KEY))
+        self.paid = warehouse.table(f"{self.name}_changes", Layout(_CHANGE, order=_BY_PARTICIPANT))
+        self.matches = warehouse.table(self.name, by_tenant_and_day(schema_of(*_CHANGE, *_VIEW, day=DATE)))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Log the batch's views, and match again the payments of all participants that it names."""
+        """Log the batch, and match again its payers' payments and those that closely follow one of its views."""
         views = (
             with_link(part_of(batch, "views"))
             .dropna(subset=["created", "participant_id"])
             .withColumnsRenamed({"participant_id": "id", "created": "viewed_at"})
         )
+        paid = part_of(batch, "changes").where(participant.is_paid() & ~participant.is_delete())
         self.views.append(views.withColumn("day", F.to_date("viewed_at")), mark)
+        self.paid.append(paid, mark)
 
-        paid = part_of(batch, "changes").where(participant.is_paid() & ~participant.is_delete())
-        touched = paid.select(*PARTICIPANT_KEY).union(views.select(*PARTICIPANT_KEY))
-        stored = found_in(self.matches.read(), touched, PARTICIPANT_KEY)
-        payments = checkpoint(
-            stored.select(*_CHANGE.names)
-            .union(paid.select(*_CHANGE.names))
-            .groupBy(*PARTICIPANT_KEY)
-            .agg(F.min(F.struct(*CHANGE_ORDER, "amount")).alias("earliest"))
-            .select(*PARTICIPANT_KEY, "earliest.*")
-        )
-        self.matches.upsert(join_on(payments, self._last_views(payments), PARTICIPANT_KEY, "left"), mark)
+        following = self.matches.read(self.matches.latest().parts_on(days_around(views, "viewed_at", 0, 1)))
+        viewed = narrowed_to(following, views, PARTICIPANT_KEY).select(*_CHANGE.names)
+        # A payer's stored row, if there is one, lies on the day of one of these.
+        candidates = checkpoint(_on_day_of_change(look_up(self.paid.read(), paid, PARTICIPANT_KEY).union(viewed)))
+        earliest = candidates.groupBy(*PARTICIPANT_KEY).agg(F.min(F.struct(*CHANGE_ORDER, "amount", "day")).alias("it"))
+        payments = checkpoint(earliest.select(*PARTICIPANT_KEY, "it.*"))
+        matched = join_on(payments, self._last_views(payments), PARTICIPANT_KEY, "left")
+        replace_keys(self.matches, candidates, PARTICIPANT_KEY, matched, mark)
 
     def read(self) -> DataFrame:
         """One row per payment; the view's columns are null if it has none."""
-        return self.matches.read().withColumnRenamed("changed_at", "paid_at").drop("change_id")
+        return self.matches.read().withColumnRenamed("changed_at", "paid_at").drop("change_id", "day")
 
     def _last_views(self, payments: DataFrame) -> DataFrame:
-        paid_on = F.to_date("changed_at")
-        days = distinct_days(payments.select(F.explode(F.array(F.date_sub(paid_on, 1), paid_on)).alias("day")), "day")
+        logged = self.views.read(self.views.latest().parts_on(days_around(payments, "changed_at", 1, 0)))
         age = seconds_between(F.col("viewed_at"), F.col("changed_at"))
         return (
-            join_on(self.views.read(partitions=days), broadcast_if_small(payments), PARTICIPANT_KEY)
+            join_on(look_up(logged, payments, PARTICIPANT_KEY), broadcast_if_small(payments), PARTICIPANT_KEY)
             .where(age.between(0, self.lookback_seconds))
             .groupBy(*PARTICIPANT_KEY)
             .agg(F.min(F.struct(age.alias("age"), "campaign_id", "link", "viewed_at")).alias("view"))
@@ -100,8 +106,8 @@ class PaymentFailureAlerts(StreamingJob):
         self.min_failures = min_failures
         self.min_failure_rate = min_failure_rate
         outcome = schema_of(*_CHANGE, failed=FLAG, hour_start=TIME, day=DATE)
-        self.outcomes = warehouse.table(f"{self.name}_outcomes", outcome, partition_by="day")
-        self.hours = warehouse.table(self.name, _HOURS, ["tenant", "hour_start", "day"], "day")
+        self.outcomes = warehouse.table(f"{self.name}_outcomes", Layout(outcome, day="day"))
+        self.hours = warehouse.table(self.name, by_tenant_and_day(_HOURS))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Log the batch's outcomes, and recompute the hours in which they fall."""
@@ -114,8 +120,8 @@ class PaymentFailureAlerts(StreamingJob):
         )
         self.outcomes.append(outcomes, mark)
 
-        hour = self.hours.key
-        logged = self.outcomes.read(partitions=distinct_days(outcomes, "day"))
+        hour = ("tenant", "hour_start", "day")
+        logged = self.outcomes.read(self.outcomes.latest().parts_on(distinct_days(outcomes, "day")))
         touched = found_in(logged, outcomes, hour)
         rate = F.col("failures") / F.col("attempts")
         alert = (F.col("failures") >= self.min_failures) & (rate >= self.min_failure_rate)
@@ -128,7 +134,7 @@ class PaymentFailureAlerts(StreamingJob):
                 total_money(F.when(F.col("failed"), F.col("amount"))).alias("failed_money"),
             )
         )
-        self.hours.upsert(figures.withColumns({"failure_rate": rate, "alert": alert}), mark)
+        replace_keys(self.hours, outcomes, hour, figures.withColumns({"failure_rate": rate, "alert": alert}), mark)
 
     def read(self) -> DataFrame:
         """One row per tenant and hour with an outcome."""
@@ -148,20 +154,20 @@ class StalledPayments(StreamingJob):
         super().__init__(warehouse)
         self.as_of = as_of
         self.limit_seconds = limit_seconds
-        self.changes = warehouse.table(f"{self.name}_changes", schema_of(*_CHANGE, pending=FLAG))
-        self.spells = warehouse.table(self.name, schema_of(*_CHANGE, resolved_at=TIME), PARTICIPANT_KEY)
+        logged = Layout(schema_of(*_CHANGE, pending=FLAG), order=_BY_PARTICIPANT)
+        self.changes = warehouse.table(f"{self.name}_changes", logged)
+        self.spells = warehouse.table(self.name, by_tenant_and_day(schema_of(*_CHANGE, resolved_at=TIME, day=DATE)))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Log the batch's changes, and recompute the spells of its participants that were ever pending."""
+        """Log the batch's changes, and recompute the spells of its participants from their part of the log."""
         pending = participant.is_pending() & ~participant.is_delete()
         self.changes.append(batch.withColumn("pending", pending), mark)
 
-        log = self.changes.read()
-        ever_pending = found_in(log.where("pending"), batch, PARTICIPANT_KEY)
-        history = in_change_order(found_in(log, ever_pending, PARTICIPANT_KEY).distinct())
+        history = in_change_order(look_up(self.changes.read(), batch, PARTICIPANT_KEY).distinct())
         spells = history.run_starts("pending").with_next("resolved_at", F.col("changed_at")).rows.where("pending")
         length = seconds_between(F.col("changed_at"), F.col("resolved_at"))
-        self.spells.replace(history.rows, spells.where(length.isNull() | (length > self.limit_seconds)), mark)
+        stalled = _on_day_of_change(spells.where(length.isNull() | (length > self.limit_seconds)))
+        replace_keys(self.spells, _on_day_of_change(history.rows.where("pending")), PARTICIPANT_KEY, stalled, mark)
 
     def read(self) -> DataFrame:
         """One row per stalled spell, named by its first change."""

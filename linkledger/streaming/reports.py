@@ -1,37 +1,76 @@
 """Keep the daily reports current as views arrive and participants change.
 
 Distinct counts can't be added up, and a changed participant may lower a figure, so no streaming aggregate
-can maintain the report. Each batch instead finds the tenant days that it touches and recomputes just these.
+can maintain the report. Each batch instead finds the *campaign days* that it touches and recomputes just these,
+from their views and the participants that those name. A tenant's other rows of that day are carried over, so
+its day is still published as one unit.
 """
 
+import threading
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from linkledger.functions.times import utc_now
-from linkledger.operators.joins import found_in
-from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
-from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import is_one_of, may_be_one_of
-from linkledger.operators.visitors import PERSON, by_person
-from linkledger.operators.windows import daily_windows, distinct_days, on_report_days, tenant_days
-from linkledger.plans.loading import merge_changes, seed_participants, seed_views, stored_participants
-from linkledger.plans.publishing import restate_days
-from linkledger.schemas import TEXT, schema_of
-from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark
+from pyspark.sql.streaming import StreamingQuery
+
+from linkledger.functions.times import timestamp, utc_now
+from linkledger.operators.changes import PARTICIPANT_KEY
+from linkledger.operators.joins import broadcast_if_small, join_on
+from linkledger.operators.lookups import look_up
+from linkledger.operators.metrics import CAMPAIGN_DAY, link_visitors, metric_facts, visitor_metrics
+from linkledger.operators.report import dashboard_report, render, report_rows
+from linkledger.operators.visitors import CAMPAIGN, PERSON, by_person, named_participants
+from linkledger.operators.windows import daily_windows
+from linkledger.plans.loading import (
+    look_up_participants,
+    merge_changes,
+    seed,
+    seed_participants,
+    seed_views,
+    store_messages,
+    stored_participants,
+)
+from linkledger.plans.publishing import replace_keys
+from linkledger.plans.roster import Roster, compute_in_isolation
+from linkledger.schemas import DATE, LONG, TEXT, schema_of
+from linkledger.session import checkpoint, small_frame
+from linkledger.sources.versioned import Layout, Mark
 from linkledger.sources.warehouse import Warehouse, as_stored_views
 from linkledger.streaming.feeds import part_of
-from linkledger.streaming.job import StreamingJob, not_stored_yet
+from linkledger.streaming.job import REFRESH_SECONDS, StreamingJob
+
+_CAMPAIGN_DAYS = schema_of(tenant=TEXT, report_day=DATE, campaign_id=LONG)
+_OUTCOMES = schema_of(tenant=TEXT, outcome=TEXT)
+
+
+def _campaign_days(views: DataFrame, *more: str) -> DataFrame:
+    return daily_windows(views).select(*CAMPAIGN_DAY, *more).dropna().distinct()
+
+
+def _link_metrics(warehouse: Warehouse, touched: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The link metrics of distinct, checkpointed campaign days. ``find`` gives the participants for some keys."""
+    table = warehouse.views
+    nearby = look_up(table.read(table.latest().parts_of(table.units_of(touched))), touched, CAMPAIGN)
+    visitors = checkpoint(link_visitors(join_on(nearby, broadcast_if_small(touched), CAMPAIGN_DAY, "left_semi")))
+    return visitor_metrics(visitors, metric_facts(find(named_participants(visitors))))
+
+
+class _ParticipantIndex:
+    """The campaign days on which each participant has views, sorted by participant."""
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        layout = Layout(schema_of(*_CAMPAIGN_DAYS, participant_id=LONG), order=PERSON)
+        self.table = warehouse.table("participant_days", layout)
 
-def _days_of_changed(views: DataFrame, changes: DataFrame) -> DataFrame:
-    """The tenant days on which a participant named in ``changes`` has a view."""
-    named = views.where(may_be_one_of(changes) & F.col("participant_id").isNotNull())
-    return tenant_days(found_in(named, by_person(changes), PERSON))
+    def seed(self, views: DataFrame) -> None:
+        seed(self.table, _campaign_days(views, "participant_id"))
 
+    def add(self, views: DataFrame, mark: Mark) -> None:
+        self.table.append(_campaign_days(views, "participant_id"), mark)
 
-def _all_reports(views: DataFrame, participants: DataFrame) -> DataFrame:
-    return dashboard_report(daily_windows(views), participants, utc_now())
+    def touched_by(self, changes: DataFrame) -> DataFrame:
+        return look_up(self.table.read(), by_person(changes), PERSON).select(*CAMPAIGN_DAY).distinct()
 
 
 class _ReportRefresh(StreamingJob):
@@ -39,6 +78,11 @@ class _ReportRefresh(StreamingJob):
         """The report table."""
         return self.warehouse.reports.read()
 
+    def _restate(self, touched: DataFrame, find: Callable[[DataFrame], DataFrame]) -> None:
+        touched = checkpoint(touched)
+        report = render(report_rows(_link_metrics(self.warehouse, touched, find)), utc_now())
+        replace_keys(self.warehouse.reports, touched, CAMPAIGN_DAY, report)
+
 
 class RefreshOnViews(_ReportRefresh):
     """Follows page views, with fixed participants. A view counts on its own day however late it comes."""
@@ -50,10 +94,9 @@ class RefreshOnViews(_ReportRefresh):
         self.participants = participants
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Store the new views, and restate their days."""
+        """Store the new views, and restate their campaign days."""
         self.warehouse.views.append(as_stored_views(batch), mark)
-        views = self.warehouse.views.read()
-        restate_days(self.warehouse.reports, tenant_days(batch), views, self.participants, utc_now())
+        self._restate(_campaign_days(batch), partial(look_up, self.participants, key=PARTICIPANT_KEY))
 
 
 class RefreshOnParticipants(_ReportRefresh):
@@ -63,72 +106,101 @@ class RefreshOnParticipants(_ReportRefresh):
 
     def __init__(self, warehouse: Warehouse, views: DataFrame, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.views = views
+        self.first_views = views
         self.first_participants = participants
+        self.index = _ParticipantIndex(warehouse)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """On the first start, store the participants and the reports of all days."""
+    def prepare(self) -> None:
+        """On the first start, store the views, the participants, the index and the reports of all days."""
+        seed_views(self.warehouse, self.first_views)
         seed_participants(self.warehouse, self.first_participants)
-        reports = _all_reports(self.views, stored_participants(self.warehouse))
-        self.warehouse.reports.upsert(reports, Mark(f"{self.name}/start", 0))
-        return stream
+        views = self.warehouse.views.read()
+        self.index.seed(views)
+        reports = dashboard_report(daily_windows(views), stored_participants(self.warehouse), utc_now())
+        self.warehouse.reports.replace([], reports, Mark(f"{self.name}/start", 0))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Merge the changes, and restate the days of their participants."""
+        """Log the changes, and restate the campaign days of their participants."""
         merge_changes(self.warehouse, batch, mark)
-        touched = _days_of_changed(self.views, batch)
-        restate_days(self.warehouse.reports, touched, self.views, stored_participants(self.warehouse), utc_now())
+        self._restate(self.index.touched_by(batch), partial(look_up_participants, self.warehouse))
 
 
 class LiveReportService(_ReportRefresh):
-    """Follows ``together(messages=..., changes=...)`` and keeps the reports of ``tenants`` current.
+    """Follows ``together(messages=..., changes=...)`` and keeps the reports of the tenants on a roster current.
 
-    Both feeds pass through one query, whose batches run one after another, so no two refreshes ever write
-    the same day at once. The view and participant tables are kept for all tenants, served or not.
+    Views and participants are stored for all tenants, and the campaign days that they touch are noted as due.
+    Each refresh calls ``roster`` anew and restates what is due for the tenants that are ready. So one that is
+    new, back online or mended catches up on just what it missed, and one that fails stops no other.
     """
 
     name = "live_reports"
 
-    def __init__(self, warehouse: Warehouse, tenants: DataFrame, views: DataFrame, participants: DataFrame) -> None:
+    def __init__(
+        self, warehouse: Warehouse, roster: Callable[[], Roster], views: DataFrame, participants: DataFrame
+    ) -> None:
         super().__init__(warehouse)
-        self.tenants = checkpoint(tenants.select("tenant"))
-        self.served = is_one_of(self.tenants)
+        self.roster = roster
         self.first_views = views
         self.first_participants = participants
+        self.index = _ParticipantIndex(warehouse)
+        self.due = warehouse.table(f"{self.name}_due", Layout(_CAMPAIGN_DAYS, by_tenant=True))
+        # Batches and refreshes without input run in different threads, and must never write at once.
+        self._writing = threading.RLock()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Store the views and participants on the first start, and build all days of newly served tenants.
-
-        A tenant that returns after a run without it counts as new, since that run left its reports behind.
-        """
+    def prepare(self) -> None:
+        """On the first start, store the views, the participants and the index, and note all days as due."""
         seed_views(self.warehouse, self.first_views)
         seed_participants(self.warehouse, self.first_participants)
-        roster = self.warehouse.table(f"{self.name}_tenants", schema_of(tenant=TEXT))
-        newcomers, leavers = self.tenants.subtract(roster.read()), roster.read().subtract(self.tenants)
-        if not newcomers.union(leavers).isEmpty():
-            views = self.warehouse.views.read().where(is_one_of(newcomers))
-            self.warehouse.reports.upsert(_all_reports(views, stored_participants(self.warehouse)))
-            roster.overwrite(self.tenants)
-        return stream
+        views = self.warehouse.views.read()
+        self.index.seed(views)
+        seed(self.due, _campaign_days(views))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle a batch while no other refresh is under way."""
+        with self._writing:
+            super().process(batch, batch_id)
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Store what both feeds brought, then restate each touched tenant day once."""
-        new_views = self._store_messages(part_of(batch, "messages"), mark)
+        """Store what both feeds brought, note what it touches, and refresh."""
+        new_views = store_messages(self.warehouse, self.warehouse.views, part_of(batch, "messages"), mark)
+        self.index.add(new_views, mark)
         changes = part_of(batch, "changes")
         merge_changes(self.warehouse, changes, mark)
-        views = self._served_views()
-        touched = tenant_days(new_views.where(self.served)).union(_days_of_changed(views, changes)).distinct()
-        restate_days(self.warehouse.reports, touched, views, stored_participants(self.warehouse), utc_now())
-
-    def _served_views(self) -> DataFrame:
-        return self.warehouse.views.read().where(self.served)
-
-    def _store_messages(self, messages: DataFrame, mark: Mark) -> DataFrame:
-        """Store the messages not seen before, and return the views of all valid ones."""
-        decoded = checkpoint(decode_messages(messages))
-        self.warehouse.quarantine.upsert(rejected_messages(decoded), mark)
-        views = as_stored_views(accepted_views(decoded, "message_id"))
-        same_days = on_report_days(distinct_days(views)) | F.col("report_day").isNull()
-        known = self.warehouse.views.read().where(same_days)
-        self.warehouse.views.append(not_stored_yet(views, known, "message_id"), mark)
-        return views
+        self.due.append(_campaign_days(new_views).union(self.index.touched_by(changes)).distinct(), mark)
+        self.refresh()
+
+    def wait(self, query: StreamingQuery) -> None:
+        """Also refresh after each minute without a batch, and at the end, so that returning tenants catch up."""
+        ended = False
+        while not ended:
+            before = query.lastProgress
+            ended = query.awaitTermination(REFRESH_SECONDS)
+            progress = query.lastProgress
+            if progress is None or progress.numInputRows == 0 or (before and before.batchId == progress.batchId):
+                self.refresh()
+
+    def refresh(self) -> None:
+        """Restate what is due for the tenants that can be served now, and log each outcome in ``refreshes``."""
+        with self._writing:
+            roster, run_time, version = self.roster(), utc_now(), self.due.latest()
+
+            def due_for(tenants: Sequence[str]) -> list:
+                return version.parts_of((tenant, None) for tenant in tenants)
+
+            def report(tenants: Sequence[str]) -> DataFrame:
+                touched = checkpoint(self.due.read(due_for(tenants)).distinct())
+                links = _link_metrics(self.warehouse, touched, partial(look_up_participants, self.warehouse))
+                return roster.report(links, run_time)
+
+            waiting = sorted({part.tenant for part in due_for(roster.ready)})
+            reports, failed = compute_in_isolation(waiting, report)
+            if done := due_for(sorted(set(waiting) - set(failed))):
+                rows = reduce(DataFrame.unionByName, reports)
+                replace_keys(self.warehouse.reports, self.due.read(done), CAMPAIGN_DAY, rows)
+                self.due.rewrite(version, done, None)
+
+            stamp = {"run_time": timestamp(run_time)}
+            outcomes = small_frame(self.warehouse.spark, list(roster.outcomes(failed).items()), _OUTCOMES)
+            self.warehouse.record("refreshes", outcomes.withColumns(stamp))
+            if roster.catalogue is not None:
+                self.warehouse.record("refresh_skipped_metrics", roster.skipped_metrics().withColumns(stamp))

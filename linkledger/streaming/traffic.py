@@ -1,28 +1,35 @@
 """Live figures from the stream of page views."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions import participant
 from linkledger.functions.aggregates import total, total_money, views_where
 from linkledger.functions.times import at_time, hour_start, minute_start
-from linkledger.operators.joins import found_in
+from linkledger.operators.changes import PARTICIPANT_KEY
+from linkledger.operators.joins import found_in, join_on, not_found_in
+from linkledger.operators.lookups import look_up
 from linkledger.operators.runs import number_runs, slot_of
 from linkledger.operators.visitors import (
     CAMPAIGN,
     PERSON,
     by_person,
+    named_participants,
     of_participants,
     participant_facts,
     views_per_visitor,
+    with_link,
     with_participants,
 )
-from linkledger.operators.windows import distinct_days
+from linkledger.operators.windows import days_around, distinct_days
+from linkledger.plans.publishing import replace_keys
 from linkledger.schemas import DATE, LONG, MONEY, TEXT, TIME, schema_of
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark
+from linkledger.sources.versioned import Layout, Mark
 from linkledger.sources.warehouse import Warehouse
-from linkledger.streaming.job import StreamingJob, add_to_counters
+from linkledger.streaming.job import StreamingJob, add_to_counters, by_tenant_and_day
 
 _MINUTES = schema_of(
     tenant=TEXT,
@@ -38,19 +45,17 @@ _WINDOWS = schema_of(
     tenant=TEXT, window_end=TIME, views=LONG, leads=LONG, paid_leads=LONG, money_received=MONEY, day=DATE
 )
 _COUNTED_PEOPLE = schema_of(tenant=TEXT, participant_id=LONG, hours=LONG, day=DATE)
-_LEADS = schema_of(
-    tenant=TEXT,
-    campaign_id=LONG,
-    participant_id=LONG,
-    first_view=TIME,
-    link=TEXT,
-    telephone=TEXT,
-    name=TEXT,
-    email=TEXT,
-)
-_SPANS = schema_of(tenant=TEXT, participant_id=LONG, started=TIME, ended=TIME, views=LONG)
+_FIRST_VIEWS = schema_of(tenant=TEXT, campaign_id=LONG, participant_id=LONG, first_view=TIME, link=TEXT)
+_LEADS = schema_of(*_FIRST_VIEWS, telephone=TEXT, name=TEXT, email=TEXT, day=DATE)
+_SPANS = schema_of(tenant=TEXT, participant_id=LONG, started=TIME, ended=TIME, views=LONG, day=DATE)
 
+_LEAD = (*CAMPAIGN, "participant_id")
 _ALL_HOURS = 2**24 - 1
+_DAY_SECONDS = 86_400
+
+
+def _named_in(views: DataFrame, participants: DataFrame) -> DataFrame:
+    return look_up(participants, named_participants(views), PARTICIPANT_KEY)
 
 
 class MinuteTraffic(StreamingJob):
@@ -60,15 +65,15 @@ class MinuteTraffic(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.people = participant_facts(participants)
-        self.minutes = warehouse.table(self.name, _MINUTES, [*CAMPAIGN, "minute_start", "day"], "day")
+        self.participants = participants
+        self.minutes = warehouse.table(self.name, by_tenant_and_day(_MINUTES))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Add the batch's views to their minutes."""
         minute = minute_start(F.col("created")).alias("minute_start")
         visitors = views_per_visitor(batch.dropna(subset="created"), *CAMPAIGN, minute)
         increments = (
-            with_participants(visitors, self.people)
+            with_participants(visitors, participant_facts(_named_in(batch, self.participants)))
             .groupBy(*CAMPAIGN, "minute_start")
             .agg(
                 F.sum("views").alias("views"),
@@ -76,8 +81,9 @@ class MinuteTraffic(StreamingJob):
                 views_where(F.col("is_paid")).alias("paid_views"),
                 views_where(F.col("is_abandoned")).alias("abandoned_views"),
             )
+            .withColumn("day", F.to_date("minute_start"))
         )
-        add_to_counters(self.minutes, increments.withColumn("day", F.to_date("minute_start")), mark)
+        add_to_counters(self.minutes, increments, [*CAMPAIGN, "minute_start", "day"], mark)
 
     def read(self) -> DataFrame:
         """One row per campaign and minute with views."""
@@ -96,29 +102,32 @@ class TrailingDay(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.people = participant_facts(participants).select(*PERSON, "is_lead", "is_paid", "paid_amount")
-        self.windows = warehouse.table(self.name, _WINDOWS, ["tenant", "window_end", "day"], "day")
-        self.counted = warehouse.table(f"{self.name}_people", _COUNTED_PEOPLE, partition_by="day")
+        self.participants = participants
+        self.windows = warehouse.table(self.name, by_tenant_and_day(_WINDOWS))
+        self.counted = warehouse.table(f"{self.name}_people", Layout(_COUNTED_PEOPLE, day="day", order=PERSON))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Add the batch's views and its newly seen people to their windows."""
         hour = hour_start(F.col("created")).alias("hour")
-        visitors = with_participants(views_per_visitor(batch.dropna(subset="created"), "tenant", hour), self.people)
+        facts = participant_facts(_named_in(batch, self.participants))
+        people = facts.select(*PERSON, "is_lead", "is_paid", "paid_amount")
+        visitors = with_participants(views_per_visitor(batch.dropna(subset="created"), "tenant", hour), people)
         covered = checkpoint(visitors).select("*", self._windows_after(F.col("hour")))
         newcomers = checkpoint(self._not_yet_counted(covered))
 
         traffic = covered.select(
             "tenant", "day", "hours", "views", (F.col("paid_amount") * F.col("views")).alias("money_received")
         )
-        people = newcomers.select(
+        new_people = newcomers.select(
             "tenant",
             "day",
             "hours",
             F.col("is_lead").cast("long").alias("leads"),
             F.col("is_paid").cast("long").alias("paid_leads"),
         )
+        increments = self._per_window(traffic.unionByName(new_people, allowMissingColumns=True))
+        add_to_counters(self.windows, increments, ["tenant", "window_end", "day"], mark)
         # People are noted last, so that a batch replayed after a stop finds the same newcomers.
-        add_to_counters(self.windows, self._per_window(traffic.unionByName(people, allowMissingColumns=True)), mark)
         self.counted.append(newcomers, mark)
 
     def read(self) -> DataFrame:
@@ -142,11 +151,8 @@ class TrailingDay(StreamingJob):
             .groupBy(*PERSON, "day")
             .agg(F.bit_or("hours").alias("hours"), *(F.max(flag).alias(flag) for flag in ("is_lead", "is_paid")))
         )
-        counted = (
-            self.counted.read(partitions=distinct_days(covered, "day"))
-            .groupBy(*PERSON, "day")
-            .agg(F.bit_or("hours").alias("counted"))
-        )
+        noted = self.counted.read(self.counted.latest().parts_on(distinct_days(covered, "day")))
+        counted = look_up(noted, covered, PERSON).groupBy(*PERSON, "day").agg(F.bit_or("hours").alias("counted"))
         new_hours = F.col("hours").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
         return seen.join(counted, [*PERSON, "day"], "left").withColumn("hours", new_hours).where("hours != 0")
 
@@ -167,37 +173,38 @@ class TrailingDay(StreamingJob):
 class NewLeads(StreamingJob):
     """Lists each campaign's leads once, with the view that first brought them and their contact details.
 
-    A streaming aggregate holds each visitor's earliest view, so an earlier one that arrives late corrects
-    the row. That state is one small entry per campaign and visitor.
+    Only leads are remembered, each with its earliest view, so an earlier one that arrives late corrects the row.
     """
 
     name = "new_leads"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, participants: DataFrame) -> None:
         super().__init__(warehouse)
-        self.contacts = by_person(participants.where(participant.is_lead()), "telephone", "name", "email")
-        self.leads = warehouse.table(self.name, _LEADS, [*CAMPAIGN, "participant_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream of visitors' earliest views."""
-        earliest = F.min(F.struct(F.col("created").alias("first_view"), F.col("view_r").alias("link")))
-        return (
-            stream.dropna(subset=["created", "campaign_id", "participant_id"])
-            .groupBy(*self.leads.key)
-            .agg(earliest.alias("earliest"))
-            .select(*self.leads.key, "earliest.*")
-        )
+        self.participants = participants.where(participant.is_lead())
+        self.first_views = warehouse.table(f"{self.name}_first_views", Layout(_FIRST_VIEWS, order=PERSON))
+        self.leads = warehouse.table(self.name, by_tenant_and_day(_LEADS))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Upsert the batch's visitors that are leads."""
-        # Spark commits the aggregate's state only when the batch is read in full, even a replayed one.
-        visitors = checkpoint(batch)
-        self.leads.upsert(of_participants(visitors, self.contacts), mark)
+        """Write the batch's leads that are new to their campaign, or that came earlier than was known."""
+        views = with_link(batch).dropna(subset=["created", *_LEAD]).withColumnRenamed("created", "first_view")
+        contacts = by_person(_named_in(views, self.participants), "telephone", "name", "email")
+        seen = of_participants(self._earliest(views, "earliest"), contacts)
+        known = self._earliest(look_up(self.first_views.read(), views, PERSON), "known")
+        news = checkpoint(join_on(seen, known, _LEAD, "left").where("known IS NULL OR earliest < known"))
+
+        corrected = news.where("known IS NOT NULL").withColumn("day", F.to_date("known.first_view"))
+        rows = news.select("*", "earliest.*").withColumn("day", F.to_date("first_view"))
+        replace_keys(self.leads, corrected, _LEAD, rows, mark)
+        # First views are noted last, so that a batch replayed after a stop finds the same news.
+        self.first_views.append(rows, mark)
 
     def read(self) -> DataFrame:
         """One row per campaign and lead."""
-        return self.leads.read()
+        return self.leads.read().drop("day")
+
+    @staticmethod
+    def _earliest(views: DataFrame, name: str) -> DataFrame:
+        return views.groupBy(*_LEAD).agg(F.min(F.struct("first_view", "link")).alias(name))
 
 
 class ViewBursts(StreamingJob):
@@ -209,29 +216,46 @@ class ViewBursts(StreamingJob):
         super().__init__(warehouse)
         self.gap_seconds = gap_seconds
         self.min_views = min_views
-        self.slots = warehouse.table(f"{self.name}_slots", _SPANS)
-        self.bursts = warehouse.table(self.name, _SPANS, PERSON)
+        self.slots = warehouse.table(f"{self.name}_slots", Layout(_SPANS, day="day", order=PERSON))
+        self.bursts = warehouse.table(self.name, by_tenant_and_day(_SPANS, dated_by="ended"))
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
-        """Log the batch's time slots, and recompute the bursts of its participants.
+        """Join the batch's time slots to the runs next to them, and then log the slots.
 
-        A late view can lengthen or join runs but never ends one, so a participant never loses all bursts.
+        Such a run is either a stored burst, or so short that all its slots lie on the neighbouring days.
         """
         views = batch.dropna(subset=["created", "participant_id"]).select(
             *PERSON, F.col("created").alias("started"), F.col("created").alias("ended"), F.lit(1).alias("views")
         )
         slot = slot_of("started", self.gap_seconds)
-        self.slots.append(self._merged(views, slot), mark)
-        history = found_in(self.slots.read(), views, PERSON)
-        runs = self._merged(number_runs(self._merged(history, slot), self.gap_seconds), F.col("run"))
-        self.bursts.upsert(runs.where(F.col("views") >= self.min_views), mark)
+        new = checkpoint(self._merged(views, slot))
+        reach = math.ceil(self.gap_seconds * self.min_views / _DAY_SECONDS)
+        days, tenants = days_around(new, "started", reach, reach), {tenant for tenant, _ in self.bursts.units_of(new)}
+
+        version = self.bursts.latest()
+        parts = [p for p in version.parts if p.tenant in tenants and any(p.day <= day <= p.latest for day in days)]
+        stored, logged = self.bursts.read(parts), self.slots.read(self.slots.latest().parts_on(days))
+        old = self._merged(found_in(look_up(logged, new, PERSON), new, PERSON), slot)
+        spans = self._each_view_once(found_in(stored, new, PERSON), old).unionByName(new)
+        runs = self._merged(number_runs(spans, self.gap_seconds), F.col("run"))
+        rows = not_found_in(stored, new, PERSON).unionByName(runs.where(F.col("views") >= self.min_views))
+        self.bursts.rewrite(version, parts, rows, mark)
+        self.slots.append(new, mark)
 
     def read(self) -> DataFrame:
         """One row per burst, those still going on included."""
-        return self.bursts.read()
+        return self.bursts.read().drop("day")
 
     @staticmethod
     def _merged(spans: DataFrame, unit: Column) -> DataFrame:
-        return spans.groupBy(*PERSON, unit).agg(
+        merged = spans.groupBy(*PERSON, unit).agg(
             F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("views").alias("views")
         )
+        return merged.withColumn("day", F.to_date("started")).select(*_SPANS.names)
+
+    @staticmethod
+    def _each_view_once(bursts: DataFrame, slots: DataFrame) -> DataFrame:
+        """The ``bursts``, and the ``slots`` that lie in none of them."""
+        spans = bursts.withColumn("burst_end", F.col("ended")).unionByName(slots, allowMissingColumns=True)
+        spans = spans.withColumn("covered", F.max("burst_end").over(Window.partitionBy(*PERSON).orderBy("started")))
+        return spans.where("burst_end IS NOT NULL OR covered IS NULL OR covered < ended").select(*_SPANS.names)

@@ -23,8 +23,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Keeping the history of thousands of queries would fill the default heap.
             "spark.sql.ui.retainedExecutions": "10",
-            # Lets the many short streams share their generated code.
-            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the session's zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },
@@ -37,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

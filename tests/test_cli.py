@@ -39,7 +39,7 @@ def test_daily_tells_by_its_status_whether_every_tenant_was_served(run, awkward,
     assert_matches_sql(warehouse.read("reports").drop("is_total"), jobs_sql.REPORTS_AFTER_DAILY_JOB, awkward.folder)
 
     (tmp_path / "tenants.json").write_text('["db_practice_a"]')
-    assert run("daily", DAY, f"--tenant-list={tmp_path / 'tenants.json'}") == 0
+    assert run("daily", "--trailing", f"--tenant-list={tmp_path / 'tenants.json'}") == 0
     assert capsys.readouterr().out == "done\tdb_practice_a\n"
 
 
@@ -80,10 +80,24 @@ def test_from_dumps_and_changes_to_reports(run, awkward, warehouse, tmp_path):
 
 
 def test_serve(run, feed, awkward, warehouse):
-    run("serve", f"--messages={feed('view_messages')}", f"--changes={feed('participant_changes')}", "--drain")
+    options = [f"--messages={feed('view_messages')}", f"--changes={feed('participant_changes')}", "--drain"]
+    run("serve", *options, "--unchecked")
     assert_matches_sql(warehouse.read("reports").drop("created"), live_sql.REPORTS_AFTER_BOTH_FEEDS, awkward.folder)
 
 
+def test_serve_skips_tenants_whose_tables_are_unfit(run, feed, warehouse):
+    run("serve", f"--messages={feed('view_messages')}", f"--changes={feed('participant_changes')}", "--drain")
+    outcomes = dict(rows_of(warehouse.read("refreshes"), "tenant", "outcome"))
+    assert (outcomes["DB_PRACTICE_A"], outcomes["007"]) == ("unreadable", "unwritable")
+    assert {outcomes[tenant] for (tenant,) in rows_of(warehouse.read("reports"), "tenant")} == {"done"}
+
+
+def test_the_changes_from_an_erased_copy_back_to_its_source_are_inserts(run, awkward, warehouse, tmp_path):
+    cli.main(["erase", f"--data={awkward.folder}", f"--output={tmp_path / 'erased'}"])
+    run("capture-changes", f"--previous={tmp_path / 'erased'}")
+    assert set(rows_of(warehouse.read("captured_changes"), "op")) == {("insert",)}
+
+
 def test_stream(run, feed, awkward, warehouse):
     run("stream", "--job=new_leads", f"--views={feed('page_views')}", "--drain")
     assert_matches_sql(warehouse.read("new_leads"), live_sql.NEW_LEADS, awkward.folder)

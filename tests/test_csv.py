@@ -82,6 +82,16 @@ def test_a_dump_with_a_wrong_header_leaves_the_tenants_stored_rows(warehouse, tm
     assert rows_of(warehouse.views.read(), "tenant", "view_r") == [("a", "old")]
 
 
+def test_a_dump_with_one_bad_file_among_good_ones_is_refused_whole(warehouse, tmp_path):
+    for tenant in "ab":
+        write_dump(tmp_path / "first", tenant, VIEW_HEADER, "1,old,,2025-02-01 10:00:00")
+        write_dump(tmp_path / "second", tenant, VIEW_HEADER, "1,new,,2025-02-01 10:00:00")
+    write_dump(tmp_path / "second", "a", "something,else", name="rest.csv")
+    assert [load_tenant_dumps(warehouse, str(tmp_path / folder)) for folder in ("first", "second")] == [[], ["a"]]
+    assert rows_of(warehouse.views.read(), "tenant", "view_r") == [("a", "old"), ("b", "new")]
+    assert rows_of(warehouse.read("unreadable_records"), "problem") == [("bad_header",), ("incomplete_dump",)]
+
+
 def test_each_tenant_gets_one_ordered_file_and_no_export_is_overwritten(awkward, tmp_path):
     report = dashboard_report(day_window(awkward.views, DAY), awkward.participants, RUN_TIME)
     sizes = rows_of(export_report(report, str(tmp_path / "out")).groupBy("tenant").count(), "count")

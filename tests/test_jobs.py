@@ -2,20 +2,25 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import select_tenants
+from linkledger.operators.tenants import InvalidTenantListError, select_tenants, tenant_names
 from linkledger.operators.windows import daily_windows, day_window
-from linkledger.plans import daily, history, loading, publishing
+from linkledger.plans import daily, erasure, history, loading, publishing
 from linkledger.plans.daily import DailyReportJob, WriteMode
-from linkledger.queries import jobs_sql
-from linkledger.schemas import TENANTS
+from linkledger.plans.roster import Roster, compute_in_isolation
+from linkledger.queries import jobs, jobs_sql, steps
+from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS, REPORT, TENANTS, VIEW_MESSAGES
+from linkledger.session import SPARK_ERRORS
 from linkledger.sources.dataset import Dataset, read_tenant_list
-from linkledger.sources.versioned import Mark
-from tests.builders import DAY, RUN_TIME, catalogue, frame, person, stored_row, view, write_dataset
+from linkledger.sources.versioned import VersionedTable, WriteConflictError
+from tests.builders import DAY, RUN_TIME, catalogue, frame, message, person, stored_row, view, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 LISTED = ["good", "quiet", "old", "offline", "unreadable", "unwritable", "unknown"]
@@ -131,19 +136,72 @@ def test_a_run_that_is_overtaken_by_a_later_one_changes_nothing(job, data, wareh
     assert rows_of(warehouse.reports.read().where("link = 'a'"), "created") == [(later.run_time,)] * 2
 
 
+def test_an_older_run_publishes_only_the_tenants_that_a_later_one_left_out(job, warehouse):
+    later = replace(job, run_time=RUN_TIME + timedelta(minutes=1))
+    later.serve(Roster({"good": None, "old": "offline"}))
+    status = job.serve(Roster({"good": None, "old": None}))
+    assert rows_of(status) == [("good", "overtaken", 0, 0, 3), ("old", "done", 1, 2, 2)]
+    stamps = rows_of(warehouse.reports.read().where("link = 'a'"), "tenant", "created")
+    assert stamps == [("good", later.run_time), ("old", RUN_TIME)]
+
+
+@pytest.mark.parametrize(("affected", "most_attempts"), [("", 2), ("tenant", 25)], ids=["any run", "any real tenant"])
+def test_an_error_that_is_no_tenants_fault_is_raised_after_few_attempts(spark, affected, most_attempts):
+    attempts = []
+
+    def compute(tenants):
+        attempts.append(tenants)
+        return spark.range(1).select(F.assert_true(F.lit(not tenants[0].startswith(affected))).cast("int"))
+
+    with pytest.raises(SPARK_ERRORS):
+        compute_in_isolation([f"tenant {number}" for number in range(200)], compute)
+    assert len(attempts) <= most_attempts
+
+
+@pytest.mark.parametrize("mode", WriteMode)
+def test_a_run_reads_no_unrelated_report_day(spark, job, data, warehouse, mode):
+    warehouse.reports.append(frame(spark, REPORT, [stored_row("good", "2025-01-15")]))
+    for path in Path(warehouse.reports.path).rglob("report_day=2025-01-15/*.parquet"):
+        path.write_text("corrupted for the test")
+    status = replace(job, mode=mode).run(data.tenant_list("active"))
+    assert rows_of(status.where("tenant = 'good'")) == [("good", "done", 1, 2, 4)]
+
+
+def test_metric_fallback_can_be_turned_off(job, data, warehouse):
+    replace(job, metric_fallback=False).run(data.tenant_list("active"))
+    assert rows_of(warehouse.reports.read().where("link = 'a'"), "money_received") == [("5.00",)] * 2
+
+
+def test_delete_and_append_gives_up_on_a_table_that_keeps_changing(spark, warehouse, monkeypatch):
+    rewrite, nothing = VersionedTable.rewrite, frame(spark, REPORT, [])
+
+    def rewrite_after_another_writer(table, version, *arguments):
+        rewrite(table, version, [], None)
+        return rewrite(table, version, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "rewrite", rewrite_after_another_writer)
+    with pytest.raises(WriteConflictError, match="attempts"):
+        publishing.delete_and_append(warehouse.reports, ["good"], DAY, nothing)
+
+
+def test_a_malformed_list_is_not_taken_for_an_empty_allowlist(spark, data):
+    with pytest.raises(InvalidTenantListError):
+        steps.tenant_allowlist(spark, data.folder, "broken")
+
+
 def test_no_version_of_the_table_mixes_overlapping_runs(awkward, warehouse):
-    table, tenants = warehouse.reports, awkward.views.select("tenant")
+    table, tenants = warehouse.reports, tenant_names(awkward.views.select("tenant").distinct())
 
     def run(minute: int) -> None:
         views = day_window(awkward.views, DAY).where(f"hour(created) >= {minute}")
         report = dashboard_report(views, awkward.participants, RUN_TIME + timedelta(minutes=minute))
         sizes[RUN_TIME + timedelta(minutes=minute)] = report.count()
-        publishing.replace_day(table, tenants, DAY, report, Mark("report", minute))
+        publishing.replace_day(table, tenants, DAY, report, RUN_TIME + timedelta(minutes=minute))
 
     sizes = {}
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(run, range(4)))
-    versions = [table.read(table.version(number)) for number in range(1, table.latest().number + 1)]
+    versions = [table.read(table.version(number).parts) for number in range(1, table.latest().number + 1)]
     seen = [rows_of(version.groupBy("created").count()) for version in versions]
     assert all(len(runs) == 1 and runs[0] in sizes.items() for runs in seen)
     assert seen == sorted(seen) and seen[-1][0][0] == max(sizes)
@@ -179,9 +237,29 @@ def test_a_stopped_backfill_resumes_without_redoing_or_doubling_days(awkward, wa
     assert_same_rows(warehouse.reports.read(), unbroken)
 
 
-@pytest.mark.parametrize("tenants_in_filter", [1000, 1])
-def test_refreshing_twice_equals_refreshing_once(awkward, warehouse, monkeypatch, tenants_in_filter):
-    monkeypatch.setattr("linkledger.operators.tenants._MAX_TENANTS_IN_FILTER", tenants_in_filter)
+def test_a_backfill_needs_its_sources_only_before_the_first_step(spark, warehouse, tmp_path, monkeypatch):
+    views = [view(participant_id=1, created=f"2025-01-0{day} 12:00") for day in (1, 2, 3)]
+    data = Dataset(spark, write_dataset(tmp_path / "data", page_views=views, participants=[person(1, name="n")]))
+
+    def spoil_sources_and_write(*arguments):
+        for name in ("page_views", "participants"):
+            Path(data.path(name)).write_text("corrupted for the test")
+        publishing.replace_whole_days(*arguments)
+
+    monkeypatch.setattr(history, "replace_whole_days", spoil_sources_and_write)
+    history.backfill(warehouse, data.views, data.participants, RUN_TIME, days_per_step=1)
+    assert rows_of(warehouse.reports.read(), "views", "leads") == [(1, 1)] * 6
+
+
+def test_a_refresh_remembers_the_views_of_those_before_it(spark, warehouse):
+    views, people = frame(spark, PAGE_VIEWS, [view()]), frame(spark, PARTICIPANTS, [])
+    for message_ids in ([1], [2], [1, 3]):
+        messages = frame(spark, VIEW_MESSAGES, [message(number, json.dumps(view())) for number in message_ids])
+        history.refresh_touched_days(warehouse, messages, views, people, RUN_TIME)
+    assert rows_of(warehouse.reports.read(), "views") == [(4,), (4,)]
+
+
+def test_refreshing_twice_equals_refreshing_once(awkward, warehouse):
     publishing.import_reports(warehouse.reports, awkward.stored_reports)
     for _ in range(2):
         history.refresh_touched_days(warehouse, awkward.messages, awkward.views, awkward.participants, RUN_TIME)
@@ -212,3 +290,14 @@ def test_changes_may_be_merged_newest_first_and_more_than_once(awkward, warehous
     for part in ("changed_at >= '2025-02-02'", "changed_at < '2025-02-02'", "change_id % 2 = 0"):
         loading.merge_changes(warehouse, awkward.changes.where(part))
     assert_matches_sql(loading.stored_participants(warehouse), jobs_sql.MERGED_PARTICIPANTS, awkward.folder)
+
+
+def test_erasing_is_final_and_changes_no_remaining_participant(spark, awkward, tmp_path):
+    once, twice = Dataset(spark, str(tmp_path / "once")), Dataset(spark, str(tmp_path / "twice"))
+    erasure.erase_participants(awkward, once.folder)
+    erasure.erase_participants(once, twice.folder)
+    for name in ("participants", "participant_changes", "page_views"):
+        assert_same_rows(twice.table(name), once.table(name))
+    assert_matches_sql(jobs.participant_upsert(spark, once.folder), jobs_sql.MERGED_PARTICIPANTS, awkward.folder)
+    with pytest.raises(erasure.IncompleteErasureError):
+        erasure.verify_erasure(awkward, erasure.final_deletes(awkward.changes))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.operators.joins import found_in, join_on
+from linkledger.operators.lookups import BLOOM_WORDS, narrowed_to
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.visitors import with_participants
 from linkledger.operators.windows import day_window, tenant_day_windows, tenant_days
 from linkledger.plans.loading import seed_views
-from linkledger.queries import analytics, steps
+from linkledger.queries import analytics, jobs, steps
 from linkledger.sources.dataset import Dataset
 from linkledger.sources.warehouse import as_stored_views
 from tests.builders import DAY, RUN_TIME
@@ -30,12 +31,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_report_scans_and_joins_once_and_stays_in_the_jvm(awkward, configure):
+def test_the_report_narrows_participants_first_and_then_joins_once_in_the_jvm(awkward, configure):
     configure(NO_BROADCAST)
     plan = plan_of(dashboard_report(day_window(awkward.views, DAY), awkward.participants, RUN_TIME))
-    assert plan.count("FileScan") == 2 and plan.count("Join") == 1
-    assert "GreaterThanOrEqual(created,2025-02-01T00:00)" in plan
-    assert not re.search("Python|Broadcast|SinglePartition|SortAggregate", plan)
+    assert plan.count("SortMergeJoin") == plan.count("BroadcastHashJoin") == 1 and plan.count("Join") == 2
+    assert plan.count("GreaterThanOrEqual(created,2025-02-01T00:00)") == 2 and plan.count("FileScan") == 3
+    assert plan.index("regexp_extract") < plan.index("BroadcastHashJoin") < plan.index("participants.parquet")
+    assert re.search(rf"(?s)BroadcastExchange.*bit_or.*pmod\(xxhash64[^\n]*{BLOOM_WORDS}", plan)
+    assert not re.search("Python|SinglePartition|SortAggregate", plan)
+
+
+def test_the_bloom_filter_keeps_all_wanted_keys_and_few_others(spark):
+    rows = spark.range(300_000).selectExpr("string(id % 7) AS tenant", "id")
+    kept = narrowed_to(rows, rows.where("id % 10 = 0"), ["tenant", "id"])
+    wanted, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 != 0)").first()
+    assert wanted == 30_000 and others < 30
+
+
+def test_reading_a_replaced_report_day_needs_no_shuffle(spark, awkward):
+    plan = plan_of(jobs.report_replace_day(spark, awkward.folder).where(F.col("report_day") == DAY))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-02-01", plan)
 
 
 def test_one_metric_reads_only_the_columns_it_needs(spark, awkward):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from linkledger.analytics.campaigns import audience_overlap
 from linkledger.operators.skew import LARGE_GROUP_SETTING
 from linkledger.queries import (
     analytics,
@@ -31,6 +32,8 @@ STATEMENTS = {
     report.enriched_views: report_sql.ENRICHED_VIEWS,
     report.participant_sms_parts: report_sql.PARTICIPANT_SMS_PARTS,
     jobs.daily_report_job: jobs_sql.REPORTS_AFTER_DAILY_JOB,
+    jobs.scheduled_trailing_job: jobs_sql.REPORTS_AFTER_TWO_TRAILING_RUNS,
+    jobs.participant_erasure: jobs_sql.ERASURE_SUMMARY,
     jobs.report_tenant_isolation: jobs_sql.TENANT_OUTCOMES,
     jobs.discovered_tenants_report: jobs_sql.DISCOVERED_TENANTS_REPORT,
     jobs.trailing_report_job: jobs_sql.TRAILING_REPORT,
@@ -142,6 +145,9 @@ WITH_LARGE_GROUP_HANDLING = [
     report.enriched_views,
     jobs.participant_history,
     jobs.report_sorted_export,
+    jobs.participant_erasure,
+    steps.views_left_join,
+    steps.filter_leads,
     analytics.supporter_profiles,
     analytics.recurring_lead_churn,
     analytics.failed_payment_recovery,
@@ -180,3 +186,8 @@ def test_when_groups_are_sliced_or_salted(spark, awkward, configure, query):
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_awkward_rows_give_each_statement_something_to_compare(awkward, query):
     assert sql_rows(awkward.folder, STATEMENTS[query])
+
+
+def test_audiences_overlap_alike_when_each_campaign_is_a_block_of_its_own(awkward):
+    overlap = audience_overlap(awkward.views, awkward.participants, block_campaigns=1)
+    assert_matches_sql(overlap, analytics_sql.AUDIENCE_OVERLAP, awkward.folder)

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from linkledger.operators.tenants import select_tenants
+from linkledger.plans.roster import Roster
 from linkledger.queries import live_sql
 from linkledger.queries.defaults import END_OF_HISTORY
-from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS, TENANTS
+from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS, TENANT_COLUMNS, TENANT_LISTS, TENANTS
 from linkledger.sources.dataset import TABLE_SCHEMAS, Dataset
 from linkledger.sources.files import RecordFolder
 from linkledger.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ from linkledger.streaming.ingest import MessageIngest
 from linkledger.streaming.payments import PaymentAttribution, PaymentFailureAlerts, StalledPayments
 from linkledger.streaming.reports import LiveReportService, RefreshOnParticipants, RefreshOnViews
 from linkledger.streaming.traffic import MinuteTraffic, NewLeads, TrailingDay, ViewBursts
-from tests.builders import arrow_table, change, frame, message, person, view
+from tests.builders import arrow_table, catalogue, change, frame, message, person, view
 from tests.compare import assert_matches_sql, rows_of
 
 pytestmark = pytest.mark.slow
@@ -46,8 +47,8 @@ class Feed:
 
 
 def live_service(warehouse: Warehouse, data: Dataset) -> LiveReportService:
-    served = select_tenants(data.tenant_list("active"), data.tenants).where("online")
-    return LiveReportService(warehouse, served, data.views, data.participants)
+    roster = Roster.of(data.tenant_list("active"), data.tenants)
+    return LiveReportService(warehouse, lambda: roster, data.views, data.participants)
 
 
 # Each job: how to build it from a warehouse and a dataset, its feeds, and its end result.
@@ -140,8 +141,8 @@ def test_a_tenant_that_is_served_again_catches_up_and_the_others_are_not_rebuilt
     messages, changes = Feed(spark, tmp_path, "messages"), Feed(spark, tmp_path, "changes")
 
     def serve(*names: str) -> list[tuple]:
-        tenants = frame(spark, TENANTS, [dict(tenant=name) for name in names])
-        service = LiveReportService(warehouse, tenants, views, frame(spark, PARTICIPANTS, []))
+        roster = Roster(dict.fromkeys(names))
+        service = LiveReportService(warehouse, lambda: roster, views, frame(spark, PARTICIPANTS, []))
         reports = service.drain(together(messages=messages.stream, changes=changes.stream))
         return rows_of(reports.where("is_total"), "tenant", "views", "created")
 
@@ -152,6 +153,47 @@ def test_a_tenant_that_is_served_again_catches_up_and_the_others_are_not_rebuilt
     assert absent[:2] == ("absent", 2) and steady == at_first[1]
 
 
+def test_a_running_service_finds_a_new_database_and_outlives_a_broken_one(spark, warehouse, tmp_path, monkeypatch):
+    names = ["db_practice_broken", "db_practice_new", "db_practice_old"]
+    views = frame(spark, PAGE_VIEWS, [view(participant_id=1, tenant=name) for name in names])
+    people = frame(spark, PARTICIPANTS, [person(1, name, name="n") for name in names])
+    columns = [*catalogue(names[0]), *catalogue(names[1]), *catalogue(names[2], without=("participant.email",))]
+    on_server, broken, report = [names[0], names[2]], [names[0]], Roster.report
+
+    def roster() -> Roster:
+        tenants = frame(spark, TENANTS, [dict(tenant=name, online=True) for name in on_server])
+        return Roster.of(frame(spark, TENANT_LISTS, [dict(body="[]")]), tenants, frame(spark, TENANT_COLUMNS, columns))
+
+    def report_unless_broken(*arguments):
+        rows = report(*arguments)
+        return rows.withColumn("views", F.when(F.assert_true(~F.col("tenant").isin(broken)).isNull(), F.col("views")))
+
+    monkeypatch.setattr(Roster, "report", report_unless_broken)
+    service = LiveReportService(warehouse, roster, views, people)
+    feeds = {name: Feed(spark, tmp_path, name).stream for name in ("messages", "changes")}
+    query = service.start(together(**feeds))
+    try:
+        service.refresh()
+        assert rows_of(warehouse.read("refreshes"), "tenant", "outcome") == [(names[0], "failed"), (names[2], "done")]
+        assert rows_of(service.read().where("is_total"), "tenant", "leads") == [(names[2], 0)]
+        on_server.append(names[1])
+        broken.clear()
+        service.refresh()
+    finally:
+        query.stop()
+    assert rows_of(service.read().where("is_total"), "tenant", "leads") == list(zip(names, [1, 1, 0], strict=True))
+    assert rows_of(warehouse.read("refresh_skipped_metrics"), "tenant", "metric") == [(names[2], "leads")] * 2
+
+
+def test_a_burst_of_several_days_grows_at_both_ends(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkledger.streaming.job.BATCHES_BETWEEN_MERGES", 2)
+    job, feed = ViewBursts(warehouse), Feed(spark, tmp_path, "views")
+    reloads = [view(participant_id=1, created=datetime(2025, 2, 1) + timedelta(seconds=30 * n)) for n in range(15_000)]
+    for delivery in (reloads[1:-4] + reloads[-3:], [reloads[-4]], [reloads[0], reloads[7000]]):
+        bursts = job.drain(feed.deliver(delivery))
+    assert rows_of(bursts, "started", "ended", "views") == [(reloads[0]["created"], reloads[-1]["created"], 15_001)]
+
+
 def test_a_late_view_joins_two_bursts_into_one(spark, warehouse, tmp_path):
     job, feed = ViewBursts(warehouse), Feed(spark, tmp_path, "views")
     reloads = [view(participant_id=1, created=datetime(2025, 2, 1) + timedelta(seconds=30 * n)) for n in range(21)]

@@ -2,17 +2,19 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkledger.schemas import LONG, TEXT, schema_of
+from linkledger.plans import maintenance
+from linkledger.plans.maintenance import merge_small_files, unused_folders
+from linkledger.plans.publishing import replace_keys
+from linkledger.schemas import DATE, LONG, TEXT, schema_of
 from linkledger.session import SPARK_ERRORS, small_frame
-from linkledger.sources import versioned
 from linkledger.sources.files import RecordFolder
-from linkledger.sources.versioned import Mark, VersionedTable, WriteConflictError
+from linkledger.sources.versioned import Layout, Mark, VersionedTable, WriteConflictError
 from tests.compare import assert_same_rows, rows_of
 
 SCHEMA = schema_of(owner=TEXT, value=LONG)
@@ -20,7 +22,7 @@ SCHEMA = schema_of(owner=TEXT, value=LONG)
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.table("things", SCHEMA, ["owner"])
+    return warehouse.table("things", Layout(SCHEMA))
 
 
 @pytest.fixture
@@ -28,28 +30,45 @@ def rows(spark):
     return lambda *values: small_frame(spark, values, SCHEMA)
 
 
-@pytest.mark.parametrize("partition_by", [None, "owner"])
-def test_any_sequence_of_writes_equals_the_same_on_a_list(warehouse, rows, monkeypatch, partition_by):
-    monkeypatch.setattr(versioned, "FOLD_AFTER", 3)
-    table = warehouse.table("things", SCHEMA, ["owner"], partition_by)
-    chance, owners = random.Random(2), ["a", "b", "c", "d", "e", None]
-    expected = [(owner, -1) for owner in owners]
-    table.overwrite(rows(*expected))
+@pytest.mark.parametrize("days", [[None], [None, date(999, 1, 1), date(2025, 2, 1)]], ids=["by tenant", "and by day"])
+def test_any_sequence_of_writes_equals_the_same_on_a_list(spark, warehouse, days):
+    schema = schema_of(tenant=TEXT, day=DATE, key=LONG, step=LONG)
+    table = warehouse.table("things", Layout(schema, by_tenant=True, day="day" if any(days) else None))
+    chance = random.Random(2)
+
+    def some_rows(count: int, step: int) -> list[tuple]:
+        return [(*map(chance.choice, (["a", "b/ ", "", None], days, [1, None])), step) for _ in range(count)]
+
+    expected = some_rows(20, -1)
+    table.overwrite(small_frame(spark, expected, schema))
     for step in range(14):
-        new = [(chance.choice(owners), step) for _ in range(chance.randrange(3))]
-        write = chance.choice(["append", "upsert", "replace"])
-        gone = {"append": [], "upsert": [owner for owner, _ in new], "replace": [chance.choice(owners)]}[write]
-        arguments = [rows(*((owner, None) for owner in gone))] if write == "replace" else []
-        getattr(table, write)(*arguments, rows(*new))
-        expected = [row for row in expected if row[0] not in gone] + new
+        new, gone = some_rows(chance.randrange(3), step), some_rows(2, step)
+        added, outdated = small_frame(spark, new, schema), small_frame(spark, gone, schema)
+        if step % 3 == 0:
+            table.append(added)
+        elif step % 3 == 1:
+            table.replace(table.units_of(outdated), added)
+            expected = [row for row in expected if row[:2] not in {other[:2] for other in gone + new}]
+        else:
+            replace_keys(table, outdated, ["tenant", "day", "key"], added)
+            expected = [row for row in expected if row[:3] not in {other[:3] for other in gone}]
+        expected += new
         assert_same_rows(table.read(), expected)
-    assert [batch.generation for batch in table.latest().batches] == [None, 2, 1, 0, 0]
 
-    table.compact()
-    assert len(table.latest().batches) == 1
+    merge_small_files(table)
+    assert len(table.latest().parts) == len({row[:2] for row in expected})
     assert_same_rows(warehouse.read("things"), expected)
 
 
+def test_merging_small_files_leaves_large_ones_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(maintenance, "SMALL_PART_ROWS", 3)
+    (large,) = table.overwrite(rows(*[("a", 1)] * 3)).parts
+    for value in (2, 3):
+        table.append(rows(("a", value)))
+    merge_small_files(table)
+    assert [(part == large, part.rows) for part in table.latest().parts] == [(True, 3), (False, 2)]
+
+
 def test_a_table_is_empty_before_its_first_write(spark, table):
     assert table.read().schema == SCHEMA and table.read().isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -60,7 +79,7 @@ def test_a_reader_keeps_its_version_and_no_file_is_ever_removed(table, rows):
     table.overwrite(rows(("a", 1)))
     reader, files = table.read(), set(Path(table.path).rglob("*"))
     table.overwrite(rows(("b", 2)))
-    assert rows_of(reader) == rows_of(table.read(table.version(1))) == [("a", 1)]
+    assert rows_of(reader) == rows_of(table.read(table.version(1).parts)) == [("a", 1)]
     assert rows_of(table.read()) == [("b", 2)]
     assert files < set(Path(table.path).rglob("*"))
 
@@ -69,8 +88,8 @@ def test_only_old_folders_that_no_kept_version_needs_are_listed_as_unused(table,
     table.overwrite(rows(("a", 1)))
     table.overwrite(rows(("b", 2)))
     table.append(rows(("c", 3)))
-    assert table.unused_folders(2, timedelta(0)) == [table.folder(table.version(1).batches[0])]
-    assert table.unused_folders(3, timedelta(0)) == table.unused_folders(1, timedelta(hours=1)) == []
+    assert unused_folders(table, 2, timedelta(0)) == [f"{table.path}/data/folder={table.version(1).parts[0].folder}"]
+    assert unused_folders(table, 3, timedelta(0)) == unused_folders(table, 1, timedelta(hours=1)) == []
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, rows):
@@ -83,11 +102,11 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, rows
 
 def test_a_mark_turns_away_repeated_and_overtaken_writes(table, rows):
     outcomes = [
-        table.append(rows((writer, position)), Mark(writer, position))
+        table.append(rows((writer, position)), Mark(writer, position)) is not None
         for writer, position in [("a", 0), ("a", 0), ("a", 2), ("a", 1), ("b", 1)]
     ]
     assert outcomes == [True, False, True, False, True]
-    table.compact()
+    merge_small_files(table)
     assert not table.append(rows(("a", 2)), Mark("a", 2))
     assert rows_of(table.read()) == [("a", 0), ("a", 2), ("b", 1)]
 
@@ -97,13 +116,13 @@ def test_a_write_based_on_an_old_version_is_refused(table, rows):
     version = table.latest()
     table.append(rows(("b", 2)))
     with pytest.raises(WriteConflictError):
-        table.overwrite(table.read(version), based_on=version)
+        table.overwrite(table.read(version.parts), based_on=version)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_concurrent_writers_lose_nothing(warehouse, rows):
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(lambda number: warehouse.table("things", SCHEMA).append(rows(("a", number))), range(12)))
+        list(pool.map(lambda number: warehouse.table("things", Layout(SCHEMA)).append(rows(("a", number))), range(12)))
     assert rows_of(warehouse.read("things")) == [("a", number) for number in range(12)]
 
 
