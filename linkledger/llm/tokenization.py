@@ -1,20 +1,26 @@
 """Encode documents with a tokenizer file of the ``tokenizers`` library."""
 
+import string
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from linkledger.llm.frames import whole_text
-from linkledger.llm.pieces import PieceCache, id_type
+from linkledger.llm.pieces import ASCII_SPACE, PieceCache, byte_set, cut, id_type
 from linkledger.llm.storage import read_bytes
 from linkledger.llm.tasks import offsets_of, pack, with_computed
 
-_SPACING_PROBE = " It's  one,\ttwo\n\n3 . "
+_PROBE = " It's    one,\ttwo\n\n\n3 . e.g., don't... end.\n\n"
+_LETTER, _STOP = byte_set(string.ascii_letters.encode()), byte_set(b".,")
+
+
+def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """White space, and a full stop or comma after a letter, which would make two more spellings of each word."""
+    return ASCII_SPACE.take(data) | (_STOP.take(data) & np.roll(_LETTER.take(data), 1))
 
 
 class _Encoder:
@@ -36,9 +42,9 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        ids, offsets = self._words.encode(words.values.cast(pa.binary()))
-        return ids, offsets[words.offsets.to_numpy()]
+        words, first_words = cut(texts, _starts_word)
+        ids, offsets = self._words.encode(words)
+        return ids, offsets[first_words]
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -56,12 +62,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
 
     The ids are packed as the :func:`~linkledger.llm.pieces.id_type` of that number. No other special token is
     added. With ``by_word``, a worker hands each distinct word to the tokenizer only once, which gives the same
-    ids several times faster. It suits only tokenizers that drop white space and never merge across it.
+    ids several times faster. It suits only tokenizers that drop white space and keep letters and punctuation apart.
     """
     definition = read_bytes(tokenizer_file)
-    encoder, probe = _encoder(definition), pa.array([_SPACING_PROBE])
+    encoder, probe = _encoder(definition), pa.array([_PROBE])
     if by_word and not np.array_equal(encoder.by_word(probe)[0], encoder.whole(probe)[0]):
-        raise ValueError(f"{tokenizer_file} encodes white space, so it can't be applied word by word.")
+        raise ValueError(f"{tokenizer_file} gives other ids when it is applied word by word.")
     id_count = max(encoder.id_count, end_id + 1)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
