@@ -1,6 +1,6 @@
 """Thin a large table out to the keys that are wanted of it, before anything is computed from it or shuffled.
 
-Both functions keep all rows of every wanted key, and all rows of a few other keys. A key is a tenant and an id.
+Both functions keep all rows of every wanted key, and all rows of a few other keys.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,7 @@ def _any_of(conditions: list[Column]) -> Column:
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like :func:`narrowed_to`, but ``wanted`` is read at once, and so should be cheap to read twice.
+    """Like :func:`narrowed_to`, for a key of a tenant and an id. ``wanted`` should be cheap to read twice.
 
     If its ids lie in few ranges, as those of a small batch or of recent sign-ups do, the ranges reach the scan.
     Of a table sorted by ``key``, it then reads only the pages that hold them.

@@ -25,10 +25,20 @@ def names_older_than(spark: SparkSession, folder: str, age: timedelta) -> list[s
     return [entry.getPath().getName() for entry in entries if entry.getModificationTime() <= before_millis]
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    stream = _file_system(spark, path).create(spark._jvm.org.apache.hadoop.fs.Path(path), False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class RecordFolder:
     """A folder of named text records that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = _file_system(spark, path)
@@ -56,10 +66,6 @@ class RecordFolder:
         clash, so the text is read back to learn who won.
         """
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(draft, _RECORD_FILE))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        write_file(self.spark, f"{self.path}/{draft}/{_RECORD_FILE}", text.encode())
         self._files.rename(self._at(draft), self._at(name))
         return self.read(name) == text
