@@ -4,14 +4,18 @@ Each input partition is a run of digests. In every pass, neighbouring runs are s
 a binomial tree, and merged in digest order; of equal entries, only the smallest identifier goes on. As runs
 get fewer they are cut into more digest ranges, so all tasks stay busy and none ever holds a whole run. A text
 with any number of copies reaches a merge as at most one entry per run.
+
+Texts don't travel through the tree. Each merge is verified by length and by a second hash, and at the end the
+texts that were merged are compared themselves.
 """
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.llm.frames import join_groups, whole_text
+from linkledger.operators.lookups import narrowed_to
 from linkledger.session import materialize
 
 # Entries merge only if the length and an independent checksum confirm what the digest says.
@@ -20,6 +24,14 @@ _CONTENT = ("digest", "n_bytes", "checksum")
 _RANGES_PER_RUN = 64
 
 
+class DigestCollisionError(RuntimeError):
+    """Different texts agree in digest, length and checksum."""
+
+
+def _content(text: Column) -> dict[str, Column]:
+    return dict(zip(_CONTENT, (F.unhex(F.sha2(text, 256)), F.octet_length(text), F.xxhash64(text)), strict=True))
+
+
 def _merge_runs(entries: DataFrame, fan_in: int, ranges: int) -> DataFrame:
     """Merge every ``fan_in`` neighbouring runs into one, which is cut into ``ranges`` ranges of digests."""
     leading_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
@@ -35,20 +47,30 @@ def _collapse(entries: DataFrame, *run: str) -> DataFrame:
     return in_order.agg(F.min("identifier").alias("identifier"), F.sum("group_size").alias("group_size"))
 
 
+def _require_equal_texts(docs: DataFrame, groups: DataFrame) -> None:
+    """Compare the texts within each group. A Bloom filter keeps those without a copy out of the shuffle."""
+    texts = docs.select(whole_text().alias("text")).withColumns(_content(F.col("text")))
+    copied = narrowed_to(texts, groups.where("group_size > 1"), ["n_bytes", "checksum"])
+    collision = copied.distinct().groupBy(*_CONTENT).count().where("count > 1").first()
+    if collision is not None:
+        raise DigestCollisionError(f"{collision['count']} different texts have the digest {collision.digest.hex()}.")
+
+
 def exact_duplicates(
-    docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest", fan_in: int = 8
+    docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest", fan_in: int = 8, compare_texts: bool = True
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of identical texts, the row with the smallest or largest ``doc_id`` is kept. A ``fan_in`` of 2 is the plain
-    binomial tree; 8 does three of its levels in each multiway merge.
+    binomial tree; 8 does three of its levels in each multiway merge. Turning ``compare_texts`` off trusts the
+    hashes, and saves the second pass over the texts.
 
     A null text equals the empty one. A row without an id is kept only if no row of its text has one. Repeated
     rows all count in ``group_size``, and exactly one row of each text is ``kept``. Other columns are ignored.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2.")
-    text, doc_id = whole_text(), F.col("doc_id").cast("long")
+    doc_id = F.col("doc_id").cast("long")
     # Inverting the bits reverses the order of ids without overflow, so the merge always keeps the smallest.
     rank = doc_id if keep == "smallest" else F.bitwise_not(doc_id)
     identifier = F.struct(
@@ -58,9 +80,7 @@ def exact_duplicates(
     digests = materialize(
         docs.select(
             doc_id,
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-            F.octet_length(text).alias("n_bytes"),
-            F.xxhash64(text).alias("checksum"),
+            *(value.alias(name) for name, value in _content(whole_text()).items()),
             identifier.alias("identifier"),
             F.spark_partition_id().alias("run"),
         )
@@ -72,6 +92,8 @@ def exact_duplicates(
         width *= fan_in
         merged = _merge_runs(merged, fan_in, ranges=min(width, runs) * _RANGES_PER_RUN)
     groups = materialize(merged.select(*_CONTENT, F.col("identifier").alias("winner"), "group_size"))
+    if compare_texts:
+        _require_equal_texts(docs, groups)
 
     winner = F.col("winner.rank")
     return join_groups(digests, groups, _CONTENT).select(

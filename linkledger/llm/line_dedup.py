@@ -147,6 +147,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     changed_text = F.when(F.col(found).isNotNull(), whole_text().cast("binary"))
     fields = f"{rest} binary, removed_runs array<struct<first_line: long, last_line: long>>"
     cleaned = with_computed(joined, partial(_delete, rest=rest), [changed_text, F.col(found)], fields)
-    n_removed = F.aggregate("removed_runs", F.lit(0).cast("long"), lambda n, run: n + run.last_line - run.first_line + 1)
+    lengths = F.transform("removed_runs", lambda run: run.last_line - run.first_line + 1)
+    n_removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
     results = {"text": F.coalesce(F.col(rest).cast("string"), "text"), "n_removed_lines": n_removed}
     return cleaned.withColumns(results).drop(key, found, rest)

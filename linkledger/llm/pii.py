@@ -29,7 +29,7 @@ FEATURES = (*LABELERS, *_TRAITS)
 
 @dataclass(frozen=True)
 class SpanModel:
-    """For each of the ``FINDERS``: the reliabilities of the ``LABELERS``, and a bias and the weights of ``FEATURES``."""
+    """Per finder: the reliabilities of the ``LABELERS``, and a bias and the weights of ``FEATURES``."""
 
     reliabilities: list[list[float]]
     weights: list[list[float]]
@@ -62,7 +62,8 @@ def _matches(number: int, text: Column) -> Column:
             ),
         )
 
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), 0).alias("matches"), F.split(text, pattern).alias("gaps"))
+    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+    found = F.struct(matches.alias("matches"), gaps.alias("gaps"))
     # An array of one binds the struct to a variable, so the text is not searched again for every match.
     return F.transform(F.array(found), with_gaps)[0]
 

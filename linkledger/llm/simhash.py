@@ -121,13 +121,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, shard_node
     # Nearness is mutual, so a slice probes only its own trees and those of the slices before it.
     probes = trees.select(
         "shard",
+        F.col("slice").alias("probe_slice"),
         F.explode(F.sequence(F.lit(0), "slice")).alias("slice"),
         F.col("buckets").alias("probe_buckets"),
         F.col("fingerprints").alias("probes"),
     )
     trees = F.broadcast(trees) if n_nodes <= MAX_BROADCAST_NODES else trees
-    search = partial(_search, radius=max_distance)
-    return map_partitions(probes.join(trees, ["shard", "slice"]), search, "a long, b long")
+    searches = probes.join(trees, ["shard", "slice"]).repartition("shard", "slice", "probe_slice")
+    return map_partitions(searches, partial(_search, radius=max_distance), "a long, b long")
 
 
 def _grouped_documents(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

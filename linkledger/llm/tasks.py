@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.frames import with_fields
-from linkledger.llm.storage import write_bytes
 from linkledger.session import scratch_folder
+from linkledger.sources.files import write_file
 
 # Texts are worked on in chunks of about this size, which bounds the temporary arrays of a task.
 CHUNK_BYTES = 2 << 20
@@ -33,11 +33,11 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per session, so that they need not have it installed."""
     archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as modules:
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
         for path, source in _modules(resources.files("linkledger"), "linkledger"):
             modules.writestr(path, source)
     target = f"{scratch_folder(spark, 'library')}.zip"
-    write_bytes(target, archive.getvalue())
+    write_file(spark, target, archive.getvalue())
     spark.sparkContext.addPyFile(target)
 
 

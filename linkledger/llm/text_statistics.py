@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 CHARACTER_CLASSES = ("space", "lower", "upper", "digit", "stop", "punctuation", "markup", "symbol", "other")
 
 # Classes by the first letters of the Unicode category. Letters without case, and marks, count as lower case.
-_CLASS_OF_CATEGORY = {"Lu": "upper", "Lt": "upper", "L": "lower", "M": "lower", "N": "digit", "P": "punctuation", "S": "symbol"}
+_CLASS_OF_CATEGORY = dict(Lu="upper", Lt="upper", L="lower", M="lower", N="digit", P="punctuation", S="symbol")
 # Characters whose class does not follow from their category.
 _LISTED = {"space": " \t\n\v\f\r", "stop": ".,", "markup": "#*$%&|<>"}
 # Sentence punctuation that is not part of the word next to it.

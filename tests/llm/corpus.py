@@ -49,7 +49,8 @@ def prose(seed: int, n_words: int = 120, language: str = "en", words_per_line: i
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Ids and texts with nulls, extremes, a very long text, a repeated id and a repeated row."""
     rows = list(enumerate([*ODD_TEXTS, *(prose(seed) for seed in range(20)), prose(99, 350_000)]))
-    return [*rows, (None, "no id"), (None, prose(1)), (3, "same id"), rows[4], (-(2**63), prose(2)), (2**63 - 1, prose(2))]
+    extremes = [(-(2**63), prose(2)), (2**63 - 1, prose(2))]
+    return [*rows, *extremes, (None, "no id"), (None, prose(1)), (3, "same id"), rows[4]]
 
 
 def frame(spark: SparkSession, rows: Sequence[Sequence], fields: str = "doc_id long, text string") -> DataFrame:

@@ -4,8 +4,10 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkledger.llm.exact_dedup import exact_duplicates
+from linkledger.llm import exact_dedup
+from linkledger.llm.exact_dedup import DigestCollisionError, exact_duplicates
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame, odd_rows, with_clashing_columns
 
@@ -30,6 +32,16 @@ def test_groups_match_brute_force(spark, keep, fan_in, runs):
     assert len(kept) == len(ids_of)
 
 
+def test_colliding_digests_never_merge_different_texts(spark, monkeypatch):
+    docs, content = frame(spark, list(enumerate(["one", "two", "one"]))), exact_dedup._content
+    weakened = {"digest": F.lit(b"same")}
+    monkeypatch.setattr(exact_dedup, "_content", lambda text: content(text) | weakened)
+    assert rows_of(exact_duplicates(docs), "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0)]
+    weakened["checksum"] = F.lit(0)
+    with pytest.raises(DigestCollisionError):
+        exact_duplicates(docs)
+
+
 def test_an_empty_table_and_bad_options(spark):
     assert exact_duplicates(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="fan_in"):

@@ -50,7 +50,7 @@ def test_a_tiny_source_is_repeated_thousands_of_times(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(None, "abc", "a"), (1, None, "a"), (2, "abc", None), (2, "abc", None), (3, "", "blank"), (4, None, "blank")]
+    rows = [(None, "abc", "a"), (1, None, "a"), *[(2, "abc", None)] * 2, (3, "", "blank"), (4, None, "blank")]
     mixed = mix_sources(with_clashing_columns(frame(spark, rows, FIELDS)), epochs=30)
     counts = mixed.groupBy("doc_id", "n_copies", "`a.b c`").agg((F.count("*") / F.col("n_copies")).alias("rows"))
     assert rows_of(counts.drop("n_copies")) == [(None, "extra", 1), (1, "extra", 1), (2, "extra", 2)]

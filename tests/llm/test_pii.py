@@ -45,7 +45,8 @@ def spans_found(found, base: bool) -> list[tuple]:
 
 def test_base_spans_match_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"ab_@@..--+ ()\n😀é09", "x@y.z", "1.2", "255", "256", "007", "4111 1111 1111 1111", "+1 (555) 010-0199"]
+    parts = [*"ab_@@..--+ ()\n😀é09", "x@y.z", "1.2", "255", "256", "007"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 010-0199"]
     noise = ["".join(chance.choices(parts, k=chance.randint(1, 60))) for _ in range(1500)]
     rows = [*odd_rows(), *enumerate(["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000001.2.3.0255", *noise], 100)]
     found = find_personal_data(with_clashing_columns(frame(spark, rows)))
@@ -111,7 +112,8 @@ def test_no_span_is_added_inside_a_base_span(spark):
 def test_reliabilities_are_recovered_without_labels():
     chance, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.6])
     truth = chance.choice([-1, 1], (100_000, 1))
-    votes = np.where(chance.random((100_000, 3)) < true_reliabilities, truth, -truth) * (chance.random((100_000, 3)) < 0.7)
+    votes = np.where(chance.random((100_000, 3)) < true_reliabilities, truth, -truth)
+    votes *= chance.random(votes.shape) < 0.7
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     reliabilities, _ = estimate_reliabilities(patterns, counts, np.full(len(patterns), np.nan))
     assert np.abs(reliabilities - true_reliabilities).max() < 0.02

@@ -39,7 +39,8 @@ def test_a_worked_pair(spark):
     rejected = [*start, (1, 3, "assistant", "5"), (1, 4, "user", "Sure?")]
     (row,) = formatted(spark, chosen, rejected, template=ChatTemplate("[", "] ", "$", "")).collect()
     assert (row.n_prompt_turns, row.prompt) == (3, "[user] Hi 😀$[assistant] Hello$[user] 2+2?$")
-    assert (row.chosen, row.rejected) == ("[assistant] 4 😀$[user] Sure?$[assistant] Yes$", "[assistant] 5$[user] Sure?$")
+    assert row.chosen == "[assistant] 4 😀$[user] Sure?$[assistant] Yes$"
+    assert row.rejected == "[assistant] 5$[user] Sure?$"
     assert (masked(row, "chosen"), masked(row, "rejected"), row.trainable) == (["4 😀$", "Yes$"], ["5$"], True)
 
 
@@ -64,6 +65,6 @@ def test_odd_conversations_match_brute_force_whole_and_in_parts(spark):
 
 def test_equal_and_unpaired_conversations_are_returned_but_not_trainable(spark):
     equal, alone = (1, 0, "assistant", "same"), (2, 0, "assistant", "alone")
-    pairs = formatted(spark, [equal, alone], [equal])
-    assert rows_of(pairs, "conv_id", "n_prompt_turns", "rejected", "trainable") == [(1, 1, "", False), (2, 0, "", False)]
+    pairs = formatted(spark, [equal, alone], [equal]).select("conv_id", "n_prompt_turns", "rejected", "trainable")
+    assert rows_of(pairs) == [(1, 1, "", False), (2, 0, "", False)]
     assert formatted(spark, [], []).collect() == []

@@ -42,7 +42,8 @@ def test_references_count_only_texts_that_pass_the_base_rules(spark):
 
 
 def test_nulls_repeats_and_rare_languages_have_defined_results(spark):
-    odd = [(100, None, None), (101, "", "en"), (102, prose(1), "xx"), (103, prose(2), None), *[(None, prose(3), "en")] * 2]
+    odd = [(100, None, None), (101, "", "en"), (102, prose(1), "xx"), (103, prose(2), None)]
+    odd += [(None, prose(3), "en")] * 2
     scored = score_quality(with_clashing_columns(frame(spark, [*CLEAN, *odd], FIELDS)))
     shown = scored.where("doc_id IS NULL OR doc_id >= 100")
     assert rows_of(shown.selectExpr("doc_id", "n_words", "kept", "word_distance IS NOT NULL", "`a.b c`")) == [

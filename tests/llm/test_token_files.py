@@ -19,8 +19,8 @@ from tests.llm.corpus import ODD_TEXTS, frame, odd_rows, with_clashing_columns
 
 
 def library_ids(tokenizer_file: str, texts: list[str | None], end_id: int) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, end_id] for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
 def stored(spark, folder) -> list[tuple]:
