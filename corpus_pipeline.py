@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder. All but the
 last return the columns they were given, extra ones included. An empty table stays empty throughout. Null ids
 rank after all others, and null is a language and a source of its own.
+
+As a script: ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from linkledger.llm.mixing import mix_sources
 from linkledger.llm.quality import score_quality
 from linkledger.llm.queries import BYTE_RANKS, documents, tokenizer_file
 from linkledger.llm.simhash import drop_near_duplicates
-from linkledger.session import materialize
+from linkledger.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a dataset folder, and write the tokenized corpus."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("linkledger corpus"), arguments.dataset).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
