@@ -94,7 +94,8 @@ def invert_in_blocks(steps: DataFrame, block_states: int) -> DataFrame:
         # A tile in the pivot's row is needed by its whole column, and one in the pivot's column by its whole row.
         sent = tiles.where(F.col("states") > pivot * block_states).withColumn("pivot", F.lit(pivot))
         for receiver, own in (("row", "source_block"), ("column", "target_block")):
-            sent = sent.withColumn(receiver, F.explode(F.when(F.col(own) == pivot, every_block).otherwise(F.array(own))))
+            receivers = F.when(F.col(own) == pivot, every_block).otherwise(F.array(own))
+            sent = sent.withColumn(receiver, F.explode(receivers))
         updated = sent.groupBy(*CAMPAIGN, "row", "column").applyInArrow(eliminate, _TILES)
         tiles = checkpoint(updated.union(tiles.where(F.col("states") <= pivot * block_states)) if pivot else updated)
 

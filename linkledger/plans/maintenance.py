@@ -18,7 +18,9 @@ def merge_small_files(table: VersionedTable, min_parts: int = 2) -> None:
         table.rewrite(version, crowded, table.read(crowded))
 
 
-def unused_folders(table: VersionedTable, keep_versions: int = 100, min_age: timedelta = timedelta(days=1)) -> list[str]:
+def unused_folders(
+    table: VersionedTable, keep_versions: int = 100, min_age: timedelta = timedelta(days=1)
+) -> list[str]:
     """The data folders that none of the latest versions needs. One under ``min_age`` may be a write in progress."""
     numbers = range(table.latest().number, 0, -1)[: max(keep_versions, 1)]
     used = {f"folder={part.folder}" for number in numbers for part in table.version(number).parts}

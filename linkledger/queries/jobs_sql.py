@@ -23,8 +23,6 @@ from linkledger.queries.shared_sql import (
 
 ONLINE_TENANTS = "SELECT tenant FROM tenants WHERE online"
 
-HEALTHY_TENANTS = f"{READABLE_TENANTS} INTERSECT SELECT tenant FROM tenant_columns WHERE table_name = 'dashboard_report'"
-
 _OUTCOMES = f"""
 SELECT tenant, CASE
     WHEN NOT known THEN 'unknown'
@@ -186,7 +184,8 @@ WITH gone AS (
     SELECT tenant, 'participant' AS kind FROM participants ANTI JOIN gone USING (tenant, id)
     UNION ALL SELECT tenant, 'change' FROM participant_changes ANTI JOIN gone USING (tenant, id)
     UNION ALL SELECT tenant, 'delete' FROM gone
-    UNION ALL SELECT v.tenant, CASE WHEN erased THEN 'detached' WHEN participant_id IS NULL THEN 'anonymous' ELSE 'view' END
+    UNION ALL
+    SELECT v.tenant, CASE WHEN erased THEN 'detached' WHEN participant_id IS NULL THEN 'anonymous' ELSE 'view' END
     FROM page_views v LEFT JOIN gone g ON g.tenant = v.tenant AND g.id = v.participant_id
 )
 SELECT tenant, count(*) FILTER (kind = 'delete') AS erased, count(*) FILTER (kind = 'detached') AS detached_views,

@@ -232,7 +232,7 @@ def merge_metrics(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
 
 
 def merge_first_date(spark: SparkSession, data_dir: str, day: date = REPORT_DAY, lost: str = "views") -> DataFrame:
-    """The date that each merged link row takes when the result set ``lost`` has failed, and the metric that gives it."""
+    """Each merged link row's date when the result set ``lost`` has failed, and the metric that gives it."""
     results = metric_results.metric_results(*day_sources(spark, data_dir, day)).where(F.col("metric") != lost)
     return metric_results.merge_metric_results(results).select(*LINK, "first_seen", "date_from")
 

@@ -129,7 +129,8 @@ def test_very_long_and_very_deep_receipts_are_read_whole_and_never_fail(spark):
 
 
 def test_depth_and_length_of_other_values_never_matter(spark):
-    fillers = ["[" * 5000 + "]" * 5000, '{"parts":' * 1500 + "9" + "}" * 1500, f"[{'1' * 1100}]", f'{{"{"k" * 60_000}":1}}']
+    fillers = ["[" * 5000 + "]" * 5000, '{"parts":' * 1500 + "9" + "}" * 1500, f"[{'1' * 1100}]"]
+    fillers.append(json.dumps({"k" * 60_000: 1}))
     texts = [f'{{"p\\u0061rts":"\\u0032","x":{filler}}}' for filler in fillers]
     assert apply(spark, is_json, texts, schemas.TEXT) == [True] * 4
     assert of_participants(spark, participant.receipt_parts(), "report_download_email", texts) == [2] * 4
