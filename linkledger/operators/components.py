@@ -14,17 +14,17 @@ from linkledger.session import materialize
 _NODE = ("tenant", "node")
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """The node that each node merges into."""
+def _merges(edges: DataFrame, seed: int | None) -> DataFrame:
+    """The node that each node merges into. Without a ``seed``, nodes are ranked by value instead of by hash."""
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
     )
-    own, other = (
-        F.struct(F.xxhash64(name, F.lit(seed)).alias("hash"), F.col(name).alias("id"))
-        for name in ("node", "neighbour")
-    )
-    least = F.min(F.least(own, other))["id"]
+    if seed is None:
+        least = F.min(F.least("node", "neighbour"))
+    else:
+        own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("node", "neighbour"))
+        least = F.min(F.least(own, other))["id"]
     return edges.select("tenant", F.inline(both_ways)).groupBy(*_NODE).agg(least.alias("component"))
 
 
@@ -35,15 +35,16 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, passes_by_value: int = 0) -> DataFrame:
     """For edges ``(tenant, a, b)``, one row ``(tenant, node, component)`` per node.
 
-    A component is named by one of its nodes, and never spans tenants.
+    A component is named by one of its nodes, and never spans tenants. Where edges mostly form stars around the
+    least nodes, a few first ``passes_by_value`` collapse each star at once, which hashes would only halve.
     """
     edges = materialize(edges.select("tenant", "a", "b").distinct())
     passes = []
     while not passes or not edges.isEmpty():
-        merges = materialize(_merges(edges, seed=len(passes)))
+        merges = materialize(_merges(edges, seed=len(passes) if len(passes) >= passes_by_value else None))
         passes.append(merges)
         edges = materialize(_renamed(_renamed(edges, "a", merges), "b", merges).where("a != b").distinct())
 
