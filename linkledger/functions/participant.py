@@ -1,8 +1,11 @@
 """What a participant's columns mean. These apply to rows of participants and of their change log.
 
-The predicates are never null, so they can be negated and counted without further care.
+The predicates are never null, so they can be negated and counted without further care. Those that every
+report needs are built once, since each step of an expression is a call to the JVM.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +27,13 @@ def _is_one_of(name: str, *words: str) -> Column:
     return F.collate(name, DATABASE_COLLATION).isin(*words).eqNullSafe(True)
 
 
+@cache
 def is_lead() -> Column:
     """The participant left a telephone, name or email. An empty text counts."""
     return F.coalesce("telephone", "name", "email").isNotNull()
 
 
+@cache
 def is_paid() -> Column:
     """The payment went through. A payer need not be a lead."""
     return _is_one_of("status", PAID)
@@ -39,31 +44,37 @@ def is_pending() -> Column:
     return _is_one_of("status", PENDING)
 
 
+@cache
 def is_abandoned() -> Column:
     """The payment failed or was declined."""
     return _is_one_of("status", *FAILED)
 
 
+@cache
 def is_subscribed() -> Column:
     """The participant is marked as a recurring supporter."""
     return _is_one_of("custom_text4", SUBSCRIBED)
 
 
+@cache
 def is_recurring() -> Column:
     """A recurring supporter with a telephone, whatever the payment status."""
     return F.col("telephone").isNotNull() & is_subscribed()
 
 
+@cache
 def has_sms() -> Column:
     """There is an SMS receipt text or a count of SMS parts."""
     return F.col("report_download_email").isNotNull() | F.col("sms_parts").isNotNull()
 
 
+@cache
 def has_coupon() -> Column:
     """A gift card was sent. Only the value 1 says so."""
     return F.col("coupon_send").eqNullSafe(1)
 
 
+@cache
 def is_finished() -> Column:
     """The game has a score. Any text but the empty one counts, '0' included."""
     return (F.col("points_scored") != "").eqNullSafe(True)
@@ -74,6 +85,7 @@ def is_delete() -> Column:
     return F.col("op").eqNullSafe("delete")
 
 
+@cache
 def paid_amount() -> Column:
     """The amount if it was paid, else null."""
     return F.when(is_paid(), F.col("amount"))
@@ -90,6 +102,7 @@ def receipt_parts() -> Column:
     return F.coalesce(F.nullif(number, F.lit("")).cast("double"), F.lit(0.0))
 
 
+@cache
 def total_sms_parts() -> Column:
     """The SMS parts in the receipt plus those counted in ``sms_parts``."""
     return receipt_parts() + F.coalesce("sms_parts", F.lit(0))

@@ -1,5 +1,7 @@
 """Decode the raw view feed and check each message against the view schema."""
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +15,21 @@ _INTEGER = r"^-?[0-9]+\z"
 _TIME_FORM = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, however often it was delivered, with its ``verdict`` and decoded view.
+def _integer(token: Column) -> Column:
+    return F.when(token.rlike(_INTEGER), token.try_cast(LONG))
 
-    The verdict is the first that applies of 'malformed' (not one JSON object), 'bad_type' (an id that is no
-    64-bit integer, or a link that is no string), 'bad_time' and 'ok'. The view's columns and ``late`` are
-    null unless it is 'ok'.
-    """
-    payload, keys = F.col("payload"), PAGE_VIEWS.names[1:]
-    tokens = messages.distinct().withColumns({f"_{key}": json_token(payload, key) for key in keys})
 
-    def integer(token: Column) -> Column:
-        return F.when(token.rlike(_INTEGER), token.try_cast(LONG))
+def _string(token: Column) -> Column:
+    return F.when(token.startswith('"'), unquoted(token))
 
-    def string(token: Column) -> Column:
-        return F.when(token.startswith('"'), unquoted(token))
 
-    readers = {"campaign_id": integer, "view_r": string, "participant_id": integer, "created": string}
-    parsed = tokens.withColumns({key: readers[key](F.col(f"_{key}")) for key in keys})
-    created = F.col("created")
-    timed = parsed.withColumn("created", F.when(created.rlike(_TIME_FORM), created.try_cast(TIME)))
+_READERS = {"campaign_id": _integer, "view_r": _string, "participant_id": _integer, "created": _string}
 
+
+@cache
+def _decoding_steps() -> list[dict[str, Column]]:
+    """The columns that lead, one group after another, from a payload to its verdict and view."""
+    payload, created = F.col("payload"), F.col("created")
     well_typed = F.lit(True)
     for key in ("campaign_id", "view_r", "participant_id"):
         well_typed &= F.col(key).isNotNull() | F.col(f"_{key}").isin("", "null")
@@ -44,13 +40,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(created.isNull(), "bad_time")
         .otherwise("ok")
     )
-    view = {key: F.col(key) for key in keys}
+    view = {key: F.col(key) for key in _READERS}
     view["late"] = seconds_between(created, F.col("received_at")) > LATE_AFTER_SECONDS
-    return timed.withColumn("verdict", verdict).select(
-        *VIEW_MESSAGES.names,
-        "verdict",
-        *(F.when(F.col("verdict") == "ok", value).alias(name) for name, value in view.items()),
-    )
+    return [
+        {f"_{key}": json_token(payload, key) for key in _READERS},
+        {key: read(F.col(f"_{key}")) for key, read in _READERS.items()},
+        {"created": F.when(created.rlike(_TIME_FORM), created.try_cast(TIME))},
+        {"verdict": verdict},
+        {name: F.when(F.col("verdict") == "ok", value) for name, value in view.items()},
+    ]
+
+
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """One row per message, however often it was delivered, with its ``verdict`` and decoded view.
+
+    The verdict is the first that applies of 'malformed' (not one JSON object), 'bad_type' (an id that is no
+    64-bit integer, or a link that is no string), 'bad_time' and 'ok'. The view's columns and ``late`` are
+    null unless it is 'ok'.
+    """
+    decoded = reduce(DataFrame.withColumns, _decoding_steps(), messages.distinct())
+    return decoded.select(*VIEW_MESSAGES.names, "verdict", *_READERS, "late")
 
 
 def accepted_views(decoded: DataFrame, *extra: str) -> DataFrame:

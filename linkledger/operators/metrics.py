@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,10 +114,25 @@ def visitors_and_facts(views: DataFrame, participants: DataFrame) -> tuple[DataF
     return link_visitors(views), metric_facts(narrowed_to(participants, named_participants(views), PARTICIPANT_KEY))
 
 
-def _mean_seconds(seconds: Column, views: Column) -> Column:
-    """The mean, rounded half up to four places. Cutting it off at five first avoids rounding twice."""
-    truncated = F.call_function("div", seconds.cast("decimal(20,0)") * 100_000, views)
-    return (truncated * F.expr("0.00001")).cast(SECONDS)
+@cache
+def _per_telephone() -> list[Column]:
+    figures = [(F.max if m.per is Per.TELEPHONE else F.sum)(m.contribution()).alias(m.name) for m in METRICS]
+    return [*figures, F.sum(F.when(F.col("seconds").isNotNull(), F.col("views"))).alias("timed_views")]
+
+
+@cache
+def _per_link() -> list[Column]:
+    """Sums, but the mean of the seconds, rounded half up to four places. Cutting it at five avoids rounding twice."""
+    figures = {name: F.sum(name) for name in METRIC_COLUMNS}
+    seconds = figures["engagement_seconds"].cast("decimal(20,0)")
+    truncated = F.call_function("div", seconds * 100_000, F.sum("timed_views"))
+    figures["engagement_seconds"] = (truncated * F.expr("0.00001")).cast(SECONDS)
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
+@cache
+def _with_defaults() -> dict[str, Column]:
+    return {m.name: m.or_default(F.col(m.name)) for m in METRICS}
 
 
 def measure_links(visitors: DataFrame, facts: DataFrame, earliest: Mapping[str, Column] | None = None) -> DataFrame:
@@ -128,26 +144,14 @@ def measure_links(visitors: DataFrame, facts: DataFrame, earliest: Mapping[str,
     without the fivefold copy of the input that ``count_distinct`` would shuffle.
     """
     times = {"first_seen": F.coalesce("signed_up", "first_view"), **(earliest or {})}
-    per_telephone = (
-        with_participants(visitors, facts)
-        .groupBy(*LINK_DAY, "telephone")
-        .agg(
-            *((F.max if m.per is Per.TELEPHONE else F.sum)(m.contribution()).alias(m.name) for m in METRICS),
-            F.sum(F.when(F.col("seconds").isNotNull(), F.col("views"))).alias("timed_views"),
-            *(F.min(time).alias(name) for name, time in times.items()),
-        )
-    )
-    per_link = per_telephone.groupBy(*LINK_DAY).agg(
-        *(F.sum(name).alias(name) for name in (*METRIC_COLUMNS, "timed_views")),
-        *(F.min(name).alias(name) for name in times),
-    )
-    mean = _mean_seconds(F.col("engagement_seconds"), F.col("timed_views"))
-    return per_link.withColumn("engagement_seconds", mean).drop("timed_views")
+    minima = [F.min(time).alias(name) for name, time in times.items()]
+    per_telephone = with_participants(visitors, facts).groupBy(*LINK_DAY, "telephone").agg(*_per_telephone(), *minima)
+    return per_telephone.groupBy(*LINK_DAY).agg(*_per_link(), *(F.min(name).alias(name) for name in times))
 
 
 def visitor_metrics(visitors: DataFrame, facts: DataFrame) -> DataFrame:
     """:func:`link_metrics` for jobs that already have the :func:`link_visitors` and :func:`metric_facts`."""
-    return measure_links(visitors, facts).withColumns({m.name: m.or_default(F.col(m.name)) for m in METRICS})
+    return measure_links(visitors, facts).withColumns(_with_defaults())
 
 
 def link_metrics(views: DataFrame, participants: DataFrame) -> DataFrame:

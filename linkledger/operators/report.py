@@ -1,8 +1,9 @@
 """The dashboard report: link rows and campaign totals, with ratios and display texts."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions import display
@@ -31,13 +32,12 @@ def report_rows(links: DataFrame) -> DataFrame:
     return storable_rows(without_blank_links(links_with_totals(with_campaign)))
 
 
-def render(rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Turn typed report rows into the columns of the report table, stamped with ``run_time``."""
+@cache
+def _display_texts() -> dict[str, Column]:
     is_total, views, money = F.col("is_total"), F.col("views"), F.col("money_received")
     seconds = F.col("engagement_seconds")
     duration = F.when(is_total, display.total_duration(seconds)).otherwise(display.link_duration(seconds))
-    shown = {
-        "date": F.coalesce("first_seen", timestamp(run_time)),
+    return {
         "link": F.when(is_total, total_label(F.col("link_count"))).otherwise(F.col("link")),
         "conversion_rate": display.conversion_rate(F.col("leads"), views),
         "money_received": display.money_text(money),
@@ -45,9 +45,13 @@ def render(rows: DataFrame, run_time: datetime) -> DataFrame:
         "engagement_time": duration,
         "answers_percentage": display.answers_percentage(F.col("abandoned_transactions"), views),
         "games_finished": display.games_finished_text(F.col("games_finished"), is_total),
-        "created": timestamp(run_time),
     }
-    return rows.withColumns(shown).select(*REPORT.names)
+
+
+def render(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Turn typed report rows into the columns of the report table, stamped with ``run_time``."""
+    times = {"date": F.coalesce("first_seen", timestamp(run_time)), "created": timestamp(run_time)}
+    return rows.withColumns(_display_texts() | times).selectExpr(*REPORT.names)
 
 
 def dashboard_report(views: DataFrame, participants: DataFrame, run_time: datetime) -> DataFrame:

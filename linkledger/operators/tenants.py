@@ -1,9 +1,12 @@
 """Which tenants a run serves, and what each tenant's database allows it to compute."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.json_text import is_json_array, json_type, parse_json
+from linkledger.functions.names import tenant_in
 from linkledger.operators.joins import join_on
 from linkledger.operators.metrics import METRICS, Metric
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
@@ -72,7 +75,7 @@ def tenant_names(tenants: DataFrame) -> list[str]:
 
 def is_one_of(tenants: DataFrame) -> Column:
     """A filter for the rows of ``tenants`` that reaches the scan."""
-    return F.col("tenant").isin(tenant_names(tenants))
+    return tenant_in(tenant_names(tenants))
 
 
 def tenant_capabilities(catalogue: DataFrame) -> DataFrame:
@@ -109,6 +112,7 @@ def tenant_obstacles(selection: DataFrame, catalogue: DataFrame | None) -> DataF
     return checked.select(*selection.columns, obstacle.alias("obstacle"))
 
 
+@cache
 def _lacking(metric: Metric) -> Column:
     return F.array_intersect(F.lit(list(metric.needs)), "missing_columns")
 

@@ -4,6 +4,8 @@ Totals aggregate links, not views, and follow the report's own rules: a person o
 engagement is the sum of the links' means, and money leaves out blank links and those with TOTAL in the name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from linkledger.functions.links import adds_to_total_money, has_own_row, is_name
 from linkledger.operators.metrics import CAMPAIGN_DAY, LINK_DAY, METRIC_COLUMNS
 
 
+@cache
 def _total_figures() -> dict[str, Column]:
     link = F.col("named_link")
     return {
@@ -26,6 +29,13 @@ def _named(figures: dict[str, Column]) -> list[Column]:
     return [figure.alias(name) for name, figure in figures.items()]
 
 
+@cache
+def _link_or_total_figures() -> list[Column]:
+    is_total, figures = F.grouping("link") == 1, _total_figures()
+    money = F.when(is_total, figures["money_received"]).otherwise(F.sum("money_received"))
+    return _named(figures | {"money_received": money, "is_total": is_total})
+
+
 def campaign_totals(links: DataFrame) -> DataFrame:
     """One row per campaign and report day, with ratios taken from the sums. Null campaigns have none."""
     totals = (
@@ -50,13 +60,10 @@ def links_with_totals(links: DataFrame) -> DataFrame:
     Both kinds come from one aggregate over grouping sets. A union of links and totals would scan and join
     the views once for each.
     """
-    is_total = F.grouping("link") == 1
-    figures = _total_figures()
-    figures["money_received"] = F.when(is_total, figures["money_received"]).otherwise(F.sum("money_received"))
     return (
         links.withColumn("named_link", F.col("link"))
         .groupingSets([LINK_DAY, CAMPAIGN_DAY], *LINK_DAY)
-        .agg(*_named(figures), is_total.alias("is_total"))
+        .agg(*_link_or_total_figures())
     )
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.names import tenant_in
 from linkledger.functions.times import timestamp
 from linkledger.operators.metrics import link_metrics
 from linkledger.operators.windows import report_window
@@ -86,7 +87,7 @@ class DailyReportJob:
         return status
 
     def _report(self, roster: Roster, tenants: Sequence[str]) -> DataFrame:
-        wanted = F.col("tenant").isin(list(tenants))
+        wanted = tenant_in(tenants)
         views = report_window(self.data.views.where(wanted), self.day, self.run_time)
         return roster.report(link_metrics(views, self.data.participants.where(wanted)), self.run_time)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.links import is_total_label
+from linkledger.functions.names import tenant_in
 from linkledger.operators.joins import not_found_in
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.windows import tenant_day_windows, trailing_window
@@ -78,7 +79,7 @@ def restate_days(
     """Recompute the ``touched`` tenant days from all their views and replace them; no other day is read."""
     touched = checkpoint(touched)
     if units := table.units_of(touched):
-        relevant = F.col("tenant").isin(sorted({tenant for tenant, _ in units}))
+        relevant = tenant_in(tenant for tenant, _ in units)
         day_views = tenant_day_windows(views.where(relevant), touched)
         table.replace(units, dashboard_report(day_views, participants.where(relevant), run_time))
 

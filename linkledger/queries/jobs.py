@@ -5,9 +5,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkledger.functions.names import tenant_in
 from linkledger.operators import changes, stored
 from linkledger.operators.report import dashboard_report
-from linkledger.operators.tenants import is_one_of, select_tenants, tenant_names
+from linkledger.operators.tenants import select_tenants, tenant_names
 from linkledger.operators.windows import day_window
 from linkledger.plans import erasure, history, loading, publishing
 from linkledger.plans.daily import DailyReportJob, WriteMode
@@ -19,8 +20,8 @@ from linkledger.sources.dataset import Dataset
 from linkledger.sources.warehouse import Warehouse
 
 
-def _report_for(data: Dataset, tenants: DataFrame, day: date, run_time: datetime) -> DataFrame:
-    served = is_one_of(tenants)
+def _report_for(data: Dataset, tenants: list[str], day: date, run_time: datetime) -> DataFrame:
+    served = tenant_in(tenants)
     return dashboard_report(day_window(data.views.where(served), day), data.participants.where(served), run_time)
 
 
@@ -59,7 +60,7 @@ def discovered_tenants_report(
 ) -> DataFrame:
     """The reports of the online tenants that an empty list finds by name, appended to an empty table."""
     data = Dataset(spark, data_dir)
-    served = select_tenants(data.tenant_list(DISCOVERY_LIST), data.tenants).where("online")
+    served = tenant_names(select_tenants(data.tenant_list(DISCOVERY_LIST), data.tenants).where("online"))
     table = Warehouse.scratch(spark).reports
     table.append(_report_for(data, served, day, run_time))
     return table.read().drop("report_day")
@@ -76,9 +77,9 @@ def report_replace_day(
 ) -> DataFrame:
     """The report table after one day of all online tenants was replaced, which is safe to repeat."""
     data = Dataset(spark, data_dir)
-    warehouse, online = with_stored_reports(data), data.tenants.where("online")
+    warehouse, online = with_stored_reports(data), tenant_names(data.tenants.where("online"))
     report = _report_for(data, online, day, run_time)
-    publishing.replace_day(warehouse.reports, tenant_names(online), day, report, run_time)
+    publishing.replace_day(warehouse.reports, online, day, report, run_time)
     return stored_reports(warehouse)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkledger.functions.names import tenant_in
 from linkledger.operators.joins import join_on
 from linkledger.schemas import TEXT, schema_of
 from linkledger.session import small_frame
@@ -149,9 +150,9 @@ class VersionedTable:
         rows = self._scan(*wanted_at)
         if any(wanted_at[self._path_of(part)] < part.tenants for part in parts):
             places = F.broadcast(small_frame(self.spark, [(*part.unit, part.folder) for part in parts], _PLACES))
-            rows = rows.where(F.col("tenant").isin(*{part.tenant for part in parts}) | F.isnull("tenant"))
+            rows = rows.where(tenant_in(part.tenant for part in parts) | F.isnull("tenant"))
             rows = join_on(rows.select("*", self._unit_columns()[1]), places, _PLACES.names, "left_semi")
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Version | None:
         """Add ``rows``."""
@@ -214,7 +215,7 @@ class VersionedTable:
     def _store(self, rows: DataFrame) -> list[Part]:
         """Write ``rows`` to a new folder, and describe what it holds."""
         layout, folder = self.layout, uuid.uuid4().hex
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
         days = [layout.day] if layout.day else []
         # Either way merges a small write into few files, and splits a peak day or a large tenant over many tasks.
         if days:
