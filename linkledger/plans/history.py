@@ -78,7 +78,7 @@ def compact_reports(warehouse: Warehouse) -> None:
     raises rather than lose it.
     """
     version = warehouse.reports.latest()
-    warehouse.reports.overwrite(without_copies(warehouse.reports.read(version)), based_on=version)
+    warehouse.reports.overwrite(without_copies(warehouse.reports.read(version.parts)), based_on=version)
 
 
 def migrate_to_typed(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
