@@ -139,8 +139,8 @@ def _grouped_documents(docs: DataFrame, shingle_words: int, max_distance: int) -
     distinct = materialize(distinct)
 
     links = fingerprint_links(distinct, max_distance).withColumn("tenant", F.lit(0))
-    components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-    linked = materialize(distinct.join(components, "fingerprint"))
+    components = connected_components(links, passes_by_value=3).withColumnRenamed("node", "fingerprint")
+    linked = materialize(distinct.join(components.drop("tenant"), "fingerprint"))
     groups = linked.groupBy("component").agg(F.min("first").alias("leader"), F.sum("group_size").alias("group_size"))
     led = join_groups(linked.select("fingerprint", "component"), materialize(groups), ["component"])
     led = led.select("fingerprint", "leader", F.col("group_size").alias("component_size"))
