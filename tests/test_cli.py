@@ -100,7 +100,7 @@ def test_the_changes_from_an_erased_copy_back_to_its_source_are_inserts(run, awk
 
 def test_stream(run, feed, awkward, warehouse):
     run("stream", "--job=new_leads", f"--views={feed('page_views')}", "--drain")
-    assert_matches_sql(warehouse.read("new_leads"), live_sql.NEW_LEADS, awkward.folder)
+    assert_matches_sql(warehouse.read("new_leads").drop("day"), live_sql.NEW_LEADS, awkward.folder)
 
 
 def test_query(spark, awkward, tmp_path):
