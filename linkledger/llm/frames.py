@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from linkledger.operators.joins import join_on
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# The type that a key has when read back from Parquet. With any other, a join with stored keys would shuffle anew.
+KEY_TYPE = "struct<no_id: boolean, id: long, text_hash: long>"
 
 # This many of the largest groups are answered from a broadcast. Any other holds at most one in so many rows.
 BROADCAST_GROUPS = 10_000
@@ -24,8 +26,7 @@ def document_key() -> Column:
 
     Rows that agree in both id and text are one document.
     """
-    doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def spare_name() -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from linkledger.llm.frames import document_key, join_groups, spare_name, whole_text
+from linkledger.llm.frames import KEY_TYPE, document_key, join_groups, spare_name, whole_text
 from linkledger.llm.tasks import map_chunks, offsets_of, with_computed
 from linkledger.session import materialize
 
@@ -84,8 +84,7 @@ def repeated_stretches(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
         raise ValueError("min_lines and min_words must be at least 1.")
     texts = docs.select(whole_text().cast("binary").alias("text"), document_key().alias("key"))
     winnow = partial(_winnow, min_lines=min_lines, min_words=min_words)
-    key_type = texts.schema["key"].dataType.simpleString()
-    positions = materialize(map_chunks(texts, winnow, f"key {key_type}, {_POSITIONS}"))
+    positions = materialize(map_chunks(texts, winnow, f"key {KEY_TYPE}, {_POSITIONS}"))
 
     size, place = F.count("*").alias("group_size"), F.struct("key", "line", "around")
     repeated = materialize(positions.groupBy("fingerprint").agg(size).where("group_size > 1"))
