@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "name", "address")
+KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "name", "address", "credential")
 LABELERS = ("regex", "gazetteer", "context")
 
 # Common given names in English, French, German and Spanish.
@@ -29,9 +29,12 @@ NOT_FAMILY_NAMES = "Airport Avenue Bank College Company Foundation Hospital Lice
 STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace Way".split()
 TOP_LEVEL_DOMAINS = "com de edu es eu fr gov info io net org uk".split()
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".split()
+# How the access keys of well-known services begin.
+KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk_live_ xoxb- xoxp-".split()
 
 # Words that announce a number which belongs to a thing, not to a person.
-_SERIAL_CUES = "article build chapter invoice isbn item model order part ref release section serial sku ticket version"
+_SERIAL_CUES = """article build chapter checksum commit invoice isbn item model order part ref release section serial
+    sku ticket version"""
 _PHONE_CUES = "call cell fax mobile móvil phone tel tél telefon teléfono telephone téléphone"
 _MAIL_CUES = "contact correo courriel e-mail email kontakt mail write"
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -203,4 +206,15 @@ FINDERS = (
         cues="address adresse dirección live lives wohnt",
         listed=f" {_any_of(STREET_TYPES)}$",
     ),
+    # A key to someone's account. One in hexadecimal looks like any hash, so only its context can tell.
+    Finder(
+        "credential",
+        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+",
+        hint="[0-9]",
+        well_formed=lambda text: F.when(~text.rlike("[A-Za-z]"), False).when(
+            F.regexp_count(text, F.lit("[a-z][0-9]*+[A-Z]")) >= 4, True
+        ),
+        cues="bearer key password secret token",
+        listed=f"^{_any_of(KEY_PREFIXES)}",
+    ),
 )

@@ -1,4 +1,4 @@
-"""Spans of personal data. Every name, address and number here is made up for the tests."""
+"""Spans of personal data. Every name, address, number and key here is made up for the tests."""
 
 import hashlib
 import random
@@ -39,6 +39,10 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def listed(spans: list[tuple[str, int, int]]) -> str:
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
 def spans_found(found, base: bool) -> list[tuple]:
     return [(row.doc_id, [(s.kind, s.start, s.end) for s in row.spans if s.base == base]) for row in found.collect()]
 
@@ -79,6 +83,9 @@ def labelled_texts(seed: int, count: int) -> list[tuple[str, list[tuple]]]:
                 ("pay to", "GB82 WEST 1234 5698 7654 32", "iban"),
                 ("she lives at", f"{n} Maple Street", "address"),
                 ("write to", f"{rare.lower()} [at] example [dot] org", "email"),
+                ("token =", f"{chance.getrandbits(160):040x}", "credential"),
+                ("commit", f"{chance.getrandbits(160):040x}", None),
+                ("and", f"{chance.getrandbits(160):040x}", None),
                 ("see", f"The {family}", None),
                 ("visit", f"{given} Hospital", None),
                 ("buy", "Turbo Widget", None),
@@ -123,7 +130,7 @@ def test_the_query_describes_the_sample_and_leaves_clean_texts_alone(spark, samp
     folder, expected = str(samples / "sf0.01"), []
     for doc_id, text in rows_of(queries.documents(spark, folder), "doc_id", "text"):
         spans = base_spans(text)
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        keys = [("credential", *match.span(1)) for match in re.finditer('token = "([0-9a-f]{40})"', text)]
         counts = [sum(span[0] == kind for span in spans) for kind in BASE]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(spans + keys)))
     assert_same_rows(queries.personal_data(spark, folder), expected)
