@@ -14,6 +14,7 @@ KEY_TYPE = "struct<no_id: boolean, id: long, text_hash: long>"
 
 # This many of the largest groups are answered from a broadcast. Any other holds at most one in so many rows.
 BROADCAST_GROUPS = 10_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def whole_text(column: str = "text") -> Column:
@@ -47,6 +48,17 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
+def with_entry(docs: DataFrame, table: DataFrame, key: str, slot: str, how: str) -> DataFrame:
+    """Add the row of a stored ``table`` for each document's text ``key`` as the struct ``slot``. Nulls match.
+
+    The table is measured, and broadcast if it is small. Otherwise adaptive execution splits a large group.
+    """
+    entries = table.select(F.struct("*").alias(slot))
+    if (entries.agg(F.sum(F.octet_length(F.to_json(slot)))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        entries = F.broadcast(entries)
+    return docs.join(entries, F.col(key).cast("string").eqNullSafe(F.col(slot)[key]), how)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give ``rows`` the columns of their group, without bringing a large group together in one task.
 

@@ -10,14 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.llm.frames import spare_name, whole_text
+from linkledger.llm.frames import spare_name, whole_text, with_entry
 from linkledger.session import materialize
 
 # The table of a distribution spans this many standard deviations each way, and a margin for small means.
 # What lies beyond is less likely than the smallest step of the hash.
 _DEVIATIONS, _MARGIN = 9, 20
 _HASH_BITS = 53
-_MAX_BROADCAST_NUMBERS = 1_000_000
 _COPIES_PER_TASK = 256
 
 
@@ -90,20 +89,17 @@ def mix_sources(
         raise ValueError("epochs must be positive, and no weight negative.")
     size = F.length(whole_text()) if size is None else size
     sources = materialize(_with_distributions(_source_rates(docs, size, weights, exponent, epochs)))
-    numbers, highest_rate = sources.agg(F.sum(F.size("cumulative")), F.max("rate")).first()
+    highest_rate = sources.agg(F.max("rate")).first()[0] or 0
 
     source_slot, draw_slot = spare_name(), spare_name()
     source, draw = F.col(source_slot), F.col(draw_slot)
-    sources = sources.select(F.struct("*").alias(source_slot))
-    if (numbers or 0) <= _MAX_BROADCAST_NUMBERS:
-        sources = F.broadcast(sources)
     drawn = docs.withColumn(draw_slot, F.xxhash64(F.lit(seed), "doc_id", "source", whole_text()))
-    drawn = drawn.join(sources, F.col("source").cast("string").eqNullSafe(source["source"]))
+    drawn = with_entry(drawn, sources, "source", source_slot, "inner")
 
     uniform = F.shiftrightunsigned(draw, 64 - _HASH_BITS) / float(1 << _HASH_BITS)
     n_copies = source["least"] + F.size(F.filter(source["cumulative"], lambda chance: chance <= uniform))
     counted = drawn.withColumns(
         {"target_weight": source["target_weight"], "rate": source["rate"], "n_copies": n_copies}
     ).drop(source_slot)
-    copies = _numbered_copies(counted, draw, highest_rate or 0)
+    copies = _numbered_copies(counted, draw, highest_rate)
     return copies.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(draw_slot).orderBy("shuffle_key")

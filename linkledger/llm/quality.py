@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkledger.llm.frames import spare_name, whole_text
+from linkledger.llm.frames import spare_name, whole_text, with_entry
 from linkledger.llm.tasks import map_chunks, with_computed
 from linkledger.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
 from linkledger.session import materialize
@@ -27,8 +27,6 @@ COMMON_WORDS = 64
 _BIN_OF_RANK = np.array([rank.bit_length() for rank in range(COMMON_WORDS)])
 _OTHER_WORDS = _BIN_OF_RANK[-1] + 1
 _SPACE, _MARKUP = CHARACTER_CLASSES.index("space"), CHARACTER_CLASSES.index("markup")
-# References are about a kilobyte each.
-_MAX_BROADCAST_LANGUAGES = 10_000
 _SCORES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, class_distance double, word_distance double"""
 
@@ -181,8 +179,5 @@ def score_quality(
     """
     slot = spare_name()
     references = materialize(language_references(docs, rules) if references is None else references)
-    packed = references.select(F.struct("*").alias(slot))
-    if references.count() <= _MAX_BROADCAST_LANGUAGES:
-        packed = F.broadcast(packed)
-    joined = docs.join(packed, F.col("lang").cast("string").eqNullSafe(F.col(slot)["lang"]), "left")
+    joined = with_entry(docs, references, "lang", slot, "left")
     return with_computed(joined, partial(_score, rules=rules), [*_text_and_language(), F.col(slot)], _SCORES).drop(slot)

@@ -19,6 +19,17 @@ def test_groups_beyond_the_broadcast_are_joined_too(spark, monkeypatch, how):
     assert_same_rows(frames.join_groups(rows, groups, ["key"], how), expected)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "SortMergeJoin"), (1000, "BroadcastHashJoin")])
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+    docs = frame(spark, [(1, "web"), (2, None), (3, "books")], "doc_id long, source string")
+    table = frame(spark, [("web", 5), (None, 6)], "source string, rate long")
+    joined = frames.with_entry(docs, table, "source", "entry", "left")
+    assert join in joined._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(joined, "doc_id", "entry.rate") == [(1, 5), (2, 6), (3, None)]
+
+
 def test_ranges_are_ordered_and_even_although_a_third_of_the_ids_are_null(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.col("id").alias("tie"))
     sharded = Ranges.of(rows, ["key", "tie"], F.lit(1), shard_size=3000).sort(rows)
