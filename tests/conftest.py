@@ -20,8 +20,11 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            # Thousands of small queries make much short-lived garbage and much generated code.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
-            # Keeping the history of thousands of queries would fill the default heap.
+            # Keeping the history of thousands of queries would fill the heap.
             "spark.sql.ui.retainedExecutions": "10",
             # No result may depend on the session's zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Australia/Adelaide",
