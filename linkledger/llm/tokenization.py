@@ -1,6 +1,8 @@
 """Encode documents with a tokenizer file of the ``tokenizers`` library."""
 
+import re
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -16,6 +18,7 @@ from linkledger.llm.tasks import offsets_of, pack, with_computed
 
 _PROBE = " It's    one,\ttwo\n\n\n3 . e.g., don't... end.\n\n"
 _LETTER, _STOP = byte_set(string.ascii_letters.encode()), byte_set(b".,")
+_PLAIN_WORD = re.compile(" [a-z]+")
 
 
 def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -23,6 +26,11 @@ def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ASCII_SPACE.take(data) | (_STOP.take(data) & np.roll(_LETTER.take(data), 1))
 
 
+def _end_to_end(encodings: Iterable[list[int]]) -> tuple[list[int], np.ndarray]:
+    encodings = list(encodings)
+    return list(chain.from_iterable(encodings)), offsets_of(np.fromiter(map(len, encodings), np.int64))
+
+
 class _Encoder:
     """A worker's tokenizer. Both ways of encoding return ids end to end and the offsets of each text."""
 
@@ -31,15 +39,21 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
-        self._words = PieceCache(self._encode_words, id_type(self.id_count))
+        self._model = self._tokenizer.model
+        self._words = PieceCache(lambda words: _end_to_end(map(self._encode_word, words)), id_type(self.id_count))
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> tuple[list[int], np.ndarray]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    def _encode_word(self, word: str) -> list[int]:
+        """Normalising and splitting take most of the tokenizer's time, and a plain word needs neither."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word[1:])]
+        return self._encode_text(word)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64))
+        ids, offsets = _end_to_end(map(self._encode_text, texts.to_pylist()))
+        return np.array(ids, np.uint32), offsets
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = cut(texts, _starts_word)
@@ -62,7 +76,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
 
     The ids are packed as the :func:`~linkledger.llm.pieces.id_type` of that number. No other special token is
     added. With ``by_word``, a worker hands each distinct word to the tokenizer only once, which gives the same
-    ids several times faster. It suits only tokenizers that drop white space and keep letters and punctuation apart.
+    ids several times faster. It suits only tokenizers that drop white space, keep letters and punctuation apart,
+    and pass a word of a-z to their model as it is.
     """
     definition = read_bytes(tokenizer_file)
     encoder, probe = _encoder(definition), pa.array([_PROBE])
