@@ -1,6 +1,6 @@
 """The ways in which results enter their tables. Each is one write, which readers see whole or not at all."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
@@ -42,6 +42,14 @@ def replace_whole_days(table: VersionedTable, days: Sequence[date], report: Data
     table.replace([part.unit for part in table.latest().parts_on(days)], report)
 
 
+def _on_latest_version(table: VersionedTable, write: Callable[[Version], Version | None]) -> Version | None:
+    """Call ``write`` with the latest version, and again if another writer changes the same rows meanwhile."""
+    for _ in range(_WRITE_ATTEMPTS):
+        with suppress(WriteConflictError):
+            return write(table.latest())
+    raise WriteConflictError(f"{table.path} changed during each of {_WRITE_ATTEMPTS} attempts to write it")
+
+
 def replace_keys(
     table: VersionedTable, outdated: DataFrame, key: Sequence[str], rows: DataFrame, mark: Mark | None = None
 ) -> None:
@@ -49,10 +57,14 @@ def replace_keys(
 
     ``outdated`` also names the tenant days in which those rows lie. Only these are read and written again.
     """
-    version = table.latest()
-    parts = version.parts_of(table.units_of(outdated))
-    others = not_found_in(table.read(parts), outdated, key)
-    table.rewrite(version, parts, others.unionByName(rows.select(*others.columns)), mark)
+    units = table.units_of(outdated)
+
+    def write(version: Version) -> Version | None:
+        parts = version.parts_of(units)
+        others = not_found_in(table.read(parts), outdated, key)
+        return table.rewrite(version, parts, others.unionByName(rows.select(*others.columns)), mark)
+
+    _on_latest_version(table, write)
 
 
 def delete_and_append(table: VersionedTable, tenants: Collection[str], today: date, report: DataFrame) -> Version:
@@ -63,14 +75,14 @@ def delete_and_append(table: VersionedTable, tenants: Collection[str], today: da
     days whose range of dates includes today are read.
     """
     tenants = set(tenants)
-    for _ in range(_WRITE_ATTEMPTS):
-        version = table.latest()
+
+    def write(version: Version) -> Version:
         dated = [part for part in version.parts if part.tenant in tenants and part.earliest is not None]
         parts = [part for part in dated if part.earliest <= str(today) <= part.latest]
         kept = table.read(parts).where(~F.to_date("date").eqNullSafe(F.lit(today)))
-        with suppress(WriteConflictError):
-            return table.rewrite(version, parts, kept.unionByName(report))
-    raise WriteConflictError(f"{table.path} changed during each of {_WRITE_ATTEMPTS} attempts to write it")
+        return table.rewrite(version, parts, kept.unionByName(report))
+
+    return _on_latest_version(table, write)
 
 
 def restate_days(

@@ -186,11 +186,17 @@ class VersionedTable:
         """Put ``rows``, if any, in the place of some ``parts`` of ``version``.
 
         This is for rows computed from the table's own. It raises :class:`WriteConflictError` if another
-        writer came between.
+        writer has meanwhile changed one of the units concerned.
         """
         gone = set(parts)
-        kept = [part for part in version.parts if part not in gone]
-        return self._write(rows, lambda now, new: (kept + new, now.run_times), mark, based_on=version)
+
+        def change(now: Version, new: list[Part]) -> tuple[list[Part], dict]:
+            units = {part.unit for part in (*gone, *new)}
+            if set(now.parts_of(units)) != set(version.parts_of(units)):
+                raise WriteConflictError(f"These rows of {self.path} have changed since version {version.number}")
+            return [part for part in now.parts if part not in gone] + new, now.run_times
+
+        return self._write(rows, change, mark)
 
     def _unit_columns(self) -> list[Column]:
         tenant = F.col("tenant") if self.layout.by_tenant else F.lit(None)

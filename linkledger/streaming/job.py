@@ -6,6 +6,7 @@ can't be repeated carries the batch's mark, so a batch that Spark replays after
 """
 
 from abc import ABC, abstractmethod
+from contextlib import suppress
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from linkledger.plans.maintenance import merge_small_files
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Layout, Mark, VersionedTable
+from linkledger.sources.versioned import Layout, Mark, VersionedTable, WriteConflictError
 from linkledger.sources.warehouse import Warehouse
 
 REFRESH_SECONDS = 60
@@ -46,7 +47,9 @@ class StreamingJob(ABC):
         self.update(batch, Mark(self.name, batch_id))
         if (batch_id + 1) % BATCHES_BETWEEN_MERGES == 0:
             for table in list(self.warehouse.tables_in_use.values()):
-                merge_small_files(table, min_parts=BATCHES_BETWEEN_MERGES // 2 + 1)
+                # If another job is writing the table, the merge can wait for the next time.
+                with suppress(WriteConflictError):
+                    merge_small_files(table, min_parts=BATCHES_BETWEEN_MERGES // 2 + 1)
 
     def start(self, stream: DataFrame, drain: bool = False, seconds: float = REFRESH_SECONDS) -> StreamingQuery:
         """Follow ``stream`` from where the job last stopped: every so many ``seconds``, or until it is drained."""

@@ -172,16 +172,18 @@ def test_metric_fallback_can_be_turned_off(job, data, warehouse):
     assert rows_of(warehouse.reports.read().where("link = 'a'"), "money_received") == [("5.00",)] * 2
 
 
-def test_delete_and_append_gives_up_on_a_table_that_keeps_changing(spark, warehouse, monkeypatch):
-    rewrite, nothing = VersionedTable.rewrite, frame(spark, REPORT, [])
+def test_delete_and_append_gives_up_only_if_its_own_tenant_day_keeps_changing(spark, warehouse, monkeypatch):
+    rewrite = VersionedTable.rewrite
 
-    def rewrite_after_another_writer(table, version, *arguments):
-        rewrite(table, version, [], None)
-        return rewrite(table, version, *arguments)
+    def rewrite_after_another_writer(table, *arguments):
+        table.append(frame(spark, REPORT, [stored_row("busy")]))
+        return rewrite(table, *arguments)
 
     monkeypatch.setattr(VersionedTable, "rewrite", rewrite_after_another_writer)
+    publishing.delete_and_append(warehouse.reports, ["calm"], DAY, frame(spark, REPORT, [stored_row("calm")]))
+    assert rows_of(warehouse.reports.read(), "tenant") == [("busy",), ("calm",)]
     with pytest.raises(WriteConflictError, match="attempts"):
-        publishing.delete_and_append(warehouse.reports, ["good"], DAY, nothing)
+        publishing.delete_and_append(warehouse.reports, ["busy"], DAY, frame(spark, REPORT, [stored_row("busy")]))
 
 
 def test_a_malformed_list_is_not_taken_for_an_empty_allowlist(spark, data):
