@@ -1,4 +1,4 @@
-"""Filters for lists of names."""
+"""Names in SQL text. A long filter is built far faster as text than with a call to the JVM for each name."""
 
 from collections.abc import Iterable
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def tenant_in(names: Iterable[str | None]) -> Column:
-    """Whether ``tenant`` is one of ``names``, as a filter that reaches the scan.
+def name_literal(name: str) -> str:
+    """A SQL constant for ``name``. Written as bytes, it needs no escaping."""
+    return f"CAST(X'{name.encode().hex()}' AS STRING)"
+
 
-    ``isin`` would make several calls to the JVM for each name. Written as bytes, the names need no escaping.
-    """
-    listed = [f"CAST(X'{name.encode().hex()}' AS STRING)" for name in sorted(set(names) - {None})]
-    return F.expr(f"tenant IN ({', '.join(listed)})") if listed else F.lit(False)
+def tenant_in(names: Iterable[str | None]) -> Column:
+    """Whether ``tenant`` is one of ``names``, as a filter that reaches the scan."""
+    listed = ", ".join(map(name_literal, sorted(set(names) - {None})))
+    return F.expr(f"tenant IN ({listed})") if listed else F.lit(False)

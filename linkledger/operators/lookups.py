@@ -5,9 +5,11 @@ Both functions keep all rows of every wanted key, and all rows of a few other ke
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.names import name_literal
+
 # The Bloom filter has at most this many 64-bit words. That bounds the broadcast however many keys there are;
 # beyond some tens of millions, it just lets more of the others through.
 BLOOM_WORDS = 1 << 20
@@ -27,11 +29,11 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def _any_of(conditions: list[Column]) -> Column:
+def _any_of(conditions: list[str]) -> str:
     """The conditions joined by OR in a balanced tree, which Spark plans far faster than a chain."""
     if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -40,9 +42,10 @@ def look_up(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame
     If its ids lie in few ranges, as those of a small batch or of recent sign-ups do, the ranges reach the scan.
     Of a table sorted by ``key``, it then reads only the pages that hold them.
     """
-    tenant, number = map(F.col, key)
+    tenant, number = key
     blocks = wanted.dropna(subset=list(key)).groupBy(tenant, F.shiftright(number, _ID_BLOCK_BITS))
     ranges = blocks.agg(F.min(number), F.max(number)).take(_MAX_RANGES + 1)
     if len(ranges) <= _MAX_RANGES:
-        rows = rows.where(_any_of([(tenant == name) & number.between(low, high) for name, _, low, high in ranges]))
+        near = [f"{tenant} = {name_literal(name)} AND {number} >= {a} AND {number} <= {b}" for name, _, a, b in ranges]
+        rows = rows.where(_any_of(near))
     return narrowed_to(rows, wanted, key)
