@@ -93,11 +93,11 @@ def _with_codec(
     return with_computed(rows, lambda values: compute(_codec(shared.value), values), [source], fields)
 
 
-def encode(docs: DataFrame, rank_file: str, packed: bool = False, round_trip: bool = False) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, packed: bool = False, decode_into: str | None = None) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``: each text encoded by the ranks in ``rank_file``, without special tokens.
 
-    The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in a binary. ``round_trip``
-    also adds ``decoded`` as :func:`decode` would, in the same pass.
+    The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in a binary. ``decode_into``
+    names a further column for what :func:`decode` would make of them, which is then computed in the same pass.
 
     A null or empty text has no ids. Rows are encoded one by one, so null ids and repeated rows don't matter.
     """
@@ -106,9 +106,11 @@ def encode(docs: DataFrame, rank_file: str, packed: bool = False, round_trip: bo
         ids, offsets = codec.encode(texts)
         column = pack(ids.astype("<u4"), offsets) if packed else pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
         result = {"n_tokens": np.diff(offsets).astype(np.int64), "token_ids": column}
-        return result | {"decoded": pa.array(codec.decode(ids, offsets), pa.string())} if round_trip else result
+        return result | {decode_into: pa.array(codec.decode(ids, offsets), pa.string())} if decode_into else result
 
-    fields = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}" + ", decoded string" * round_trip
+    fields = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    if decode_into:
+        fields += f", `{decode_into}` string"
     return _with_codec(docs, rank_file, compute, whole_text().cast("binary"), fields)
 
 

@@ -93,8 +93,8 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of the text decoded from them."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(documents(spark, sf_dir).select("doc_id", "text"), ranks, packed=True, round_trip=True)
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    encoded = byte_bpe.encode(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir), packed=True, decode_into="decoded")
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
