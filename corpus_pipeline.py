@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm import byte_bpe
-from linkledger.llm.frames import keeping_columns
+from linkledger.llm.frames import keeping_columns, spare_name, whole_text
 from linkledger.llm.line_dedup import remove_repeated_lines
 from linkledger.llm.mixing import mix_sources
 from linkledger.llm.quality import score_quality
@@ -52,8 +52,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``n_tokens`` and ``token_ids``, of which a null or empty text has none."""
-    return byte_bpe.encode(docs, tokenizer_file(BYTE_RANKS)).drop("text")
+    """Replace each row's text by ``n_tokens`` and ``token_ids``, of which a null or empty text has none.
+
+    The ids are decoded again, and ``lossless`` tells whether that gave the text back. It does unless the text is
+    no valid UTF-8. Every row is returned, repeated ones too.
+    """
+    decoded = spare_name()
+    encoded = byte_bpe.encode(docs, tokenizer_file(BYTE_RANKS), decode_into=decoded)
+    return encoded.withColumn("lossless", F.col(decoded) == whole_text()).drop("text", decoded)
 
 
 STAGES = [
