@@ -52,6 +52,14 @@ def test_each_stage_takes_odd_rows_and_keeps_extra_columns(spark, name, stage):
     assert name == "byte_bpe" or result.dtypes == docs.dtypes
 
 
+def test_the_last_stage_tells_which_texts_its_tokens_give_back(spark):
+    # The last text is corrupted on purpose.
+    rows = [(1, None), (2, b""), (3, "né 😀".encode()), (4, b"broken \xff")]
+    docs = frame(spark, rows, "doc_id long, text binary").selectExpr("doc_id", "string(text)", "'extra' AS decoded")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert rows_of(tokens, "doc_id", "lossless", "decoded") == [(doc_id, doc_id < 4, "extra") for doc_id, _ in rows]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     frame(spark, [], FIELDS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
