@@ -16,14 +16,8 @@ from linkledger.llm.pieces import ASCII_SPACE, PieceCache, byte_set, cut, id_typ
 from linkledger.llm.storage import read_bytes
 from linkledger.llm.tasks import offsets_of, pack, with_computed
 
-_PROBE = " It's    one,\ttwo\n\n\n3 . e.g., don't... end.\n\n"
-_LETTER, _STOP = byte_set(string.ascii_letters.encode()), byte_set(b".,")
-_PLAIN_WORD = re.compile(" [a-z]+")
-
-
-def _starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """White space, and a full stop or comma after a letter, which would make two more spellings of each word."""
-    return ASCII_SPACE.take(data) | (_STOP.take(data) & np.roll(_LETTER.take(data), 1))
+_PROBE = " It's    one,\ttwo\n\n\n3 . e.g., don't... THE End.\n\n" + "word".join(["", *string.punctuation, ""])
+_LETTER = byte_set(string.ascii_letters.encode())
 
 
 def _end_to_end(encodings: Iterable[list[int]]) -> tuple[list[int], np.ndarray]:
@@ -40,15 +34,25 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self._model = self._tokenizer.model
+        normalizer = self._tokenizer.normalizer
+        letters = "A-Za-z" if normalizer is not None and normalizer.normalize_str("A") == "a" else "a-z"
+        self._plain_word = re.compile(rf"\s?([{letters}]+)", re.ASCII).fullmatch
+        # A cut before one of their signs would tear the added tokens apart.
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._signs = byte_set(bytes(set(string.punctuation.encode()) - set(added.encode())))
         self._words = PieceCache(lambda words: _end_to_end(map(self._encode_word, words)), id_type(self.id_count))
 
+    def _starts_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """White space, and punctuation after a letter, which would make many more spellings of each word."""
+        return ASCII_SPACE.take(data) | (self._signs.take(data) & np.roll(_LETTER.take(data), 1))
+
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_word(self, word: str) -> list[int]:
         """Normalising and splitting take most of the tokenizer's time, and a plain word needs neither."""
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._model.tokenize(word[1:])]
+        if plain := self._plain_word(word):
+            return [token.id for token in self._model.tokenize(plain[1].lower())]
         return self._encode_text(word)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +60,7 @@ class _Encoder:
         return np.array(ids, np.uint32), offsets
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = cut(texts, _starts_word)
+        words, first_words = cut(texts, self._starts_word)
         ids, offsets = self._words.encode(words)
         return ids, offsets[first_words]
 
@@ -77,7 +81,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool =
     The ids are packed as the :func:`~linkledger.llm.pieces.id_type` of that number. No other special token is
     added. With ``by_word``, a worker hands each distinct word to the tokenizer only once, which gives the same
     ids several times faster. It suits only tokenizers that drop white space, keep letters and punctuation apart,
-    and pass a word of a-z to their model as it is.
+    and pass a word of ASCII letters to their model as it is, or in lower case.
     """
     definition = read_bytes(tokenizer_file)
     encoder, probe = _encoder(definition), pa.array([_PROBE])

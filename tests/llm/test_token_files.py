@@ -1,5 +1,7 @@
 """Token files give back exactly what the tokenizer library makes of each whole text."""
 
+import random
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -55,6 +57,16 @@ def test_odd_rows_come_back_in_order_across_shards(spark, tmp_path, word_tokeniz
     assert by_rank == sorted(by_rank, reverse=True)
 
 
+def test_any_mix_of_case_signs_and_special_tokens_is_the_same_word_by_word(spark, word_tokenizer):
+    special = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|StartOfText|>"]
+    words = ["the", "The", "WORD", "s", "re", "LL", "'", " ", "7", "É", "İ", "Σ", "́", "̸", "\xa0", "\x1c"]
+    chance, parts = random.Random(0), [*string.punctuation, *string.whitespace, *special, *words * 3]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(5000)]
+    tokens, _ = tokenize(frame(spark, list(enumerate(texts))), word_tokenizer, end_id=1, by_word=True)
+    found = [np.frombuffer(ids, "<u2").tolist() for _, ids in rows_of(tokens, "doc_id", "token_ids")]
+    assert found == library_ids(word_tokenizer, texts, end_id=1)
+
+
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts_only(spark, tmp_path):
     tokenizer, docs = queries.tokenizer_file("byte_bpe_50k.json"), frame(spark, list(enumerate(ODD_TEXTS)))
     with pytest.raises(ValueError, match="word by word"):
