@@ -19,6 +19,9 @@ from linkledger.sources.files import write_file
 
 # Texts are worked on in chunks of about this size, which bounds the temporary arrays of a task.
 CHUNK_BYTES = 2 << 20
+# The JVM and Python each hold several copies of a batch, so Spark's default size costs a task hundreds of MB.
+BATCH_BYTES = 3 * CHUNK_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
@@ -41,6 +44,19 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and let the session send small batches to Python unless its owner has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """A worker outlives its task, and would keep the task's freed memory while it is idle."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut strings, binaries or lists into consecutive stretches of about ``chunk_bytes``. No value is split."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -76,10 +92,10 @@ def with_computed(rows: DataFrame, compute: Callable[..., dict], inputs: list[Co
 
     Only the inputs travel to Python. The lengths of the first decide where the chunks are cut.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _then_release(batches):
             for chunk in chunks(batch.field(0)):
                 yield pa.record_batch(compute(*batch[chunk].flatten())).to_struct_array()
 
@@ -101,5 +117,5 @@ def map_chunks(rows: DataFrame, compute: Callable[..., dict], fields: str) -> Da
 
 def map_partitions(rows: DataFrame, function: Callable, fields: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, fields)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(function(batches)), fields)
