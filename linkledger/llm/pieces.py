@@ -5,10 +5,12 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from linkledger.llm.tasks import pack, unpack
 
 _NEW_PIECES_AT_ONCE = 8192
+_SLOTS = 1 << 23
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -31,47 +33,69 @@ def cut(texts: pa.Array, starts_piece: Callable[[np.ndarray, np.ndarray], np.nda
     return pack(data, cuts), np.searchsorted(cuts, offsets)
 
 
+class _GrowingBinaries:
+    """Binary values to which more can be added without copying the earlier ones. The first is the empty value."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), bytearray(np.zeros(2, np.int32).tobytes())
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 4 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, numbers: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets += (len(self._data) + offsets[1:] * numbers.itemsize).astype(np.int32).tobytes()
+        self._data += numbers.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class PieceCache:
-    """Encodes each distinct piece once. It starts afresh when it has grown to ``max_bytes``.
+    """Spares encoding a piece again. It starts afresh when its pieces and ids have grown to ``max_bytes``.
 
-    ``encode`` takes new pieces, and returns their ids end to end and the offsets of each piece in them.
+    ``encode`` takes new pieces, and returns their ids end to end and the offsets of each piece in them. A piece's
+    hash picks the slot that says where it is stored. The piece itself is compared, so a clash costs only time.
     """
 
     def __init__(
-        self, encode: Callable[[list[str]], tuple[list[int], np.ndarray]], dtype: str, max_bytes: int = 48 << 20
+        self, encode: Callable[[list[str]], tuple[list[int], np.ndarray]], dtype: str, max_bytes: int = 64 << 20
     ) -> None:
         self._encode = encode
-        self._dtype = np.dtype(dtype)
+        self._dtype = dtype
         self._max_bytes = max_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._dtype)))
+        self._pieces, self._ids = _GrowingBinaries(), _GrowingBinaries()
+        self._place_in_slot = np.zeros(_SLOTS, np.int32)
 
     def _learn(self, pieces: pa.Array) -> None:
-        learnt = []
         for start in range(0, len(pieces), _NEW_PIECES_AT_ONCE):
-            block = pieces[start : start + _NEW_PIECES_AT_ONCE].to_numpy(zero_copy_only=False)
-            ids, offsets = self._encode([piece.decode(errors="replace") for piece in block])
-            learnt.append(pa.ListArray.from_arrays(offsets.astype(np.int32), np.array(ids, self._dtype)))
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self._ids = pa.concat_arrays([self._ids, *learnt])
+            block = pieces[start : start + _NEW_PIECES_AT_ONCE]
+            texts = [piece.decode(errors="replace") for piece in block.to_numpy(zero_copy_only=False)]
+            ids, offsets = self._encode(texts)
+            self._ids.extend(np.array(ids, self._dtype), offsets)
+            self._pieces.extend(*unpack(block))
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of binary ``pieces`` end to end, and the offsets of each piece in them."""
         if self._pieces.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         coded = pieces.dictionary_encode()
-        # Looking the known pieces up among the wanted ones needs a far smaller hash table than the reverse.
-        wanted = pc.index_in(self._pieces, value_set=coded.dictionary)
-        place = np.full(len(coded.dictionary), -1)
-        place[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False))
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._pieces) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        ids = self._ids.take(place).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        distinct = coded.dictionary
+        hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
+        slots = (hashes % _SLOTS).astype(np.int64)
+        places = self._place_in_slot.take(slots)
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(places), distinct).to_numpy(zero_copy_only=False))
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        self._place_in_slot[slots[new]] = places[new]
+        return unpack(self._ids.take(places).take(coded.indices), self._dtype)
 
 
 def id_type(id_count: int) -> str:
