@@ -3,7 +3,11 @@
 Both functions keep all rows of every wanted key, and all rows of a few other keys.
 """
 
-from collections.abc import Sequence
+import heapq
+import math
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +19,18 @@ from linkledger.functions.names import name_literal
 BLOOM_WORDS = 1 << 20
 
 _ID_BLOCK_BITS = 10
-_MAX_RANGES = 64
+_MAX_BLOCKS = 20_000
+# Each range takes time to plan, so a table gets one for every so many of its bytes, within these bounds.
+_BYTES_PER_RANGE = 4 << 20
+_MIN_RANGES, _MAX_RANGES = 8, 512
+
+
+class IdRange(NamedTuple):
+    """A tenant's ids from ``low`` to ``high``, both included."""
+
+    tenant: str
+    low: int
+    high: int
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,23 +44,48 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def _any_of(conditions: list[str]) -> str:
-    """The conditions joined by OR in a balanced tree, which Spark plans far faster than a chain."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else "false"
-    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
+def covering_ranges(blocks: Iterable[IdRange], limit: int) -> list[IdRange]:
+    """Join one or more disjoint ``blocks`` into at most ``limit`` ranges, leaving out the widest gaps.
+
+    Each tenant needs a range of its own, so there may be no more tenants than ``limit``.
+    """
+    blocks = sorted(blocks)
+    gaps = {at: b.low - a.high if a.tenant == b.tenant else math.inf for at, (a, b) in enumerate(pairwise(blocks), 1)}
+    wide = [at for at, gap in gaps.items() if gap > 1 << _ID_BLOCK_BITS]
+    cuts = [0, *sorted(heapq.nlargest(limit - 1, wide, key=gaps.get)), len(blocks)]
+    return [blocks[start]._replace(high=blocks[end - 1].high) for start, end in pairwise(cuts)]
+
+
+def _within(ranges: Sequence[IdRange], tenant: str, number: str) -> str:
+    """A condition for lying in one of the sorted ``ranges``, nested so that a row is tested by bisection."""
+    first, last, middle = ranges[0], ranges[-1], len(ranges) // 2
+    if first.tenant == last.tenant:
+        bounds = f"{tenant} = {name_literal(first.tenant)} AND {number} >= {first.low} AND {number} <= {last.high}"
+    else:
+        bounds = f"{tenant} >= {name_literal(first.tenant)} AND {tenant} <= {name_literal(last.tenant)}"
+    if not middle:
+        return bounds
+    return f"{bounds} AND ({_within(ranges[:middle], tenant, number)} OR {_within(ranges[middle:], tenant, number)})"
+
+
+def _range_limit(rows: DataFrame) -> int:
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(estimated_bytes // _BYTES_PER_RANGE, _MIN_RANGES), _MAX_RANGES)
 
 
 def look_up(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like :func:`narrowed_to`, for a key of a tenant and an id. ``wanted`` should be cheap to read twice.
 
-    If its ids lie in few ranges, as those of a small batch or of recent sign-ups do, the ranges reach the scan.
-    Of a table sorted by ``key``, it then reads only the pages that hold them.
+    Ranges that cover its ids reach the scan, which of a table sorted by ``key`` then reads only their pages. The
+    more scattered the ids, the more gaps between them are read too. With too many tenants or blocks of ids for
+    ranges, the Bloom filter alone does the work.
     """
     tenant, number = key
-    blocks = wanted.dropna(subset=list(key)).groupBy(tenant, F.shiftright(number, _ID_BLOCK_BITS))
-    ranges = blocks.agg(F.min(number), F.max(number)).take(_MAX_RANGES + 1)
-    if len(ranges) <= _MAX_RANGES:
-        near = [f"{tenant} = {name_literal(name)} AND {number} >= {a} AND {number} <= {b}" for name, _, a, b in ranges]
-        rows = rows.where(_any_of(near))
+    per_block = wanted.dropna(subset=list(key)).groupBy(tenant, F.shiftright(number, _ID_BLOCK_BITS))
+    bounds = per_block.agg(F.min(number), F.max(number)).take(_MAX_BLOCKS + 1)
+    blocks, limit = [IdRange(name, low, high) for name, _, low, high in bounds], _range_limit(rows)
+    if not blocks:
+        return rows.where("false")
+    if len(blocks) <= _MAX_BLOCKS and len({block.tenant for block in blocks}) <= limit:
+        rows = rows.where(_within(covering_ranges(blocks, limit), tenant, number))
     return narrowed_to(rows, wanted, key)
