@@ -7,6 +7,9 @@ fingerprint need only probe the trees of its buckets. No link is missed.
 
 Trees are built in *shards* of bounded size and sent to the probes: by broadcast while the whole forest is small,
 otherwise by a join. Copies share one node, and a task returns only enough links to connect what it found.
+
+Near copies of one text crowd a few buckets. Their shards are divided into *cells* by parities of the fingerprint,
+and a cell probes only those within the radius: 176 of a thousand, or 1,351 of a million, at a radius of three.
 """
 
 import math
@@ -16,7 +19,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -33,6 +36,8 @@ MAX_BROADCAST_NODES = 250_000
 
 _MEAN_BUCKET_SIZE = 64
 _SHINGLES_AT_ONCE = (1 << 16) - 1
+_CELL = ["shard", "cell"]
+_SLICE = [*_CELL, "slice"]
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -74,14 +79,34 @@ def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.uint64(list(map(sum, combinations(blocks, n_blocks - max_distance)))).view(np.int64).tolist()
 
 
-def _sharded_nodes(fingerprints: DataFrame, masks: list[int], n_shards: int, shard_nodes: int) -> DataFrame:
-    """Each fingerprint once per bucket, with its ``shard``. A shard that crowded buckets overfill has ``slices``."""
+def _parities(n_stretches: Column) -> Column:
+    """One parity bit per stretch of the fingerprint. Two results differ in no more bits than their fingerprints."""
+
+    def add(parities: Column, bit: Column) -> Column:
+        stretch = F.floor(bit * n_stretches / 64).cast("int")
+        return parities.bitwiseXOR(F.call_function("shiftleft", F.getbit("fingerprint", bit).cast("long"), stretch))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add)
+
+
+def _overfull_cells(nodes: DataFrame, shard_nodes: int) -> DataFrame:
+    sizes = nodes.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * shard_nodes)).alias("slices"))
+    return materialize(sizes.where("slices > 1"))
+
+
+def _placed_nodes(fingerprints: DataFrame, masks: list[int], n_shards: int, shard_nodes: int, radius: int) -> DataFrame:
+    """Each fingerprint once per bucket, with its ``shard`` and ``cell``, and its ``slice`` of an overfull cell."""
     buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     nodes = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    nodes = nodes.withColumn("shard", F.pmod("bucket", F.lit(n_shards)))
-    sizes = nodes.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard_nodes)).alias("slices"))
-    overfull = broadcast_if_small(materialize(sizes.where("slices > 1")))
-    nodes = join_on(nodes, overfull, ["shard"], "left").fillna(1, "slices")
+    nodes = nodes.withColumns({"shard": F.pmod("bucket", F.lit(n_shards)), "cell": F.lit(0).cast("long")})
+    overfull = _overfull_cells(nodes, shard_nodes)
+    # With no more parity bits than the radius, all cells would be neighbours.
+    crowded = overfull.select("shard", F.ceil(F.log2("slices")).alias("bits")).where(F.col("bits") > radius)
+    if not crowded.isEmpty():
+        cell = F.when(F.isnull("bits"), F.col("cell")).otherwise(_parities(F.col("bits")))
+        nodes = join_on(nodes, broadcast_if_small(crowded), ["shard"], "left").withColumn("cell", cell)
+        overfull = _overfull_cells(nodes, shard_nodes)
+    nodes = join_on(nodes, broadcast_if_small(overfull), _CELL, "left").fillna(1, "slices")
     return nodes.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
 
 
@@ -93,7 +118,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             forest = build_forest(*_arrays(batch, row, "bucket", "fingerprint"))
-            place = {name: batch[name][row : row + 1] for name in ("shard", "slice")}
+            place = {name: batch[name][row : row + 1] for name in _SLICE}
             yield pa.record_batch(place | {name: [values] for name, values in forest._asdict().items()})
 
 
@@ -105,29 +130,36 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
             yield pa.record_batch(list(links), names=["a", "b"])
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, shard_nodes: int = 2048) -> DataFrame:
-    """Pairs ``(a, b)`` that connect a stored table's distinct values of ``fingerprint`` as all near pairs would."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be between 0 and 63.")
-    n_fingerprints = fingerprints.count()
-    masks = bucket_masks(n_fingerprints, max_distance)
-    n_nodes = n_fingerprints * len(masks)
-    nodes = _sharded_nodes(fingerprints, masks, n_nodes // shard_nodes + 1, shard_nodes)
-    shards = nodes.groupBy("shard", "slice").agg(F.collect_list(F.struct("bucket", "fingerprint")).alias("nodes"))
-    shards = shards.select("shard", "slice", "nodes.bucket", "nodes.fingerprint")
-    arrays = ", ".join(f"{name} array<long>" for name in Forest._fields)
-    trees = materialize(map_partitions(shards, _build, f"shard long, slice long, {arrays}"))
+def _searches(trees: DataFrame, n_nodes: int, radius: int) -> DataFrame:
+    """Each slice's trees with the probes of each slice that may hold a neighbour.
 
-    # Nearness is mutual, so a slice probes only its own trees and those of the slices before it.
+    Nearness is mutual, so a slice probes only its own trees and those that come before it.
+    """
+    own = F.col("cell")
+    near_cells = F.filter(F.sequence(F.lit(0), own), lambda cell: F.bit_count(cell.bitwiseXOR(own)) <= radius)
     probes = trees.select(
         "shard",
-        F.col("slice").alias("probe_slice"),
-        F.explode(F.sequence(F.lit(0), "slice")).alias("slice"),
+        F.struct("cell", "slice").alias("origin"),
+        F.explode(near_cells).alias("cell"),
         F.col("buckets").alias("probe_buckets"),
         F.col("fingerprints").alias("probes"),
     )
     trees = F.broadcast(trees) if n_nodes <= MAX_BROADCAST_NODES else trees
-    searches = probes.join(trees, ["shard", "slice"]).repartition("shard", "slice", "probe_slice")
+    return probes.join(trees, _CELL).where(F.struct("cell", "slice") <= F.col("origin")).repartition(*_SLICE, "origin")
+
+
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, shard_nodes: int = 2048) -> DataFrame:
+    """Pairs ``(a, b)`` that connect a stored table's distinct values of ``fingerprint`` as all near pairs would."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be between 0 and 63.")
+    n_fingerprints = fingerprints.count()
+    masks = bucket_masks(n_fingerprints, max_distance)
+    n_nodes = n_fingerprints * len(masks)
+    nodes = _placed_nodes(fingerprints, masks, n_nodes // shard_nodes + 1, shard_nodes, max_distance)
+    slices = nodes.groupBy(*_SLICE).agg(F.collect_list(F.struct("bucket", "fingerprint")).alias("nodes"))
+    slices = slices.select(*_SLICE, "nodes.bucket", "nodes.fingerprint")
+    fields = [*(f"{name} long" for name in _SLICE), *(f"{name} array<long>" for name in Forest._fields)]
+    searches = _searches(materialize(map_partitions(slices, _build, ", ".join(fields))), n_nodes, max_distance)
     return map_partitions(searches, partial(_search, radius=max_distance), "a long, b long")
 
 

@@ -87,6 +87,25 @@ def test_links_of_sliced_shards_connect_what_all_pairs_would(spark, monkeypatch,
     assert components(values, rows_of(links)) == near_components(set(values))
 
 
+def test_a_crowded_bucket_loses_no_link_although_most_of_its_slices_never_meet(spark, monkeypatch):
+    chance, counts = random.Random(2), []
+    free_bits = [1 << bit for bit in range(64) if not simhash.bucket_masks(1200, 3)[0] >> bit & 1]
+    centres = [sum(bit for bit in free_bits if chance.random() < 0.5) for _ in range(600)]
+    partners = [centre ^ sum(chance.sample(free_bits, chance.choice([3, 3, 4]))) for centre in centres]
+    values = np.uint64(centres + partners).view(np.int64).tolist()
+
+    def counted(trees, *arguments, pair=simhash._searches):
+        searches = pair(trees, *arguments)
+        counts.extend(max(rows_of(rows.groupBy("shard").count(), "count"))[0] for rows in (trees, searches))
+        return searches
+
+    monkeypatch.setattr(simhash, "_searches", counted)
+    links = simhash.fingerprint_links(frame(spark, [(value,) for value in values], "fingerprint long"), shard_nodes=4)
+    assert components(values, rows_of(links)) == near_components(set(values))
+    n_slices, n_searches = counts
+    assert n_slices > 100 and n_searches < 0.4 * n_slices * (n_slices + 1) / 2
+
+
 def test_odd_rows_and_near_copies_match_brute_force(spark):
     original = prose(7, 1500)
     rows = [*odd_rows(), *((100 + n, f"{original} {prose(n, 3 * n)}".upper()) for n in range(25))]
