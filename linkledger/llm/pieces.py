@@ -21,6 +21,11 @@ def byte_set(members: bytes) -> np.ndarray:
 ASCII_SPACE = byte_set(b" \t\n\v\f\r")
 
 
+def in_set(data: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which bytes are in a :func:`byte_set`. Indexing with numpy would first widen each byte to eight."""
+    return np.frombuffer(data.tobytes().translate(members.tobytes()), bool)
+
+
 def cut(texts: pa.Array, starts_piece: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
     """Cut ``texts`` before the bytes that ``starts_piece`` marks; return the pieces and each text's offset in them.
 

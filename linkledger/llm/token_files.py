@@ -45,6 +45,8 @@ _SHARD = "shard int, n_documents long, n_tokens long"
 _MANIFEST = f"{_SHARD}, start long"
 _ENTRIES_AT_ONCE = 1 << 16
 _TOKENS_AT_ONCE = 1 << 18
+# Packed ids have few long repeats, so neither a dictionary nor a thorough search for matches pays.
+_STAGING = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch], id_count: int) -> Iterator[pa.RecordBatch]:
@@ -114,7 +116,7 @@ def write_token_files(
     tokens, id_count = tokenize(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer_file, end_id, by_word)
     tokens = tokens.select("doc_id", F.xxhash64("token_ids").alias("tie"), "n_tokens", "token_ids")
     staged = scratch_folder(spark, "tokens")
-    tokens.write.parquet(staged, compression="zstd")
+    tokens.write.options(**_STAGING).parquet(staged)
     tokens = spark.read.schema(tokens.schema).parquet(staged)
 
     id_of_rank = _ids_by_frequency(tokens, id_count)

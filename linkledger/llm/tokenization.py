@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from linkledger.llm.frames import whole_text
-from linkledger.llm.pieces import ASCII_SPACE, PieceCache, byte_set, cut, id_type
+from linkledger.llm.pieces import ASCII_SPACE, PieceCache, byte_set, cut, id_type, in_set
 from linkledger.llm.storage import read_bytes
 from linkledger.llm.tasks import offsets_of, pack, with_computed
 
@@ -44,7 +44,7 @@ class _Encoder:
 
     def _starts_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """White space, and punctuation after a letter, which would make many more spellings of each word."""
-        return ASCII_SPACE.take(data) | (self._signs.take(data) & np.roll(_LETTER.take(data), 1))
+        return in_set(data, ASCII_SPACE) | (in_set(data, self._signs) & np.roll(in_set(data, _LETTER), 1))
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
