@@ -130,17 +130,30 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
             yield pa.record_batch(list(links), names=["a", "b"])
 
 
+def near_cells(own: Column, radius: int) -> Column:
+    """The cells up to ``own`` that differ from it in at most ``radius`` bits.
+
+    They are made by flipping bits, so the work follows their number and not that of all the shard's cells.
+    """
+
+    def flip(cells: Column, bit: Column) -> Column:
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        inside = F.filter(cells, lambda cell: F.bit_count(cell.bitwiseXOR(own)) < radius)
+        return F.concat(cells, F.transform(inside, lambda cell: cell.bitwiseXOR(mask)))
+
+    bits = F.sequence(F.lit(0), F.length(F.bin(own)) - 1)
+    return F.filter(F.aggregate(bits, F.array(own), flip), lambda cell: cell <= own)
+
+
 def _searches(trees: DataFrame, n_nodes: int, radius: int) -> DataFrame:
     """Each slice's trees with the probes of each slice that may hold a neighbour.
 
     Nearness is mutual, so a slice probes only its own trees and those that come before it.
     """
-    own = F.col("cell")
-    near_cells = F.filter(F.sequence(F.lit(0), own), lambda cell: F.bit_count(cell.bitwiseXOR(own)) <= radius)
     probes = trees.select(
         "shard",
         F.struct("cell", "slice").alias("origin"),
-        F.explode(near_cells).alias("cell"),
+        F.explode(near_cells(F.col("cell"), radius)).alias("cell"),
         F.col("buckets").alias("probe_buckets"),
         F.col("fingerprints").alias("probes"),
     )

@@ -1,5 +1,6 @@
 """Fingerprints, tree searches and components against brute force."""
 
+import math
 import random
 import re
 import string
@@ -8,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from linkledger.llm import queries, simhash
@@ -130,3 +132,14 @@ def test_the_query_matches_brute_force_on_the_sample(spark, samples):
     expected = brute_force(rows_of(queries.documents(spark, folder), "doc_id", "text"))
     found = rows_of(queries.near_duplicate_groups(spark, folder), "doc_id", "fingerprint", "component_id")
     assert found == [(doc_id, f"{value:016x}", component) for doc_id, value, component in expected]
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_near_cells_are_the_lower_ones_within_the_radius(spark, radius):
+    for own, cells in spark.range(200).select("id", simhash.near_cells(F.col("id"), radius)).collect():
+        assert sorted(cells) == [cell for cell in range(own + 1) if (cell ^ own).bit_count() <= radius]
+
+
+def test_near_cells_are_found_among_more_cells_than_could_be_listed(spark):
+    cells = spark.range(1).select(simhash.near_cells(F.lit(2**40 - 1), 3)).first()[0]
+    assert len(set(cells)) == len(cells) == sum(math.comb(40, flipped) for flipped in range(4))
