@@ -1,6 +1,6 @@
 """Thin a large table out to the keys that are wanted of it, before anything is computed from it or shuffled.
 
-Both functions keep all rows of every wanted key, and all rows of a few other keys.
+The functions keep all rows of every wanted key, and all rows of a few other keys.
 """
 
 import heapq
@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.functions.names import name_literal
@@ -33,15 +33,36 @@ class IdRange(NamedTuple):
     high: int
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` that pass a Bloom filter of the ``key`` in ``wanted``. The rows are not shuffled."""
+class Division(NamedTuple):
+    """The rows that are ``near`` some keys, being theirs or those of a few other keys, and all the ``rest``."""
+
+    near: DataFrame
+    rest: DataFrame
+
+
+def _bloom_filter(wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter, and the join condition under which a row passes it."""
     digest = f"xxhash64({', '.join(key)})"
     word = F.expr(f"pmod({digest}, {BLOOM_WORDS})")
     # A shift uses the low six bits of its distance, so each of these picks one bit of the word.
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {skip})))" for skip in (46, 52, 58)))
-    words = wanted.dropna(subset=list(key)).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return F.broadcast(words), passes
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` that pass a Bloom filter of the ``key`` in ``wanted``. The rows are not shuffled."""
+    return rows.join(*_bloom_filter(wanted.dropna(subset=list(key)), key), "left_semi")
+
+
+def divided_by(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Division:
+    """Divide ``rows``, without a shuffle, by a Bloom filter of the ``key`` in ``wanted``. Nulls count as values.
+
+    For the same ``wanted``, a key falls on the same side in every table.
+    """
+    bloom = _bloom_filter(wanted, key)
+    return Division(rows.join(*bloom, "left_semi"), rows.join(*bloom, "left_anti"))
 
 
 def covering_ranges(blocks: Iterable[IdRange], limit: int) -> list[IdRange]:

@@ -20,11 +20,30 @@ from linkledger.operators.visitors import (
     with_link,
     with_participants,
 )
-from linkledger.schemas import DOUBLE, LONG, MONEY, SECONDS
+from linkledger.schemas import AMOUNT, DATE, DOUBLE, INT, LONG, MONEY, SECONDS, TEXT, TIME, schema_of
 
 CAMPAIGN_DAY = ("tenant", "report_day", "campaign_id")
 LINK_DAY = (*CAMPAIGN_DAY, "link")
 
+_FLAGS = ("is_lead", "is_paid", "is_recurring", "has_sms", "has_coupon", "is_abandoned", "is_finished")
+
+# A link's visitor with all that the metrics need of its participant. A shuffled row takes eight bytes for each
+# column, so the flags are the bits of one.
+KNOWN_VISITORS = schema_of(
+    tenant=TEXT,
+    report_day=DATE,
+    campaign_id=LONG,
+    link=TEXT,
+    views=LONG,
+    flags=INT,
+    total_parts=DOUBLE,
+    paid_amount=AMOUNT,
+    telephone=TEXT,
+    seconds=INT,
+    first_seen=TIME,
+    participant_id=LONG,
+)
+
 
 class Per(Enum):
     """How often a qualifying participant counts towards a link."""
@@ -97,8 +116,8 @@ def link_visitors(views: DataFrame) -> DataFrame:
     return views_per_visitor(views, *LINK_DAY).drop("last_view")
 
 
-def metric_facts(participants: DataFrame) -> DataFrame:
-    """All that the metrics need of each participant."""
+def metric_facts(participants: DataFrame, *extra: Column | str) -> DataFrame:
+    """All that the metrics need of each participant, and any ``extra`` columns."""
     counts_by_telephone = participant.is_paid() | participant.is_subscribed()
     return participant_facts(
         participants,
@@ -106,6 +125,7 @@ def metric_facts(participants: DataFrame) -> DataFrame:
         F.when(counts_by_telephone, F.col("telephone")).alias("telephone"),
         participant.total_sms_parts().alias("total_parts"),
         F.col("time_spent").alias("seconds"),
+        *extra,
     )
 
 
@@ -135,6 +155,16 @@ def _with_defaults() -> dict[str, Column]:
     return {m.name: m.or_default(F.col(m.name)) for m in METRICS}
 
 
+def _first_seen() -> Column:
+    return F.coalesce("signed_up", "first_view")
+
+
+def _fold_links(joined: DataFrame, times: Mapping[str, Column]) -> DataFrame:
+    minima = [F.min(time).alias(name) for name, time in times.items()]
+    per_telephone = joined.groupBy(*LINK_DAY, "telephone").agg(*_per_telephone(), *minima)
+    return per_telephone.groupBy(*LINK_DAY).agg(*_per_link(), *(F.min(name).alias(name) for name in times))
+
+
 def measure_links(visitors: DataFrame, facts: DataFrame, earliest: Mapping[str, Column] | None = None) -> DataFrame:
     """Each link's ``first_seen`` and metrics; a metric is null where no view qualifies for it.
 
@@ -143,10 +173,7 @@ def measure_links(visitors: DataFrame, facts: DataFrame, earliest: Mapping[str,
     Visitors are first folded per telephone and then per link. That gives all four distinct counts exactly,
     without the fivefold copy of the input that ``count_distinct`` would shuffle.
     """
-    times = {"first_seen": F.coalesce("signed_up", "first_view"), **(earliest or {})}
-    minima = [F.min(time).alias(name) for name, time in times.items()]
-    per_telephone = with_participants(visitors, facts).groupBy(*LINK_DAY, "telephone").agg(*_per_telephone(), *minima)
-    return per_telephone.groupBy(*LINK_DAY).agg(*_per_link(), *(F.min(name).alias(name) for name in times))
+    return _fold_links(with_participants(visitors, facts), {"first_seen": _first_seen(), **(earliest or {})})
 
 
 def visitor_metrics(visitors: DataFrame, facts: DataFrame) -> DataFrame:
@@ -154,6 +181,21 @@ def visitor_metrics(visitors: DataFrame, facts: DataFrame) -> DataFrame:
     return measure_links(visitors, facts).withColumns(_with_defaults())
 
 
+def known_visitors(visitors: DataFrame, facts: DataFrame) -> DataFrame:
+    """The join of :func:`visitor_metrics`, as ``KNOWN_VISITORS``. ``visitors`` should be cheap to read twice."""
+    anonymous = F.col("participant_id").isNull()
+    named = with_participants(visitors.where(~anonymous), facts)
+    joined = named.unionByName(visitors.where(anonymous), allowMissingColumns=True)
+    flags = F.expr(" | ".join(f"if({name}, {1 << bit}, 0)" for bit, name in enumerate(_FLAGS)))
+    return joined.withColumns({"flags": flags, "first_seen": _first_seen()}).select(*KNOWN_VISITORS.names)
+
+
+def known_visitor_metrics(known: DataFrame) -> DataFrame:
+    """The rest of :func:`visitor_metrics`: the link metrics of :func:`known_visitors`."""
+    flags = {name: F.expr(f"(flags & {1 << bit}) != 0") for bit, name in enumerate(_FLAGS)}
+    return _fold_links(known.withColumns(flags), {"first_seen": F.col("first_seen")}).withColumns(_with_defaults())
+
+
 def link_metrics(views: DataFrame, participants: DataFrame) -> DataFrame:
     """One row of typed metrics per tenant, report day, campaign and link of the windowed ``views``.
 

@@ -31,9 +31,9 @@ def _named(figures: dict[str, Column]) -> list[Column]:
 
 @cache
 def _link_or_total_figures() -> list[Column]:
-    is_total, figures = F.grouping("link") == 1, _total_figures()
-    money = F.when(is_total, figures["money_received"]).otherwise(F.sum("money_received"))
-    return _named(figures | {"money_received": money, "is_total": is_total})
+    figures = _total_figures()
+    money = F.when(F.col("is_total"), figures["money_received"]).otherwise(F.sum("money_received"))
+    return _named(figures | {"money_received": money})
 
 
 def campaign_totals(links: DataFrame) -> DataFrame:
@@ -57,13 +57,16 @@ def campaign_totals(links: DataFrame) -> DataFrame:
 def links_with_totals(links: DataFrame) -> DataFrame:
     """Every link row, plus one row per campaign with ``is_total`` set and a null link.
 
-    Both kinds come from one aggregate over grouping sets. A union of links and totals would scan and join
-    the views once for each.
+    Both kinds come from one aggregate over two copies of each link. A union of links and totals would scan and
+    join the views once for each, and grouping sets would shuffle even links that already lie by campaign.
     """
     return (
         links.withColumn("named_link", F.col("link"))
-        .groupingSets([LINK_DAY, CAMPAIGN_DAY], *LINK_DAY)
+        .withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("link", F.when(~F.col("is_total"), F.col("link")))
+        .groupBy(*LINK_DAY, "is_total")
         .agg(*_link_or_total_figures())
+        .select(*LINK_DAY, *_total_figures(), "is_total")
     )
 
 

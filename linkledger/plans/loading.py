@@ -7,19 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.functions.participant import is_delete
 from linkledger.functions.times import report_day
-from linkledger.operators.changes import (
-    PARTICIPANT_KEY,
-    apply_changes,
-    changes_between,
-    current_participants,
-    latest_changes,
-)
+from linkledger.operators.changes import CHANGE_ORDER, PARTICIPANT_KEY, apply_changes, changes_between, latest_changes
 from linkledger.operators.joins import not_found_in
 from linkledger.operators.lookups import look_up, narrowed_to
 from linkledger.operators.messages import accepted_views, decode_messages, rejected_messages
+from linkledger.operators.metrics import metric_facts
 from linkledger.operators.report import in_reading_order
 from linkledger.operators.tenants import PARTICIPANT_TABLE, VIEW_TABLE
+from linkledger.operators.visitors import PERSON
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
 from linkledger.session import checkpoint
 from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, write_tenant_files
@@ -33,21 +30,21 @@ logger = logging.getLogger(__name__)
 _MESSAGE = ("tenant", "message_id")
 
 
-def seed(table: VersionedTable, rows: DataFrame) -> None:
+def seed(table: VersionedTable, rows: DataFrame, shuffle: bool = True) -> None:
     """Start ``table`` from ``rows``, unless it exists already."""
     version = table.latest()
     if version.number == 0:
-        table.overwrite(rows, based_on=version)
+        table.overwrite(rows, based_on=version, shuffle=shuffle)
 
 
 def seed_views(warehouse: Warehouse, views: DataFrame) -> None:
     """Start the view table from ``views``, unless it exists already."""
-    seed(warehouse.views, as_stored_views(views))
+    seed(warehouse.views, as_stored_views(views), shuffle=False)
 
 
 def seed_participants(warehouse: Warehouse, participants: DataFrame) -> None:
     """Start the participant table from ``participants``, unless it exists already."""
-    seed(warehouse.participants, as_stored_participants(participants))
+    seed(warehouse.participants, as_stored_participants(participants), shuffle=False)
 
 
 def stored_participants(warehouse: Warehouse) -> DataFrame:
@@ -56,9 +53,14 @@ def stored_participants(warehouse: Warehouse) -> DataFrame:
     return apply_changes(log.where("change_id IS NULL"), log.where("change_id IS NOT NULL"))
 
 
-def look_up_participants(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
-    """Those of the :func:`stored_participants` whose keys are ``wanted``, and a few others."""
-    return current_participants(latest_changes(look_up(warehouse.participants.read(), wanted, PARTICIPANT_KEY)))
+def look_up_facts(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """The metric facts of the :func:`stored_participants` whose keys are ``wanted``, and of a few others.
+
+    Versions are reduced to facts before the latest is chosen, so that no names or receipts are shuffled.
+    """
+    versions = look_up(warehouse.participants.read(), wanted, PARTICIPANT_KEY)
+    facts = metric_facts(versions, *CHANGE_ORDER, is_delete().alias("deleted")).drop("matched", "time_spent")
+    return latest_changes(facts, PERSON).where(~F.col("deleted")).drop(*CHANGE_ORDER, "deleted")
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from linkledger.functions.links import is_total_label
 from linkledger.functions.names import tenant_in
 from linkledger.operators.joins import not_found_in
+from linkledger.operators.lookups import divided_by
 from linkledger.operators.report import dashboard_report
 from linkledger.operators.windows import tenant_day_windows, trailing_window
 from linkledger.session import checkpoint
-from linkledger.sources.versioned import Mark, Version, VersionedTable, WriteConflictError
+from linkledger.sources.versioned import Mark, Unit, Version, VersionedTable, WriteConflictError
 from linkledger.sources.warehouse import Warehouse
 
 _WRITE_ATTEMPTS = 5
@@ -67,6 +68,27 @@ def replace_keys(
     _on_latest_version(table, write)
 
 
+def replace_near_keys(
+    table: VersionedTable,
+    units: Collection[Unit],
+    outdated: DataFrame,
+    key: Sequence[str],
+    rows: DataFrame,
+    mark: Mark | None = None,
+) -> None:
+    """Like :func:`replace_keys` for very many keys, without shuffling the stored rows of their ``units``.
+
+    ``rows`` should lie by day, and must restate all that :func:`divided_by` puts near ``outdated`` in these units.
+    """
+
+    def write(version: Version) -> Version | None:
+        parts = version.parts_of(units)
+        others = divided_by(table.read(parts), outdated, key).rest
+        return table.rewrite(version, parts, others.unionByName(rows), mark, shuffle=table.is_fragmented(parts))
+
+    _on_latest_version(table, write)
+
+
 def delete_and_append(table: VersionedTable, tenants: Collection[str], today: date, report: DataFrame) -> Version:
     """Delete the rows of ``tenants`` that were first seen ``today``, and append ``report``.
 

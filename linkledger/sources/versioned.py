@@ -37,6 +37,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PLACES = schema_of(tenant=TEXT, _day=TEXT, folder=TEXT)
 # Small pages let a lookup by the sort order skip nearly all of a file.
 _PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
+_COMPRESSION = "zstd"
+_SMALL_FILE_ROWS = 2000
 
 
 class WriteConflictError(RuntimeError):
@@ -113,7 +115,11 @@ def _latest_number(versions: RecordFolder) -> int:
 
 
 class VersionedTable:
-    """A table at ``path``. Every write returns the version it made, or None if the table had seen its ``mark``."""
+    """A table at ``path``. Every write returns the version it made, or None if the table had seen its ``mark``.
+
+    With ``shuffle=False``, each task sorts and writes the rows that it has, in a file for each of their days. That
+    suits bulk loads, and rows that already lie by day.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
@@ -154,16 +160,25 @@ class VersionedTable:
             rows = join_on(rows.select("*", self._unit_columns()[1]), places, _PLACES.names, "left_semi")
         return rows.to(self.schema)
 
+    def is_fragmented(self, parts: Collection[Part]) -> bool:
+        """Whether ``parts`` lie in small files, as they come to if they are often rewritten without a shuffle."""
+        return sum(part.rows for part in parts) < _SMALL_FILE_ROWS * len(self.read(parts).inputFiles())
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Version | None:
         """Add ``rows``."""
         return self._write(rows, lambda now, new: ([*now.parts, *new], now.run_times), mark)
 
-    def overwrite(self, rows: DataFrame, based_on: Version | None = None) -> Version:
+    def overwrite(self, rows: DataFrame, based_on: Version | None = None, shuffle: bool = True) -> Version:
         """Let ``rows`` be the whole table."""
-        return self._write(rows, lambda now, new: (new, now.run_times), based_on=based_on)
+        return self._write(rows, lambda now, new: (new, now.run_times), based_on=based_on, shuffle=shuffle)
 
     def replace(
-        self, units: Iterable[Unit], rows: DataFrame, mark: Mark | None = None, run_time: str | None = None
+        self,
+        units: Iterable[Unit],
+        rows: DataFrame,
+        mark: Mark | None = None,
+        run_time: str | None = None,
+        shuffle: bool = True,
     ) -> Version | None:
         """Let ``rows`` be all that is stored for their own units and for ``units``.
 
@@ -178,10 +193,15 @@ class VersionedTable:
                 stamps = stamps | dict.fromkeys(won, run_time)
             return [part for part in now.parts if part.unit not in won] + [p for p in new if p.unit in won], stamps
 
-        return self._write(rows, change, mark)
+        return self._write(rows, change, mark, shuffle=shuffle)
 
     def rewrite(
-        self, version: Version, parts: Collection[Part], rows: DataFrame | None, mark: Mark | None = None
+        self,
+        version: Version,
+        parts: Collection[Part],
+        rows: DataFrame | None,
+        mark: Mark | None = None,
+        shuffle: bool = True,
     ) -> Version | None:
         """Put ``rows``, if any, in the place of some ``parts`` of ``version``.
 
@@ -196,7 +216,7 @@ class VersionedTable:
                 raise WriteConflictError(f"These rows of {self.path} have changed since version {version.number}")
             return [part for part in now.parts if part not in gone] + new, now.run_times
 
-        return self._write(rows, change, mark)
+        return self._write(rows, change, mark, shuffle=shuffle)
 
     def _unit_columns(self) -> list[Column]:
         tenant = F.col("tenant") if self.layout.by_tenant else F.lit(None)
@@ -218,18 +238,20 @@ class VersionedTable:
         run_times = {tuple(unit): run_time for unit, run_time in record["run_times"]}
         return Version(number, [Part(*part) for part in record["parts"]], record["marks"], run_times)
 
-    def _store(self, rows: DataFrame) -> list[Part]:
+    def _store(self, rows: DataFrame, shuffle: bool) -> list[Part]:
         """Write ``rows`` to a new folder, and describe what it holds."""
         layout, folder = self.layout, uuid.uuid4().hex
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         days = [layout.day] if layout.day else []
-        # Either way merges a small write into few files, and splits a peak day or a large tenant over many tasks.
-        if days:
+        # A shuffle merges a small write into few files, and splits a peak day or a large tenant over many tasks.
+        if shuffle and days:
             rows = rows.hint("rebalance", *days).sortWithinPartitions(*days, *layout.order)
-        elif layout.order:
+        elif shuffle and layout.order:
             rows = rows.orderBy(*layout.order)
+        elif days or layout.order:
+            rows = rows.sortWithinPartitions(*days, *layout.order)
         path = f"{self.path}/data/folder={folder}"
-        rows.write.options(**_PAGE_ROWS).partitionBy(*days).parquet(path)
+        rows.write.options(**_PAGE_ROWS).partitionBy(*days).parquet(path, compression=_COMPRESSION)
 
         dated = F.to_date(layout.dated_by) if layout.dated_by else F.lit(None)
         figures = F.count("*"), F.min(dated).cast(TEXT), F.max(dated).cast(TEXT)
@@ -243,11 +265,12 @@ class VersionedTable:
         change: Callable[[Version, list[Part]], tuple[list[Part], dict]],
         mark: Mark | None = None,
         based_on: Version | None = None,
+        shuffle: bool = True,
     ) -> Version | None:
         """Store ``rows``, and publish the parts and run times that ``change`` makes of the current and new ones."""
         if self.latest().has_seen(mark):
             return None
-        new = [] if rows is None else self._store(rows)
+        new = [] if rows is None else self._store(rows, shuffle)
         about = {"layout": vars(self.layout) | {"schema": self.schema.jsonValue()}, "write": uuid.uuid4().hex}
         # Each time this loop loses the race for a number, another writer has finished.
         while not (now := self.latest()).has_seen(mark):

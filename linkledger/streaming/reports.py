@@ -1,9 +1,9 @@
 """Keep the daily reports current as views arrive and participants change.
 
 Distinct counts can't be added up, and a changed participant may lower a figure, so no streaming aggregate
-can maintain the report. Each batch instead finds the *campaign days* that it touches and recomputes just these,
-from their views and the participants that those name. A tenant's other rows of that day are carried over, so
-its day is still published as one unit.
+can maintain the report. Each batch instead finds the visitors that it touches, joins just these to their
+participants again, and recomputes their *campaign days* from the stored visitors. A tenant's day is always
+published as one unit.
 """
 
 import threading
@@ -15,22 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkledger.functions.times import timestamp, utc_now
 from linkledger.operators.changes import PARTICIPANT_KEY
-from linkledger.operators.joins import broadcast_if_small, join_on
 from linkledger.operators.lookups import look_up
-from linkledger.operators.metrics import CAMPAIGN_DAY, link_visitors, metric_facts, visitor_metrics
-from linkledger.operators.report import dashboard_report, render, report_rows
-from linkledger.operators.visitors import CAMPAIGN, PERSON, by_person, named_participants
+from linkledger.operators.metrics import CAMPAIGN_DAY, metric_facts
+from linkledger.operators.report import render, report_rows
+from linkledger.operators.visitors import PERSON, by_person
 from linkledger.operators.windows import daily_windows
-from linkledger.plans.loading import (
-    look_up_participants,
-    merge_changes,
-    seed,
-    seed_participants,
-    seed_views,
-    store_messages,
-    stored_participants,
-)
-from linkledger.plans.publishing import replace_keys
+from linkledger.plans.loading import look_up_facts, merge_changes, seed, seed_participants, seed_views, store_messages
+from linkledger.plans.restating import VISITOR_DAY, ReportRestater, Touched
 from linkledger.plans.roster import Roster, compute_in_isolation
 from linkledger.schemas import DATE, LONG, TEXT, schema_of
 from linkledger.session import checkpoint, small_frame
@@ -39,7 +30,7 @@ from linkledger.sources.warehouse import Warehouse, as_stored_views
 from linkledger.streaming.feeds import part_of
 from linkledger.streaming.job import REFRESH_SECONDS, StreamingJob
 
-_CAMPAIGN_DAYS = schema_of(tenant=TEXT, report_day=DATE, campaign_id=LONG)
+_VISITOR_DAYS = schema_of(tenant=TEXT, report_day=DATE, campaign_id=LONG, participant_id=LONG)
 _OUTCOMES = schema_of(tenant=TEXT, outcome=TEXT)
 
 
@@ -47,20 +38,15 @@ def _campaign_days(views: DataFrame, *more: str) -> DataFrame:
     return daily_windows(views).select(*CAMPAIGN_DAY, *more).dropna().distinct()
 
 
-def _link_metrics(warehouse: Warehouse, touched: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The link metrics of distinct, checkpointed campaign days. ``find`` gives the participants for some keys."""
-    table = warehouse.views
-    nearby = look_up(table.read(table.latest().parts_of(table.units_of(touched))), touched, CAMPAIGN)
-    visitors = checkpoint(link_visitors(join_on(nearby, broadcast_if_small(touched), CAMPAIGN_DAY, "left_semi")))
-    return visitor_metrics(visitors, metric_facts(find(named_participants(visitors))))
+def _visitor_days(views: DataFrame) -> DataFrame:
+    return daily_windows(views).select(*VISITOR_DAY).dropna(subset=CAMPAIGN_DAY)
 
 
 class _ParticipantIndex:
     """The campaign days on which each participant has views, sorted by participant."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        layout = Layout(schema_of(*_CAMPAIGN_DAYS, participant_id=LONG), order=PERSON)
-        self.table = warehouse.table("participant_days", layout)
+        self.table = warehouse.table("participant_days", Layout(_VISITOR_DAYS, order=PERSON))
 
     def seed(self, views: DataFrame) -> None:
         seed(self.table, _campaign_days(views, "participant_id"))
@@ -69,18 +55,21 @@ class _ParticipantIndex:
         self.table.append(_campaign_days(views, "participant_id"), mark)
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
-        return look_up(self.table.read(), by_person(changes), PERSON).select(*CAMPAIGN_DAY).distinct()
+        return look_up(self.table.read(), by_person(changes), PERSON)
 
 
 class _ReportRefresh(StreamingJob):
+    restater: ReportRestater
+
     def read(self) -> DataFrame:
         """The report table."""
         return self.warehouse.reports.read()
 
-    def _restate(self, touched: DataFrame, find: Callable[[DataFrame], DataFrame]) -> None:
-        touched = checkpoint(touched)
-        report = render(report_rows(_link_metrics(self.warehouse, touched, find)), utc_now())
-        replace_keys(self.warehouse.reports, touched, CAMPAIGN_DAY, report)
+    def _restate(self, touched: Touched, mark: Mark | None = None) -> None:
+        run_time = utc_now()
+        self.restater.join_visitors(touched)
+        rows = self.restater.compute(touched, lambda links: render(report_rows(links), run_time))
+        self.restater.publish(touched, rows, mark)
 
 
 class RefreshOnViews(_ReportRefresh):
@@ -91,11 +80,15 @@ class RefreshOnViews(_ReportRefresh):
     def __init__(self, warehouse: Warehouse, participants: DataFrame) -> None:
         super().__init__(warehouse)
         self.participants = participants
+        self.restater = ReportRestater(warehouse, self.name, self._find_facts, resume=False)
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Store the new views, and restate their campaign days."""
         self.warehouse.views.append(as_stored_views(batch), mark)
-        self._restate(_campaign_days(batch), partial(look_up, self.participants, key=PARTICIPANT_KEY))
+        self._restate(Touched.of(_visitor_days(batch)))
+
+    def _find_facts(self, wanted: DataFrame) -> DataFrame:
+        return metric_facts(look_up(self.participants, wanted, PARTICIPANT_KEY))
 
 
 class RefreshOnParticipants(_ReportRefresh):
@@ -108,26 +101,28 @@ class RefreshOnParticipants(_ReportRefresh):
         self.first_views = views
         self.first_participants = participants
         self.index = _ParticipantIndex(warehouse)
+        self.restater = ReportRestater(warehouse, self.name, partial(look_up_facts, warehouse))
 
     def prepare(self) -> None:
         """On the first start, store the views, the participants, the index and the reports of all days."""
         seed_views(self.warehouse, self.first_views)
         seed_participants(self.warehouse, self.first_participants)
-        views = self.warehouse.views.read()
+        views, start = self.warehouse.views.read(), Mark(f"{self.name}/start", 0)
         self.index.seed(views)
-        reports = dashboard_report(daily_windows(views), stored_participants(self.warehouse), utc_now())
-        self.warehouse.reports.replace([], reports, Mark(f"{self.name}/start", 0))
+        if not self.warehouse.reports.latest().has_seen(start):
+            days = {part.unit for part in self.warehouse.views.latest().parts if part.day is not None}
+            self._restate(Touched(days), start)
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Log the changes, and restate the campaign days of their participants."""
         merge_changes(self.warehouse, batch, mark)
-        self._restate(self.index.touched_by(batch), partial(look_up_participants, self.warehouse))
+        self._restate(Touched.of(checkpoint(self.index.touched_by(batch))))
 
 
 class LiveReportService(_ReportRefresh):
     """Follows ``together(messages=..., changes=...)`` and keeps the reports of the tenants on a roster current.
 
-    Views and participants are stored for all tenants, and the campaign days that they touch are noted as due.
+    Views and participants are stored for all tenants, and the visitors that they touch are noted as due.
     Each refresh calls ``roster`` anew and restates what is due for the tenants that are ready. So one that is
     new, back online or mended catches up on just what it missed, and one that fails stops no other.
     """
@@ -142,7 +137,8 @@ class LiveReportService(_ReportRefresh):
         self.first_views = views
         self.first_participants = participants
         self.index = _ParticipantIndex(warehouse)
-        self.due = warehouse.table(f"{self.name}_due", Layout(_CAMPAIGN_DAYS, by_tenant=True))
+        self.restater = ReportRestater(warehouse, self.name, partial(look_up_facts, warehouse))
+        self.due = warehouse.table(f"{self.name}_due", Layout(_VISITOR_DAYS, by_tenant=True))
         # Batches and refreshes without input run in different threads, and must never write at once.
         self._writing = threading.RLock()
 
@@ -152,7 +148,8 @@ class LiveReportService(_ReportRefresh):
         seed_participants(self.warehouse, self.first_participants)
         views = self.warehouse.views.read()
         self.index.seed(views)
-        seed(self.due, _campaign_days(views))
+        # A tenant day is joined whole when it is first refreshed, so its participants need not be listed.
+        seed(self.due, _campaign_days(views).to(_VISITOR_DAYS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a batch while no other refresh is under way."""
@@ -165,7 +162,7 @@ class LiveReportService(_ReportRefresh):
         self.index.add(new_views, mark)
         changes = part_of(batch, "changes")
         merge_changes(self.warehouse, changes, mark)
-        self.due.append(_campaign_days(new_views).union(self.index.touched_by(changes)).distinct(), mark)
+        self.due.append(_visitor_days(new_views).union(self.index.touched_by(changes)).distinct(), mark)
         self.refresh()
 
     def wait(self, query: StreamingQuery) -> None:
@@ -186,17 +183,18 @@ class LiveReportService(_ReportRefresh):
             def due_for(tenants: Sequence[str]) -> list:
                 return version.parts_of((tenant, None) for tenant in tenants)
 
+            touched = Touched.of(self.due.read(due_for(roster.ready)))
+
             def report(tenants: Sequence[str]) -> DataFrame:
-                touched = checkpoint(self.due.read(due_for(tenants)).distinct())
-                links = _link_metrics(self.warehouse, touched, partial(look_up_participants, self.warehouse))
-                return roster.report(links, run_time)
+                theirs = touched.only(tenants)
+                self.restater.join_visitors(theirs)
+                return self.restater.compute(theirs, lambda links: roster.report(links, run_time))
 
             waiting = sorted({part.tenant for part in due_for(roster.ready)})
             reports, failed = compute_in_isolation(waiting, report)
-            if done := due_for(sorted(set(waiting) - set(failed))):
-                rows = reduce(DataFrame.unionByName, reports)
-                replace_keys(self.warehouse.reports, self.due.read(done), CAMPAIGN_DAY, rows)
-                self.due.rewrite(version, done, None)
+            if done := sorted(set(waiting) - set(failed)):
+                self.restater.publish(touched.only(done), reduce(DataFrame.unionByName, reports))
+                self.due.rewrite(version, due_for(done), None)
 
             stamp = {"run_time": timestamp(run_time)}
             outcomes = small_frame(self.warehouse.spark, list(roster.outcomes(failed).items()), _OUTCOMES)
