@@ -89,7 +89,9 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, mark: Mark | None =
 def _append_unseen(table: VersionedTable, messages: DataFrame, mark: Mark | None) -> None:
     """A redelivery repeats the whole message, so only the units that it falls in are searched for it."""
     if units := table.units_of(messages):
-        stored = narrowed_to(table.read(table.latest().parts_of(units)), messages, _MESSAGE)
+        # The filter lets the scan skip the files of views that were loaded and not delivered.
+        delivered = table.read(table.latest().parts_of(units)).where(F.col("message_id").isNotNull())
+        stored = narrowed_to(delivered, messages, _MESSAGE)
         table.append(not_found_in(messages, stored, _MESSAGE), mark)
 
 

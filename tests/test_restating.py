@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from linkledger.operators.skew import LARGE_GROUP_SETTING
-from linkledger.schemas import PAGE_VIEWS, PARTICIPANT_CHANGES, PARTICIPANTS
+from linkledger.plans.loading import seed_views, store_messages
+from linkledger.schemas import PAGE_VIEWS, PARTICIPANT_CHANGES, PARTICIPANTS, VIEW_MESSAGES
 from linkledger.streaming.feeds import replay, together
 from linkledger.streaming.reports import RefreshOnParticipants
-from tests.builders import change, frame
+from tests.builders import change, frame, message, view
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_batch_cost import rows_read
 from tests.test_streaming import JOBS, TABLES
@@ -62,3 +63,11 @@ def test_bulk_batches_are_exact_with_large_campaigns_and_a_crowded_filter(
     streams = {feed: replay(awkward, TABLES[feed], batches=2) for feed in feeds}
     reports = build(warehouse, awkward).drain(together(**streams) if len(feeds) > 1 else streams[feeds[0]])
     assert_matches_sql(reports.drop("created"), expected, awkward.folder)
+
+
+def test_the_search_for_redeliveries_skips_the_loaded_views(spark, warehouse, crowd, tmp_path):
+    seed_views(warehouse, crowd.to(PAGE_VIEWS))
+    messages = frame(spark, VIEW_MESSAGES, [message(1, json.dumps(view()))])
+    store_messages(warehouse, warehouse.views, messages)
+    assert rows_read(spark, tmp_path, lambda: store_messages(warehouse, warehouse.views, messages)) < CROWD / 100
+    assert warehouse.views.read().count() == CROWD + 1
