@@ -164,9 +164,9 @@ class VersionedTable:
         """Whether ``parts`` lie in small files, as they come to if they are often rewritten without a shuffle."""
         return sum(part.rows for part in parts) < _SMALL_FILE_ROWS * len(self.read(parts).inputFiles())
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> Version | None:
+    def append(self, rows: DataFrame, mark: Mark | None = None, shuffle: bool = True) -> Version | None:
         """Add ``rows``."""
-        return self._write(rows, lambda now, new: ([*now.parts, *new], now.run_times), mark)
+        return self._write(rows, lambda now, new: ([*now.parts, *new], now.run_times), mark, shuffle=shuffle)
 
     def overwrite(self, rows: DataFrame, based_on: Version | None = None, shuffle: bool = True) -> Version:
         """Let ``rows`` be the whole table."""

@@ -84,8 +84,9 @@ class RefreshOnViews(_ReportRefresh):
 
     def update(self, batch: DataFrame, mark: Mark) -> None:
         """Store the new views, and restate their campaign days."""
-        self.warehouse.views.append(as_stored_views(batch), mark)
-        self._restate(Touched.of(_visitor_days(batch)))
+        touched = Touched.of(_visitor_days(batch))
+        self.warehouse.views.append(as_stored_views(batch), mark, shuffle=not touched.in_bulk)
+        self._restate(touched)
 
     def _find_facts(self, wanted: DataFrame) -> DataFrame:
         return metric_facts(look_up(self.participants, wanted, PARTICIPANT_KEY))

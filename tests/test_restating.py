@@ -10,8 +10,8 @@ from linkledger.operators.skew import LARGE_GROUP_SETTING
 from linkledger.plans.loading import seed_views, store_messages
 from linkledger.schemas import PAGE_VIEWS, PARTICIPANT_CHANGES, PARTICIPANTS, VIEW_MESSAGES
 from linkledger.streaming.feeds import replay, together
-from linkledger.streaming.reports import RefreshOnParticipants
-from tests.builders import change, frame, message, view
+from linkledger.streaming.reports import RefreshOnParticipants, RefreshOnViews
+from tests.builders import change, frame, message, person, view
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_batch_cost import rows_read
 from tests.test_streaming import JOBS, TABLES
@@ -71,3 +71,18 @@ def test_the_search_for_redeliveries_skips_the_loaded_views(spark, warehouse, cr
     store_messages(warehouse, warehouse.views, messages)
     assert rows_read(spark, tmp_path, lambda: store_messages(warehouse, warehouse.views, messages)) < CROWD / 100
     assert warehouse.views.read().count() == CROWD + 1
+
+
+def test_a_late_view_does_not_shuffle_the_other_visitors_of_its_campaign(spark, warehouse, crowd, tmp_path):
+    job = RefreshOnViews(warehouse, crowd.to(PARTICIPANTS))
+    job.process(crowd.to(PAGE_VIEWS), 0)
+    late = frame(spark, PAGE_VIEWS, [view(participant_id=7), view()])
+    assert rows_shuffled(spark, tmp_path, lambda: job.process(late, 1)) < CROWD / 100
+    assert rows_of(job.read(), "views", "leads") == [(CROWD + 2, CROWD)] * 2
+
+
+def test_a_restart_with_newer_participants_uses_them_for_earlier_visitors_too(spark, warehouse):
+    for number, status in enumerate(["PENDING", "PAID"]):
+        job = RefreshOnViews(warehouse, frame(spark, PARTICIPANTS, [person(0, status=status)]))
+        job.process(frame(spark, PAGE_VIEWS, [view(participant_id=number)]), number)
+    assert rows_of(job.read(), "views", "paid_leads") == [(2, 1)] * 2
