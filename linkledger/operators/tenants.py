@@ -136,6 +136,7 @@ def with_metric_fallback(links: DataFrame, catalogue: DataFrame) -> DataFrame:
     optional = sorted((metric for metric in METRICS if metric.needs), key=lambda metric: metric.name)
     skipped = F.array_compact(F.array(*(F.when(F.size(_lacking(m)) > 0, m.name) for m in optional)))
     readable = tenant_capabilities(catalogue).where("readable").select("tenant", skipped.alias("skipped"))
-    return join_on(links, readable, ["tenant"]).withColumns(
+    # There is one row for each database. Shuffling the links to meet it would put a whole tenant in one task.
+    return join_on(links, F.broadcast(readable), ["tenant"]).withColumns(
         {m.name: m.or_default(F.when(~F.array_contains("skipped", m.name), F.col(m.name))) for m in optional}
     )

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from linkledger.operators.metrics import METRIC_COLUMNS
 from linkledger.operators.skew import LARGE_GROUP_SETTING
+from linkledger.operators.tenants import with_metric_fallback
 from linkledger.plans.loading import seed_views, store_messages
-from linkledger.schemas import PAGE_VIEWS, PARTICIPANT_CHANGES, PARTICIPANTS, VIEW_MESSAGES
+from linkledger.schemas import PAGE_VIEWS, PARTICIPANT_CHANGES, PARTICIPANTS, TENANT_COLUMNS, VIEW_MESSAGES
 from linkledger.streaming.feeds import replay, together
 from linkledger.streaming.reports import RefreshOnParticipants, RefreshOnViews
-from tests.builders import change, frame, message, person, view
+from tests.builders import catalogue, change, frame, message, person, view
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_batch_cost import rows_read
 from tests.test_streaming import JOBS, TABLES
@@ -86,3 +88,12 @@ def test_a_restart_with_newer_participants_uses_them_for_earlier_visitors_too(sp
         job = RefreshOnViews(warehouse, frame(spark, PARTICIPANTS, [person(0, status=status)]))
         job.process(frame(spark, PAGE_VIEWS, [view(participant_id=number)]), number)
     assert rows_of(job.read(), "views", "paid_leads") == [(2, 1)] * 2
+
+
+def test_metrics_take_their_defaults_without_a_shuffle_of_the_links(spark, crowd, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = crowd.selectExpr("concat('t', id % 2) AS tenant", *(f"1L AS {name}" for name in METRIC_COLUMNS))
+    columns = frame(spark, TENANT_COLUMNS, [*catalogue("t0"), *catalogue("t1", without=("participant.email",))])
+    leads, found = with_metric_fallback(links, columns).groupBy("tenant").sum("leads"), []
+    assert rows_shuffled(spark, tmp_path, lambda: found.extend(rows_of(leads))) < CROWD / 100
+    assert found == [("t0", CROWD // 2), ("t1", 0)]
