@@ -50,7 +50,9 @@ def seed_participants(warehouse: Warehouse, participants: DataFrame) -> None:
 def stored_participants(warehouse: Warehouse) -> DataFrame:
     """The participants that exist now, with the ``last_change_id`` of each."""
     log = warehouse.participants.read()
-    return apply_changes(log.where("change_id IS NULL"), log.where("change_id IS NOT NULL"))
+    changes = log.where("change_id IS NOT NULL")
+    # Unless it knows beforehand that there are no changes, Spark shuffles all participants to meet them.
+    return apply_changes(log.where("change_id IS NULL"), changes.limit(0) if changes.isEmpty() else changes)
 
 
 def look_up_facts(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def load_tenant_dumps(warehouse: Warehouse, folder: str, line_end: str = "\n") -
             dumps = read_tenant_dumps(warehouse.spark, path, schema, line_end)
             is_whole = dict(dumps.tenants.collect())
             outdated = [part.unit for part in table.latest().parts if is_whole.get(part.tenant)]
-            table.replace(outdated, as_stored(dumps.rows))
+            table.replace(outdated, as_stored(dumps.rows), shuffle=False)
             for tenant in sorted(tenant for tenant, whole in is_whole.items() if not whole):
                 logger.error("A file of tenant %s in %s has a wrong header; the dump is not loaded", tenant, path)
                 refused.add(tenant)

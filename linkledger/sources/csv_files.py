@@ -2,6 +2,7 @@
 
 A null is an empty field and an empty text is ``""``. Quotes are doubled, spaces and line breaks are kept,
 and times have microseconds. A name that is not safe for a folder is URL-encoded, after a ``~``.
+Compressed files are recognised by their suffix, such as ``.gz``.
 """
 
 import uuid
@@ -28,12 +29,15 @@ _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "multiLine": "true"}
 
 
-def write_tenant_files(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
-    """Write ``rows`` with headers to a new ``folder``: one file, in ``order``, per tenant and partition."""
+def write_tenant_files(rows: DataFrame, folder: str, order: Sequence[str] = (), **options: str | int) -> None:
+    """Write ``rows`` with headers to a new ``folder``: one file, in ``order``, per tenant and partition.
+
+    ``options`` go to Spark's writer, such as ``compression``, or ``maxRecordsPerFile`` to cut the files up further.
+    """
     name = F.col("tenant")
     folder_name = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit("~"), F.url_encode(name)))
     named = rows.withColumn("tenant", folder_name).sortWithinPartitions("tenant", *order)
-    named.write.partitionBy("tenant").options(**_WRITING, header="true").csv(folder)
+    named.write.partitionBy("tenant").options(**_WRITING, **options, header="true").csv(folder)
 
 
 def _read(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -78,14 +82,16 @@ def read_tenant_dumps(spark: SparkSession, folder: str, schema: StructType, line
     # A header never fits the column types, so it is among the raw records.
     is_header = F.regexp_replace("raw", r'["\s\ufeff]', "").eqNullSafe(",".join(columns))
     files = materialize(records.groupBy("tenant", "file").agg(F.bool_or(is_header).alias("usable")))
-    tenants = files.groupBy("tenant").agg(F.bool_and("usable").alias("whole"))
+    tenants = materialize(files.groupBy("tenant").agg(F.bool_and("usable").alias("whole")))
     problem = F.when(~F.col("usable"), "bad_header").when(~F.col("whole"), "incomplete_dump")
     problem = problem.when(F.col("raw").isNotNull(), "bad_record")
-    checked = records.where(~is_header).join(materialize(files.join(tenants, "tenant")), ["tenant", "file"])
-    checked = checked.withColumn("problem", problem)
+    # Files may be too many to broadcast, so only the records that are set aside are joined to theirs.
+    checked = records.where(~is_header).join(F.broadcast(tenants), "tenant")
+    is_loaded = F.col("whole") & F.col("raw").isNull()
+    set_aside = checked.where(~is_loaded).join(files, ["tenant", "file"])
     record = F.coalesce("raw", F.to_csv(F.struct(*columns), _WRITING))
     return Dumps(
-        checked.where(F.col("problem").isNull()).select(*schema.names),
-        checked.where(F.col("problem").isNotNull()).select("tenant", "file", "problem", record.alias("record")),
+        checked.where(is_loaded).select(*schema.names),
+        set_aside.select("tenant", "file", problem.alias("problem"), record.alias("record")),
         tenants,
     )

@@ -13,6 +13,7 @@ from linkledger.schemas import PAGE_VIEWS, PARTICIPANTS
 from linkledger.sources.csv_files import read_tenant_dumps, read_tenant_files, write_tenant_files
 from tests.builders import DAY, RUN_TIME, frame, person
 from tests.compare import assert_same_rows, rows_of
+from tests.test_restating import rows_shuffled
 
 VIEW_HEADER = "campaign_id,view_r,participant_id,created"
 
@@ -105,3 +106,18 @@ def test_each_tenant_gets_one_ordered_file_and_no_export_is_overwritten(awkward,
     assert sorted(lengths) == sizes
     with pytest.raises(AnalysisException):
         export_report(report, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("options", [{}, {"compression": "gzip"}], ids=["plain", "gzip"])
+def test_dumps_are_loaded_and_read_back_without_shuffling_their_rows(spark, warehouse, configure, tmp_path, options):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    people = frame(spark, PARTICIPANTS, [person(number, f"t{number % 2}", name=' "a",\n') for number in range(5000)])
+    write_tenant_files(people, str(tmp_path / "dumps" / "participant"), **options)
+    loaded = []
+
+    def load() -> None:
+        load_tenant_dumps(warehouse, str(tmp_path / "dumps"))
+        loaded.extend(rows_of(stored_participants(warehouse), "tenant", "id", "name"))
+
+    assert rows_shuffled(spark, tmp_path, load) < 500
+    assert loaded == rows_of(people, "tenant", "id", "name")
